@@ -1,0 +1 @@
+CAST(floor(@ / 10) * 10 AS INTEGER)

@@ -1,0 +1 @@
+CASE WHEN newer.@ IS DISTINCT FROM older.@ THEN '@' END

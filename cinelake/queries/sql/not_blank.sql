@@ -1,0 +1 @@
+CASE WHEN @ NOT IN ('', 'N/A', 'NaN') THEN @ END
