@@ -1,0 +1,221 @@
+"""Run the catalogue's jobs from the command line.
+
+A STORE is a folder, a ``jdbc:`` URL, or a ``.properties`` file with the ``url``, ``user``,
+``password`` and other options of a database. TOPICS is a folder or ``kafka://<servers>``.
+"""
+
+import argparse
+import inspect
+from collections.abc import Callable, Sequence
+from datetime import date
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cinelake.plans import collection, end_to_end, events, landing, maintenance
+from cinelake.plans.ingest import RunLog, ingest_pages
+from cinelake.plans.loading import LoadResult, WarehouseLoader
+from cinelake.plans.search import Catalog, Criteria, recommend_movies
+from cinelake.queries import all_queries
+from cinelake.schemas import TABLES
+from cinelake.session import build_session
+from cinelake.sources import lakes
+from cinelake.sources.database import JdbcStore
+from cinelake.sources.stores import ParquetStore, TableStore
+from cinelake.sources.topics import FolderTopics, KafkaTopics, Topics
+from cinelake.streaming.listener import LoadListener
+
+LAKE_LAYOUTS = {
+    "documents": lakes.DocumentLake,
+    "packed": lakes.PackedLake,
+    "folders": lakes.FolderLake,
+}
+
+Arguments = argparse.Namespace
+Command = Callable[[SparkSession, Arguments], DataFrame | None]
+
+
+def open_store(spark: SparkSession, location: str) -> TableStore:
+    """The store that a STORE argument names."""
+    if location.startswith("jdbc:"):
+        return JdbcStore(spark, location)
+    if location.endswith(".properties"):
+        lines = Path(location).read_text(encoding="utf-8").splitlines()
+        properties = dict(_setting(line) for line in lines if line.strip() and line[0] != "#")
+        return JdbcStore(spark, properties.pop("url"), properties)
+    return ParquetStore(spark, location)
+
+
+def open_topics(spark: SparkSession, location: str) -> Topics:
+    """The topics that a TOPICS argument names."""
+    if location.startswith("kafka://"):
+        return KafkaTopics(spark, location.removeprefix("kafka://"), list(events.SOURCES))
+    return FolderTopics(spark, location)
+
+
+def ingest(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Turn stored pages into lake documents, archive them and announce them."""
+    lake, topics = lakes.DocumentLake(spark, args.lake), open_topics(spark, args.topics)
+    log = RunLog(open_store(spark, args.log))
+    return ingest_pages(*_pages(spark, args), lake, args.archive, topics, log, args.date)
+
+
+def convert(spark: SparkSession, args: Arguments) -> None:
+    """Convert crawl CSV files to lake documents in batches of twenty."""
+    lake = lakes.DocumentLake(spark, args.lake)
+    landing.convert_csv_to_json_batches(spark, args.csv, lake, args.date)
+
+
+def land(spark: SparkSession, args: Arguments) -> None:
+    """Pack a staged folder of batch_<n>/<name>.json files into the lake, and archive it."""
+    uploads = lakes.read_staged_folder(spark, args.staged, args.date)
+    landing.land_and_archive(uploads, lakes.PackedLake(spark, args.lake), args.archive)
+
+
+def load(spark: SparkSession, args: Arguments) -> None:
+    """Load the given lake days into the warehouse."""
+    _print_results(WarehouseLoader(*_load_setup(spark, args)).load(args.date))
+
+
+def backfill(spark: SparkSession, args: Arguments) -> None:
+    """Load every lake day that has no successful audit row, oldest first."""
+    _print_results(WarehouseLoader(*_load_setup(spark, args)).backfill())
+
+
+def listen(spark: SparkSession, args: Arguments) -> None:
+    """Load each lake day that a new_data message announces."""
+    messages = open_topics(spark, args.topics).stream()
+    LoadListener(*_load_setup(spark, args)).start(messages, every=args.every).awaitTermination()
+
+
+def upsert(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Refresh stored movies from crawl CSV files, and insert new ones."""
+    crawl_rows = landing.read_crawl_csv(spark, args.csv, args.date)
+    warehouse = open_store(spark, args.warehouse)
+    changes = maintenance.upsert_movies(warehouse, crawl_rows, args.quarantine)
+    return changes.groupBy("action").count()
+
+
+def replicate(spark: SparkSession, args: Arguments) -> None:
+    """Replace the tables of a replica with those of its source."""
+    source, target = open_store(spark, args.source), open_store(spark, args.target)
+    print("replicated:", *maintenance.replicate_tables(source, target, args.skip))
+
+
+def recommend(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Search a warehouse or replica by up to five criteria."""
+    return recommend_movies(Catalog.read(open_store(spark, args.warehouse)), _criteria(args))
+
+
+def run(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run every stage from stored pages to a recommendation."""
+    return end_to_end.pages_to_recommendations(
+        *_pages(spark, args), args.root, _criteria(args), _user(spark, args), args.date
+    )
+
+
+def preprocess(spark: SparkSession, args: Arguments) -> None:
+    """Type the analysts' collected CSV and save it."""
+    collection.preprocess_for_analysis(spark, args.csv, args.target)
+
+
+def query(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run a ready-made query over a folder of tables."""
+    return all_queries()[args.name](spark, args.tables)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands."""
+    parser = argparse.ArgumentParser(prog="cinelake", description=__doc__)
+    parser.add_argument("--master", help="Spark master URL; by default Spark's own setting")
+    parser.add_argument("--conf", type=_setting, action="append", default=[], metavar="KEY=VALUE")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+
+    def add(command: Command, *groups: argparse.ArgumentParser, **locations: str):
+        summary = inspect.getdoc(command)
+        sub = commands.add_parser(command.__name__, help=summary, description=summary, parents=groups)
+        sub.set_defaults(command=command)
+        return _with_locations(sub, **locations)
+
+    def group(**locations: str) -> argparse.ArgumentParser:
+        return _with_locations(argparse.ArgumentParser(add_help=False), **locations)
+
+    day = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+    shown = group()
+    shown.add_argument("--output", metavar="FOLDER", help="write the result to this new folder")
+    shown.add_argument("--show", type=int, default=20, metavar="N", help="else print N rows")
+    user = group()
+    user.add_argument("--user", help="who the audit log names; by default Spark's user")
+    pages = group(listing_pages="PARQUET", detail_pages="PARQUET")
+    pages.add_argument("--date", nargs="+", help="crawl dates; by default all", **day)
+    crawl = group(csv="CSV")
+    crawl.add_argument("--date", help="crawl date; omit for crawl_date=<date> folders", **day)
+    loading = group(lake="FOLDER", warehouse="STORE", work="FOLDER")
+    loading.add_argument("--layout", choices=LAKE_LAYOUTS, default="documents")
+    criteria = group()
+    criteria.add_argument("--genre")
+    criteria.add_argument("--year", type=int)
+    criteria.add_argument("--language")
+    criteria.add_argument("--min-score", type=float)
+    criteria.add_argument("--max-hours", type=float)
+
+    add(ingest, pages, shown, lake="FOLDER", archive="FOLDER", topics="TOPICS", log="STORE")
+    add(convert, crawl, lake="FOLDER")
+    sub = add(land, staged="FOLDER", lake="FOLDER", archive="FOLDER")
+    sub.add_argument("--date", required=True, **day)
+    add(load, loading, user).add_argument("--date", nargs="+", required=True, **day)
+    add(backfill, loading, user)
+    sub = add(listen, loading, user, topics="TOPICS")
+    sub.add_argument("--every", help="keep listening at this interval, such as '1 minute'")
+    add(upsert, crawl, shown, warehouse="STORE", quarantine="FOLDER")
+    sub = add(replicate, source="STORE", target="STORE")
+    sub.add_argument("--skip", nargs="*", default=maintenance.NOT_REPLICATED, metavar="TABLE")
+    add(recommend, criteria, shown, warehouse="STORE")
+    add(run, pages, criteria, user, shown, root="FOLDER")
+    add(preprocess, csv="CSV", target="FOLDER")
+    add(query, shown, tables="FOLDER").add_argument("name", choices=all_queries(), metavar="NAME")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, and print or write its result."""
+    args = build_parser().parse_args(argv)
+    result = args.command(build_session(args.master, dict(args.conf)), args)
+    if result is not None and args.output:
+        result.write.parquet(args.output)
+    elif result is not None:
+        result.show(args.show, truncate=60)
+
+
+def _with_locations(parser: argparse.ArgumentParser, **kinds: str) -> argparse.ArgumentParser:
+    for name, kind in kinds.items():
+        parser.add_argument(f"--{name.replace('_', '-')}", required=True, metavar=kind)
+    return parser
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key.strip(), value.strip()
+
+
+def _pages(spark: SparkSession, args: Arguments) -> list[DataFrame]:
+    tables = ("listing_pages", "detail_pages")
+    return [spark.read.schema(TABLES[table]).parquet(getattr(args, table)) for table in tables]
+
+
+def _criteria(args: Arguments) -> Criteria:
+    return Criteria(args.genre, args.year, args.language, args.min_score, args.max_hours)
+
+
+def _user(spark: SparkSession, args: Arguments) -> str:
+    return args.user or spark.sparkContext.sparkUser()
+
+
+def _load_setup(spark: SparkSession, args: Arguments) -> tuple[lakes.Lake, TableStore, str, str]:
+    lake = LAKE_LAYOUTS[args.layout](spark, args.lake)
+    return lake, open_store(spark, args.warehouse), args.work, _user(spark, args)
+
+
+def _print_results(results: list[LoadResult]) -> None:
+    for result in results:
+        print(f"{result.load_date}: {result.movies} added, {result.files_set_aside} set aside")

@@ -22,5 +22,6 @@ def segment_movies(movie_info: DataFrame, segments: int = 8, seed: int = 1) -> D
         return points.select("movie_id", F.lit(0).alias("segment"))
     scaler = StandardScaler(withMean=True, inputCol="point", outputCol="features")
     points = scaler.fit(points).transform(points)
-    clustering = KMeans(k=segments, seed=seed, maxIter=30, tol=0.02, predictionCol="segment")
-    return clustering.fit(points).transform(points).select("movie_id", "segment")
+    # The other solver fails when there are fewer different points than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=30, tol=0.02, solver="row").fit(points)
+    return model.transform(points).select("movie_id", F.col("prediction").alias("segment"))

@@ -16,7 +16,7 @@ from cinelake.operators.ranking import top_per_group
 from cinelake.operators.sequences import number_rows
 from cinelake.operators.unseen import first_unseen
 from cinelake.plans.suggestions import REQUEST_ORDER, openings
-from cinelake.scratch import materialize, materialize_measured
+from cinelake.scratch import materialize, materialize_counted
 from cinelake.sources.partitions import no_rows
 
 TASTE_GROUPS = 20
@@ -43,11 +43,11 @@ def recommend_by_taste(pairs: DataFrame, count: int = 10, seed: int = 1) -> Data
 
     ``pairs`` has the distinct ``visitor_id`` and ``movie_id`` to learn from.
     """
-    pairs, measured = materialize_measured(pairs.select("visitor_id", "movie_id"), n=F.count("*"))
-    if not measured["n"]:
+    pairs, size = materialize_counted(pairs.select("visitor_id", "movie_id"))
+    if not size:
         schema = "visitor_id bigint, place int, movie_id bigint, affinity double"
         return no_rows(pairs.sparkSession, schema)
-    model = _factorize(pairs, measured["n"], seed)
+    model = _factorize(pairs, size, seed)
     visitors = pairs.select("visitor_id").distinct()
     visitors = visitors.join(_taste_groups(model, seed), F.hash("visitor_id") == F.col("id"))
     visitors = materialize(visitors.drop("id"))
@@ -92,8 +92,9 @@ def _taste_groups(model: ALSModel, seed: int) -> DataFrame:
     """Cluster visitors by the direction of their ``taste``; its length only shows activity."""
     tastes = model.userFactors.toDF("id", "taste").withColumn("vector", array_to_vector("taste"))
     tastes = Normalizer(inputCol="vector", outputCol="features").transform(tastes)
-    clustering = KMeans(k=TASTE_GROUPS, seed=seed, maxIter=10, predictionCol="taste_group")
-    return clustering.fit(tastes).transform(tastes).select("id", "taste", "taste_group")
+    clustering = KMeans(k=TASTE_GROUPS, seed=seed, maxIter=10, solver="row")
+    grouped = clustering.fit(tastes).transform(tastes)
+    return grouped.select("id", "taste", F.col("prediction").alias("taste_group"))
 
 
 def _group_rankings(opened: DataFrame) -> DataFrame:

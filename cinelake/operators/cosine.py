@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.operators.joins import join_on_signature
-from cinelake.scratch import materialize, materialize_measured
+from cinelake.scratch import materialize, materialize_counted
 
 CROWDED_WORD = 256
 # Bounds are compared with this much slack, so that floating-point error never loses a pair.
@@ -50,13 +50,13 @@ def similar_texts(texts: DataFrame, threshold: float, crowd: int = CROWDED_WORD)
 
 def _weighted_terms(texts: DataFrame) -> DataFrame:
     """Per text and word: its ``mass`` (weight squared), ``place``, and the ``rest`` from it on."""
-    texts, measured = materialize_measured(texts, size=F.count("*"))
+    texts, size = materialize_counted(texts)
     terms = texts.select("id", F.explode("words").alias("word"))
     weights = (
         terms.groupBy("word")
         .count()
-        .where(F.col("count") < measured["size"])
-        .withColumn("mass", F.log(measured["size"] / F.col("count")) ** 2)
+        .where(F.col("count") < size)
+        .withColumn("mass", F.log(size / F.col("count")) ** 2)
     )
     text = Window.partitionBy("id")
     common_first = text.orderBy(F.desc("count"), "word")

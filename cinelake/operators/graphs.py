@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.scratch import materialize, materialize_measured
+from cinelake.scratch import materialize
 
 _STEPS_PER_PASS = 4
 
@@ -21,12 +21,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
     )
     while True:
-        links, measured = materialize_measured(
-            _merge_roots(_skip_to_grandparents(links)), moved=F.count_if("moved")
-        )
-        links = links.drop("moved")
-        if not measured["moved"]:
-            return links
+        links = materialize(_merge_roots(_skip_to_grandparents(links)))
+        if links.where("moved").isEmpty():
+            return links.drop("moved")
 
 
 def page_rank(
@@ -49,27 +46,18 @@ def page_rank(
         F.lit(0.0).alias("share"),
         F.when(F.col("leaving").isNull(), 1.0).otherwise(1 - damping).alias("jump"),
     )
-    links, measured = materialize_measured(
-        anchors.unionByName(moves, allowMissingColumns=True).hint("rebalance", "source"),
-        nodes=F.count("jump"),
-        jumping=F.sum("jump"),
-    )
-    size = measured["nodes"]
+    links = materialize(anchors.unionByName(moves, allowMissingColumns=True).hint("rebalance"))
+    size, jumping = links.agg(F.count("jump"), F.sum("jump")).first()
     ranks = links.dropna(subset="jump").select("source", F.lit(1.0).alias("rank"))
-    while size:
-        # The rank that jumps is measured once per pass, so that a pass is a single action.
+    rank, total, moved = F.col("rank"), size, size
+    while moved > tolerance * total:
+        # The rank that jumps is measured once per pass, so that its steps form a single job.
         for _ in range(_STEPS_PER_PASS):
-            ranks = _walk_one_step(ranks, links, measured["jumping"] / size)
-        ranks, measured = materialize_measured(
-            ranks,
-            total=F.sum("rank"),
-            jumping=F.sum(F.col("rank") * F.col("jump")),
-            moved=F.sum(F.abs(F.col("rank") - F.col("before"))),
-        )
-        if measured["moved"] <= tolerance * measured["total"]:
-            break
-    share = F.col("rank") / measured.get("total", 1.0)
-    return ranks.select(F.col("source").alias("node"), share.alias("rank"))
+            ranks = _walk_one_step(ranks, links, jumping / size)
+        ranks = materialize(ranks)
+        measures = rank, rank * F.col("jump"), F.abs(rank - F.col("before"))
+        total, jumping, moved = ranks.agg(*map(F.sum, measures)).first()
+    return ranks.select(F.col("source").alias("node"), (rank / total).alias("rank"))
 
 
 def _lowest_roots(links: DataFrame) -> DataFrame:

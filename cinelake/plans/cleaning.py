@@ -45,7 +45,9 @@ def measures() -> dict[str, Column]:
 
 def conform_columns(raw_movies: DataFrame, day: str) -> DataFrame:
     """Reduce crawl rows or lake documents to their ``day``, a numeric id and the text fields."""
-    return raw_movies.select(day, F.col("id").try_cast("bigint").alias("id"), *TEXT_FIELDS)
+    is_text = dict(raw_movies.dtypes)["id"] == "string"
+    movie_id = fields.parse_id("id") if is_text else F.col("id").cast("bigint")
+    return raw_movies.select(day, movie_id.alias("id"), *TEXT_FIELDS)
 
 
 def drop_duplicate_rows(raw_movies: DataFrame, day: str) -> DataFrame:

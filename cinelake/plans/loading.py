@@ -4,6 +4,7 @@ from collections import Counter
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from datetime import date
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -85,13 +86,18 @@ def skip_existing_ids(movies: DataFrame, warehouse: TableStore) -> DataFrame:
     Each table is asked on its own. That is what lets a load finish the work of one that stopped
     between two tables.
     """
-    marked = movies
-    for table in WAREHOUSE_TABLES:
-        held = warehouse.keys(table, "movie_id").toDF("id").withColumn(table, F.lit(True))
-        marked = marked.join(held, "id", "left")
-    lacking = F.array(*(F.when(F.col(table).isNull(), table) for table in WAREHOUSE_TABLES))
-    marked = marked.select(*movies.columns, F.array_compact(lacking).alias("lacking"))
-    return marked.where(F.size("lacking") > 0)
+    ids = [
+        warehouse.keys(table, "movie_id").toDF("id").withColumn("table", F.lit(table))
+        for table in WAREHOUSE_TABLES
+    ]
+    holds = [F.bool_or(F.col("table") == table).alias(table) for table in WAREHOUSE_TABLES]
+    held = reduce(DataFrame.union, ids).groupBy("id").agg(*holds)
+    lacking = [F.when(~F.col(table).eqNullSafe(True), table) for table in WAREHOUSE_TABLES]
+    return (
+        movies.join(held, "id", "left")
+        .select(*movies.columns, F.array_compact(F.array(*lacking)).alias("lacking"))
+        .where(F.size("lacking") > 0)
+    )
 
 
 def is_lacking(table: str) -> Column:

@@ -17,7 +17,7 @@ def clean_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     movies = cleaning.clean_movies(read_table(spark, data_dir, "crawl_rows"))
     cleaned = csv_files.daily_csv(spark, new_folder(spark, "cleaned"), movies.schema, "crawl_date")
     cleaned.replace(movies)
-    return cleaned.read()
+    return movies
 
 
 def parse_movie_fields(spark: SparkSession, data_dir: str) -> DataFrame:

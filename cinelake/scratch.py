@@ -4,9 +4,8 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.sources import files
@@ -58,14 +57,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    """Like :func:`materialize`, and take aggregate ``measures`` in the same pass."""
-    observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, and also return the number of rows."""
+    rows = materialize(rows)
+    return rows, rows.count()
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Mark a narrow table for broadcast once it is counted; a larger one is joined by shuffle."""
-    rows, measured = materialize_measured(rows, size=F.count("*"))
-    return F.broadcast(rows) if measured["size"] <= max_rows else rows
+    rows, size = materialize_counted(rows)
+    return F.broadcast(rows) if size <= max_rows else rows

@@ -3,7 +3,7 @@
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -54,33 +54,31 @@ class PartitionedFolder:
         rows = self.spark.read.load(paths, self.format, schema, basePath=self.path, **self.options)
         return rows.select(*schema.names)
 
-    def overwrite(self, rows: DataFrame) -> list[str]:
-        """Replace the innermost folders for which there are ``rows``, and return their names."""
-        observation = Observation()
-        folder = F.concat_ws("/", *(F.concat_ws("=", F.lit(name), name) for name in self.by))
+    def overwrite(self, rows: DataFrame) -> None:
+        """Replace the innermost folders for which there are ``rows``."""
         # Rebalancing gives small partitions one file each and divides large ones between tasks.
-        balanced = rows.hint("rebalance", *self.by)
-        balanced.observe(observation, F.collect_set(folder).alias("folders")).write.save(
-            self.path,
-            self.format,
-            "overwrite",
-            list(self.by),
-            partitionOverwriteMode="dynamic",
-            **self.options,
-        )
-        return observation.get["folders"]
+        writer = rows.hint("rebalance", *self.by).write.option("partitionOverwriteMode", "dynamic")
+        writer.save(self.path, self.format, "overwrite", list(self.by), **self.options)
 
     def replace(self, rows: DataFrame, partitions: Collection[object] = ()) -> None:
         """Make ``rows`` the whole content of their own partitions and of the named ``partitions``.
 
         A named partition without rows is emptied, and all others are left alone.
         """
-        written = set(self.overwrite(rows))
-        replaced = {folder.split("/")[0] for folder in written if "/" in folder}
-        replaced |= {f"{self.by[0]}={value}" for value in partitions} - written
-        inner = "".join(f"/{name}=*" for name in self.by[1:])
-        for partition in replaced:
-            for stale in set(files.find(self.spark, self.path, partition + inner)) - written:
-                no_rows(self.spark, self.schema).drop(*self.by).write.save(
-                    f"{self.path}/{stale}", self.format, "overwrite", **self.options
-                )
+        stale = self._left_over(rows, {str(value) for value in partitions})
+        self.overwrite(rows)
+        for folder in stale:
+            nothing = no_rows(self.spark, self.schema).drop(*self.by)
+            nothing.write.save(f"{self.path}/{folder}", self.format, "overwrite", **self.options)
+
+    def _left_over(self, rows: DataFrame, named: set[str]) -> set[str]:
+        """The innermost folders of the replaced partitions that ``rows`` would not overwrite."""
+        outer, *inner = self.by
+        held = set(self.partitions())
+        if not (held if inner else held & named):
+            return set()
+        places = rows.select(*self.by).distinct().collect()
+        written = {"/".join(map("{}={}".format, self.by, place)) for place in places}
+        replaced = held & (named | {str(place[0]) for place in places})
+        patterns = ["/".join([f"{outer}={v}", *(f"{name}=*" for name in inner)]) for v in replaced]
+        return {f for pattern in patterns for f in files.find(self.spark, self.path, pattern)} - written

@@ -42,8 +42,8 @@ class TableStore(ABC):
         """Make ``rows``, which may be derived from the table, its content in one step."""
 
     def keys(self, table: str, column: str) -> DataFrame:
-        """The distinct values of one column."""
-        return self.read(table).select(column).distinct()
+        """The values of one column, each at least once."""
+        return self.read(table).select(column)
 
     def delete(self, table: str, keys: DataFrame) -> None:
         """Remove, in one step, the rows that match a row of the one-column ``keys``."""
