@@ -1,3 +1 @@
 """A movie catalogue platform on Spark: stored pages, lake, warehouse, reports, recommendations."""
-
-__version__ = "0.1.0"

@@ -132,8 +132,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(command: Command, *groups: argparse.ArgumentParser, **locations: str):
-        summary = inspect.getdoc(command)
-        sub = commands.add_parser(command.__name__, help=summary, description=summary, parents=groups)
+        name, summary = command.__name__, inspect.getdoc(command)
+        sub = commands.add_parser(name, help=summary, description=summary, parents=groups)
         sub.set_defaults(command=command)
         return _with_locations(sub, **locations)
 

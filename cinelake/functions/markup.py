@@ -6,6 +6,7 @@ ends does depend on nesting, so texts come from a small Arrow function that read
 
 import re
 import sys
+from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass
 from html import unescape
@@ -75,38 +76,43 @@ class _Page:
 
     def __init__(self, html: str):
         parts = _MARKUP.split(html)
-        self.tags = [tag.lower() if tag else "" for tag in parts[2::4]]
         self.attributes, self.pieces = parts[3::4], parts[4::4]
+        self.starts: dict[str, list[int]] = defaultdict(list)
         # Where each element ends: at its end tag, with its parent, or with the page.
         self.ends: dict[int, int] = {}
-        open_tags, starts = [], []
-        for at, tag in enumerate(self.tags):
-            if tag.startswith("/"):
-                closing = tag[1:] in open_tags
-                while closing:
-                    self.ends[starts.pop()] = at
-                    closing = open_tags.pop() != tag[1:]
-            elif tag and tag not in _VOID_TAGS and not self.attributes[at].endswith("/"):
-                open_tags.append(tag)
-                starts.append(at)
-        self.ends.update(dict.fromkeys(starts, len(self.tags)))
+        open_tags, open_starts = [], []
+        for at, written in enumerate(parts[2::4]):
+            tag = written.lower().lstrip("/") if written else None
+            if tag and written[0] != "/":
+                self.starts[tag].append(at)
+                if tag not in _VOID_TAGS and self.attributes[at][-1:] != "/":
+                    open_tags.append(tag)
+                    open_starts.append(at)
+            elif tag in open_tags:
+                self.ends[open_starts.pop()] = at
+                while open_tags.pop() != tag:
+                    self.ends[open_starts.pop()] = at
+        self.ends.update(dict.fromkeys(open_starts, len(self.pieces)))
 
     def select(self, selector: Selector) -> list[str] | None:
-        matches = self._find(selector.tag, 0, len(self.tags))
-        at = next((at for at in matches if self._has_class(at, selector.css_class)), None)
+        starts = self.starts[selector.tag]
+        at = next((at for at in starts if self._has_class(at, selector.css_class)), None)
         if at is None:
             return None
         if selector.attribute:
             return self._attribute(at, selector.attribute)
-        found = self._find(selector.inner, at + 1, self.ends.get(at, at)) if selector.inner else [at]
-        return [self._text(element, selector.strip) for element in found]
-
-    def _find(self, tag: str, start: int, stop: int) -> list[int]:
-        return [at for at, name in enumerate(self.tags[start:stop], start) if name == tag]
+        if selector.inner:
+            inside = [i for i in self.starts[selector.inner] if at < i < self.ends.get(at, at)]
+            return [self._text(element, selector.strip) for element in inside]
+        return [self._text(at, selector.strip)]
 
     def _has_class(self, at: int, wanted: str | None) -> bool:
+        if wanted is None:
+            return True
+        if wanted.partition(" ")[0] not in self.attributes[at]:
+            return False
         classes = " ".join(self._attribute(at, "class")).split()
-        return wanted is None or wanted in classes or wanted.split() == classes
+        return wanted in classes or wanted.split() == classes
 
     def _attribute(self, at: int, wanted: str) -> list[str]:
         return [

@@ -35,7 +35,7 @@ def budgeted_traits(crawl_rows: DataFrame) -> Traits:
 
 
 def predict_revenue(traits: Traits) -> DataFrame:
-    """Every movie's ``predicted_revenue``. Takings vary by factors, so their logarithm is fitted."""
+    """Every movie's ``predicted_revenue``. Takings vary by factors, so their log is fitted."""
     model = TraitModel.fit(traits, for_training(F.log("revenue_usd")), ridge())
     return model.predict(traits).select(
         F.col("movie_id").alias("id"),

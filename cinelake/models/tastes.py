@@ -12,6 +12,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinelake.operators.joins import lookup
 from cinelake.operators.ranking import top_per_group
 from cinelake.operators.sequences import number_rows
 from cinelake.operators.unseen import first_unseen
@@ -54,7 +55,7 @@ def recommend_by_taste(pairs: DataFrame, count: int = 10, seed: int = 1) -> Data
     members = visitors.drop("taste")
     shortlist = first_unseen(
         members,
-        _group_rankings(pairs.join(members, "visitor_id")),
+        _group_rankings(lookup(pairs, members, ["visitor_id"])),
         pairs,
         SHORTLIST_FACTOR * count,
         user="visitor_id",
@@ -63,7 +64,7 @@ def recommend_by_taste(pairs: DataFrame, count: int = 10, seed: int = 1) -> Data
     )
     products = F.zip_with("taste", "features", lambda taste, trait: taste * trait)
     scored = (
-        shortlist.join(model.itemFactors, F.hash("movie_id") == F.col("id"))
+        lookup(shortlist.withColumn("id", F.hash("movie_id")), model.itemFactors, ["id"])
         .join(visitors.drop("taste_group"), "visitor_id")
         .withColumn("affinity", F.aggregate(products, F.lit(0.0), lambda total, x: total + x))
     )

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.functions.fields import positive
+from cinelake.operators.joins import lookup
 from cinelake.scratch import materialize
 
 LABEL_KINDS = ("genre", "language", "director")
@@ -84,7 +85,7 @@ class TraitEncoder:
         effect = F.coalesce(F.when(F.col("movies") <= _RARE_LABEL, left_out), "effect")
         sums = [F.sum(F.when(F.col("kind") == kind, effect)).alias(kind) for kind in LABEL_KINDS]
         effects = (
-            traits.labels.join(self.effects(), ["kind", "label"])
+            lookup(traits.labels, self.effects(), ["kind", "label"])
             .join(movies.select("movie_id", "target"), "movie_id")
             .groupBy("movie_id")
             .agg(F.struct(*sums).alias("effects"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.operators.joins import join_on_signature
+from cinelake.operators.joins import join_on_signature, lookup
 from cinelake.operators.ranking import top_per_group
 from cinelake.scratch import materialize
 
@@ -27,20 +27,21 @@ def top_companions(
     """
     entries = entries.select("basket", "item").distinct()
     frequent = entries.groupBy("item").count().where(F.col("count") >= min_shared)
-    entries = materialize(entries.join(frequent, "item", "left_semi"))
+    entries = materialize(lookup(entries, frequent.drop("count"), ["item"]))
     giants = _giant_baskets(entries, giant_size)
     entries = entries.withColumn("bit", _bit_of(giants))
-    items = entries.groupBy("item").agg(F.count("*").alias("baskets"), F.bit_or("bit").alias("mask"))
+    items = entries.groupBy("item").agg(
+        F.count("*").alias("baskets"), F.bit_or("bit").alias("mask")
+    )
     others = items.toDF("other", "other_baskets", "other_mask")
 
     pairs = _ordinary_pairs(entries.where(F.col("bit") == 0).drop("bit"))
     if giants:
         pairs = pairs.unionByName(_giant_candidates(items, len(giants), count))
         pairs = pairs.groupBy("item", "other").agg(F.sum("shared").alias("shared"))
+    pairs = pairs.where(F.col("shared") >= min_shared - len(giants))
     scored = (
-        pairs.where(F.col("shared") >= min_shared - len(giants))
-        .join(others, "other")
-        .join(items, "item")
+        lookup(lookup(pairs, others, ["other"]), items, ["item"])
         .withColumn("shared", F.col("shared") + _shared_giants())
         .where(F.col("shared") >= min_shared)
         .select("item", "other", "shared", "baskets", "other_baskets")
@@ -88,7 +89,7 @@ def _giant_candidates(items: DataFrame, giants: int, count: int) -> DataFrame:
         leaders.where(_shared_giants() > 0), ["mask"], [_shared_giants().desc(), "other"], count + 1
     )
     return (
-        held.join(best, "mask")
+        lookup(held, best, ["mask"])
         .where(F.col("item") != F.col("other"))
         .select("item", "other", F.lit(0).alias("shared"))
     )

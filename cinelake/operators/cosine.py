@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinelake.operators.joins import join_on_signature
+from cinelake.operators.joins import join_on_signature, lookup
 from cinelake.scratch import materialize, materialize_counted
 
 CROWDED_WORD = 256
@@ -40,11 +40,12 @@ def similar_texts(texts: DataFrame, threshold: float, crowd: int = CROWDED_WORD)
         F.lit(0.0),
         lambda total, word: total + F.col("masses")[word],
     )
+    others = vectors.toDF("other_id", "other_masses", "other_norm")
     return (
-        candidates.join(vectors, "id")
-        .join(vectors.toDF("other_id", "other_masses", "other_norm"), "other_id")
-        .select("id", "other_id", (shared / F.col("norm") / F.col("other_norm")).alias("similarity"))
+        lookup(lookup(candidates, vectors, ["id"]), others, ["other_id"])
+        .withColumn("similarity", shared / F.col("norm") / F.col("other_norm"))
         .where(F.col("similarity") >= threshold)
+        .select("id", "other_id", "similarity")
     )
 
 
@@ -60,7 +61,7 @@ def _weighted_terms(texts: DataFrame) -> DataFrame:
     )
     text = Window.partitionBy("id")
     common_first = text.orderBy(F.desc("count"), "word")
-    return terms.join(weights, "word").select(
+    return lookup(terms, weights, ["word"]).select(
         "id",
         "word",
         "mass",
@@ -80,7 +81,7 @@ def _signatures(terms: DataFrame, threshold: float, crowd: int) -> DataFrame:
 
     leading = terms.where(F.col("rest") >= needed)
     crowded = leading.groupBy("word").agg((F.count("*") > crowd).alias("crowded")).where("crowded")
-    leading = leading.join(crowded, "word", "left")
+    leading = lookup(leading, crowded, ["word"], "left")
     # Under a crowded word alone remain the texts for which sharing just that word could be enough.
     alone = F.when(F.col("crowded"), F.col("mass")).otherwise(F.col("rest"))
     seconds = terms.select("id", "word", "place", "rest").toDF("id", "word2", "place2", "rest2")

@@ -1,12 +1,15 @@
 """Join texts that are a few typing slips apart, exactly, however many share their other keys."""
 
+import json
 from collections.abc import Iterator, Sequence
 from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-CROWDED_BLOCK = 64
+from cinelake.operators.joins import lookup
+
+CROWDED_BLOCK = 200
 
 # Two segment numbers, how far each has moved, and by how much the whole text has grown.
 _Probe = tuple[int, int, int, int, int]
@@ -31,17 +34,18 @@ def join_within_edits(
     segments = max_edits + 2
     crowded = right.groupBy(*keys).agg((F.count("*") > crowd).alias("_crowded")).where("_crowded")
 
-    def signed(rows: DataFrame, text: str, probes: list[_Probe]) -> DataFrame:
-        table = F.expr(f"array({', '.join(f'array{probe}' for probe in probes)})")
-        signatures = F.transform(table, lambda probe: _signature(F.col(text), probe, segments))
-        signatures = F.when(F.col("_crowded"), F.array_distinct(signatures)).otherwise(F.lit([0]))
-        return rows.join(crowded, list(keys), "left").select(
-            *rows.columns, F.explode(signatures).alias("_signature")
+    def signed(rows: DataFrame, text: str, edits: int) -> DataFrame:
+        probes = F.from_json(F.lit(json.dumps([*_probes(segments, edits)])), "array<array<int>>")
+        signature = F.when(F.col("_crowded"), _signature(F.col(text), F.col("_probe"), segments))
+        return (
+            lookup(rows, crowded, keys, "left")
+            .withColumn("_probe", F.explode_outer(F.when(F.col("_crowded"), probes)))
+            .select(*rows.columns, signature.otherwise(0).alias("_signature"))
         )
 
     return (
-        signed(left, left_text, list(_probes(segments, max_edits)))
-        .join(signed(right, right_text, list(_probes(segments, 0))), [*keys, "_signature"])
+        signed(left, left_text, max_edits)
+        .join(signed(right, right_text, 0), [*keys, "_signature"])
         .drop("_signature")
         .withColumn("distance", F.levenshtein(left_text, right_text, max_edits))
         .where(F.col("distance") >= 0)

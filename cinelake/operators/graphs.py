@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinelake.operators.joins import lookup
 from cinelake.scratch import materialize
 
 _STEPS_PER_PASS = 4
@@ -36,7 +37,7 @@ def page_rank(
     any node. Passes go on until one step moves less than ``tolerance`` of the total rank.
     """
     leaving = edges.groupBy("source").agg(F.sum("weight").alias("leaving"))
-    moves = edges.join(leaving, "source").select(
+    moves = lookup(edges, leaving, ["source"]).select(
         "source", "target", (damping * F.col("weight") / F.col("leaving")).alias("share")
     )
     # An edge from each node to itself, which passes on no rank, keeps all nodes in every step.
@@ -57,7 +58,7 @@ def page_rank(
         ranks = materialize(ranks)
         measures = rank, rank * F.col("jump"), F.abs(rank - F.col("before"))
         total, jumping, moved = ranks.agg(*map(F.sum, measures)).first()
-    return ranks.select(F.col("source").alias("node"), (rank / total).alias("rank"))
+    return ranks.select(F.col("source").alias("node"), (rank / (total or 1)).alias("rank"))
 
 
 def _lowest_roots(links: DataFrame) -> DataFrame:
@@ -66,7 +67,7 @@ def _lowest_roots(links: DataFrame) -> DataFrame:
 
 def _skip_to_grandparents(links: DataFrame) -> DataFrame:
     above = _lowest_roots(links).withColumnRenamed("node", "root")
-    return links.join(above, "root", "left").select(
+    return lookup(links, above, ["root"], "left").select(
         "node",
         F.coalesce("lowest", "root").alias("root"),
         F.col("lowest").isNotNull().alias("moved"),
@@ -77,7 +78,7 @@ def _merge_roots(links: DataFrame) -> DataFrame:
     """Of a node's roots keep the lowest, and hang the others under it."""
     surplus = F.col("root") != F.col("lowest")
     return (
-        links.join(_lowest_roots(links), "node")
+        lookup(links, _lowest_roots(links), ["node"])
         .select(
             F.when(surplus, F.col("root")).otherwise(F.col("node")).alias("node"),
             F.col("lowest").alias("root"),
@@ -90,7 +91,7 @@ def _merge_roots(links: DataFrame) -> DataFrame:
 
 def _walk_one_step(ranks: DataFrame, links: DataFrame, arriving: float) -> DataFrame:
     return (
-        links.join(ranks.select("source", "rank"), "source")
+        lookup(links, ranks.select("source", "rank").hint("shuffle_hash"), ["source"])
         .groupBy(F.col("target").alias("source"))
         .agg(
             (F.sum(F.col("rank") * F.col("share")) + arriving).alias("rank"),

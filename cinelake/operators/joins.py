@@ -8,13 +8,20 @@ from pyspark.sql import functions as F
 TILE_ROWS = 1000
 
 
-def join_null_safe(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """An inner or left join on ``keys`` in which null equals null, as it does in a grouping."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, in which a key may be hot, to a ``table`` with one or a few rows per key.
+
+    Adaptive execution splits a hot key only if both sides come straight from the join's own
+    shuffles. A side that was just aggregated by the key has no such shuffle, and all rows of the
+    key would meet in one task. Joining on the keys' hash as well restores both shuffles.
+
+    Null equals null, as it does in a grouping. ``how`` is an inner or any left join.
+    """
+    aliases = {key: f"_table_{key}" for key in keys}
+    wanted = [F.col(key) for key in keys]
+    offered = [F.col(aliases[key]).cast(rows.schema[key].dataType) for key in keys]
+    equal = [F.xxhash64(*wanted) == F.xxhash64(*offered), *map(F.equal_null, wanted, offered)]
+    return rows.join(table.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 
 def join_on_signature(
@@ -32,7 +39,7 @@ def join_on_signature(
         .where(F.col("count") > 1)
         .select(signature, F.ceil(F.col("count") / tile_rows).alias("_stripes"))
     )
-    striped = rows.join(stripes, signature)
+    striped = lookup(rows, stripes, [signature])
     row = F.struct(*(name for name in rows.columns if name != signature))
     own = F.pmod(F.xxhash64(item), F.col("_stripes"))
     every = F.explode(F.sequence(F.lit(0), F.col("_stripes") - 1))

@@ -1,4 +1,4 @@
-"""The first, last or best rows of each group, reduced before the shuffle so hot groups are cheap."""
+"""The first, last or best rows of each group, reduced before they are shuffled."""
 
 from collections.abc import Callable, Sequence
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.functions.clock import HOUR, seconds_between, time_slot
-from cinelake.operators.joins import join_null_safe
+from cinelake.operators.joins import lookup
 from cinelake.scratch import broadcast_if_small, materialize
 
 
@@ -24,7 +24,7 @@ def number_rows(
     )
     shift = _weight_before(keys) - F.col("_first") + 1
     shifts = broadcast_if_small(ranges.select(*keys, "_range", shift.alias("_shift")))
-    return join_null_safe(ranged, shifts, [*keys, "_range"]).select(
+    return lookup(ranged, shifts, [*keys, "_range"]).select(
         *rows.columns, (F.col("_serial") + F.col("_shift")).alias(name)
     )
 
@@ -42,7 +42,7 @@ def running_total(
         F.sum("_weight").over(Window.partitionBy(*keys)).alias("total"),
     )
     in_range = F.sum(weight).over(Window.partitionBy(*keys, "_range").orderBy("_serial"))
-    return join_null_safe(ranged, offsets, [*keys, "_range"]).select(
+    return lookup(ranged, offsets, [*keys, "_range"]).select(
         *rows.columns, (F.col("_before") + in_range).alias("running"), "total"
     )
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinelake.operators.joins import lookup
 from cinelake.operators.ranking import top_per_group
 
 
@@ -24,8 +25,11 @@ def first_unseen(
     Users are never joined to a whole ranking. A wanted rank lies at most ``count`` places behind
     the start or behind a seen rank, so the work is proportional to what users have seen.
     """
-    seen_ranks = seen.join(members, user).join(ranking, [group, item]).select(user, group, "rank")
-    anchors = seen_ranks.unionByName(members.select(user, group, F.lit(0).alias("rank")))
+    sizes = seen.groupBy(user).agg(F.count("*").alias("_seen")).join(members, user)
+    seen_ranks = lookup(lookup(seen, sizes, [user]), ranking, [group, item])
+    # Had a user seen only the very best, their last row would still have this rank.
+    near_top = seen_ranks.where(F.col("rank") <= F.col("_seen") + count)
+    anchors = near_top.select(user, group, "rank").union(members.select(user, group, F.lit(0)))
     free_ranks = (
         anchors.withColumn("_behind", F.explode(F.sequence(F.lit(0), F.lit(count))))
         .groupBy(user, group, (F.col("rank") + F.col("_behind")).alias("rank"))
@@ -33,4 +37,4 @@ def first_unseen(
         .where(F.col("_behind") > 0)
         .drop("_behind")
     )
-    return top_per_group(free_ranks, [user], ["rank"], count).join(ranking, [group, "rank"])
+    return lookup(top_per_group(free_ranks, [user], ["rank"], count), ranking, [group, "rank"])

@@ -9,6 +9,7 @@ hundred cells of its genre, year and language, and keeps those within its two li
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinelake.operators.joins import lookup
 from cinelake.operators.ranking import top_per_group
 from cinelake.plans.search import FACETS, Catalog
 
@@ -22,17 +23,17 @@ def answer_requests(requests: DataFrame, catalog: Catalog, shown: int = 5) -> Da
     """Per request the number of ``matches`` and the ``top_ids`` of the first ``shown`` of them."""
     asked = requests.select("request_id", _criteria()).distinct()
     questions = requests.select(_criteria()).distinct()
-    entries = _entries(catalog)
 
     def newest(rows: DataFrame, keys: list[str]) -> DataFrame:
         return top_per_group(rows, keys, [F.desc_nulls_first("year"), "movie_id"], shown)
 
-    counts = _join_cells(questions, entries.groupBy(*_CELL).count())
-    counts = counts.groupBy("criteria").agg(F.sum("count").alias("matches"))
-    leaders = newest(_join_cells(questions, newest(entries, _CELL)), ["criteria"])
+    counts = _join_cells(questions, _cell_sizes(catalog))
+    counts = counts.groupBy("criteria").agg(F.sum("movies").alias("matches"))
+    leaders = newest(_widened(newest(_entries(catalog), _CELL)), _CELL)
+    leaders = newest(_join_cells(questions, leaders), ["criteria"])
     in_order = F.sort_array(F.collect_list(F.struct("place", "movie_id")))["movie_id"]
     tops = leaders.groupBy("criteria").agg(in_order.alias("top"))
-    return asked.join(counts.join(tops, "criteria"), "criteria", "left").select(
+    return lookup(asked, counts.join(tops, "criteria"), ["criteria"], "left").select(
         "request_id",
         F.coalesce("matches", F.lit(0)).alias("matches"),
         F.concat_ws(",", F.col("top").cast("array<string>")).alias("top_ids"),
@@ -47,7 +48,7 @@ def unmet_demand(requests: DataFrame, catalog: Catalog) -> DataFrame:
         F.count_distinct("visitor_id").alias("visitors"),
         F.max("requested_at").alias("last_requested"),
     )
-    unmet = _join_cells(demand, _entries(catalog).select(*_CELL).distinct(), "left_anti")
+    unmet = _join_cells(demand, _cell_sizes(catalog), "left_anti")
     return unmet.select("criteria.*", "requests", "visitors", "last_requested")
 
 
@@ -57,28 +58,34 @@ def _criteria() -> Column:
     return F.struct(*values).alias("criteria")
 
 
+def _open_or_own(facet: str) -> Column:
+    """A row for the facet's value, and one with null for requests that leave it open."""
+    return F.explode(F.array_distinct(F.array(F.lit(None), facet)))
+
+
 def _entries(catalog: Catalog) -> DataFrame:
-    """Each searchable movie once in each of its cells. A facet that is left open is null."""
-
-    def open_or_own(facet: str) -> Column:
-        return F.explode(F.array_distinct(F.array(F.lit(None), facet)))
-
-    genres = catalog.genres.withColumn("genre", open_or_own("genre")).distinct()
-    return (
-        catalog.directed_movies()
-        .join(genres, "movie_id")
-        .select(
-            *FACETS,
-            F.floor("score").alias("score_floor"),
-            F.ceil("runtime_minutes").alias("runtime_ceiling"),
-            F.col("release_year").alias("year"),
-            "movie_id",
-        )
-        .withColumn("release_year", open_or_own("release_year"))
-        .withColumn("language", open_or_own("language"))
+    """Each searchable movie in its narrowest cells: one per genre, and one for any genre."""
+    genres = catalog.genres.withColumn("genre", _open_or_own("genre")).distinct()
+    return genres.join(catalog.directed_movies(), "movie_id").select(
+        *FACETS,
+        F.floor("score").alias("score_floor"),
+        F.ceil("runtime_minutes").alias("runtime_ceiling"),
+        F.col("release_year").alias("year"),
+        "movie_id",
     )
 
 
+def _widened(rows: DataFrame) -> DataFrame:
+    """Also put the rows of narrow cells into those that leave year or language open."""
+    any_year = rows.withColumn("release_year", _open_or_own("release_year"))
+    return any_year.withColumn("language", _open_or_own("language"))
+
+
+def _cell_sizes(catalog: Catalog) -> DataFrame:
+    narrow = _entries(catalog).groupBy(*_CELL).count()
+    return _widened(narrow).groupBy(*_CELL).agg(F.sum("count").alias("movies"))
+
+
 def _join_cells(questions: DataFrame, cells: DataFrame, how: str = "inner") -> DataFrame:
     score, runtime = F.col("criteria.score"), F.col("criteria.runtime_minutes")
     conditions = [

@@ -14,6 +14,7 @@ from cinelake.functions.fields import (
 )
 from cinelake.operators.edit_distance import join_within_edits
 from cinelake.operators.graphs import connected_components
+from cinelake.operators.joins import lookup
 from cinelake.plans.search import Catalog
 from cinelake.scratch import materialize
 
@@ -54,24 +55,21 @@ def match_titles(
     Its ``candidates`` have the same director, a year at most ``max_years`` away and a title at most
     ``max_edits`` away. The best has the least ``distance``, then the nearest year and lowest id.
     """
-    entry, block = ["name", "released_year", "director"], ["director", "release_year"]
+    entry = ["name", "released_year", "director"]
     year = parse_year("released_year")
     usable = year.isNotNull() & ~is_missing("name") & ~is_missing("director")
     entries = collected.where(usable).select(*entry).distinct()
-    sought = entries.select(
-        *entry,
-        plain_title("name").alias("sought"),
-        F.explode(F.sequence(year - max_years, year + max_years)).alias("release_year"),
-    )
+    sought = entries.withColumns({"sought": plain_title("name"), "year": year})
     # Stored movies that agree in all three are compared once, however many they are.
+    released = F.col("release_year")
     stored = materialize(
-        catalog.movies.where(F.col("release_year").isNotNull())
+        catalog.movies.where(released.isNotNull())
         .join(catalog.known_directors().withColumnRenamed("director_name", "director"), "movie_id")
-        .groupBy(*block, plain_title("name").alias("title"))
+        .groupBy("director", released, plain_title("name").alias("title"))
         .agg(F.min("movie_id").alias("movie_id"), F.count("*").alias("movies"))
-    )
-    close = join_within_edits(sought, stored, block, ("sought", "title"), max_edits)
-    preference = F.struct("distance", F.abs(F.col("release_year") - year), "movie_id")
+    ).withColumn("year", F.explode(F.sequence(released - max_years, released + max_years)))
+    close = join_within_edits(sought, stored, ["director", "year"], ("sought", "title"), max_edits)
+    preference = F.struct("distance", F.abs(released - F.col("year")), "movie_id")
     best = close.groupBy(*entry).agg(
         F.min_by("movie_id", preference).alias("movie_id"),
         F.min("distance").alias("distance"),
@@ -91,14 +89,11 @@ def duplicate_movie_groups(movie_info: DataFrame) -> DataFrame:
     marked = movie_info.select("movie_id", F.explode(marks)).toDF("source", "mark").dropna()
     # Linking each movie to the lowest one with its mark connects as much as linking all pairs.
     lowest = marked.groupBy("mark").agg(F.min("source").alias("target"), F.count("*").alias("n"))
-    edges = marked.join(lowest.where(F.col("n") > 1), "mark")
+    edges = lookup(marked, lowest.where(F.col("n") > 1), ["mark"])
 
     members = connected_components(edges).toDF("movie_id", "group_id")
     sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    return (
-        movie_info.join(members, "movie_id", "left")
-        .select("movie_id", F.coalesce("group_id", "movie_id").alias("group_id"))
-        .join(sizes, "group_id", "left")
-        .fillna(1, ["group_size"])
-        .select("movie_id", "group_id", "group_size")
+    grouped = movie_info.join(members, "movie_id", "left").select(
+        "movie_id", F.coalesce("group_id", "movie_id").alias("group_id")
     )
+    return lookup(grouped, sizes, ["group_id"], "left").fillna(1, ["group_size"])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cinelake.functions.clock import start_of_second
 from cinelake.functions.fields import NOT_AVAILABLE, list_literal, parse_id
 from cinelake.functions.markup import Selector, link_targets, select_values
+from cinelake.operators.joins import lookup
 from cinelake.operators.ranking import latest_per_key
 from cinelake.schemas import TEXT_FIELDS
 
@@ -94,8 +95,9 @@ def stamp_provenance(listed: DataFrame, details: DataFrame) -> DataFrame:
     A movie without a fetch gives no row and leaves a gap in ``page_index``.
     """
     keys = ["crawl_date", "movie_id"]
+    places = listed.select(*keys, "page", "page_index")
     return (
-        listed.join(latest_per_key(details, keys, FETCH_ORDER), keys)
+        lookup(places, latest_per_key(details, keys, FETCH_ORDER), keys)
         .withColumn("time_craw", start_of_second("fetched_at"))
         .withColumnRenamed("movie_id", "id")
         .drop(*FETCH_ORDER)

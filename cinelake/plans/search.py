@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinelake.functions.fields import NOT_AVAILABLE
+from cinelake.operators.joins import lookup
 from cinelake.operators.sequences import number_rows
 from cinelake.schemas import TABLES, WAREHOUSE_TABLES
 from cinelake.sources.stores import TableStore
@@ -94,9 +95,13 @@ class Criteria:
 
 
 def join_catalog(catalog: Catalog) -> DataFrame:
-    """One row per movie, genre row and director row."""
-    joined = catalog.movies.join(catalog.genres, "movie_id").join(catalog.directors, "movie_id")
-    return joined.select(*RESULT_COLUMNS)
+    """One row per movie, genre row and director row.
+
+    The narrow child tables are joined first, so the movies' texts are shuffled once and a movie
+    with a mass of repeated child rows can be split in either join.
+    """
+    children = catalog.genres.join(catalog.directors, "movie_id")
+    return lookup(children, catalog.movies, ["movie_id"]).select(*RESULT_COLUMNS)
 
 
 def filter_optional_criteria(results: DataFrame, criteria: Criteria) -> DataFrame:

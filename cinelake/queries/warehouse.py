@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from cinelake.plans import cleaning, loading, maintenance
 from cinelake.plans.search import Catalog
 from cinelake.queries.tables import branch, read_catalog, read_lake, read_table
-from cinelake.schemas import WAREHOUSE_TABLES
 from cinelake.scratch import new_folder
 from cinelake.sources.database import JdbcStore, embedded_database
 from cinelake.sources.stores import ParquetStore, TableStore

@@ -119,6 +119,7 @@ class DocumentLake:
             ["load_date", "first_batch"],
             "json",
             {"ignoreNullFields": False},
+            presorted=True,
         )
 
     def days(self) -> list[date]:

@@ -27,6 +27,9 @@ class PartitionedFolder:
 
     The values are dates, numbers or plain names, and never null. A partition is everything under
     one value of the first column.
+
+    Rows are rebalanced before they are written, which gives a small partition one file and divides
+    a large one between tasks. ``presorted`` saves that shuffle for rows that come in folder order.
     """
 
     spark: SparkSession
@@ -35,6 +38,7 @@ class PartitionedFolder:
     by: Sequence[str]
     format: str = "parquet"
     options: Mapping[str, object] = field(default_factory=dict)
+    presorted: bool = False
 
     def partitions(self) -> list[str]:
         """The values of the first column that have a folder, as text."""
@@ -56,8 +60,8 @@ class PartitionedFolder:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the innermost folders for which there are ``rows``."""
-        # Rebalancing gives small partitions one file each and divides large ones between tasks.
-        writer = rows.hint("rebalance", *self.by).write.option("partitionOverwriteMode", "dynamic")
+        arranged = rows if self.presorted else rows.hint("rebalance", *self.by)
+        writer = arranged.write.option("partitionOverwriteMode", "dynamic")
         writer.save(self.path, self.format, "overwrite", list(self.by), **self.options)
 
     def replace(self, rows: DataFrame, partitions: Collection[object] = ()) -> None:
@@ -81,4 +85,5 @@ class PartitionedFolder:
         written = {"/".join(map("{}={}".format, self.by, place)) for place in places}
         replaced = held & (named | {str(place[0]) for place in places})
         patterns = ["/".join([f"{outer}={v}", *(f"{name}=*" for name in inner)]) for v in replaced]
-        return {f for pattern in patterns for f in files.find(self.spark, self.path, pattern)} - written
+        existing = [files.find(self.spark, self.path, pattern) for pattern in patterns]
+        return set().union(*existing) - written

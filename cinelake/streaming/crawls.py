@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.clock import day_of, start_of_hour
 from cinelake.functions.fields import is_missing, parse_number
+from cinelake.operators.joins import lookup
 from cinelake.operators.ranking import earliest_per_key, latest_per_key
 from cinelake.operators.sequences import with_previous
 from cinelake.schemas import CRAWL_KEY, CRAWL_ORDER, TABLES
@@ -34,7 +35,11 @@ class LatestMovies(TableJob):
 
 
 class NewMovies(TableJob):
-    """The crawled movies that ``movie_info`` lacks, with their earliest row and their sightings."""
+    """The crawled movies that ``movie_info`` lacks, with their earliest row and their sightings.
+
+    Known movies are removed after the aggregation. A join inside the stream could not split the
+    rows of a promoted movie between tasks.
+    """
 
     output_mode = "update"
 
@@ -52,7 +57,6 @@ class NewMovies(TableJob):
         first = F.struct(F.col("time_craw").alias("first_seen"), *CRAWL_KEY, "name")
         return (
             crawl_rows.select("id", "name", *CRAWL_ORDER)
-            .join(self.known, "id", "left_anti")
             .dropDuplicates(list(CRAWL_KEY))
             .groupBy("id")
             .agg(F.min(first).alias("first"), F.count("*").alias("sightings"))
@@ -61,7 +65,7 @@ class NewMovies(TableJob):
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.movies.upsert(batch_id, batch, ["id"])
+        self.movies.upsert(batch_id, batch.join(self.known, "id", "left_anti"), ["id"])
 
     def result(self) -> DataFrame:
         return self.movies.read().drop("bucket")
@@ -168,8 +172,7 @@ def _relink(batch: DataFrame, stored: DataFrame, latest: DataFrame) -> DataFrame
     absent = latest.join(first_links, "id", "left_anti")
     before = first_links.union(absent.select("id", F.struct("score", "time_craw")))
     sightings = batch.drop("bucket").unionByName(stored.drop("previous")).distinct()
-    return (
-        with_previous(sightings, "id", CRAWL_ORDER, ["score", "time_craw"])
-        .join(before.toDF("id", "before"), "id", "left")
-        .select(*sightings.columns, F.coalesce("previous", "before").alias("previous"))
+    linked = with_previous(sightings, "id", CRAWL_ORDER, ["score", "time_craw"])
+    return lookup(linked, before.toDF("id", "before"), ["id"], "left").select(
+        *sightings.columns, F.coalesce("previous", "before").alias("previous")
     )

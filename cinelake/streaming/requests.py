@@ -5,15 +5,19 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.clock import add_seconds, day_of
 from cinelake.functions.fields import NOT_AVAILABLE
+from cinelake.operators.joins import lookup
 from cinelake.operators.ranking import top_per_group
 from cinelake.operators.sequences import with_session_start
+from cinelake.scratch import materialize
 from cinelake.streaming.job import TableJob
 
 
 class TrendingGenres(TableJob):
-    """The ``count`` most opened genres in each 24 hours, for windows starting every six hours."""
+    """The ``count`` most opened genres in each 24 hours, for windows starting every six hours.
 
-    output_mode = "update"
+    The stream only removes copies. Each batch is counted by movie before it meets the genres, so a
+    movie that everyone opens is a single row in that join, and its counts are added to the table.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, movie_genres: DataFrame, count: int = 3):
         super().__init__(spark, folder)
@@ -27,15 +31,21 @@ class TrendingGenres(TableJob):
             requests.where(F.col("opened_movie_id").isNotNull())
             .select("request_id", "requested_at", F.col("opened_movie_id").alias("movie_id"))
             .dropDuplicates(["request_id"])
-            .join(self.genres, "movie_id")
-            .groupBy(F.window("requested_at", "24 hours", "6 hours"), "genre")
+        )
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        def add_up(rows: DataFrame) -> DataFrame:
+            cells = rows.groupBy("month", "window_start", "genre")
+            return cells.agg(F.sum("openings").alias("openings"))
+
+        openings = (
+            batch.groupBy(F.window("requested_at", "24 hours", "6 hours"), "movie_id")
             .agg(F.count("*").alias("openings"))
+            .join(self.genres, "movie_id")
             .select(F.col("window.start").alias("window_start"), "genre", "openings")
             .withColumn("month", F.trunc(day_of("window_start"), "month"))
         )
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.openings.upsert(batch_id, batch, ["window_start", "genre"])
+        self.openings.merge(batch_id, materialize(add_up(openings)), add_up)
 
     def result(self) -> DataFrame:
         order = [F.desc("openings"), "genre"]
@@ -96,8 +106,8 @@ class SearchSessions(TableJob):
             .agg(F.min("since").alias("since"))
         )
         (first_day,) = restart.agg(F.min(day_of("since"))).first()
-        requests = self.requests.read(self.requests.days_from(first_day)).join(restart, "visitor_id")
-        requests = requests.where(F.col("requested_at") >= F.col("since"))
+        recent = self.requests.read(self.requests.days_from(first_day))
+        requests = lookup(recent, restart, ["visitor_id"]).where("requested_at >= since")
         rebuilt = (
             with_session_start(requests, "visitor_id", "requested_at", self.gap_s)
             .groupBy("visitor_id", "session_start")

@@ -88,7 +88,8 @@ def linked_movies(html):
 
 def detail_fields(html):
     find = TreeBuilder(html).root.find
-    release, genres, profile = find("span", "release"), find("span", "genres"), find("li", "profile")
+    release, genres = find("span", "release"), find("span", "genres")
+    profile = find("li", "profile")
     values = [
         _text(find("h2")),
         release and release.text().strip("()"),
@@ -112,7 +113,8 @@ def facts(html, belongs=str.__contains__, absent="N/A"):
 def collected_fields(html):
     find = TreeBuilder(html).root.find
     title, year = find("div", "title"), find("span", "release_date")
-    genres, profile, runtime = find("span", "genres"), find("li", "profile"), find("span", "runtime")
+    genres, runtime = find("span", "genres"), find("span", "runtime")
+    profile = find("li", "profile")
     values = [
         _text(title and title.find("a"), str),
         year and year.text(str).strip("()"),

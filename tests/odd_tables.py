@@ -157,7 +157,8 @@ def detail_pages(random):
         [
             '<section class="facts"><p>Status no</p></section><section class="facts left_column">'
             "<p><b>Status</b> Released</p><p><b>Original Language</b> Veltish</p>"
-            "<p>Budget&nbsp;$1,000.00</p><p>Revenue -</p><p>Est. Revenue $5 Revenue $6</p></section>",
+            "<p>Budget&nbsp;$1,000.00</p><p>Revenue -</p>"
+            "<p>Est. Revenue $5 Revenue $6</p></section>",
             '<section class="facts left_column"><p>Budget Status open<p>Revenue $2,000',
         ],
     ]
@@ -270,8 +271,8 @@ def etl_log(random):
 def control_events(random):
     for event_id in range(80):
         time = str(moment(random.choice([3, 1, 0, 9]), hours=2.5))
-        odd_times = ["2025-02-30 10:00:00", "2025-03-11", "2025-03-11T10:00:00", time + " ", None, 5]
-        value = {"status": "new_data", "timestamp": random.choice([time] * 8 + odd_times)}
+        others = ["2025-02-30 10:00:00", "2025-03-11", "2025-03-11T10:00:00", time + " ", None, 5]
+        value = {"status": "new_data", "timestamp": random.choice([time] * 8 + others)}
         text = json.dumps(value | random.choice([{"source": "etl_process"}, {"attempt": 2}]))
         yield {
             "event_id": event_id,

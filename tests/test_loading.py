@@ -27,7 +27,11 @@ FILES = [
     (1, json.dumps({"id": 3, "name": "Three", "genre": "['A']", "director": "Bo"})),
     (1, '{"id": 4'),
 ]
-LOADED = [(1, "One", 60.0, "N/A", "A|B"), (2, "Two", 60.0, "Ana", "N/A"), (3, "Three", 90.0, "Bo", "A")]
+LOADED = [
+    (1, "One", 60.0, "N/A", "A|B"),
+    (2, "Two", 60.0, "Ana", "N/A"),
+    (3, "Three", 90.0, "Bo", "A"),
+]
 
 
 @pytest.fixture

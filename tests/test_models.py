@@ -75,7 +75,8 @@ def test_the_candidate_with_the_least_error_is_chosen_and_saved(spark, sample_di
 def test_findings_name_the_traits_that_were_given_an_effect(spark, odd_dir):
     catalog = read_catalog(spark, odd_dir)
     score = 50 + 20 * (F.col("language") == "Haskari").cast("int") - 8 * F.col("runtime_minutes")
-    traits = scores.catalog_traits(catalog._replace(movies=catalog.movies.withColumn("score", score)))
+    movies = catalog.movies.withColumn("score", score)
+    traits = scores.catalog_traits(catalog._replace(movies=movies))
     findings = {row["trait"]: row for row in scores.score_factors(traits).collect()}
     assert max(findings, key=lambda trait: findings[trait]["effect"]) == "Haskari"
     assert findings["Haskari"]["finding"].startswith("language Haskari raises the predicted score")
@@ -120,7 +121,8 @@ def test_genres_are_inferred_from_the_overview_alone(spark, request, tables, mar
     assert sorted(row["movie_id"] for row in rows) == sorted(overviews)
     assert all((part == "unlabelled") == (not genres[movie]) for movie, part, _ in rows)
     assert {row["predicted_genre"] for row in rows} <= set(learned)
-    assert len({(overviews[movie], genre) for movie, _, genre in rows}) == len({*overviews.values()})
+    guesses = {(overviews[movie], genre) for movie, _, genre in rows}
+    assert len(guesses) == len(set(overviews.values()))
     if margin:
         commonest = fmean(max(learned, key=learned.get) in genres[movie] for movie, _, _ in test)
         assert fmean(genre in genres[movie] for movie, _, genre in test) >= commonest + margin
@@ -149,7 +151,7 @@ def test_visitors_get_unopened_movies_that_suit_them(spark, request, tables, gai
     for row in sorted(requests, key=lambda row: (row["requested_at"], row["request_id"])):
         if None not in (row["visitor_id"], row["opened_movie_id"]):
             opened[row["visitor_id"]].setdefault(row["opened_movie_id"])
-    held_out = {visitor: opened[visitor].popitem()[0] for visitor in opened if len(opened[visitor]) > 2}
+    held_out = {visitor: own.popitem()[0] for visitor, own in opened.items() if len(own) >= 3}
     audiences = Counter(movie for movies in opened.values() for movie in movies)
     for row in sorted(tuples(suggestions.learn_visitor_recommendations(spark, folder))):
         offered[row[0]].append(row[1:])
@@ -162,5 +164,5 @@ def test_visitors_get_unopened_movies_that_suit_them(spark, request, tables, gai
     if gain:
         popular = sorted(audiences, key=lambda movie: (-audiences[movie], movie))
         hits = sum(held_out[v] in [row[1] for row in offered[v]] for v in held_out)
-        baseline = sum(held_out[v] in [m for m in popular if m not in opened[v]][:10] for v in held_out)
-        assert hits > gain * baseline
+        obvious = {v: [m for m in popular if m not in opened[v]][:10] for v in held_out}
+        assert hits > gain * sum(held_out[v] in obvious[v] for v in held_out)

@@ -7,18 +7,19 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from cinelake.operators.calendar import join_daily
 from cinelake.operators.cooccurrence import top_companions
 from cinelake.operators.cosine import similar_texts
 from cinelake.operators.edit_distance import join_within_edits
 from cinelake.operators.graphs import connected_components, page_rank
-from cinelake.operators.joins import join_on_signature
+from cinelake.operators.joins import join_on_signature, lookup
 from cinelake.operators.missing import impute_mean, impute_mode
 from cinelake.operators.quantiles import exact_quantiles
 from cinelake.operators.sequences import number_rows
 from tests import brute_force
-from tests.support import assert_same_rows, day, frame, tuples
+from tests.support import assert_same_rows, day, frame, plan_of, tuples
 
 
 def test_rows_are_numbered_across_ranges_even_when_most_are_copies(spark):
@@ -60,6 +61,19 @@ def test_only_a_table_keyed_by_date_is_broadcast_as_daily(spark):
         join_daily(rows, rows, "id")
 
 
+def test_a_hot_key_is_split_when_it_is_joined_back_to_its_own_aggregate(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", False)
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    rows = session.range(20_000, numPartitions=8)
+    rows = rows.withColumn("key", F.when(F.col("id") % 20 == 0, F.col("id")))
+    joined = lookup(rows, rows.groupBy("key").count(), ["key"])
+    assert Counter(row["count"] for row in joined.collect()) == {1: 1000, 19_000: 19_000}
+    assert "skew=true" in plan_of(joined)
+
+
 def test_a_tiled_signature_gives_each_pair_once(spark):
     rows = [("popular", item) for item in range(25)] + [("rare", 1), ("rare", 30), ("alone", 2)]
     pairs = join_on_signature(frame(spark, "mark string, item int", rows), "mark", "item", 4)

@@ -1,5 +1,6 @@
 """Reports without SQL of their own, against brute-force versions or their error bounds."""
 
+import re
 from collections import Counter, defaultdict
 from itertools import pairwise
 
@@ -35,7 +36,7 @@ def test_fuzzy_title_matches(spark, folder):
     collected = read_rows(folder, "notebook_movies")
     expected = []
     for name, year, director in {(r["name"], r["released_year"], r["director"]) for r in collected}:
-        if {name, year, director} & {None, *MISSING_MARKERS} or len(year) != 4 or not year.isdigit():
+        if {name, director} & {None, *MISSING_MARKERS} or not re.fullmatch("[0-9]{4}", year or ""):
             continue
         compared = [
             (

@@ -16,7 +16,7 @@ def catalog(spark, odd_dir):
     ("criteria", "condition"),
     [
         (Criteria("", 0, "", 0, 0), "true"),
-        (Criteria(release_year=2024, language="Haskari"), "release_year=2024 AND language='Haskari'"),
+        (Criteria(None, 2024, "Haskari"), "release_year = 2024 AND language = 'Haskari'"),
         (Criteria(genre="drama", score=69.995), "genre = 'drama' AND score >= 70"),
         (Criteria(genre="DRAMA"), "false"),
     ],

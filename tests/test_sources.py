@@ -70,7 +70,8 @@ def test_crawl_csv_becomes_nested_documents_in_batches_of_twenty(spark, tmp_path
     assert_same_rows(found, expected)
     assert tuples(lake.batch(day(0), 3), "id") == [(40,)]
     (body,) = lake.files().where("file_name = 'movie_9.json'").select("body").first()
-    assert json.loads(body)["metadata"] == {"page": 1, "index": 1, "time_craw": "2025-03-09 00:00:01"}
+    metadata = json.loads(body)["metadata"]
+    assert metadata == {"page": 1, "index": 1, "time_craw": "2025-03-09 00:00:01"}
 
 
 def test_a_shorter_crawl_leaves_no_stale_batches(spark, tmp_path, monkeypatch):
@@ -118,7 +119,9 @@ def test_landing_again_overwrites_by_name_and_keeps_earlier_snapshots(spark, tmp
 
 
 def test_compacting_a_repaired_day_clears_only_its_quarantine(spark, tmp_path):
-    landing.compact_lake(uploads(spark, (1, 0, "a.json", "{"), (2, 1, "a.json", "[")), str(tmp_path))
+    # Both files are cut off on purpose.
+    broken = uploads(spark, (1, 0, "a.json", "{"), (2, 1, "a.json", "["))
+    landing.compact_lake(broken, str(tmp_path))
     landing.compact_lake(uploads(spark, (3, 0, "a.json", '{"id": 5}')), str(tmp_path))
     assert tuples(spark.read.parquet(f"{tmp_path}/quarantine"), "body") == [("[",)]
     documents = spark.read.parquet(f"{tmp_path}/documents")
