@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.fields import as_column
 
-HOUR = 3600
+MINUTE = 60
+HOUR = 60 * MINUTE
 SNAPSHOT_PREFIX = "json_data"
 
-_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_TIME_TEXT = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def format_time(time: Column | str) -> Column:

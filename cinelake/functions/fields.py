@@ -111,6 +111,12 @@ def positive(value: Column | str) -> Column:
     return F.when(value > 0, value)
 
 
+def clamp(value: Column | str, low: float, high: float) -> Column:
+    """The value, moved to the nearer bound if it lies outside them. Null stays null."""
+    value = as_column(value)
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
 def decade(year: Column | str) -> Column:
     """The first year of the decade that ``year`` lies in."""
     return as_column(year) - F.pmod(year, F.lit(10))

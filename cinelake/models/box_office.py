@@ -11,6 +11,8 @@ from cinelake.plans.history import latest_rows
 from cinelake.scratch import materialize
 
 HIT_MULTIPLE = 2
+# From under a cent to over ten trillion dollars.
+LOG_REVENUE_RANGE = (-5, 30)
 
 
 def budgeted_traits(crawl_rows: DataFrame) -> Traits:
@@ -36,13 +38,14 @@ def budgeted_traits(crawl_rows: DataFrame) -> Traits:
 
 def predict_revenue(traits: Traits) -> DataFrame:
     """Every movie's ``predicted_revenue``. Takings vary by factors, so their log is fitted."""
-    model = TraitModel.fit(traits, for_training(F.log("revenue_usd")), ridge())
+    log_revenue = fields.clamp(F.log("revenue_usd"), *LOG_REVENUE_RANGE)
+    model = TraitModel.fit(traits, for_training(log_revenue), ridge())
     return model.predict(traits).select(
         F.col("movie_id").alias("id"),
         "split",
         "budget_usd",
         "revenue_usd",
-        F.exp("estimate").alias("predicted_revenue"),
+        F.exp(fields.clamp("estimate", *LOG_REVENUE_RANGE)).alias("predicted_revenue"),
     )
 
 

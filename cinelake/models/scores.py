@@ -11,7 +11,7 @@ from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.functions.fields import positive
+from cinelake.functions.fields import clamp, positive
 from cinelake.models.traits import (
     FEATURES,
     LABEL_KINDS,
@@ -73,7 +73,7 @@ def train_score_model(traits: Traits) -> TraitModel:
 
 def predict_scores(traits: Traits, model: TraitModel) -> DataFrame:
     """Every movie's ``predicted_score``, from 0 to 100."""
-    predicted = F.greatest(F.least("estimate", F.lit(100.0)), F.lit(0.0)).alias("predicted_score")
+    predicted = clamp("estimate", 0, 100).alias("predicted_score")
     return model.predict(traits).select("movie_id", "split", "score", predicted)
 
 

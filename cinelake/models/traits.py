@@ -5,7 +5,6 @@ encoded by how far the training movies that carry it lie from the mean. That is
 so there can be any number of labels while the feature vector stays short.
 """
 
-import json
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -14,13 +13,18 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.functions.fields import positive
+from cinelake.functions.fields import clamp, positive
 from cinelake.operators.joins import lookup
 from cinelake.scratch import materialize
 
 LABEL_KINDS = ("genre", "language", "director")
-# Each number is kept within plausible bounds, so that a misread value cannot dominate a fit.
-NUMBER_RANGES = {"release_year": (1880, 2100), "runtime_h": (0, 10), "log_budget": (0, 30)}
+# The lowest, typical and highest plausible value of each number. The bounds keep a misread value
+# from dominating a fit, and the typical value stands in for an unknown one.
+NUMBER_RANGES = {
+    "release_year": (1880, 2015, 2100),
+    "runtime_h": (0, 1.7, 10),
+    "log_budget": (0, 16, 25),
+}
 FEATURES = (*LABEL_KINDS, *NUMBER_RANGES, *(f"no_{name}" for name in NUMBER_RANGES))
 # A label counts as if this many movies of mean value also carried it.
 PRIOR_MOVIES = 3
@@ -93,7 +97,7 @@ class TraitEncoder:
         numbers = _numbers()
         features = [
             *(F.coalesce(f"effects.{kind}", F.lit(0.0)) for kind in LABEL_KINDS),
-            *(_bounded(numbers[name], *bounds) for name, bounds in NUMBER_RANGES.items()),
+            *(_centred(numbers[name], *span) for name, span in NUMBER_RANGES.items()),
             *(numbers[name].isNull().cast("double") for name in NUMBER_RANGES),
         ]
         return movies.join(effects, "movie_id", "left").select(
@@ -117,7 +121,7 @@ class TraitModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TraitModel":
         """Read a model that :meth:`save` wrote."""
-        mean = json.loads(spark.read.text(f"{path}/mean").first()[0])
+        mean = float(spark.read.text(f"{path}/mean").first()[0])
         encoder = TraitEncoder(mean, spark.read.parquet(f"{path}/labels"))
         return cls(encoder, PipelineModel.load(f"{path}/fitted"))
 
@@ -163,7 +167,5 @@ def _numbers() -> dict[str, Column]:
     }
 
 
-def _bounded(number: Column, low: float, high: float) -> Column:
-    """The number within its range, measured from the range's middle; 0 if it is unknown."""
-    middle = (low + high) / 2
-    return F.greatest(F.least(F.coalesce(number, F.lit(middle)), F.lit(high)), F.lit(low)) - middle
+def _centred(number: Column, low: float, typical: float, high: float) -> Column:
+    return F.coalesce(clamp(number, low, high) - typical, F.lit(0.0))

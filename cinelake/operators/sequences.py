@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinelake.functions.clock import HOUR, seconds_between, time_slot
+from cinelake.functions.clock import MINUTE, seconds_between, time_slot
 from cinelake.operators.joins import lookup
 from cinelake.scratch import broadcast_if_small, materialize
 
@@ -52,18 +52,18 @@ def with_previous(
 ) -> DataFrame:
     """Add ``previous``, a struct of ``columns`` from the key's row before, null for its first.
 
-    ``order`` starts with a time, by whose hours a key's rows are divided between tasks. Neither
+    ``order`` starts with a time, by whose minutes a key's rows are divided between tasks. Neither
     the key nor the time may be null.
     """
     values = F.struct(*columns)
-    hourly = rows.withColumn("_hour", time_slot(order[0], HOUR))
-    last_rows = hourly.groupBy(key, "_hour").agg(F.max_by(values, F.struct(*order)).alias("_last"))
+    slotted = rows.withColumn("_slot", time_slot(order[0], MINUTE))
+    last_rows = slotted.groupBy(key, "_slot").agg(F.max_by(values, F.struct(*order)).alias("_last"))
     carried = last_rows.withColumn(
-        "_last", F.lag("_last").over(Window.partitionBy(key).orderBy("_hour"))
+        "_last", F.lag("_last").over(Window.partitionBy(key).orderBy("_slot"))
     )
-    in_hour = F.lag(values).over(Window.partitionBy(key, "_hour").orderBy(*order))
-    return hourly.join(carried, [key, "_hour"]).select(
-        *rows.columns, F.coalesce(in_hour, "_last").alias("previous")
+    in_slot = F.lag(values).over(Window.partitionBy(key, "_slot").orderBy(*order))
+    return slotted.join(carried, [key, "_slot"]).select(
+        *rows.columns, F.coalesce(in_slot, "_last").alias("previous")
     )
 
 
@@ -79,9 +79,8 @@ def with_next_within(
     others = [name for name in partners.columns if name not in (key, time)]
     slot = time_slot(time, seconds).alias("_slot")
     own_slot = partners.select(key, slot, time, F.struct(time, *others).alias("_partner"))
-    slot_before = (
-        own_slot.groupBy(key, (F.col("_slot") - 1).alias("_slot"))
-        .agg(F.min(time).alias(time), F.min("_partner").alias("_partner"))
+    slot_before = own_slot.groupBy(key, (F.col("_slot") - 1).alias("_slot")).agg(
+        F.min(time).alias(time), F.min("_partner").alias("_partner")
     )
     timeline = rows.select("*", slot).unionByName(
         own_slot.unionByName(slot_before), allowMissingColumns=True

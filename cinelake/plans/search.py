@@ -13,6 +13,7 @@ from cinelake.functions.fields import NOT_AVAILABLE
 from cinelake.operators.joins import lookup
 from cinelake.operators.sequences import number_rows
 from cinelake.schemas import TABLES, WAREHOUSE_TABLES
+from cinelake.sources.files import require_output_folder
 from cinelake.sources.stores import TableStore
 
 RESULT_COLUMNS = (
@@ -164,6 +165,7 @@ def facet_counts(catalog: Catalog, criteria: Criteria) -> DataFrame:
 def publish_by_genre(catalog: Catalog, path: str) -> None:
     """Overwrite ``path`` with the joined catalogue, in one folder per genre."""
     rows = join_catalog(catalog).withColumn("genre_key", _genre_key(F.col("genre")))
+    require_output_folder(rows.sparkSession, path)
     writer = rows.hint("rebalance", "genre_key").write.option("partitionOverwriteMode", "static")
     writer.parquet(path, "overwrite", "genre_key")
 

@@ -70,11 +70,8 @@ def similar_stories(
 
 
 def rank_by_browsing(requests: DataFrame, damping: float = 0.85) -> DataFrame:
-    """Each opened movie's ``importance``: its PageRank over visitors' moves between movies.
-
-    A copy of a request follows its original with the same movie, and so adds no move.
-    """
-    visits = with_previous(openings(requests), "visitor_id", REQUEST_ORDER, ["movie_id"])
+    """Each opened movie's ``importance``: its PageRank over visitors' moves between movies."""
+    visits = with_previous(openings(requests).distinct(), "visitor_id", REQUEST_ORDER, ["movie_id"])
     came_from = F.nullif("previous.movie_id", "movie_id")
     arrivals = materialize(
         visits.select(came_from.alias("source"), F.col("movie_id").alias("target"))

@@ -17,13 +17,14 @@ def definition(name: str) -> str:
 
 
 def expand(sql: str) -> str:
-    """Put, in parentheses, the definition ``name`` in place of each ``{{name}}``.
+    """Put, in parentheses, another query or a file of ``sql/parts`` in place of each ``{{name}}``.
 
-    A definition that is an expression of ``@`` is applied to a column with ``{{name column}}``.
+    A part that is written in terms of ``@`` is applied to a column or table by ``{{name column}}``.
     """
 
     def included(match: re.Match) -> str:
-        text = definition(match[1]).strip()
-        return f"({text.replace('@', match[2]) if match[2] else text})"
+        name, argument = match.groups()
+        text = definition(name if has_definition(name) else f"parts/{name}").strip()
+        return f"({text.replace('@', argument) if argument else text})"
 
     return re.sub(r"\{\{(\w+)(?: ([\w.]+))?\}\}", included, sql)

@@ -8,6 +8,8 @@ from cinelake.scratch import new_folder
 from cinelake.sources.lakes import UploadTable
 from cinelake.sources.stores import BranchStore, ParquetStore
 
+BATCH_BYTES = 64 * 2**30
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read ``<data_dir>/<table>.parquet``, a file or a folder, with its declared schema."""
@@ -21,9 +23,10 @@ def read_for_parsing(spark: SparkSession, data_dir: str, table: str) -> DataFram
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a table as a stream of its files."""
+    """Read a table as a stream of its files, in batches small enough to repeat after a stop."""
+    reader = spark.readStream.schema(TABLES[table]).option("maxBytesPerTrigger", BATCH_BYTES)
     # A file stream refuses the path of a single file, but not a pattern that matches it.
-    return spark.readStream.schema(TABLES[table]).parquet(f"{data_dir}/{{{table}.parquet}}")
+    return reader.parquet(f"{data_dir}/{{{table}.parquet}}")
 
 
 def read_catalog(spark: SparkSession, data_dir: str) -> Catalog:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cinelake.sources.files import require_output_folder
 from cinelake.sources.partitions import PartitionedFolder
 
 CSV_OPTIONS = {
@@ -29,6 +30,7 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
 
 def sink_csv(rows: DataFrame, path: str) -> None:
     """Overwrite the folder ``path`` with ``rows``, written in parallel."""
+    require_output_folder(rows.sparkSession, path)
     rows.write.options(**CSV_OPTIONS).csv(path, "overwrite")
 
 

@@ -1,10 +1,13 @@
 """Folder listings and small marker files, on whichever file system a path names."""
 
+import re
 import uuid
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+_OUTPUT_NAME = r"\.?(part-\d|_SUCCESS|_temporary|spark-staging-)|\w+="
+
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Return Hadoop's file system and path objects for ``path``."""
@@ -26,6 +29,14 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(path.split("/")[-depth:]) for path in found)
 
 
+def require_output_folder(spark: SparkSession, path: str) -> None:
+    """Refuse a path that holds anything but an earlier Spark output, before it is overwritten."""
+    file_system, located = locate(spark, path)
+    foreign = [name for name in find(spark, path, "*") if not re.match(_OUTPUT_NAME, name)]
+    if foreign or file_system.isFile(located):
+        raise FileExistsError(f"{path} holds files that no job wrote; give an empty or new folder")
+
+
 def write_marker(spark: SparkSession, folder: str, name: str, text: str = "") -> None:
     """Create a small file that appears complete or not at all."""
     file_system, draft = locate(spark, f"{folder}/_draft_{uuid.uuid4().hex}")

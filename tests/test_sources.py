@@ -51,6 +51,17 @@ def test_csv_with_windows_line_ends_is_read(spark, tmp_path):
     assert_same_rows(scan_csv(spark, f"{tmp_path}/crawl.csv", "id int, text string"), rows)
 
 
+def test_only_an_earlier_export_is_overwritten(spark, tmp_path):
+    for size in (3, 2):
+        sink_csv(spark.range(size), f"{tmp_path}/export")
+    (tmp_path / "notes.txt").write_text("keep")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            sink_csv(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+    assert scan_csv(spark, f"{tmp_path}/export").count() == 2
+
+
 def test_a_rerun_replaces_its_own_days_even_with_nothing(spark, tmp_path):
     rows = crawl(spark, 0, 3).union(crawl(spark, 1, 3)).union(crawl(spark, 2, 3))
     crawls = daily_csv(spark, str(tmp_path), rows.schema, "crawl_date")
