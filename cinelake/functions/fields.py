@@ -86,7 +86,7 @@ def parse_runtime_hours(text: Column | str, lenient: bool = False) -> Column:
 
 def clean_list_literal(text: Column | str) -> Column:
     """Turn ``['Drama', 'Heist']`` into ``Drama, Heist``."""
-    return F.translate(text, "[]'", "")
+    return F.regexp_replace(text, r"[\[\]']+", "")
 
 
 def list_literal(labels: Column) -> Column:

@@ -21,7 +21,9 @@ def parse_object(text: Column | str, fields: Sequence[str]) -> Column:
     later step. Filters on them then stay above the parser instead of each running it again.
     """
     names = "|".join(map(re.escape, fields))
-    quoted = F.regexp_replace(text, rf'("(?:{names})"\s*:\s*)({_BARE_NUMBER})', '$1"$2"')
+    # The names are tried last, at the few closing quotes that a number follows.
+    number_field = rf'"(?=\s*+:\s*+[-0-9NI])(?<="(?:{names})")\s*+:\s*+({_BARE_NUMBER})'
+    quoted = F.regexp_replace(text, number_field, '":"$1"')
     enclosed = F.concat(F.lit('{"items":['), quoted, F.lit(',{"_end":""}]}'))
     members = ", ".join(f"`{field}` string" for field in (*fields, "_end"))
     parsed = F.from_json(enclosed, f"items array<struct<{members}>>, fault string", _OPTIONS)

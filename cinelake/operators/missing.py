@@ -29,12 +29,8 @@ def impute_mode(rows: DataFrame, column: str, day: str) -> DataFrame:
 
 def impute_mean(rows: DataFrame, columns: Sequence[str], day: str) -> DataFrame:
     """Fill nulls with the column's mean on the same ``day``."""
-    return fill_from(rows, daily_means(rows, columns, day), day)
-
-
-def daily_means(rows: DataFrame, columns: Sequence[str], day: str) -> DataFrame:
-    """The mean of each of ``columns`` per day."""
-    return rows.groupBy(day).agg(*(F.avg(name).alias(name) for name in columns))
+    means = rows.groupBy(day).agg(*(F.avg(name).alias(name) for name in columns))
+    return fill_from(rows, means, day)
 
 
 def fill_from(rows: DataFrame, defaults: DataFrame, day: str) -> DataFrame:

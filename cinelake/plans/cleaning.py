@@ -4,13 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.functions import fields
-from cinelake.operators.missing import (
-    daily_means,
-    fill_from,
-    fill_missing_strings,
-    nullify_sentinels,
-)
-from cinelake.operators.ranking import commonest_per_key
+from cinelake.operators.missing import fill_from, fill_missing_strings, nullify_sentinels
 from cinelake.schemas import TEXT_FIELDS
 from cinelake.scratch import materialize
 
@@ -70,8 +64,10 @@ def parse_movie_fields(raw_movies: DataFrame) -> DataFrame:
 
 def fill_gaps(movies: DataFrame, day: str) -> DataFrame:
     """Fill texts with ``N/A``, and years and measures with their day's mode and means."""
-    years = commonest_per_key(movies, [day], "release_year")
-    defaults = materialize(daily_means(movies, MEASURES, day).join(years, day, "left"))
+    # A year has four digits, so the mode's table of counts stays small and one pass gives all five.
+    year = F.mode("release_year", deterministic=True).alias("release_year")
+    means = [F.avg(name).alias(name) for name in MEASURES]
+    defaults = materialize(movies.groupBy(day).agg(year, *means))
     return fill_missing_strings(fill_from(movies, defaults, day), TEXTS)
 
 

@@ -13,7 +13,7 @@ from cinelake.functions.clock import HOUR, add_seconds, day_of, snapshot_name, s
 from cinelake.plans.documents import to_documents
 from cinelake.plans.events import LANDING_TASK, NEW_DATA, to_messages
 from cinelake.plans.landing import archive_snapshot
-from cinelake.plans.pages import crawl_records
+from cinelake.plans.pages import crawl_records, of_crawls
 from cinelake.scratch import materialize
 from cinelake.sources.lakes import DocumentLake
 from cinelake.sources.stores import TableStore
@@ -72,10 +72,7 @@ def ingest_pages(
     announces them again, which listeners ignore. Returns each landed day with the name of its
     ``snapshot`` and its ``event_key``.
     """
-    if days is not None:
-        wanted = F.col("crawl_date").isin(list(days))
-        listing_pages, detail_pages = listing_pages.where(wanted), detail_pages.where(wanted)
-
+    listing_pages, detail_pages = of_crawls(listing_pages, days), of_crawls(detail_pages, days)
     with log.stage("craw_data"):
         records = materialize(crawl_records(listing_pages, detail_pages))
     with log.stage("convert_to_json"):

@@ -1,5 +1,6 @@
 """Put crawls and staged files into the lake, archive them, and compact the lake for analysis."""
 
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +11,19 @@ from cinelake.operators.calendar import distinct_days, join_daily
 from cinelake.plans.documents import parse_documents, to_documents
 from cinelake.schemas import FILE_KEY, TEXT_COLUMNS
 from cinelake.scratch import materialize
-from cinelake.sources.csv_files import scan_csv
+from cinelake.sources.csv_files import daily_csv, scan_csv
 from cinelake.sources.lakes import DocumentLake, PackedLake, current_files, is_json_file
 from cinelake.sources.partitions import PartitionedFolder
 
 CRAWL_CSV_SCHEMA = f"id bigint, {TEXT_COLUMNS}, page int, page_index int, time_craw timestamp_ntz"
 
 
+def write_crawl_csv(crawl_rows: DataFrame, path: str, days: Collection[date] = ()) -> None:
+    """Replace the CSV of each crawl in ``crawl_rows``; empty those of ``days`` that it lacks."""
+    crawls = daily_csv(crawl_rows.sparkSession, path, crawl_rows.schema, "crawl_date")
+    crawls.replace(crawl_rows, days)
+
+
 def read_crawl_csv(spark: SparkSession, path: str, crawl_date: date | None = None) -> DataFrame:
     """Read the CSV of the crawl of ``crawl_date``, or else a folder of ``crawl_date=`` folders."""
     if crawl_date is None:

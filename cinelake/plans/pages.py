@@ -1,6 +1,7 @@
 """From stored listing and detail pages to the rows of a crawl."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,6 +53,11 @@ def succeeded() -> Column:
     return F.col("status_code") == 200
 
 
+def of_crawls(fetches: DataFrame, days: Collection[date] | None) -> DataFrame:
+    """The fetches that belong to the crawls of ``days``, or all if no days are given."""
+    return fetches if days is None else fetches.where(F.col("crawl_date").isin(list(days)))
+
+
 def linked_movies(html: Column | str) -> Column:
     """The distinct ids of the movies that a page links to, ascending."""
     ids = F.transform(link_targets(html), lambda url: parse_id(F.regexp_extract(url, MOVIE_URL, 1)))

@@ -8,7 +8,6 @@ from cinelake.operators.calendar import join_daily
 from cinelake.plans import collection, documents, events, ingest, landing, pages
 from cinelake.queries.tables import read_for_parsing, read_lake, read_pages, read_table
 from cinelake.scratch import new_folder
-from cinelake.sources.csv_files import daily_csv
 from cinelake.sources.lakes import DocumentLake, PackedLake
 from cinelake.sources.partitions import PartitionedFolder
 from cinelake.sources.stores import ParquetStore
@@ -39,10 +38,9 @@ def stamp_provenance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crawl_pages_to_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the stored pages into one CSV dataset per crawl."""
-    records = pages.crawl_records(*read_pages(spark, data_dir))
-    crawls = daily_csv(spark, new_folder(spark, "crawls"), records.schema, "crawl_date")
-    crawls.replace(records)
-    return crawls.read()
+    path = new_folder(spark, "crawls")
+    landing.write_crawl_csv(pages.crawl_records(*read_pages(spark, data_dir)), path)
+    return landing.read_crawl_csv(spark, path)
 
 
 def collect_notebook_movies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -37,23 +39,30 @@ def require_output_folder(spark: SparkSession, path: str) -> None:
         raise FileExistsError(f"{path} holds files that no job wrote; give an empty or new folder")
 
 
+@contextmanager
+def drafted(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
+    """Yield a hidden path to write to, and then rename it to ``name``, so that it appears whole."""
+    path = f"{folder}/_draft_{uuid.uuid4().hex}"
+    file_system, draft = locate(spark, path)
+    try:
+        yield path
+        if not file_system.rename(draft, locate(spark, f"{folder}/{name}")[1]):
+            raise OSError(f"could not create {folder}/{name}")
+    except Exception:
+        file_system.delete(draft, True)
+        raise
+
+
 def write_marker(spark: SparkSession, folder: str, name: str, text: str = "") -> None:
     """Create a small file that appears complete or not at all."""
-    file_system, draft = locate(spark, f"{folder}/_draft_{uuid.uuid4().hex}")
-    stream = file_system.create(draft)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
-    if not file_system.rename(draft, locate(spark, f"{folder}/{name}")[1]):
-        raise OSError(f"could not create {folder}/{name}")
+    with drafted(spark, folder, name) as path:
+        file_system, draft = locate(spark, path)
+        with closing(file_system.create(draft)) as stream:
+            stream.write(text.encode())
 
 
 def read_marker(spark: SparkSession, path: str) -> str:
     """Return the text of a small file."""
     file_system, located = locate(spark, path)
-    stream = file_system.open(located)
-    try:
+    with closing(file_system.open(located)) as stream:
         return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()

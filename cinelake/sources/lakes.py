@@ -71,7 +71,8 @@ class UploadTable:
 class FolderLake:
     """One indented document per file, as ``<root>/<yyyy-MM-dd>/batch_<n>/<name>.json``.
 
-    This layout is only read. It needs a file per movie, which no large lake can afford.
+    This layout is only read. It needs a file per movie, which no large lake can afford. Spark
+    passes over files of zero bytes.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -130,7 +131,7 @@ class DocumentLake:
         lines = dataclasses.replace(self.folder, schema=schema, format="text").read(days)
         numbers = F.json_tuple("body", "record_no", "batch").alias("record_no", "batch")
         return lines.select("load_date", "body", numbers).select(
-            F.col("record_no").try_cast("bigint").alias("upload_id"),
+            F.nvl(F.col("record_no").try_cast("bigint"), F.xxhash64("body")).alias("upload_id"),
             "load_date",
             F.col("batch").try_cast("int").alias("batch"),
             F.concat(F.lit("movie_"), "record_no", F.lit(".json")).alias("file_name"),

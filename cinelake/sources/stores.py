@@ -4,6 +4,7 @@ A store expects one writer at a time.
 """
 
 import json
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
@@ -63,6 +64,9 @@ class ParquetStore(TableStore):
     folder and takes effect when its marker file, which holds the schema, appears there with a
     higher generation. So a stop leaves the old or the new table, never a mix. A DataFrame read
     before a replacement stays valid until the next one.
+
+    Each append is a subfolder that appears whole. Spark's own append mode would also commit the
+    finished tasks of an earlier job that was killed, and so double their rows.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -78,7 +82,7 @@ class ParquetStore(TableStore):
         if generation is None:
             return self._missing(table)
         reader = self.spark.read.schema(self._schema(table, generation))
-        return reader.parquet(self._folder(table, generation))
+        return reader.parquet(self._folder(table, generation), recursiveFileLookup=True)
 
     def create(self, table: str, schema: StructType | str) -> None:
         if self._generation(table) is None:
@@ -88,7 +92,9 @@ class ParquetStore(TableStore):
         self.create(table, rows.schema)
         generation = self._generation(table)
         conformed = rows.to(self._schema(table, generation))
-        conformed.write.parquet(self._folder(table, generation), "append")
+        folder, name = self._folder(table, generation), f"appended-{uuid.uuid4().hex}"
+        with files.drafted(self.spark, folder, name) as draft:
+            conformed.write.parquet(draft)
 
     def replace(self, table: str, rows: DataFrame) -> None:
         generation = (self._generation(table) or 0) + 1

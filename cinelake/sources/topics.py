@@ -24,7 +24,7 @@ class Topics(Protocol):
         """Deliver each message to its topic at least once, or raise."""
 
     def stream(self) -> DataFrame:
-        """All messages, from the first on, as a stream."""
+        """The messages as a stream."""
 
 
 class FolderTopics:
@@ -49,10 +49,15 @@ class FolderTopics:
 
 
 class KafkaTopics:
-    """Topics on a Kafka cluster. The session needs the ``spark-sql-kafka`` package."""
+    """Topics on a Kafka cluster. The session needs the ``spark-sql-kafka`` package.
 
-    def __init__(self, spark: SparkSession, servers: str, topics: Sequence[str]):
-        self.spark, self.topics = spark, topics
+    A new stream begins at the ``earliest`` or the ``latest`` offsets, as ``start`` says.
+    """
+
+    def __init__(
+        self, spark: SparkSession, servers: str, topics: Sequence[str], start: str = "earliest"
+    ):
+        self.spark, self.topics, self.start = spark, topics, start
         self.options = {"kafka.bootstrap.servers": servers}
 
     def send(self, messages: DataFrame) -> None:
@@ -60,7 +65,7 @@ class KafkaTopics:
 
     def stream(self) -> DataFrame:
         records = self.spark.readStream.options(**self.options).load(
-            format="kafka", subscribe=",".join(self.topics), startingOffsets="earliest"
+            format="kafka", subscribe=",".join(self.topics), startingOffsets=self.start
         )
         return from_kafka_records(records)
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cinelake.plans.maintenance import replicate_tables
 from cinelake.sources.database import JdbcStore, embedded_database
 from cinelake.sources.stores import BranchStore, ParquetStore
-from tests.support import assert_same_rows, frame, tuples
+from tests.support import assert_same_rows, frame, tuples, write_table
 
 GENRES = [(1, "Drama"), (1, "Drama"), (2**53 + 1, " é😀\n"), (3, None)]
 
@@ -61,6 +61,16 @@ def test_a_replica_gets_the_columns_and_rows_of_its_source(spark, store, genres,
     assert_same_rows(store.read("movie_genres"), GENRES)
 
 
+def test_tasks_of_a_killed_append_are_never_committed(spark, genres, tmp_path):
+    store = ParquetStore(spark, str(tmp_path))
+    store.create("movie_genres", genres.schema)
+    for left_over in ("_temporary/0/task_0", "_draft_0"):
+        path = tmp_path / "movie_genres/blue" / left_over / "part-0.parquet"
+        write_table(path, "movie_genres", GENRES)
+    store.append("movie_genres", genres)
+    assert_same_rows(store.read("movie_genres"), GENRES)
+
+
 def test_an_unreachable_database_is_not_taken_for_an_empty_one(spark, tmp_path):
     url = embedded_database(spark, f"{tmp_path}/absent").url.removesuffix(";create=true")
     with pytest.raises(Exception, match="not found"):
