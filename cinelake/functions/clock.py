@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.fields import as_column
 
-MINUTE = 60
-HOUR = 60 * MINUTE
+HOUR = 3600
 SNAPSHOT_PREFIX = "json_data"
 
 _TIME_TEXT = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"

@@ -9,7 +9,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.operators.joins import lookup
@@ -23,6 +23,7 @@ from cinelake.sources.partitions import no_rows
 TASTE_GROUPS = 20
 SHORTLIST_FACTOR = 2
 PAIRS_PER_BLOCK = 250_000
+PAIRS_PER_VECTOR = 50_000
 
 
 def hold_out_last(requests: DataFrame, min_movies: int = 3) -> DataFrame:
@@ -50,7 +51,7 @@ def recommend_by_taste(pairs: DataFrame, count: int = 10, seed: int = 1) -> Data
         return no_rows(pairs.sparkSession, schema)
     model = _factorize(pairs, size, seed)
     visitors = pairs.select("visitor_id").distinct()
-    visitors = visitors.join(_taste_groups(model, seed), F.hash("visitor_id") == F.col("id"))
+    visitors = visitors.join(_taste_groups(model, seed), _vector_id("visitor_id") == F.col("id"))
     visitors = materialize(visitors.drop("id"))
     members = visitors.drop("taste")
     shortlist = first_unseen(
@@ -64,7 +65,7 @@ def recommend_by_taste(pairs: DataFrame, count: int = 10, seed: int = 1) -> Data
     )
     products = F.zip_with("taste", "features", lambda taste, trait: taste * trait)
     scored = (
-        lookup(shortlist.withColumn("id", F.hash("movie_id")), model.itemFactors, ["id"])
+        lookup(shortlist.withColumn("id", _vector_id("movie_id")), model.itemFactors, ["id"])
         .join(visitors.drop("taste_group"), "visitor_id")
         .withColumn("affinity", F.aggregate(products, F.lit(0.0), lambda total, x: total + x))
     )
@@ -72,8 +73,23 @@ def recommend_by_taste(pairs: DataFrame, count: int = 10, seed: int = 1) -> Data
     return best.select("visitor_id", "place", "movie_id", "affinity")
 
 
+def _vector_id(entity: str, part: Column | int = 0) -> Column:
+    """ALS takes 32-bit ids. Two visitors or movies that hash alike merely share a vector."""
+    return F.hash(entity, F.lit(part).cast("bigint"))
+
+
 def _factorize(pairs: DataFrame, size: int, seed: int) -> ALSModel:
-    """Implicit-feedback ALS. It takes 32-bit ids; two that hash alike merely share a vector."""
+    """Learn vectors by implicit-feedback ALS.
+
+    One task solves for a vector. So a robot's or a promoted movie's pairs are dealt at random into
+    parts that each get a vector, and the first part's stands for the whole.
+    """
+    ratings = pairs.withColumn("rating", F.lit(1.0))
+    sides = {"user": ("visitor_id", "movie_id"), "item": ("movie_id", "visitor_id")}
+    for side, (own, other) in sides.items():
+        parts = pairs.groupBy(own).agg(F.ceil(F.count("*") / PAIRS_PER_VECTOR).alias("parts"))
+        vector_id = _vector_id(own, F.pmod(F.xxhash64(other), F.col("parts")))
+        ratings = lookup(ratings, parts, [own]).withColumn(side, vector_id).drop("parts")
     blocks = 2 + size // PAIRS_PER_BLOCK
     als = ALS(
         rank=16,
@@ -85,8 +101,7 @@ def _factorize(pairs: DataFrame, size: int, seed: int) -> ALSModel:
         numItemBlocks=blocks,
         seed=seed,
     )
-    ratings = pairs.select(F.hash("visitor_id"), F.hash("movie_id"), F.lit(1.0))
-    return als.fit(ratings.toDF("user", "item", "rating"))
+    return als.fit(ratings)
 
 
 def _taste_groups(model: ALSModel, seed: int) -> DataFrame:

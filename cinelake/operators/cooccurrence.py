@@ -10,6 +10,7 @@ from cinelake.scratch import materialize
 GIANT_BASKET = 500
 # Bounds the classes of items to 2 ** 10. Baskets beyond these ten are joined in tiles.
 _MAX_GIANTS = 10
+_PAIR_COLUMNS = ("item", "baskets", "other", "other_baskets", "shared")
 
 
 def top_companions(
@@ -25,28 +26,22 @@ def top_companions(
     same mask are interchangeable except for their order, so of the pairs that meet in giants only,
     just those with the first few items of a mask can be among the best.
     """
-    entries = entries.select("basket", "item").distinct()
-    frequent = entries.groupBy("item").count().where(F.col("count") >= min_shared)
-    entries = materialize(lookup(entries, frequent.drop("count"), ["item"]))
+    entries = materialize(entries.select("basket", "item").distinct())
     giants = _giant_baskets(entries, giant_size)
-    entries = entries.withColumn("bit", _bit_of(giants))
-    items = entries.groupBy("item").agg(
-        F.count("*").alias("baskets"), F.bit_or("bit").alias("mask")
+    items = materialize(
+        entries.groupBy("item")
+        .agg(F.count("*").alias("baskets"), F.bit_or(_bit_of(giants)).alias("mask"))
+        .where(F.col("baskets") >= min_shared)
     )
-    others = items.toDF("other", "other_baskets", "other_mask")
-
-    pairs = _ordinary_pairs(entries.where(F.col("bit") == 0).drop("bit"))
-    if giants:
-        pairs = pairs.unionByName(_giant_candidates(items, len(giants), count))
-        pairs = pairs.groupBy("item", "other").agg(F.sum("shared").alias("shared"))
-    pairs = pairs.where(F.col("shared") >= min_shared - len(giants))
-    scored = (
-        lookup(lookup(pairs, others, ["other"]), items, ["item"])
-        .withColumn("shared", F.col("shared") + _shared_giants())
-        .where(F.col("shared") >= min_shared)
-        .select("item", "other", "shared", "baskets", "other_baskets")
-    )
-    return top_per_group(scored, ["item"], [F.desc("shared"), "other"], count)
+    ordinary = lookup(entries.where(_bit_of(giants) == 0), items, ["item"])
+    pairs = _ordinary_pairs(ordinary, min_shared)
+    if len(giants) >= min_shared:
+        pairs = (
+            pairs.union(_giant_pairs(items, len(giants), count, min_shared))
+            .groupBy("item", "baskets", "other", "other_baskets")
+            .agg(F.max("shared").alias("shared"))
+        )
+    return top_per_group(pairs, ["item"], [F.desc("shared"), "other"], count)
 
 
 def _giant_baskets(entries: DataFrame, giant_size: int) -> list:
@@ -59,37 +54,37 @@ def _bit_of(giants: list) -> Column:
     return F.coalesce(*bits, F.lit(0))
 
 
-def _shared_giants() -> Column:
-    return F.bit_count(F.col("mask").bitwiseAND(F.col("other_mask")))
+def _shared_giants(mask: str, other_mask: str) -> Column:
+    return F.bit_count(F.col(mask).bitwiseAND(F.col(other_mask)))
 
 
-def _ordinary_pairs(entries: DataFrame) -> DataFrame:
-    counted = (
-        join_on_signature(entries, "basket", "item")
-        .groupBy(F.col("a.item").alias("low"), F.col("b.item").alias("high"))
-        .agg(F.count("*").alias("shared"))
-    )
+def _ordinary_pairs(entries: DataFrame, min_shared: int) -> DataFrame:
+    """The items that meet in an ordinary basket, in both directions, with all that they share."""
     directions = [
-        F.struct(F.col(item).alias("item"), F.col(other).alias("other"))
-        for item, other in (("low", "high"), ("high", "low"))
+        F.struct(F.col(own).alias("own"), F.col(other).alias("other"))
+        for own, other in (("a", "b"), ("b", "a"))
     ]
-    return counted.select(F.inline(F.array(*directions)), "shared")
+    return (
+        join_on_signature(entries, "basket", "item")
+        .groupBy("a", "b")
+        .agg((F.count("*") + _shared_giants("a.mask", "b.mask")).alias("shared"))
+        .where(F.col("shared") >= min_shared)
+        .select(F.inline(F.array(*directions)), "shared")
+        .select("own.item", "own.baskets", "other.item", "other.baskets", "shared")
+        .toDF(*_PAIR_COLUMNS)
+    )
 
 
-def _giant_candidates(items: DataFrame, giants: int, count: int) -> DataFrame:
-    """Give each item of a giant its best companions as judged by the giants alone."""
-    held = items.where(F.col("mask") != 0).select("item", "mask")
+def _giant_pairs(items: DataFrame, giants: int, count: int, min_shared: int) -> DataFrame:
+    """Each item's best companions as judged by the giants alone."""
+    held = items.where(F.bit_count("mask") >= min_shared)
     # One more than asked for, because an item may find itself among them.
-    leaders = top_per_group(held, ["mask"], ["item"], count + 1).select(
-        F.col("item").alias("other"),
-        F.col("mask").alias("other_mask"),
-        F.explode(F.sequence(F.lit(1), F.lit(2**giants - 1))).alias("mask"),
-    )
-    best = top_per_group(
-        leaders.where(_shared_giants() > 0), ["mask"], [_shared_giants().desc(), "other"], count + 1
-    )
-    return (
-        lookup(held, best, ["mask"])
-        .where(F.col("item") != F.col("other"))
-        .select("item", "other", F.lit(0).alias("shared"))
+    leaders = (
+        top_per_group(held, ["mask"], ["item"], count + 1)
+        .withColumnsRenamed({"item": "other", "baskets": "other_baskets", "mask": "other_mask"})
+        .withColumn("mask", F.explode(F.sequence(F.lit(1), F.lit(2**giants - 1))))
+        .withColumn("shared", _shared_giants("mask", "other_mask"))
+        .where(F.col("shared") >= min_shared)
     )
+    best = top_per_group(leaders, ["mask"], [F.desc("shared"), "other"], count + 1)
+    return lookup(held, best, ["mask"]).where("item != other").select(*_PAIR_COLUMNS)

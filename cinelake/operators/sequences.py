@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinelake.functions.clock import MINUTE, seconds_between, time_slot
+from cinelake.functions.clock import seconds_between, time_slot
 from cinelake.operators.joins import lookup
 from cinelake.scratch import broadcast_if_small, materialize
 
@@ -50,20 +50,16 @@ def running_total(
 def with_previous(
     rows: DataFrame, key: str, order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
-    """Add ``previous``, a struct of ``columns`` from the key's row before, null for its first.
-
-    ``order`` starts with a time, by whose minutes a key's rows are divided between tasks. Neither
-    the key nor the time may be null.
-    """
-    values = F.struct(*columns)
-    slotted = rows.withColumn("_slot", time_slot(order[0], MINUTE))
-    last_rows = slotted.groupBy(key, "_slot").agg(F.max_by(values, F.struct(*order)).alias("_last"))
-    carried = last_rows.withColumn(
-        "_last", F.lag("_last").over(Window.partitionBy(key).orderBy("_slot"))
-    )
-    in_slot = F.lag(values).over(Window.partitionBy(key, "_slot").orderBy(*order))
-    return slotted.join(carried, [key, "_slot"]).select(
-        *rows.columns, F.coalesce(in_slot, "_last").alias("previous")
+    """Add ``previous``, a struct of ``columns`` from the key's row before, null for its first."""
+    ranged, values = _sorted_ranges(rows, [key], order), F.struct(*columns)
+    last = F.max_by(F.struct(key, values.alias("values")), "_serial").alias("_last")
+    # One row per range, and so never more rows than the sort had partitions.
+    borders = ranged.groupBy("_range").agg(last)
+    carried = borders.withColumn("_last", F.lag("_last").over(Window.orderBy("_range")))
+    in_range = F.lag(values).over(Window.partitionBy(key, "_range").orderBy("_serial"))
+    across = F.when(F.col("_last")[key].eqNullSafe(F.col(key)), F.col("_last.values"))
+    return ranged.join(F.broadcast(carried), "_range").select(
+        *rows.columns, F.coalesce(in_range, across).alias("previous")
     )
 
 
@@ -72,26 +68,25 @@ def with_next_within(
 ) -> DataFrame:
     """Add ``partner``: the key's earliest row of ``partners`` from ``time`` to ``seconds`` later.
 
-    Partners that tie on time are ordered by their other columns. Nothing is paired up: both sides
-    are merged in time order within slots of ``seconds``, and a row takes the next partner in its
-    slot. The first partner of each slot also stands in the slot before, for rows near the border.
+    Partners that tie on time are ordered by their other columns. Nothing is paired up: the distinct
+    times of both sides are put in order within slots of ``seconds``, and each takes the next
+    partner in its slot. Partners also stand in the slot before, for rows near the border.
     """
     others = [name for name in partners.columns if name not in (key, time)]
-    slot = time_slot(time, seconds).alias("_slot")
-    own_slot = partners.select(key, slot, time, F.struct(time, *others).alias("_partner"))
-    slot_before = own_slot.groupBy(key, (F.col("_slot") - 1).alias("_slot")).agg(
-        F.min(time).alias(time), F.min("_partner").alias("_partner")
-    )
-    timeline = rows.select("*", slot).unionByName(
-        own_slot.unionByName(slot_before), allowMissingColumns=True
+    slot = time_slot(time, seconds)
+    both_slots = F.explode(F.array(slot, slot - 1))
+    offered = partners.select(key, both_slots, time, F.struct(time, *others))
+    moments = (
+        rows.select(key, slot.alias("_slot"), time, F.lit(None).alias("partner"))
+        .union(offered)
+        .groupBy(key, "_slot", time)
+        .agg(F.min("partner").alias("partner"))
     )
     from_here_on = Window.partitionBy(key, "_slot").orderBy(F.desc(time))
-    in_time = seconds_between(time, F.col("_next")[time]) <= seconds
-    return (
-        timeline.withColumn("_next", F.min("_partner").over(from_here_on))
-        .where(F.col("_partner").isNull())
-        .select(*rows.columns, F.when(in_time, F.col("_next")).alias("partner"))
-    )
+    in_time = seconds_between(time, F.col("partner")[time]) <= seconds
+    matched = moments.withColumn("partner", F.min("partner").over(from_here_on))
+    matched = matched.where((F.col("_slot") == slot) & in_time).drop("_slot")
+    return lookup(rows, matched, [key, time], "left")
 
 
 def with_session_start(rows: DataFrame, key: str, time: str, gap_s: int) -> DataFrame:

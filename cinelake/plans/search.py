@@ -112,7 +112,8 @@ def filter_optional_criteria(results: DataFrame, criteria: Criteria) -> DataFram
 
 def sort_newest_first(results: DataFrame) -> DataFrame:
     """Order by year, newest first and unknown years before all."""
-    return results.orderBy(*_newest_first())
+    # Rows that tie are identical; their input partition lets the sort divide a mass of them.
+    return results.orderBy(*_newest_first(), F.spark_partition_id())
 
 
 def format_results(results: DataFrame) -> DataFrame:

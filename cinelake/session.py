@@ -4,15 +4,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# The streams drop no row for lateness, so their state keeps growing and belongs on disk.
-STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 SETTINGS = {
-    **STATE_SETTINGS,
     "spark.ui.enabled": "false",
     # Split a hot join key even when the split costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",

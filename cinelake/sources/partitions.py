@@ -48,10 +48,10 @@ class PartitionedFolder:
     def read(self, partitions: Collection[object] | None = None) -> DataFrame:
         """Read all or some ``partitions``; the files of the others are not even listed."""
         if partitions is None:
-            paths = [self.path]
+            paths = [self.path] if files.exists(self.spark, self.path) else []
         else:
-            paths = [f"{self.path}/{self.by[0]}={value}" for value in set(partitions)]
-        paths = [path for path in paths if files.exists(self.spark, path)]
+            held = set(self.partitions()).intersection(map(str, partitions))
+            paths = [f"{self.path}/{self.by[0]}={value}" for value in held]
         schema = as_schema(self.schema)
         if not paths:
             return no_rows(self.spark, schema)

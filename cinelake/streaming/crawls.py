@@ -1,6 +1,6 @@
 """Follow the stream of crawl rows: latest values, new movies, throughput and score changes."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.functions.clock import day_of, start_of_hour
@@ -9,8 +9,10 @@ from cinelake.operators.joins import lookup
 from cinelake.operators.ranking import earliest_per_key, latest_per_key
 from cinelake.operators.sequences import with_previous
 from cinelake.schemas import CRAWL_KEY, CRAWL_ORDER, TABLES
-from cinelake.streaming.job import TableJob, id_bucket
+from cinelake.streaming.job import TableJob
+from cinelake.streaming.tables import drop_seen, id_bucket
 
+_COUNTED = ("row_count", "movies", "page_count", "incomplete")
 _SIGHTING = (*CRAWL_KEY, "id", "time_craw", "score")
 _SIGHTING_COLUMNS = (
     "crawl_date date, page int, page_index int, id bigint, time_craw timestamp_ntz, score double"
@@ -35,85 +37,69 @@ class LatestMovies(TableJob):
 
 
 class NewMovies(TableJob):
-    """The crawled movies that ``movie_info`` lacks, with their earliest row and their sightings.
-
-    Known movies are removed after the aggregation. A join inside the stream could not split the
-    rows of a promoted movie between tasks.
-    """
-
-    output_mode = "update"
+    """The crawled movies that ``movie_info`` lacks, with their earliest row and their sightings."""
 
     def __init__(self, spark: SparkSession, folder: str, movie_info: DataFrame):
         super().__init__(spark, folder)
         self.known = movie_info.select(F.col("movie_id").alias("id"))
         self.movies = self.table(
             "movies",
-            "id bigint, first_seen timestamp_ntz, crawl_date date, page int, name string, "
-            "sightings bigint, bucket int",
+            "id bigint, first struct<first_seen: timestamp_ntz, crawl_date: date, page: int, "
+            "page_index: int, name: string>, sightings bigint, bucket int",
             "bucket",
         )
 
     def prepare(self, crawl_rows: DataFrame) -> DataFrame:
-        first = F.struct(F.col("time_craw").alias("first_seen"), *CRAWL_KEY, "name")
-        return (
-            crawl_rows.select("id", "name", *CRAWL_ORDER)
-            .dropDuplicates(list(CRAWL_KEY))
-            .groupBy("id")
-            .agg(F.min(first).alias("first"), F.count("*").alias("sightings"))
-            .select("id", "first.*", "sightings", id_bucket("id").alias("bucket"))
-            .drop("page_index")
-        )
+        return crawl_rows.select("id", "name", *CRAWL_ORDER)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.movies.upsert(batch_id, batch.join(self.known, "id", "left_anti"), ["id"])
+        unknown = lookup(batch, self.known, ["id"], "left_anti")
+        sightings = drop_seen(unknown, batch_id, CRAWL_KEY, "crawl_date", f"{self.folder}/seen")
+        counted = sightings.select(
+            "id",
+            F.struct(F.col("time_craw").alias("first_seen"), *CRAWL_KEY, "name").alias("first"),
+            F.lit(1).alias("sightings"),
+            id_bucket("id").alias("bucket"),
+        )
+        totals = {"first": F.min("first"), "sightings": F.sum("sightings")}
+        self.movies.accumulate(batch_id, counted, ["id"], **totals)
 
     def result(self) -> DataFrame:
-        return self.movies.read().drop("bucket")
+        return self.movies.read().select("id", "first.*", "sightings").drop("page_index")
 
 
 class CrawlThroughput(TableJob):
     """Exact counts of rows, movies, pages and incomplete rows for each hour of crawling.
 
-    A stream cannot count distinct values. So each row is turned into the three things that it
-    shows (itself, its movie and its page), and each hour counts the first sight of each.
+    Distinct counts of two batches cannot be added. So each row is turned into the things that it
+    shows (itself, its movie, its page and perhaps a gap), and an hour counts each when first seen.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.hours = self.table(
-            "hours",
-            "hour_start timestamp_ntz, row_count bigint, movies bigint, page_count bigint, "
-            "incomplete bigint, month date",
-            "month",
-        )
+        counts = ", ".join(f"{name} bigint" for name in _COUNTED)
+        self.hours = self.table("hours", f"hour_start timestamp_ntz, {counts}, month date", "month")
 
     def prepare(self, crawl_rows: DataFrame) -> DataFrame:
-        def sight(kind: str, *key: str) -> Column:
-            return F.struct(F.lit(kind).alias("kind"), F.concat_ws("/", *key).alias("key"))
-
-        sights = [sight("row", *CRAWL_KEY), sight("movie", "id"), sight("page", *CRAWL_KEY[:2])]
-        kind = F.col("kind")
-        return (
-            crawl_rows.select(
-                start_of_hour("time_craw").alias("hour_start"),
-                (is_missing("runtime") | is_missing("score")).alias("incomplete"),
-                F.inline(F.array(*sights)),
-            )
-            .dropDuplicates(["hour_start", "kind", "key"])
-            .groupBy("hour_start")
-            .agg(
-                F.count_if(kind == "row").alias("row_count"),
-                F.count_if(kind == "movie").alias("movies"),
-                F.count_if(kind == "page").alias("page_count"),
-                F.count_if((kind == "row") & F.col("incomplete")).alias("incomplete"),
-            )
-            .withColumn("month", F.trunc(day_of("hour_start"), "month"))
+        row = F.concat_ws("/", *CRAWL_KEY)
+        return crawl_rows.select(
+            day_of("time_craw").alias("day"),
+            start_of_hour("time_craw").alias("hour_start"),
+            row.alias("row_count"),
+            F.col("id").cast("string").alias("movies"),
+            F.concat_ws("/", "crawl_date", "page").alias("page_count"),
+            F.when(is_missing("runtime") | is_missing("score"), row).alias("incomplete"),
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.hours.upsert(batch_id, batch, ["hour_start"])
+        things = batch.unpivot(["day", "hour_start"], list(_COUNTED), "kind", "thing").dropna()
+        counted = drop_seen(things, batch_id, things.columns, "day", f"{self.folder}/seen").select(
+            "hour_start",
+            *((F.col("kind") == name).cast("bigint").alias(name) for name in _COUNTED),
+            F.trunc("day", "month").alias("month"),
+        )
+        totals = {name: F.sum(name) for name in _COUNTED}
+        self.hours.accumulate(batch_id, counted, ["hour_start"], **totals)
 
     def result(self) -> DataFrame:
         return self.hours.read().drop("month")

@@ -8,15 +8,15 @@ from cinelake.functions.fields import NOT_AVAILABLE
 from cinelake.operators.joins import lookup
 from cinelake.operators.ranking import top_per_group
 from cinelake.operators.sequences import with_session_start
-from cinelake.scratch import materialize
 from cinelake.streaming.job import TableJob
+from cinelake.streaming.tables import drop_seen
 
 
 class TrendingGenres(TableJob):
     """The ``count`` most opened genres in each 24 hours, for windows starting every six hours.
 
-    The stream only removes copies. Each batch is counted by movie before it meets the genres, so a
-    movie that everyone opens is a single row in that join, and its counts are added to the table.
+    Each batch is counted by movie before it meets the genres, so a movie that everyone opens is one
+    row per window in that join.
     """
 
     def __init__(self, spark: SparkSession, folder: str, movie_genres: DataFrame, count: int = 3):
@@ -27,25 +27,24 @@ class TrendingGenres(TableJob):
         self.openings = self.table("openings", schema, "month")
 
     def prepare(self, requests: DataFrame) -> DataFrame:
-        return (
-            requests.where(F.col("opened_movie_id").isNotNull())
-            .select("request_id", "requested_at", F.col("opened_movie_id").alias("movie_id"))
-            .dropDuplicates(["request_id"])
+        return requests.where(F.col("opened_movie_id").isNotNull()).select(
+            "request_id",
+            "requested_at",
+            F.col("opened_movie_id").alias("movie_id"),
+            day_of("requested_at").alias("day"),
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        def add_up(rows: DataFrame) -> DataFrame:
-            cells = rows.groupBy("month", "window_start", "genre")
-            return cells.agg(F.sum("openings").alias("openings"))
-
-        openings = (
-            batch.groupBy(F.window("requested_at", "24 hours", "6 hours"), "movie_id")
+        counted = (
+            drop_seen(batch, batch_id, ["request_id"], "day", f"{self.folder}/seen")
+            .groupBy(F.window("requested_at", "24 hours", "6 hours"), "movie_id")
             .agg(F.count("*").alias("openings"))
             .join(self.genres, "movie_id")
             .select(F.col("window.start").alias("window_start"), "genre", "openings")
             .withColumn("month", F.trunc(day_of("window_start"), "month"))
         )
-        self.openings.merge(batch_id, materialize(add_up(openings)), add_up)
+        keys = ["window_start", "genre"]
+        self.openings.accumulate(batch_id, counted, keys, openings=F.sum("openings"))
 
     def result(self) -> DataFrame:
         order = [F.desc("openings"), "genre"]

@@ -7,7 +7,8 @@ from cinelake.functions.clock import HOUR, seconds_between
 from cinelake.operators.ranking import latest_per_key
 from cinelake.plans.runs import run_status
 from cinelake.schemas import TASK_ORDER
-from cinelake.streaming.job import TableJob, id_bucket
+from cinelake.streaming.job import TableJob
+from cinelake.streaming.tables import id_bucket
 
 
 class RunBoard(TableJob):

@@ -17,7 +17,7 @@ from cinelake.operators.graphs import connected_components, page_rank
 from cinelake.operators.joins import join_on_signature, lookup
 from cinelake.operators.missing import impute_mean, impute_mode
 from cinelake.operators.quantiles import exact_quantiles
-from cinelake.operators.sequences import number_rows
+from cinelake.operators.sequences import number_rows, with_previous
 from tests import brute_force
 from tests.support import assert_same_rows, day, frame, plan_of, tuples
 
@@ -34,6 +34,14 @@ def test_rows_are_numbered_across_ranges_even_when_most_are_copies(spark):
     assert_same_rows(number_rows(spread, ["key"], ["value"], "number"), expected)
 
 
+def test_the_previous_row_is_found_across_ranges_but_not_across_keys(spark):
+    sizes = {None: 3, "a": 1, "hot": 300, "z": 40}
+    rows = frame(spark, "key string, at int", [(k, at) for k in sizes for at in range(sizes[k])])
+    linked = tuples(with_previous(rows, "key", ["at"], ["at"]), "key", "at", "previous.at")
+    expected = [(key, at, at - 1 if at else None) for key in sizes for at in range(sizes[key])]
+    assert_same_rows(linked, expected)
+
+
 def test_quantiles_are_interpolated_exactly(spark):
     random = Random(2)
     groups = {

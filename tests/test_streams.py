@@ -11,10 +11,11 @@ from cinelake.queries.tables import read_table, stream_table
 from cinelake.streaming.crawls import CrawlThroughput, LatestMovies, NewMovies, ScoreChanges
 from cinelake.streaming.events import EventRouter
 from cinelake.streaming.fetches import FetchMatches
-from cinelake.streaming.job import StreamTable, TableJob
+from cinelake.streaming.job import TableJob
 from cinelake.streaming.lake import LakeIngest
 from cinelake.streaming.requests import SearchSessions, TrendingGenres
 from cinelake.streaming.runs import RunBoard
+from cinelake.streaming.tables import StreamTable
 from tests import brute_force
 from tests.support import (
     assert_same_rows,
