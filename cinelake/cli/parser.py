@@ -1,7 +1,7 @@
 """The options of the commands."""
 
 import inspect
-from argparse import ArgumentParser
+from argparse import ArgumentParser, RawDescriptionHelpFormatter
 from collections.abc import Callable
 from datetime import date
 
@@ -73,7 +73,9 @@ def build_parser() -> ArgumentParser:
     stream = add(commands.stream, "tables work", _interval, _result)
     stream.add_argument("job", choices=commands.STREAM_JOBS)
     query = add(commands.query, "tables", _result)
-    query.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="%(choices)s")
+    query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of those below")
+    query.formatter_class = RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {run.__doc__}" for name, run in all_queries().items())
     return parser
 
 

@@ -23,14 +23,7 @@ def similar_texts(texts: DataFrame, threshold: float, crowd: int = CROWDED_WORD)
     than ``crowd`` texts are filed is divided by the second shared word.
     """
     terms = materialize(_weighted_terms(texts))
-    a, b = F.col("a"), F.col("b")
-    may_match = F.least(a["reach"], b["reach"]) >= (threshold - _SLACK) * a["norm"] * b["norm"]
-    candidates = (
-        join_on_signature(_signatures(terms, threshold - _SLACK, crowd), "signature", "id")
-        .where(may_match)
-        .select(a["id"].alias("id"), b["id"].alias("other_id"))
-        .distinct()
-    )
+    candidates = _candidates(terms, threshold - _SLACK, crowd)
     vectors = terms.groupBy("id").agg(
         F.map_from_entries(F.collect_list(F.struct("word", "mass"))).alias("masses"),
         F.first("norm").alias("norm"),
@@ -71,6 +64,21 @@ def _weighted_terms(texts: DataFrame) -> DataFrame:
     )
 
 
+def _candidates(terms: DataFrame, threshold: float, crowd: int) -> DataFrame:
+    """The pairs that meet under a signature from which both can still reach the threshold."""
+    filed = _signatures(terms, threshold, crowd).withColumn("size", F.struct("norm", "id"))
+    # The lighter text of a pair must share the larger part of itself. So texts that have only a
+    # template in common, too small a part of each, are not paired.
+    may_be_lighter = F.col("reach") >= threshold * F.col("norm") ** 2
+    needed = threshold * F.col("a.norm") * F.col("b.norm")
+    return (
+        join_on_signature(filed, "signature", "size", may_be_lighter)
+        .where(F.least("a.reach", "b.reach") >= needed)
+        .select(F.least("a.id", "b.id").alias("id"), F.greatest("a.id", "b.id").alias("other_id"))
+        .distinct()
+    )
+
+
 def _signatures(terms: DataFrame, threshold: float, crowd: int) -> DataFrame:
     """Where each text is filed, with ``reach``: the most it can share with a text met there."""
     needed = (threshold * F.col("norm")) ** 2

@@ -1,18 +1,28 @@
-"""Join texts that are a few typing slips apart, exactly, however many share their other keys."""
+"""Join texts that are a few typing slips apart, exactly, however many share their other keys.
+
+Only texts with a common signature are compared. Three kinds of signature are tried in turn, each
+costlier and more selective than the last, and none loses a match. Texts go on to the next kind only
+where too many share a signature:
+
+1. The keys alone.
+2. Two segments. A text cut into ``max_edits + 2`` segments keeps at least two of them whole (after
+   Li et al., 2011). This divides the many films of one studio.
+3. What remains after deleting up to ``max_edits`` characters (Bocek et al., 2007). This divides the
+   numbered episodes of one series.
+"""
 
 import json
 from collections.abc import Iterator, Sequence
+from functools import reduce
 from itertools import combinations, product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.operators.joins import lookup
+from cinelake.operators.joins import lookup, spread
+from cinelake.scratch import materialize
 
-CROWDED_BLOCK = 200
-
-# Two segment numbers, how far each has moved, and by how much the whole text has grown.
-_Probe = tuple[int, int, int, int, int]
+CROWDED_SIGNATURE = 200
 
 
 def join_within_edits(
@@ -21,31 +31,30 @@ def join_within_edits(
     keys: Sequence[str],
     texts: tuple[str, str],
     max_edits: int,
-    crowd: int = CROWDED_BLOCK,
+    crowd: int = CROWDED_SIGNATURE,
 ) -> DataFrame:
     """Distinct pairs with equal ``keys`` whose texts have a ``distance`` of ``max_edits`` or less.
 
-    ``texts`` names the left and the right text column. A left row is compared directly with a
-    block of up to ``crowd`` right rows. In larger blocks each right text is cut into
-    ``max_edits + 2`` segments. The edits leave at least two of them whole, so only texts that
-    have two segments in common, at feasible places, are compared (after Li et al., 2011).
+    ``texts`` names the left and the right text column. A signature is crowded if more than
+    ``crowd`` right rows have it.
     """
     left_text, right_text = texts
-    segments = max_edits + 2
-    crowded = right.groupBy(*keys).agg((F.count("*") > crowd).alias("_crowded")).where("_crowded")
-
-    def signed(rows: DataFrame, text: str, edits: int) -> DataFrame:
-        probes = F.from_json(F.lit(json.dumps([*_probes(segments, edits)])), "array<array<int>>")
-        signature = F.when(F.col("_crowded"), _signature(F.col(text), F.col("_probe"), segments))
-        return (
-            lookup(rows, crowded, keys, "left")
-            .withColumn("_probe", F.explode_outer(F.when(F.col("_crowded"), probes)))
-            .select(*rows.columns, signature.otherwise(0).alias("_signature"))
-        )
-
+    signature, candidates = [*keys, "_signature"], []
+    for sign in (_sign_by_keys, _sign_by_segments):
+        sought = sign(left, left_text, max_edits, edited=True)
+        offered = sign(right, right_text, max_edits, edited=False)
+        sizes = offered.groupBy(*signature).count()
+        crowded = materialize(sizes.where(F.col("count") > crowd).drop("count"))
+        if crowded.isEmpty():
+            break
+        spacious = lookup(offered, crowded, signature, "left_anti")
+        candidates.append(lookup(sought, spacious, signature))
+        left, right = (_under(crowded, signed, signature) for signed in (sought, offered))
+    else:
+        sought = _sign_by_deletions(left, left_text, max_edits)
+        offered = _sign_by_deletions(right, right_text, max_edits)
     return (
-        signed(left, left_text, max_edits)
-        .join(signed(right, right_text, 0), [*keys, "_signature"])
+        reduce(DataFrame.unionByName, candidates, lookup(sought, offered, signature))
         .drop("_signature")
         .withColumn("distance", F.levenshtein(left_text, right_text, max_edits))
         .where(F.col("distance") >= 0)
@@ -53,23 +62,50 @@ def join_within_edits(
     )
 
 
-def _probes(segments: int, edits: int) -> Iterator[_Probe]:
-    """Every way in which two whole segments can lie in a text after ``edits`` edits elsewhere."""
-    shifts = range(-edits, edits + 1)
-    for first, second in combinations(range(segments), 2):
-        gaps = (first, second - first - 1, segments - 1 - second)
-        for before, between, after in product(*(shifts if gap else [0] for gap in gaps)):
-            if abs(before) + abs(between) + abs(after) <= edits:
-                yield first, second, before, before + between, before + between + after
+def _under(crowded: DataFrame, signed: DataFrame, signature: list[str]) -> DataFrame:
+    """The rows that have one of the ``crowded`` signatures, ready to be signed anew."""
+    rows = materialize(lookup(signed, crowded, signature).drop("_signature").distinct())
+    return spread(rows, *rows.columns)
+
 
+def _sign_by_keys(rows: DataFrame, text: str, max_edits: int, edited: bool) -> DataFrame:
+    return rows.withColumn("_signature", F.lit(0))
 
-def _signature(text: Column, probe: Column, segments: int) -> Column:
-    length = F.length(text) - probe[4]
+
+def _sign_by_segments(rows: DataFrame, text: str, max_edits: int, edited: bool) -> DataFrame:
+    """A row for every two segments, which in an ``edited`` text may have moved."""
+    segments = max_edits + 2
+    layouts = json.dumps(list(_layouts(segments, max_edits if edited else 0)))
+    first, second, first_shift, second_shift, growth = (F.col("_layout")[at] for at in range(5))
+    length = F.length(text) - growth
 
     def segment(number: Column, shift: Column) -> Column:
         start, end = ((length * at / segments).cast("int") for at in (number, number + 1))
         return F.substring(text, start + shift + 1, end - start)
 
-    return F.xxhash64(
-        length, probe[0], probe[1], segment(probe[0], probe[2]), segment(probe[1], probe[3])
+    whole = segment(first, first_shift), segment(second, second_shift)
+    return (
+        rows.withColumn("_layout", F.explode(F.from_json(F.lit(layouts), "array<array<int>>")))
+        .withColumn("_signature", F.xxhash64(length, first, second, *whole))
+        .drop("_layout")
     )
+
+
+def _layouts(segments: int, edits: int) -> Iterator[tuple[int, int, int, int, int]]:
+    """Two whole segments, how far edits elsewhere have moved each, and how much the text grew."""
+    shifts = range(-edits, edits + 1)
+    for first, second in combinations(range(segments), 2):
+        gaps = (first, second - first - 1, segments - 1 - second)
+        for before, between, after in product(*(shifts if gap else [0] for gap in gaps)):
+            if abs(before) + abs(between) + abs(after) <= edits:
+                yield first, second, before, before + between, before + between + after
+
+
+def _sign_by_deletions(rows: DataFrame, text: str, max_edits: int) -> DataFrame:
+    """A row for each way of deleting characters, left to right; past the end none is deleted."""
+    shortened = rows.withColumns({"_rest": F.col(text), "_at": F.lit(1)})
+    for _ in range(max_edits):
+        places = F.explode(F.sequence("_at", F.length("_rest") + 1))
+        without = F.overlay("_rest", F.lit(""), "_at", 1)
+        shortened = shortened.withColumn("_at", places).withColumn("_rest", without)
+    return shortened.select(*rows.columns, F.xxhash64("_rest").alias("_signature"))

@@ -2,12 +2,22 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 TILE_ROWS = 1000
 
 
+def spread(rows: DataFrame, *columns: str) -> DataFrame:
+    """Spread rows that are about to be multiplied over all tasks, and join them by merging.
+
+    Spark judges by the size before the multiplication. It would leave a few such rows to one task,
+    or even broadcast what they become.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, *columns).hint("merge")
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, in which a key may be hot, to a ``table`` with one or a few rows per key.
 
@@ -25,25 +35,38 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
 
 
 def join_on_signature(
-    rows: DataFrame, signature: str, item: str, tile_rows: int = TILE_ROWS
+    rows: DataFrame,
+    signature: str,
+    item: str,
+    may_lead: Column | None = None,
+    tile_rows: int = TILE_ROWS,
 ) -> DataFrame:
     """Bring together rows with equal ``signature``, as structs ``a`` and ``b``, lower item first.
 
-    Callers choose signatures that few items share. One that is popular all the same is cut into
-    tiles of about ``tile_rows`` by ``tile_rows``, each a join key of its own: Spark's skew handling
-    looks at a join's input and would not notice that its output is large.
+    Only rows that meet ``may_lead`` can be ``a``. Callers choose signatures that few items share.
+    One that is popular all the same is cut into tiles of about ``tile_rows`` by ``tile_rows``, each
+    a join key of its own: Spark's skew handling looks at a join's input and would not notice that
+    its output is large.
     """
-    stripes = (
+    may_lead = F.lit(True) if may_lead is None else may_lead
+    grids = (
         rows.groupBy(signature)
-        .count()
-        .where(F.col("count") > 1)
-        .select(signature, F.ceil(F.col("count") / tile_rows).alias("_stripes"))
+        .agg(F.count_if(may_lead).alias("_across"), F.count("*").alias("_down"))
+        .where((F.col("_across") > 0) & (F.col("_down") > 1))
+        .withColumns({side: F.ceil(F.col(side) / tile_rows) for side in ("_across", "_down")})
     )
-    striped = lookup(rows, stripes, [signature])
-    row = F.struct(*(name for name in rows.columns if name != signature))
-    own = F.pmod(F.xxhash64(item), F.col("_stripes"))
-    every = F.explode(F.sequence(F.lit(0), F.col("_stripes") - 1))
+    gridded = lookup(rows, grids, [signature])
     tile = [signature, "_across", "_down"]
-    left = striped.select(signature, own.alias("_across"), every.alias("_down"), row.alias("a"))
-    right = striped.select(signature, every.alias("_across"), own.alias("_down"), row.alias("b"))
-    return left.join(right, tile).where(F.col("a")[item] < F.col("b")[item]).select("a", "b")
+    row = F.struct(*(name for name in rows.columns if name != signature))
+
+    def in_tiles(members: DataFrame, name: str, own: str, other: str) -> DataFrame:
+        stripe = F.pmod(F.xxhash64(item), F.col(own)).alias(own)
+        every_stripe = F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(other)
+        return spread(members.select(signature, stripe, every_stripe, row.alias(name)), *tile)
+
+    return (
+        in_tiles(gridded.where(may_lead), "a", "_across", "_down")
+        .join(in_tiles(gridded, "b", "_down", "_across"), tile)
+        .where(F.col("a")[item] < F.col("b")[item])
+        .select("a", "b")
+    )

@@ -177,16 +177,18 @@ class WarehouseLoader:
         # Documents with over-long texts are not stored, but count for their day's mode and means.
         batch = checked.where(~F.arrays_overlap("rules", F.lit(list(KEY_RULES))))
         filled = fill_gaps(batch.select("load_date", "rules", *CLEAN_COLUMNS), "load_date")
-        cleaned = filled.drop("rules")
-        export = daily_csv(self.spark, f"{self.folder}/cleaned", cleaned.schema, "load_date")
+        cleaned, path = filled.drop("rules"), f"{self.folder}/cleaned"
+        export = daily_csv(self.spark, path, cleaned.schema, "load_date", rebalance=len(days) > 1)
         export.replace(cleaned, days)
         return earliest_per_key(filled.where(~rejected).drop("rules"), ["id"], ["load_date"])
 
     def _stage_additions(self, movies: DataFrame, days: list[date], path: str) -> PartitionedFolder:
         """Fix what each day will add before any table changes, since that depends on the tables."""
         additions = skip_existing_ids(movies, self.warehouse)
-        staged = PartitionedFolder(self.spark, path, additions.schema, ["load_date"])
-        staged.replace(additions, days)
+        staged = PartitionedFolder(
+            self.spark, path, additions.schema, ["load_date"], rebalance=len(days) > 1
+        )
+        staged.overwrite(additions)
         return staged
 
     def _tally(self, additions: DataFrame, days: list[date]) -> list[LoadResult]:

@@ -62,8 +62,9 @@ def similar_stories(
     An overview shared by more than ``max_copies`` movies is a stock text and tells no story.
     """
     described = movie_info.where(F.col("overview") != NOT_AVAILABLE)
-    stock_texts = described.groupBy("overview").count().where(F.col("count") > max_copies)
-    stories = lookup(described, stock_texts, ["overview"], "left_anti").select(
+    described = described.withColumn("digest", F.sha2("overview", 256))
+    stock_texts = described.groupBy("digest").count().where(F.col("count") > max_copies)
+    stories = lookup(described, stock_texts, ["digest"], "left_anti").select(
         F.col("movie_id").alias("id"), distinct_words("overview").alias("words")
     )
     return similar_texts(stories, threshold).withColumnRenamed("id", "movie_id")

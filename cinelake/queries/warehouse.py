@@ -115,9 +115,11 @@ def sink_jdbc_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_table(_in_database(spark, data_dir), F.count("*").alias("row_count"))
 
 
-def load_and_scan_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the warehouse to an embedded database; read back each movie and its child counts."""
-    return maintenance.movies_with_child_counts(_in_database(spark, data_dir))
+def load_and_scan_database(
+    spark: SparkSession, data_dir: str, database: JdbcStore | None = None
+) -> DataFrame:
+    """Append the warehouse to a database, by default an embedded one, and read its movies back."""
+    return maintenance.movies_with_child_counts(_in_database(spark, data_dir, database))
 
 
 def _loader(spark: SparkSession, data_dir: str, warehouse: TableStore) -> loading.WarehouseLoader:
@@ -129,8 +131,10 @@ def _cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_movies(read_table(spark, data_dir, "crawl_rows"))
 
 
-def _in_database(spark: SparkSession, data_dir: str) -> JdbcStore:
-    database = embedded_database(spark, new_folder(spark, "database"))
+def _in_database(
+    spark: SparkSession, data_dir: str, database: JdbcStore | None = None
+) -> JdbcStore:
+    database = database or embedded_database(spark, new_folder(spark, "database"))
     maintenance.append_catalog(database, read_catalog(spark, data_dir))
     return database
 

@@ -11,6 +11,10 @@ SETTINGS = {
     # Iterative jobs write a checkpoint per pass; let Spark drop those no longer in use.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
+    # Passes, days and micro-batches repeat the same plans; let them share their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column costs more than planning wide projections.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

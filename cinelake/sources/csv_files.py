@@ -35,7 +35,7 @@ def sink_csv(rows: DataFrame, path: str) -> None:
 
 
 def daily_csv(
-    spark: SparkSession, path: str, schema: StructType | str, day: str
+    spark: SparkSession, path: str, schema: StructType | str, day: str, rebalance: bool = True
 ) -> PartitionedFolder:
     """A CSV dataset with one folder for each value of the date column ``day``."""
-    return PartitionedFolder(spark, path, schema, [day], "csv", CSV_OPTIONS)
+    return PartitionedFolder(spark, path, schema, [day], "csv", CSV_OPTIONS, rebalance)

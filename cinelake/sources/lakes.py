@@ -120,7 +120,7 @@ class DocumentLake:
             ["load_date", "first_batch"],
             "json",
             {"ignoreNullFields": False},
-            presorted=True,
+            rebalance=False,
         )
 
     def days(self) -> list[date]:

@@ -29,7 +29,7 @@ class PartitionedFolder:
     one value of the first column.
 
     Rows are rebalanced before they are written, which gives a small partition one file and divides
-    a large one between tasks. ``presorted`` saves that shuffle for rows that come in folder order.
+    a large one between tasks. Rows that come in folder order can do without that shuffle.
     """
 
     spark: SparkSession
@@ -38,7 +38,7 @@ class PartitionedFolder:
     by: Sequence[str]
     format: str = "parquet"
     options: Mapping[str, object] = field(default_factory=dict)
-    presorted: bool = False
+    rebalance: bool = True
 
     def partitions(self) -> list[str]:
         """The values of the first column that have a folder, as text."""
@@ -60,7 +60,7 @@ class PartitionedFolder:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the innermost folders for which there are ``rows``."""
-        arranged = rows if self.presorted else rows.hint("rebalance", *self.by)
+        arranged = rows.hint("rebalance", *self.by) if self.rebalance else rows
         writer = arranged.write.option("partitionOverwriteMode", "dynamic")
         writer.save(self.path, self.format, "overwrite", list(self.by), **self.options)
 

@@ -8,12 +8,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cinelake.models import scores
+from cinelake.models import scores, tastes
 from cinelake.models.traits import TraitModel
 from cinelake.queries import predictions, suggestions
 from cinelake.queries.definitions import expand
 from cinelake.queries.tables import read_catalog
-from tests.support import assert_same_rows, read_rows, run_sql, tuples
+from tests.support import assert_same_rows, frame, read_rows, run_sql, tuples
 
 BUDGETED_MOVIES = """
 SELECT id, CASE WHEN takings IS NULL THEN 'unknown' WHEN id % 5 = 0 THEN 'test' ELSE 'train' END,
@@ -166,3 +166,12 @@ def test_visitors_get_unopened_movies_that_suit_them(spark, request, tables, gai
         hits = sum(held_out[v] in [row[1] for row in offered[v]] for v in held_out)
         obvious = {v: [m for m in popular if m not in opened[v]][:10] for v in held_out}
         assert hits > gain * sum(held_out[v] in obvious[v] for v in held_out)
+
+
+def test_a_robot_and_a_promoted_movie_are_learned_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(tastes, "PAIRS_PER_VECTOR", 30)
+    pairs = [(0, movie) for movie in range(1, 100)] + [(visitor, 0) for visitor in range(1, 100)]
+    opened = frame(spark, "visitor_id bigint, movie_id bigint", pairs)
+    offered = tuples(tastes.recommend_by_taste(opened, count=2), "visitor_id", "movie_id")
+    assert [pair for pair in offered if 0 in pair] == [(0, 0)]
+    assert len(set(offered)) == 1 + 2 * 99

@@ -84,7 +84,8 @@ def test_a_hot_key_is_split_when_it_is_joined_back_to_its_own_aggregate(spark):
 
 def test_a_tiled_signature_gives_each_pair_once(spark):
     rows = [("popular", item) for item in range(25)] + [("rare", 1), ("rare", 30), ("alone", 2)]
-    pairs = join_on_signature(frame(spark, "mark string, item int", rows), "mark", "item", 4)
+    marked = frame(spark, "mark string, item int", rows)
+    pairs = join_on_signature(marked, "mark", "item", tile_rows=4)
     assert_same_rows(tuples(pairs, "a.item", "b.item"), [*combinations(range(25), 2), (1, 30)])
 
 
@@ -129,7 +130,7 @@ def test_all_similar_texts_are_found_whether_or_not_words_are_crowded(spark, cro
     assert_same_rows(similar_texts(rows, 0.6, crowd), expected)
 
 
-@pytest.mark.parametrize(("max_edits", "crowd"), [(1, 0), (2, 0), (2, 40), (3, 0)])
+@pytest.mark.parametrize(("max_edits", "crowd"), [(1, 0), (2, 0), (2, 5), (2, 40), (3, 0), (3, 60)])
 def test_all_close_spellings_are_found_whether_or_not_a_block_is_crowded(spark, max_edits, crowd):
     random = Random(5)
 

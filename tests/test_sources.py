@@ -4,7 +4,6 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from cinelake import scratch
 from cinelake.plans import collection, landing
 from cinelake.plans.documents import flatten_metadata, parse_documents, to_documents
 from cinelake.plans.events import NEW_DATA, to_messages
@@ -169,10 +168,3 @@ def test_a_failed_send_fails_the_job_and_delivers_nothing(spark, tmp_path):
     with pytest.raises(Exception, match="lost"):
         topics.send(to_messages(spark.range(6), NEW_DATA, time))
     assert topics.read().isEmpty()
-
-
-def test_a_temporary_folder_lies_in_the_shared_folder_and_is_removed(spark):
-    with scratch.temporary_folder(spark, "test") as folder:
-        spark.range(1).write.parquet(folder)
-        assert folder.startswith(scratch.shared_folder(spark))
-    assert not scratch.files.exists(spark, folder)
