@@ -30,6 +30,8 @@ _MARKUP = re.compile(rf"(?is)<(?:{_NOT_CONTENT}|(/?[a-z][^\s/>]*+)({_ATTRIBUTES}
 _ATTRIBUTE = re.compile(rf"([^\s=/]+)(?:\s*=\s*({_VALUE}))?")
 # The elements that HTML defines as having no content and no end tag.
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
+# How a tag ends that closes itself. Any other final slash belongs to an unquoted value.
+_SELF_CLOSING = frozenset(["/", " /", "\t/", "\n/", '"/', "'/"])
 
 # Executors receive this module with the job, so the library need not be installed on them.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -85,7 +87,7 @@ class _Page:
             tag = written.lower().lstrip("/") if written else None
             if tag and written[0] != "/":
                 self.starts[tag].append(at)
-                if tag not in _VOID_TAGS and self.attributes[at][-1:] != "/":
+                if tag not in _VOID_TAGS and self.attributes[at][-2:] not in _SELF_CLOSING:
                     open_tags.append(tag)
                     open_starts.append(at)
             elif tag in open_tags:

@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.clock import day_of, format_time, parse_time, stamped
 from cinelake.functions.json_text import parse_object
+from cinelake.plans.runs import LANDING_TASK
 
 NEW_DATA = "new_data"
 UPDATE_WAREHOUSE = "update_warehouse"
 # The topics, each with the source that its messages name.
 SOURCES = {NEW_DATA: "etl_process", UPDATE_WAREHOUSE: "update_process"}
-# The task of an ingest run whose success means that its data has landed.
-LANDING_TASK = "load_to_datalake"
 
 
 def to_messages(

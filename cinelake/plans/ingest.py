@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.clock import HOUR, add_seconds, day_of, snapshot_name, stamped
 from cinelake.plans.documents import to_documents
-from cinelake.plans.events import LANDING_TASK, NEW_DATA, to_messages
+from cinelake.plans.events import NEW_DATA, to_messages
 from cinelake.plans.landing import archive_snapshot
 from cinelake.plans.pages import crawl_records, of_crawls
+from cinelake.plans.runs import ANNOUNCE_TASK, CONVERT_TASK, CRAWL_TASK, LANDING_TASK
 from cinelake.scratch import materialize
 from cinelake.sources.lakes import DocumentLake
 from cinelake.sources.stores import TableStore
@@ -73,15 +74,15 @@ def ingest_pages(
     ``snapshot`` and its ``event_key``.
     """
     listing_pages, detail_pages = of_crawls(listing_pages, days), of_crawls(detail_pages, days)
-    with log.stage("craw_data"):
+    with log.stage(CRAWL_TASK):
         records = materialize(crawl_records(listing_pages, detail_pages))
-    with log.stage("convert_to_json"):
+    with log.stage(CONVERT_TASK):
         documents = to_documents(records)
     with log.stage(LANDING_TASK):
         runs = materialize(run_times(records))
         lake.write(documents, days or ())
         archive_snapshot(documents, runs, archive_path, "json")
-    with log.stage("trigger_kafka_etl"):
+    with log.stage(ANNOUNCE_TASK):
         # Listeners load the day of a message's timestamp, which a run past midnight must not leave.
         end_of_day = add_seconds(F.col("load_date").cast("timestamp_ntz"), 24 * HOUR - 1)
         dated = F.when(day_of("run_time") == F.col("load_date"), F.col("run_time"))

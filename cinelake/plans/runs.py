@@ -10,6 +10,12 @@ from cinelake.functions.clock import day_of, seconds_between
 from cinelake.operators.quantiles import exact_quantiles
 from cinelake.schemas import TASK_ORDER
 
+# The ids under which the tasks of an ingest run report, in the order in which they run.
+CRAWL_TASK = "craw_data"
+CONVERT_TASK = "convert_to_json"
+LANDING_TASK = "load_to_datalake"
+ANNOUNCE_TASK = "trigger_kafka_etl"
+
 
 def run_status() -> Column:
     """An aggregate of tasks' ``state``: running until all have ended, then failed or success."""

@@ -151,7 +151,8 @@ def detail_pages(random):
             '<main><div class="overview">N/A</i></main>outside',
         ],
         [
-            '<ol><li class="profile"><p><a>Ana Ruiz</a><a>no</a><li class="profile"><a>Bo</a></ol>',
+            '<ol><li class="profile"><p><a href=/ana/>Ana Ruiz</a><a>no</a>'
+            '<li class="profile"><a>Bo</a></ol>',
             '<ol><li class="profile">nobody</li></ol>',
         ],
         [
