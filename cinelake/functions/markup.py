@@ -54,10 +54,17 @@ class Selector:
 
 
 def link_targets(html: Column | str) -> Column:
-    """The ``href`` of every ``a`` element outside comments, scripts and styles."""
+    """The ``href`` of every ``a`` element outside comments, scripts and styles.
+
+    Slashes that a template wrote as entities are restored; other entities stay as they are.
+    """
+
+    def target(attributes: Column) -> Column:
+        value = F.btrim(F.regexp_extract(attributes, _HREF, 1), F.lit("\"'"))
+        return F.regexp_replace(value, "(?i)&(?:#47|#x2f|sol);", "/")
+
     anchors = F.array_remove(F.regexp_extract_all(html, F.lit(_ANCHOR), 2), "")
-    targets = F.transform(anchors, lambda tag: F.regexp_extract(tag, _HREF, 1))
-    return F.transform(F.array_remove(targets, ""), lambda target: F.btrim(target, F.lit("\"'")))
+    return F.array_remove(F.transform(anchors, target), "")
 
 
 def select_values(html: Column | str, selectors: Mapping[str, Selector]) -> Column:

@@ -205,8 +205,10 @@ class WarehouseLoader:
         return [LoadResult(day, *(rows[day, table] for table in tables)) for day in days]
 
     def _append(self, additions: DataFrame, result: LoadResult) -> None:
-        for table, project in PROJECTIONS.items():
-            self.warehouse.append(table, project(additions.where(is_lacking(table))))
+        sizes = result.movies, result.director_rows, result.genre_rows
+        for (table, project), size in zip(PROJECTIONS.items(), sizes, strict=True):
+            if size:
+                self.warehouse.append(table, project(additions.where(is_lacking(table))))
         append_audit_log(self.warehouse, result.load_date, result.movies, "SUCCESS", self.user)
 
     @contextmanager

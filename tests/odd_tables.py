@@ -105,7 +105,7 @@ def listing_pages(random):
     links = [
         '<a href="/movie/{}">x</a>',
         "<A CLASS=card HREF='/movie/{}-film'>",
-        "<a\nhref = /movie/00{}>",
+        "<a\nhref = &#x2F;movie&#47;00{}>",
         '<a title="a > b" data-href="/movie/9001" href="https://films.example/movie/{}/movie/3">',
         '<a title="href=\'/movie/9002\'" href="/movie/new/movie/{}">',
         '<!-- <a href="/movie/9003"> -->',

@@ -7,10 +7,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from cinelake.plans import history, maintenance
+from cinelake.plans.events import NEW_DATA, to_messages
 from cinelake.plans.loading import LoadResult, WarehouseLoader
 from cinelake.plans.search import Catalog
 from cinelake.queries.definitions import definition
-from cinelake.queries.tables import branch, read_table
+from cinelake.queries.tables import branch, read_lake, read_table
 from cinelake.sources.csv_files import scan_csv
 from cinelake.sources.database import embedded_database
 from cinelake.sources.lakes import UploadTable
@@ -109,6 +110,21 @@ def test_the_listener_ends_as_if_days_were_announced_oldest_first(spark, lake, w
     assert tuples(listener.unreadable.read(), "msg_value") == [('{"timestamp": "yesterday"}',)]
 
 
+def test_days_announced_newest_first_leave_stored_rows_alone(spark, odd_dir, tmp_path):
+    warehouse, topics = branch(spark, odd_dir), FolderTopics(spark, f"{tmp_path}/topics")
+    listener = LoadListener(read_lake(spark, odd_dir), warehouse, f"{tmp_path}/loads", "kim")
+    for announced in (3, 0, 1):
+        times = frame(spark, "ts timestamp_ntz", [(moment(announced),)])
+        topics.send(to_messages(times, NEW_DATA, "ts"))
+        origins = listener.catch_up(topics.stream())
+    catalog = Catalog.read(warehouse)
+    added = catalog.with_children(catalog.movies.join(origins, "movie_id"))
+    columns, expected = run_sql(odd_dir, definition("event_triggered_load"))
+    assert_same_rows(added.select(*columns), expected)
+    for table, stored in warehouse.base.items():
+        assert stored.exceptAll(warehouse.read(table)).isEmpty()
+
+
 def test_merging_the_same_crawl_again_changes_nothing(spark, odd_dir, tmp_path):
     warehouse, crawl_rows = branch(spark, odd_dir), read_table(spark, odd_dir, "crawl_rows")
     assert not maintenance.upsert_movies(warehouse, crawl_rows, f"{tmp_path}/long").isEmpty()
