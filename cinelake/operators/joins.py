@@ -5,7 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinelake.scratch import BROADCAST_ROWS, materialize, materialize_counted
+
 TILE_ROWS = 1000
+HOT_KEYS = 10_000
+ROWS_PER_SALT = 100
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread(rows: DataFrame, *columns: str) -> DataFrame:
@@ -14,8 +23,7 @@ def spread(rows: DataFrame, *columns: str) -> DataFrame:
     Spark judges by the size before the multiplication. It would leave a few such rows to one task,
     or even broadcast what they become.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(tasks, *columns).hint("merge")
+    return rows.repartition(shuffle_partitions(rows), *columns).hint("merge")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -34,6 +42,50 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Like :func:`lookup`, but split the hot keys itself, whatever the session's settings.
+
+    The keys of ``rows`` are counted first, so they should be cheap to read twice. Each of the
+    ``HOT_KEYS`` commonest is dealt out by input partition, and its ``table`` rows are copied to
+    every part. Any other key holds at most one in ``HOT_KEYS`` rows.
+    """
+    salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(shuffle_partitions(rows)))
+    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    hot = materialize(
+        rows.groupBy(key_hash.alias("_hot"))
+        .count()
+        .where(F.col("count") > ROWS_PER_SALT)
+        .orderBy(F.desc("count"), "_hot")
+        .limit(HOT_KEYS)
+        .select("_hot", salts.alias("_salts"))
+    )
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(F.broadcast(hot), key_hash == F.col("_hot"), "left")
+        return marked.withColumn("_salt", salt).drop("_hot", "_salts")
+
+    parts = F.coalesce("_salts", F.lit(1))
+    dealt = salted(rows, F.spark_partition_id() % parts)
+    copied = salted(table, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return lookup(dealt, copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def counted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    max_rows: int = BROADCAST_ROWS,
+) -> DataFrame:
+    """Count a narrow ``table``; broadcast it up to ``max_rows``, and else join it with salts."""
+    table, size = materialize_counted(table)
+    if size <= max_rows:
+        return lookup(rows, F.broadcast(table), keys, how)
+    return salted_lookup(rows, table, keys, how)
+
+
 def join_on_signature(
     rows: DataFrame,
     signature: str,

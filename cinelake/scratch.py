@@ -57,6 +57,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stage(rows: DataFrame, label: str) -> DataFrame:
+    """Write ``rows`` once as Parquet in the shared folder, and read them back.
+
+    Unlike a checkpoint, the copy is compressed and its readers skip the columns they do not use.
+    """
+    folder = new_folder(rows.sparkSession, label)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like :func:`materialize`, and also return the number of rows."""
     rows = materialize(rows)

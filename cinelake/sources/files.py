@@ -53,12 +53,17 @@ def drafted(spark: SparkSession, folder: str, name: str) -> Iterator[str]:
         raise
 
 
-def write_marker(spark: SparkSession, folder: str, name: str, text: str = "") -> None:
+def write_file(spark: SparkSession, folder: str, name: str, content: bytes) -> None:
     """Create a small file that appears complete or not at all."""
     with drafted(spark, folder, name) as path:
         file_system, draft = locate(spark, path)
         with closing(file_system.create(draft)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
+
+
+def write_marker(spark: SparkSession, folder: str, name: str, text: str = "") -> None:
+    """Create a small text file that appears complete or not at all."""
+    write_file(spark, folder, name, text.encode())
 
 
 def read_marker(spark: SparkSession, path: str) -> str:
