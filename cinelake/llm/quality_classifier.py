@@ -64,7 +64,7 @@ def fit_quality_model(
     labels: DataFrame,
     waves: int = 128,
     bandwidth: float = 4.0,
-    ridge: float = 0.3,
+    ridge: float = 0.03,
     seed: int = 0,
 ) -> QualityModel:
     """Train on every document that ``labels`` (``doc_id``, ``quality`` 1 or 0) covers.
@@ -81,7 +81,9 @@ def fit_quality_model(
     features = FourierMap(normal / scales[:, None])
 
     gram, moments = _normal_equations(examples, features, prior)
-    inverse = np.linalg.inv(gram + ridge * np.eye(len(gram)))
+    # Not np.linalg.inv: OpenBLAS's threaded LU can deadlock in a process that has forked a JVM.
+    strengths, directions = np.linalg.eigh(gram)
+    inverse = directions / (strengths + ridge) @ directions.T
     weights = inverse @ moments
     bins = _left_out_scores(examples, features, prior, weights, inverse)
     return QualityModel(features, prior, weights, *fit_isotonic(bins or [(prior, prior, 1)]))
