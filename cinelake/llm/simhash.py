@@ -39,11 +39,12 @@ _BATCHES_PER_SEARCH = 64
 _HASHES_AT_ONCE = 2**15
 
 
-def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
-    """The 64 bits, as a signed number, that are set in over half of the text's shingle hashes.
+def fingerprint_documents(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
+    """Each row's ``doc_id``, ``text_hash`` and ``fingerprint``, 64 bits as a signed number.
 
-    Shingles are hashed by XXH64 with seed 42 after lower-casing A to Z, repeats included. A shorter
-    text is one shingle, and one without words has the fingerprint 0. A tied bit is not set.
+    A bit is set if it is in over half of the text's shingle hashes, and so not on a tie. Shingles
+    are hashed by XXH64 with seed 42 after lower-casing A to Z, repeats included. A shorter text is
+    one shingle, and one without words has the fingerprint 0.
     """
 
     def hashes(tokens: Column) -> Column:
@@ -54,20 +55,26 @@ def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
         starts = F.sequence(F.lit(0), F.greatest(F.size(tokens) - shingle_words, F.lit(0)))
         return F.when(F.size(tokens) > 0, F.transform(starts, shingle_hash))
 
-    return F.arrow_udf(_majority_bits, "bigint")(bind(words(ascii_lower(text)), hashes))
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = _majority_bits(batch["hashes"])
+            yield batch.drop_columns("hashes").append_column("fingerprint", bits)
+
+    shingles = bind(words(ascii_lower("text")), hashes).alias("hashes")
+    hashed = docs.select(F.col("doc_id").cast("long"), text_hash(), shingles)
+    return hashed.mapInArrow(vote, "doc_id bigint, text_hash bigint, fingerprint bigint")
 
 
 def find_near_copies(
     docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, shard_size: int = SHARD_SIZE
 ) -> DataFrame:
-    """Each row's ``doc_id``, ``fingerprint``, ``component_id``, ``group_size``, ``kept``, ``text_hash``.
+    """The columns of :func:`fingerprint_documents`, ``component_id``, ``group_size`` and ``kept``.
 
     Fingerprints that differ in at most ``max_distance`` bits are linked, and ``component_id`` is
     the lowest id that links lead to. Exactly one row of a component is kept, also if that id is
     repeated. Null and wordless texts share the fingerprint 0, and so form one component.
     """
-    bits = fingerprint("text", shingle_words).alias("fingerprint")
-    rows = materialize(docs.select("doc_id", text_hash(), bits))
+    rows = materialize(fingerprint_documents(docs, shingle_words))
     links = link_fingerprints(rows.select("fingerprint"), max_distance, shard_size)
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")
     rooted = salted_lookup(rows, roots, ["fingerprint"], "left")
