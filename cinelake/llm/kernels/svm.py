@@ -22,7 +22,7 @@ _FOLDED = np.array([b if b > 127 or chr(b).isalpha() else 0 for b in range(256)]
 def profiles(texts: pa.Array) -> np.ndarray:
     """A unit vector per text: the square roots of the shares of its hashed byte n-grams."""
     padding = " " * (_LONGEST_GRAM - 1)
-    padded = pc.binary_join_element_wise(padding, pc.utf8_lower(plain_texts(texts)), " ", "")
+    padded = pc.binary_join_element_wise(padding, pc.utf8_lower(plain_texts(texts)), padding, "")
     octets, offsets = bytes_of(padded)
     counts = np.zeros(len(texts) * FEATURES, np.int64)
     for start in range(len(padding), len(octets), _BYTES_AT_ONCE):

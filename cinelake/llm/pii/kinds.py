@@ -124,7 +124,7 @@ KINDS = (
         "card",
         finders=(Finder(r"[0-9](?:[\x20-]?[0-9])++", _DIGIT, _is_card, min_length=13),),
         typical=r"\A(?:[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{4} [0-9]{6} [0-9]{5})\z",
-        atypical=r"\A(?:[0-9]{1,3}[ -]|.{24})|0{8}",
+        atypical=r"\A(?:[0-9]{1,3}[ -]|(?:(?:19|20)[0-9]{2}[ -]){3}|.{24})|0{8}",
         keys=r"\A(?:[0-14]|[0-9]{2})",
         # Leading digits of the large card issuers; and digits that no bank card starts with.
         listed="34 35 37 4 51 52 53 54 55 60 62 65",

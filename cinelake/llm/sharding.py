@@ -136,7 +136,7 @@ def _left_leaves() -> Column:
 
 
 def _along_axis() -> Column:
-    return F.col("place")[F.col("axis")].alias("value")
+    return F.col("place")[F.zeroifnull("axis")].alias("value")
 
 
 def _median_cuts(points: DataFrame, widths: Column) -> DataFrame:
