@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.llm.kernels.blocks import blocks, bytes_of, plain_texts, split_words
@@ -30,6 +30,7 @@ LEXICON_WORDS = 2**17
 
 _ID_BYTES = 4
 _ENCODED = "doc_id bigint, n_tokens bigint, token_ids binary"
+_DECODED = f"{_ENCODED}, decoded string"
 
 
 def load_model(path: str | Path) -> BytePairModel:
@@ -57,10 +58,8 @@ def encode_documents(docs: DataFrame, model: BytePairModel, lexicon: str) -> Dat
 
     No special token is added, but one that a text spells out gets its own id.
     """
-    file_system, path = files.locate(docs.sparkSession, lexicon)
-    docs.sparkSession.sparkContext.addFile(file_system.makeQualified(path).toUri().toString())
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return texts.mapInArrow(partial(_encode_batches, model, path.getName()), _ENCODED)
+    encode = partial(_encode_batches, model, _distribute(docs.sparkSession, lexicon))
+    return _texts(docs).mapInArrow(encode, _ENCODED)
 
 
 def decode_documents(encoded: DataFrame, model: BytePairModel) -> DataFrame:
@@ -69,7 +68,24 @@ def decode_documents(encoded: DataFrame, model: BytePairModel) -> DataFrame:
     Null ids decode to the empty text, and ids that the vocabulary lacks are skipped.
     """
     rows = encoded.select(F.col("doc_id").cast("long"), "n_tokens", "token_ids")
-    return rows.mapInArrow(partial(_decode_batches, model), f"{_ENCODED}, decoded string")
+    return rows.mapInArrow(partial(_decode_batches, model), _DECODED)
+
+
+def round_trip_documents(docs: DataFrame, model: BytePairModel, lexicon: str) -> DataFrame:
+    """Encode and then decode, with one Python worker per task where the two calls take two."""
+    encode = partial(_encode_batches, model, _distribute(docs.sparkSession, lexicon))
+    return _texts(docs).mapInArrow(lambda texts: _decode_batches(model, encode(texts)), _DECODED)
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), "text")
+
+
+def _distribute(spark: SparkSession, lexicon: str) -> str:
+    """Have every executor, also one that starts later, fetch the file; return its name there."""
+    file_system, path = files.locate(spark, lexicon)
+    spark.sparkContext.addFile(file_system.makeQualified(path).toUri().toString())
+    return path.getName()
 
 
 def _encode_batches(

@@ -60,7 +60,7 @@ def standard_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
     """Encode and decode with the word vocabulary in ``tokenizer_dir``, or in ``$TOKENIZER_DIR``."""
     model = bpe.load_model(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
     lexicon = bpe.compile_lexicon(docs, model, new_folder(docs.sparkSession, "lexicon"))
-    return bpe.decode_documents(bpe.encode_documents(docs, model, lexicon), model).select(
+    return bpe.round_trip_documents(docs, model, lexicon).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
