@@ -91,7 +91,8 @@ def screen(digests: DataFrame, size: int, snapshot: Snapshot) -> DataFrame:
     slices = max(1, math.ceil(size / (snapshot.buckets * KEYS_PER_TASK)))
     probes = _bucketed(digests.select("digest"), snapshot.buckets)
     probes = probes.withColumn("slice", F.pmod(F.hash("digest"), F.lit(slices)))
-    filters = snapshot.filters.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))))
+    every_slice = F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))
+    filters = snapshot.filters.withColumn("slice", every_slice)
     together = probes.groupBy("bucket", "slice").cogroup(filters.groupBy("bucket", "slice"))
     return together.applyInArrow(_positives, "digest binary")
 
@@ -156,7 +157,7 @@ def _fetch_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _match_batch(batch: DataFrame, digests: DataFrame, snapshots: Sequence[Snapshot]) -> DataFrame:
-    """Add ``keep_id`` to the batch's ``digests``, and whether that document is already ``stored``."""
+    """Add ``keep_id`` to the batch's ``digests``, and whether that document is a ``stored`` one."""
     counts, size = materialize_counted(digests.groupBy("digest").count())
     hits = [materialize(old.entries.join(screen(counts, size, old), "digest")) for old in snapshots]
     repeated = counts.where(F.col("count") > 1).select("digest")

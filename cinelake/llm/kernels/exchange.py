@@ -133,7 +133,7 @@ def _move(
     without, inside, totals = _n_log_n(pairs), pairs.diagonal(), pairs.sum(axis=1)
     in_rows = _n_log_n(pairs + followers) - without
     in_columns = _n_log_n(pairs + predecessors[:, None]) - without
-    gains = in_rows.sum(axis=1) - in_rows.diagonal() + in_columns.sum(axis=0) - in_columns.diagonal()
+    gains = in_rows.sum(axis=1) + in_columns.sum(axis=0) - (in_rows + in_columns).diagonal()
     gains += _n_log_n(inside + followers + predecessors + loops) - without.diagonal()
     gains -= 2 * (_n_log_n(totals + frequency) - _n_log_n(totals))
     gains[BOUNDARY] = -np.inf

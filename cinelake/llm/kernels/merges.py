@@ -45,7 +45,8 @@ class BytePairModel:
             self.symbols[ord(character)] = ids[character], ids[character + suffix]
         # An added token is one piece of a single character of its own, beyond the alphabet.
         self.stand_ins = {}
-        for code, (token, token_id) in enumerate(self.added.items(), len(self.symbols) - len(added)):
+        first_free = len(self.symbols) - len(added)
+        for code, (token, token_id) in enumerate(self.added.items(), first_free):
             self.stand_ins[token], self.symbols[code] = [chr(code)], token_id
 
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]

@@ -24,7 +24,7 @@ class Metric:
 
 @dataclass(frozen=True)
 class _Fork:
-    """Points up to ``radius`` from ``vantage`` live in ``inner``. A child may be a leaf's number."""
+    """Points up to ``radius`` from ``vantage`` live in ``inner``. A leaf is given by its number."""
 
     metric: Metric
     vantage: np.uint64

@@ -126,11 +126,11 @@ def _sample(labelled: DataFrame, limit: int) -> tuple[DataFrame, list[str]]:
     draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53
     usable = usable.select(F.col("lang").cast("string"), "text", draw.alias("draw"))
     # Thinning first leaves about as many texts as are wanted, however common the language is.
-    rate = (1.2 * limit / F.approx_count_distinct("draw")).alias("rate")
-    rates, size = materialize_counted(usable.groupBy("lang").agg(rate, F.min("draw").alias("least")))
+    rate = F.greatest(1.2 * limit / F.approx_count_distinct("draw"), F.min("draw")).alias("rate")
+    rates, size = materialize_counted(usable.groupBy("lang").agg(rate))
     if size > MAX_LANGUAGES:
         raise ValueError(f"{size} different languages; at most {MAX_LANGUAGES} can be learned")
-    drawn = usable.join(F.broadcast(rates), "lang").where(F.col("draw") <= F.greatest("rate", "least"))
+    drawn = usable.join(F.broadcast(rates), "lang").where(F.col("draw") <= F.col("rate"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "text"))
     numbered = drawn.select("lang", "text", "draw").distinct().withColumn("place", place)
     return numbered.where(F.col("place") <= limit), [row["lang"] for row in rates.collect()]

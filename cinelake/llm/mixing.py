@@ -85,7 +85,7 @@ def mix_sources(
 
 
 def repeat_copies(mixed: DataFrame) -> DataFrame:
-    """The mix itself: each row of :func:`mix_sources` once per copy, numbered by ``copy`` from 1."""
+    """The mix itself: each row of :func:`mix_sources` once per ``copy``, numbered from 1."""
     numbers = F.when(F.col("copies") > 0, F.sequence(F.lit(1), "copies"))
     return mixed.withColumn("copy", F.explode(numbers))
 

@@ -65,7 +65,7 @@ def _propose(text: Column, number: int, finder: Finder) -> Column:
     """One finder's candidates, placed by the lengths of its matches and the gaps between them."""
 
     def candidate(piece: Column, end: Column) -> Column:
-        value = piece["value"]
+        value, traits = piece["value"], [piece[part].rlike(sign) for part, sign in TRAITS.values()]
         return F.when(
             F.length(value) >= finder.min_length,
             F.struct(
@@ -74,7 +74,7 @@ def _propose(text: Column, number: int, finder: Finder) -> Column:
                 end.alias("end"),
                 piece["checked"].eqNullSafe(True).alias("certain"),
                 _votes(KINDS[number], piece).alias("votes"),
-                F.array(*(piece[part].rlike(sign) for part, sign in TRAITS.values())).alias("traits"),
+                F.array(*traits).alias("traits"),
             ),
         )
 
@@ -106,7 +106,8 @@ def _votes(kind: Kind, piece: Column) -> Column:
 
     def word_vote(part: str, pattern: str, against: str, in_favour: str) -> Column:
         found = F.regexp_extract_all(F.lower(piece[part]), F.lit(pattern), 0)
-        return vote(*(F.arrays_overlap(found, F.split(F.lit(w), " ")) for w in (against, in_favour)))
+        lists = (F.split(F.lit(listed), " ") for listed in (against, in_favour))
+        return vote(*(F.arrays_overlap(found, listed) for listed in lists))
 
     return F.array(
         vote(piece["value"].rlike(kind.atypical), piece["value"].rlike(kind.typical)),

@@ -49,8 +49,9 @@ def redact(text: Column, spans: Column) -> Column:
         return F.concat_ws("", F.transform(found, up_to), rest)
 
     def apply(found: Column) -> Column:
-        parts = F.struct(F.split(text, "").alias("of"), running(found["end"], F.greatest).alias("to"))
-        whole = bind(parts, lambda bound: masked(found, bound["of"], bound["to"]))
+        reached = running(found["end"], F.greatest)
+        parts = F.struct(F.split(text, "").alias("characters"), reached.alias("reached"))
+        whole = bind(parts, lambda bound: masked(found, bound["characters"], bound["reached"]))
         return F.when(F.size(found) > 0, whole).otherwise(text)
 
     return bind(spans, apply)

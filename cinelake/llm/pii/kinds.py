@@ -168,7 +168,9 @@ KINDS = (
     ),
     Kind(
         "secret",
-        finders=(Finder(r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[\w-]{20,}+", _DIGIT),),
+        finders=(
+            Finder(r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[\w-]{20,}+", _DIGIT),
+        ),
         typical=r"\A(?:[0-9a-f]{32,}+|[A-Z0-9]{20}|(?:[a-z]{2,6}[_-]){1,2}[A-Za-z0-9]{20,}+)\z",
         atypical=r"(?:[_-][a-z]{3,}+){3}",
         keys=r"\A(?:akia|aiza|[a-z]+(?=[_-]))",
@@ -206,7 +208,9 @@ KINDS = (
     ),
     Kind(
         "address",
-        finders=(Finder(rf"(?<![\w.,])[0-9]{{1,5}}(?: {_NAME_PART}){{1,3}} (?:{_STREETS})\b", _DIGIT),),
+        finders=(
+            Finder(rf"(?<![\w.,])[0-9]{{1,5}}(?: {_NAME_PART}){{1,3}} (?:{_STREETS})\b", _DIGIT),
+        ),
         typical=r"\A[1-9][0-9]* \p{L}+ \p{L}+\z",
         atypical=r"\A0",
         keys=r"\p{L}+",

@@ -114,7 +114,7 @@ def fit_isotonic(bins: list[tuple[float, float, int]]) -> tuple[np.ndarray, np.n
 
 
 def _labelled_statistics(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Few labels pick their texts by broadcast; many meet the statistics, so no text is shuffled."""
+    """Few labels pick their texts by broadcast, and many meet the statistics. No text moves."""
 
     def statistics(texts: pa.Array) -> pa.Array:
         return as_lists(np.arange(len(texts) + 1) * len(STATISTICS), describe(texts).ravel())
@@ -137,7 +137,7 @@ def _design(batch: pa.RecordBatch, features: FourierMap) -> tuple[np.ndarray, np
 def _normal_equations(
     examples: DataFrame, features: FourierMap, prior: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The sums of ``z z'`` and of ``z (label - prior)``. Spark adds the partitions' cell by cell."""
+    """The sums of ``z z'`` and of ``z (label - prior)``, added over the partitions cell by cell."""
     size = 2 * features.frequencies.shape[1]
     rows, columns = np.triu_indices(size, m=size + 1)
 
@@ -157,7 +157,11 @@ def _normal_equations(
 
 
 def _left_out_scores(
-    examples: DataFrame, features: FourierMap, prior: float, weights: np.ndarray, inverse: np.ndarray
+    examples: DataFrame,
+    features: FourierMap,
+    prior: float,
+    weights: np.ndarray,
+    inverse: np.ndarray,
 ) -> list[tuple[float, float, int]]:
     """The labels by leave-one-out score, in at most 3,001 bins from -1 to 2."""
 

@@ -29,7 +29,8 @@ SYLLABLES = {
 
 def prose(seed, length=120, lang="en"):
     chance, syllables = random.Random(f"{seed} {lang}"), SYLLABLES[lang].split()
-    return " ".join("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(length))
+    made_up = ("".join(chance.choices(syllables, k=chance.randint(1, 4))) for _ in range(length))
+    return " ".join(made_up)
 
 
 def junk(seed):
@@ -52,8 +53,8 @@ def as_documents(texts, **columns):
 
 
 def documents(spark, rows):
-    """The rows in a few partitions, with extra columns whose names clash with the operators' own."""
-    extra = {name: F.lit("clash") for name in CLASHING} | {"odd.name": F.create_map(F.lit(1), F.lit(2))}
+    """The rows in a few partitions, with extra columns named like the operators' own."""
+    extra = dict.fromkeys(CLASHING, F.lit("clash")) | {"odd.name": F.expr("map(1, 2)")}
     return frame(spark, DOCUMENTS, rows).repartition(3).withColumns(extra)
 
 

@@ -66,7 +66,8 @@ def test_tiles_count_every_bigram_and_no_move_lowers_the_likelihood():
     likelihoods = []
     for shard in range(units.shards):
         pairs = exchange.class_bigrams(units, classes, 6, [tiles])
-        assert np.array_equal(pairs.ravel(), np.bincount(classes[first] * 6 + classes[second], None, 36))
+        direct = np.bincount(classes[first] * 6 + classes[second], minlength=36)
+        assert np.array_equal(pairs.ravel(), direct)
         likelihoods.append(exchange.log_likelihood(pairs))
         [(_, moved)] = exchange.exchange(units, classes, pairs, [tiles[shard : shard + 1]])
         classes[shard :: units.shards] = moved

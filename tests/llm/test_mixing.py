@@ -33,7 +33,8 @@ def assert_meets_targets(mixed):
         units[row.source][row.doc_id, row.text] += row.size
     targets = expected_targets(sizes)
     for row in mixed:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
     for source, target in targets.items():
         assert abs(taken[source] - target) <= max(units[source].values()) / 2 + 1e-6
 

@@ -53,7 +53,8 @@ def model(spark, sample_dir):
 
 
 def test_certain_spans_equal_plain_matching_on_tangled_and_awkward_texts(spark, awkward_rows):
-    parts = [*"a_%@@..--++  (😀é\n0159", "255", "256", "007", "1.2.3.4", "x@y.z", "4111 1111 1111 1111"]
+    parts = [*"a_%@@..--++  (😀é\n0159", "255", "256", "007", "1.2.3.4", "x@y.z"]
+    parts.append("4111 1111 1111 1111")
     chance = random.Random(0)
     tangled = ["".join(chance.choices([*parts, "+1 (202) 555-0143"], k=30)) for _ in range(1500)]
     rows = [*as_documents([*tangled, "a@b.c_d@e.f"]), *awkward_rows]
@@ -95,14 +96,17 @@ def test_agreement_alone_reveals_how_reliable_the_labelers_are():
     chance, truth = random.Random(0), [0.95, 0.6, 0.8, 0.7]
 
     def votes(label):
-        return tuple((chance.random() < 0.7) * (label if chance.random() < a else -label) for a in truth)
+        return tuple(
+            (chance.random() < 0.7) * (label if chance.random() < accuracy else -label)
+            for accuracy in truth
+        )
 
     counts = Counter(votes(chance.choice([1, -1, -1])) for _ in range(30_000))
     patterns = [{"votes": key, "certain": False, "count": count} for key, count in counts.items()]
     assert estimate_accuracies([Row(**p) for p in patterns]) == pytest.approx(truth, abs=0.02)
 
 
-def test_the_query_reports_all_certain_spans_and_none_in_plain_prose(spark, sample_dir, sample_rows):
+def test_the_query_has_all_certain_spans_and_none_in_plain_prose(spark, sample_dir, sample_rows):
     result = {row.doc_id: row for row in queries.personal_data(spark, sample_dir).collect()}
     assert len(result) == len(sample_rows)
     for row in sample_rows:

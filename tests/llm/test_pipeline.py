@@ -18,7 +18,8 @@ def corpus_dir(tmp_path_factory):
     texts += [texts[5].replace(" ", "  ", 1), f"{long_text} on"]
     rows = [{**row, "source": "aab"[row["doc_id"] % 3]} for row in as_documents(texts, lang="en")]
     write_table(folder / "documents.parquet", DOCUMENTS, rows)
-    write_table(folder / "labels.parquet", LABELS, [(at, int(at in CLEAN)) for at in range(0, 181, 2)])
+    labels = [(at, int(at in CLEAN)) for at in range(0, COPY, 2)]
+    write_table(folder / "labels.parquet", LABELS, labels)
     return str(folder)
 
 

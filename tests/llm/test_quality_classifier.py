@@ -17,7 +17,7 @@ from tests.support import frame, tuples
 def test_the_statistics_of_a_text_do_not_depend_on_its_neighbours():
     rows = describe(pa.array(["go", None, "go go go Stop $1.\n", "go"]))
     assert np.array_equal(rows[0], rows[3]) and not rows[1].any()
-    expected = {"stutter": 2 / 5, "repeated_words": 2 / 5, "repeated_pairs": 1 / 5, "symbols": 1 / 18}
+    expected = {"stutter": 0.4, "repeated_words": 0.4, "repeated_pairs": 0.2, "symbols": 1 / 18}
     assert expected.items() <= dict(zip(STATISTICS, rows[2])).items()
 
 

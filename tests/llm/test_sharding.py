@@ -23,11 +23,12 @@ def bytes_by_shard(placed, rows):
     return sizes
 
 
-def test_the_query_fills_eight_even_shards_and_keeps_copies_together(spark, sample_dir, sample_rows):
+def test_the_query_fills_even_shards_and_keeps_copies_together(spark, sample_dir, sample_rows):
     placed = queries.document_shards(spark, sample_dir).collect()
     sizes = bytes_by_shard(placed, sample_rows)
     assert sorted(sizes) == list(range(8))
-    assert all(abs(size - sizes.total() / 8) < max(r.size for r in placed) for size in sizes.values())
+    largest = max(row.size for row in placed)
+    assert all(abs(size - sizes.total() / 8) < largest for size in sizes.values())
     assert len({(r.text_crc32, r.shard) for r in placed}) == len({r.text_crc32 for r in placed})
     assert {(row.law, row.grown_shard) for row in placed} == {("bytes", None)}
 
@@ -52,7 +53,8 @@ def test_a_mass_of_copies_is_divided_among_an_odd_number_of_shards(spark):
 def test_every_awkward_row_gets_a_slot(awkward, awkward_rows):
     extremes = F.when(F.col("doc_id") < 5, float("nan")).otherwise(float("-inf"))
     tree = fit_shard_tree(awkward, ["n_chars", "lang", "doc_id", extremes], shards=4)
-    assert bytes_by_shard(assign_slots(awkward, tree).collect(), awkward_rows).keys() <= {0, 1, 2, 3}
+    placed = assign_slots(awkward, tree).collect()
+    assert bytes_by_shard(placed, awkward_rows).keys() <= {0, 1, 2, 3}
 
 
 def test_no_documents_give_no_rows(no_documents):
