@@ -1,16 +1,13 @@
 """For every item, the items that most often share a basket with it. Exact, without caps."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.operators.joins import join_on_signature, lookup
+from cinelake.operators.joins import counted_lookup, join_on_signature, lookup
 from cinelake.operators.ranking import top_per_group
 from cinelake.scratch import materialize
 
 GIANT_BASKET = 500
-# Bounds the classes of items to 2 ** 10. Baskets beyond these ten are joined in tiles.
-_MAX_GIANTS = 10
-_PAIR_COLUMNS = ("item", "baskets", "other", "other_baskets", "shared")
 
 
 def top_companions(
@@ -21,70 +18,81 @@ def top_companions(
     ``entries`` has the columns ``basket`` and ``item``. The result also has ``place`` and the
     number of baskets of both items, ``baskets`` and ``other_baskets``.
 
-    A giant basket, such as a robot's, is never expanded into pairs. Each item instead carries a bit
-    mask of the giants that hold it, and a pair's giants are counted from two masks. Items with the
-    same mask are interchangeable except for their order, so of the pairs that meet in giants only,
-    just those with the first few items of a mask can be among the best.
+    A giant basket, such as a robot's, is never expanded into pairs of items, however many giants
+    there are. Items that lie in the same giants form a class, and only classes are paired. Items of
+    a class are interchangeable except for their order, so of the pairs that meet in giants only,
+    just those with the first few items of a class can be among the best.
     """
     entries = materialize(entries.select("basket", "item").distinct())
-    giants = _giant_baskets(entries, giant_size)
-    items = materialize(
-        entries.groupBy("item")
-        .agg(F.count("*").alias("baskets"), F.bit_or(_bit_of(giants)).alias("mask"))
-        .where(F.col("baskets") >= min_shared)
-    )
-    ordinary = lookup(entries.where(_bit_of(giants) == 0), items, ["item"])
-    pairs = _ordinary_pairs(ordinary, min_shared)
-    if len(giants) >= min_shared:
-        pairs = (
-            pairs.union(_giant_pairs(items, len(giants), count, min_shared))
-            .groupBy("item", "baskets", "other", "other_baskets")
-            .agg(F.max("shared").alias("shared"))
+    is_giant = (F.count("*") > giant_size).alias("giant")
+    giants = entries.groupBy("basket").agg(is_giant).where("giant")
+    entries = counted_lookup(entries, giants, ["basket"], "left").fillna(False, ["giant"])
+    items = materialize(_classified(entries).where(F.col("baskets") >= min_shared))
+    entries = counted_lookup(entries, items.drop("giants"), ["item"])
+    overlaps = materialize(_class_overlaps(entries.where("giant"), items))
+
+    ordinary = _meetings(entries.where(~F.col("giant")).drop("giant"), "item")
+    pairs = _with_giant_meetings(ordinary, overlaps)
+    decisive = overlaps.where(F.col("giants") >= min_shared)
+    if not decisive.isEmpty():
+        pairs = pairs.unionByName(_giant_pairs(items, decisive, count))
+        pairs = pairs.groupBy("item", "baskets", "other", "other_baskets").agg(
+            F.max("shared").alias("shared")
         )
+    pairs = pairs.where(F.col("shared") >= min_shared)
     return top_per_group(pairs, ["item"], [F.desc("shared"), "other"], count)
 
 
-def _giant_baskets(entries: DataFrame, giant_size: int) -> list:
-    sizes = entries.groupBy("basket").count().where(F.col("count") > giant_size)
-    return [row["basket"] for row in sizes.orderBy(F.desc("count"), "basket").take(_MAX_GIANTS)]
-
-
-def _bit_of(giants: list) -> Column:
-    bits = [F.when(F.col("basket") == giant, 1 << at) for at, giant in enumerate(giants)]
-    return F.coalesce(*bits, F.lit(0))
-
-
-def _shared_giants(mask: str, other_mask: str) -> Column:
-    return F.bit_count(F.col(mask).bitwiseAND(F.col(other_mask)))
+def _classified(entries: DataFrame) -> DataFrame:
+    """Each item's number of ``baskets`` and ``giants``, and its ``class``: a 128-bit set digest."""
+    halves = [
+        F.bit_xor(F.when(F.col("giant"), F.xxhash64(F.lit(half), "basket"))).alias(half)
+        for half in ("high", "low")
+    ]
+    return entries.groupBy("item").agg(
+        F.count("*").alias("baskets"),
+        F.count_if("giant").alias("giants"),
+        F.struct(*halves).alias("class"),
+    )
 
 
-def _ordinary_pairs(entries: DataFrame, min_shared: int) -> DataFrame:
-    """The items that meet in an ordinary basket, in both directions, with all that they share."""
+def _meetings(members: DataFrame, name: str) -> DataFrame:
+    """How many baskets the different members ``own`` and ``other`` share, in both directions."""
     directions = [
         F.struct(F.col(own).alias("own"), F.col(other).alias("other"))
         for own, other in (("a", "b"), ("b", "a"))
     ]
-    return (
-        join_on_signature(entries, "basket", "item")
-        .groupBy("a", "b")
-        .agg((F.count("*") + _shared_giants("a.mask", "b.mask")).alias("shared"))
-        .where(F.col("shared") >= min_shared)
-        .select(F.inline(F.array(*directions)), "shared")
-        .select("own.item", "own.baskets", "other.item", "other.baskets", "shared")
-        .toDF(*_PAIR_COLUMNS)
+    counted = join_on_signature(members, "basket", name).groupBy("a", "b").count()
+    return counted.select(F.inline(F.array(*directions)), "count")
+
+
+def _class_overlaps(in_giants: DataFrame, items: DataFrame) -> DataFrame:
+    """How many ``giants`` a ``class`` shares with any ``other_class``, itself included."""
+    within = items.where(F.col("giants") > 0).select("class", "class", "giants")
+    between = _meetings(materialize(in_giants.select("basket", "class").distinct()), "class")
+    within = within.toDF("class", "other_class", "giants").distinct()
+    return within.union(between.select("own.class", "other.class", "count"))
+
+
+def _with_giant_meetings(ordinary: DataFrame, overlaps: DataFrame) -> DataFrame:
+    """The items that meet in an ordinary basket, with all the baskets that they share."""
+    classed = ordinary.select("*", "own.class", F.col("other.class").alias("other_class"))
+    return counted_lookup(classed, overlaps, ["class", "other_class"], "left").select(
+        "own.item",
+        "own.baskets",
+        F.col("other.item").alias("other"),
+        F.col("other.baskets").alias("other_baskets"),
+        (F.col("count") + F.zeroifnull("giants")).alias("shared"),
     )
 
 
-def _giant_pairs(items: DataFrame, giants: int, count: int, min_shared: int) -> DataFrame:
+def _giant_pairs(items: DataFrame, overlaps: DataFrame, count: int) -> DataFrame:
     """Each item's best companions as judged by the giants alone."""
-    held = items.where(F.bit_count("mask") >= min_shared)
+    held = items.where(F.col("giants") > 0).drop("giants")
     # One more than asked for, because an item may find itself among them.
-    leaders = (
-        top_per_group(held, ["mask"], ["item"], count + 1)
-        .withColumnsRenamed({"item": "other", "baskets": "other_baskets", "mask": "other_mask"})
-        .withColumn("mask", F.explode(F.sequence(F.lit(1), F.lit(2**giants - 1))))
-        .withColumn("shared", _shared_giants("mask", "other_mask"))
-        .where(F.col("shared") >= min_shared)
-    )
-    best = top_per_group(leaders, ["mask"], [F.desc("shared"), "other"], count + 1)
-    return lookup(held, best, ["mask"]).where("item != other").select(*_PAIR_COLUMNS)
+    leaders = top_per_group(held, ["class"], ["item"], count + 1).drop("place")
+    leaders = leaders.toDF("other", "other_baskets", "other_class")
+    offers = lookup(overlaps.withColumnRenamed("giants", "shared"), leaders, ["other_class"])
+    best = top_per_group(offers, ["class"], [F.desc("shared"), "other"], count + 1)
+    pairs = counted_lookup(held, best.drop("place", "other_class"), ["class"])
+    return pairs.where("item != other").drop("class")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cinelake.operators.joins import join_on_signature, lookup
 from cinelake.scratch import materialize, materialize_counted
 
-CROWDED_WORD = 256
+CROWDED_WORD = 16
 # Bounds are compared with this much slack, so that floating-point error never loses a pair.
 _SLACK = 1e-9
 

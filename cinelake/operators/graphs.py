@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.operators.joins import lookup
+from cinelake.operators.joins import lookup, shuffle_partitions
 from cinelake.scratch import materialize
 
+EDGES_PER_PART = 100_000
 _STEPS_PER_PASS = 4
 
 
@@ -35,29 +36,26 @@ def page_rank(
     ``edges`` has one row per ``source`` and ``target``, with a ``weight``. With probability
     ``damping`` the walker follows an edge; otherwise, and from a node without edges, it jumps to
     any node. Passes go on until one step moves less than ``tolerance`` of the total rank.
+
+    The edges are partitioned once, a hub's in several parts, and only the ranks move afterwards.
     """
-    leaving = edges.groupBy("source").agg(F.sum("weight").alias("leaving"))
-    moves = lookup(edges, leaving, ["source"]).select(
-        "source", "target", (damping * F.col("weight") / F.col("leaving")).alias("share")
-    )
-    # An edge from each node to itself, which passes on no rank, keeps all nodes in every step.
-    anchors = nodes.join(leaving, F.col("node") == F.col("source"), "left").select(
-        F.col("node").alias("source"),
-        F.col("node").alias("target"),
-        F.lit(0.0).alias("share"),
-        F.when(F.col("leaving").isNull(), 1.0).otherwise(1 - damping).alias("jump"),
-    )
-    links = materialize(anchors.unionByName(moves, allowMissingColumns=True).hint("rebalance"))
-    size, jumping = links.agg(F.count("jump"), F.sum("jump")).first()
-    ranks = links.dropna(subset="jump").select("source", F.lit(1.0).alias("rank"))
-    rank, total, moved = F.col("rank"), size, size
-    while moved > tolerance * total:
-        # The rank that jumps is measured once per pass, so that its steps form a single job.
-        for _ in range(_STEPS_PER_PASS):
-            ranks = _walk_one_step(ranks, links, jumping / size)
-        ranks = materialize(ranks)
-        measures = rank, rank * F.col("jump"), F.abs(rank - F.col("before"))
-        total, jumping, moved = ranks.agg(*map(F.sum, measures)).first()
+    stored = materialize(_walk_links(nodes, edges, damping))
+    size, jumping, edge_count = stored.agg(F.count("jump"), F.sum("jump"), F.count("*")).first()
+    tasks = min(shuffle_partitions(stored), 2 + edge_count // EDGES_PER_PART)
+    # A cache keeps the partitioning, which a checkpoint forgets; lost blocks come from the latter.
+    links = stored.repartition(tasks, "source", "part").persist()
+    try:
+        ranks = links.dropna(subset="jump").select("source", "parts", F.lit(1.0).alias("rank"))
+        ranks, rank, total, moved = materialize(ranks), F.col("rank"), size, size
+        while moved > tolerance * total:
+            # The rank that jumps is measured once per pass, so that its steps form a single job.
+            for _ in range(_STEPS_PER_PASS):
+                ranks = _walk_one_step(ranks, links, tasks, jumping / size)
+            ranks = materialize(ranks)
+            measures = rank, rank * F.col("jump"), F.abs(rank - F.col("before"))
+            total, jumping, moved = ranks.agg(*map(F.sum, measures)).first()
+    finally:
+        links.unpersist()
     return ranks.select(F.col("source").alias("node"), (rank / (total or 1)).alias("rank"))
 
 
@@ -89,13 +87,39 @@ def _merge_roots(links: DataFrame) -> DataFrame:
     )
 
 
-def _walk_one_step(ranks: DataFrame, links: DataFrame, arriving: float) -> DataFrame:
+def _walk_links(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame:
+    """The ``share`` of its source's rank that each edge passes on, and the ``part`` it is in."""
+    leaving = edges.groupBy("source").agg(
+        F.sum("weight").alias("leaving"), F.ceil(F.count("*") / EDGES_PER_PART).alias("parts")
+    )
+    moves = lookup(edges, leaving, ["source"]).select(
+        "source",
+        F.pmod(F.xxhash64("target"), F.col("parts")).alias("part"),
+        "target",
+        (damping * F.col("weight") / F.col("leaving")).alias("share"),
+    )
+    # An edge from each node to itself, which passes on no rank, keeps all nodes in every step.
+    anchors = nodes.join(leaving, F.col("node") == F.col("source"), "left").select(
+        F.col("node").alias("source"),
+        F.lit(0).alias("part"),
+        F.col("node").alias("target"),
+        F.lit(0.0).alias("share"),
+        F.when(F.col("leaving").isNull(), 1.0).otherwise(1 - damping).alias("jump"),
+        F.coalesce("parts", F.lit(1)).alias("parts"),
+    )
+    return anchors.unionByName(moves, allowMissingColumns=True)
+
+
+def _walk_one_step(ranks: DataFrame, links: DataFrame, tasks: int, arriving: float) -> DataFrame:
+    part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    sent = ranks.select("source", part, "rank").repartition(tasks, "source", "part")
     return (
-        lookup(links, ranks.select("source", "rank").hint("shuffle_hash"), ["source"])
+        links.join(sent.hint("shuffle_hash"), ["source", "part"])
         .groupBy(F.col("target").alias("source"))
         .agg(
             (F.sum(F.col("rank") * F.col("share")) + arriving).alias("rank"),
             F.max(F.when(F.col("jump").isNotNull(), F.col("rank"))).alias("before"),
             F.max("jump").alias("jump"),
+            F.max("parts").alias("parts"),
         )
     )

@@ -10,6 +10,7 @@ from cinelake.scratch import BROADCAST_ROWS, materialize, materialize_counted
 TILE_ROWS = 1000
 HOT_KEYS = 10_000
 ROWS_PER_SALT = 100
+FILTER_WORDS = 2**21
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -86,6 +87,24 @@ def counted_lookup(
     return salted_lookup(rows, table, keys, how)
 
 
+def may_match(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Drop, without a shuffle, most ``rows`` whose ``key`` is not in ``wanted``, and no others.
+
+    This is a Bloom filter of at most ``FILTER_WORDS`` 64-bit words, so it can be broadcast however
+    many keys are wanted. Up to twenty million of them, it lets about one stranger in twenty pass.
+    """
+    hashed = F.xxhash64(F.col(key).cast(rows.schema[key].dataType))
+    word = F.pmod(hashed, F.lit(FILTER_WORDS))
+    first, second, third = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(hashed, at) % 64)
+        for at in (40, 46, 52)
+    )
+    mask = first.bitwiseOR(second).bitwiseOR(third)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(words), passes, "left_semi")
+
+
 def join_on_signature(
     rows: DataFrame,
     signature: str,

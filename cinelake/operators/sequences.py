@@ -63,6 +63,21 @@ def with_previous(
     )
 
 
+def carry_forward(rows: DataFrame, key: str, order: Sequence[str], column: str) -> DataFrame:
+    """Replace each null in ``column`` by the key's last value before it, as an as-of join would."""
+    ranged = _sorted_ranges(rows, [key], order)
+    last = F.max_by(column, F.when(F.col(column).isNotNull(), F.col("_serial")))
+    so_far = F.last(column, ignorenulls=True)
+    earlier = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = ranged.groupBy(key, "_range").agg(last.alias(column))
+    carried = carried.select(key, "_range", so_far.over(earlier).alias("_carried"))
+    # Only a range's first key can have earlier rows, which leaves at most one row per range.
+    carried = F.broadcast(carried.dropna(subset="_carried"))
+    in_range = so_far.over(Window.partitionBy(key, "_range").orderBy("_serial"))
+    joined = lookup(ranged, carried, [key, "_range"], "left")
+    return joined.withColumn(column, F.coalesce(in_range, "_carried")).select(*rows.columns)
+
+
 def with_next_within(
     rows: DataFrame, partners: DataFrame, key: str, time: str, seconds: int
 ) -> DataFrame:

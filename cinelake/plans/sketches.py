@@ -1,4 +1,4 @@
-"""Approximate profiles of the crawl, each from one pass and sketches of a fixed size."""
+"""Approximate profiles of the crawl, from sketches of a fixed size."""
 
 import math
 from collections.abc import Sequence
@@ -14,6 +14,8 @@ LOG_BUCKETS = 14
 # A percentile's rank is off by at most one part in this many.
 PERCENTILE_ACCURACY = 1000
 PERCENTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
+# The sketches of the input partitions are merged in this many groups first, and then the groups.
+MERGE_GROUPS = 512
 
 
 def distinct_movies(crawl_rows: DataFrame) -> DataFrame:
@@ -52,20 +54,22 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.00
     """The values of ``columns`` that fill at least ``share`` of the rows, with estimated counts.
 
     A count is off by less than a quarter of that share. So all such values are reported, and none
-    with under half of it.
+    with under half of it. The sketches hold hashes, however long the values are; a second scan
+    finds the values behind the few frequent ones.
     """
-    cut_off = 0.75 * share
     reported = math.ceil(2 / share)
-    sketches = [
-        F.call_function(
-            "approx_top_k", F.col(name).cast("string"), F.lit(reported), F.lit(8 * reported)
-        ).alias(name)
-        for name in columns
-    ]
-    return (
-        rows.agg(F.count("*").alias("row_count"), *sketches)
-        .unpivot("row_count", list(columns), "column_name", "values")
-        .select("column_name", "row_count", F.inline("values").alias("label", "occurrences"))
-        .where(F.col("label").isNotNull() & (F.col("occurrences") >= cut_off * F.col("row_count")))
-        .drop("row_count")
+    tracked, call = F.lit(8 * reported), F.call_function
+    labels = [F.col(name).cast("string").alias(name) for name in columns]
+    values = rows.unpivot([], labels, "column_name", "label")
+    values = values.withColumn("item", F.xxhash64("label"))
+    frequent = (
+        values.withColumn("group", F.spark_partition_id() % MERGE_GROUPS)
+        .groupBy("column_name", "group")
+        .agg(F.count("*").alias("n"), call("approx_top_k_accumulate", "item", tracked).alias("top"))
+        .groupBy("column_name")
+        .agg(F.sum("n").alias("n"), call("approx_top_k_combine", "top", tracked).alias("top"))
+        .select("column_name", "n", F.inline(call("approx_top_k_estimate", "top", F.lit(reported))))
+        .where(F.col("count") >= 0.75 * share * F.col("n"))
     )
+    found = values.dropna(subset="label").join(F.broadcast(frequent), ["column_name", "item"])
+    return found.select("column_name", "label", F.col("count").alias("occurrences")).distinct()
