@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.fields import MISSING_MARKERS, NOT_AVAILABLE, nullify
 from cinelake.operators.calendar import join_daily
-from cinelake.operators.ranking import commonest_per_key
 
 
 def nullify_sentinels(rows: DataFrame, markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
@@ -22,15 +21,17 @@ def fill_missing_strings(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.fillna(NOT_AVAILABLE, list(columns))
 
 
-def impute_mode(rows: DataFrame, column: str, day: str) -> DataFrame:
-    """Fill nulls with the commonest value of the same ``day``, the lowest on a tie."""
-    return fill_from(rows, commonest_per_key(rows, [day], column), day)
+def daily_defaults(
+    rows: DataFrame, day: str, modes: Sequence[str] = (), means: Sequence[str] = ()
+) -> DataFrame:
+    """Per ``day``, the commonest value of each of ``modes`` (the lowest on a tie), and ``means``.
 
-
-def impute_mean(rows: DataFrame, columns: Sequence[str], day: str) -> DataFrame:
-    """Fill nulls with the column's mean on the same ``day``."""
-    means = rows.groupBy(day).agg(*(F.avg(name).alias(name) for name in columns))
-    return fill_from(rows, means, day)
+    A mode holds its counts in memory, so it suits columns with few different values, such as years.
+    """
+    return rows.groupBy(day).agg(
+        *(F.mode(name, deterministic=True).alias(name) for name in modes),
+        *(F.avg(name).alias(name) for name in means),
+    )
 
 
 def fill_from(rows: DataFrame, defaults: DataFrame, day: str) -> DataFrame:

@@ -1,10 +1,17 @@
 """From raw crawled text to typed, complete movie rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.functions import fields
-from cinelake.operators.missing import fill_from, fill_missing_strings, nullify_sentinels
+from cinelake.operators.missing import (
+    daily_defaults,
+    fill_from,
+    fill_missing_strings,
+    nullify_sentinels,
+)
 from cinelake.schemas import TEXT_FIELDS
 from cinelake.scratch import materialize
 
@@ -64,13 +71,23 @@ def parse_movie_fields(raw_movies: DataFrame) -> DataFrame:
 
 def fill_gaps(movies: DataFrame, day: str) -> DataFrame:
     """Fill texts with ``N/A``, and years and measures with their day's mode and means."""
-    # A year has four digits, so the mode's table of counts stays small and one pass gives all five.
-    year = F.mode("release_year", deterministic=True).alias("release_year")
-    means = [F.avg(name).alias(name) for name in MEASURES]
-    defaults = materialize(movies.groupBy(day).agg(year, *means))
-    return fill_missing_strings(fill_from(movies, defaults, day), TEXTS)
+    return fill_missing_strings(fill_from(movies, materialize(_defaults(movies, day)), day), TEXTS)
+
+
+def impute(raw_movies: DataFrame, columns: Sequence[str], day: str = "crawl_date") -> DataFrame:
+    """Every raw row, parsed, with the gaps in ``columns`` filled as :func:`clean_movies` does.
+
+    Duplicates stay in the result, but count only once for their day's mode and means.
+    """
+    batch = parse_movie_fields(drop_duplicate_rows(raw_movies, day))
+    defaults = _defaults(batch, day).select(day, *columns)
+    return fill_from(parse_movie_fields(raw_movies), defaults, day)
 
 
 def clean_movies(raw_movies: DataFrame, day: str = "crawl_date") -> DataFrame:
     """Deduplicate, parse and fill raw movies. Each day is a batch that affects no other."""
     return fill_gaps(materialize(parse_movie_fields(drop_duplicate_rows(raw_movies, day))), day)
+
+
+def _defaults(batch: DataFrame, day: str) -> DataFrame:
+    return daily_defaults(batch, day, modes=["release_year"], means=MEASURES)

@@ -78,14 +78,12 @@ def parse_money(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every crawl row's year, taken from the commonest of its crawl where it is missing."""
-    years = _parsed(spark, data_dir).select(*CRAWL_KEY, "id", "release_year")
-    return missing.impute_mode(years, "release_year", "crawl_date")
+    return _imputed(spark, data_dir, "release_year")
 
 
 def impute_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every crawl row's four measures, taken from the means of its crawl where they are missing."""
-    measures = _parsed(spark, data_dir).select(*CRAWL_KEY, "id", *cleaning.MEASURES)
-    return missing.impute_mean(measures, cleaning.MEASURES, "crawl_date")
+    return _imputed(spark, data_dir, *cleaning.MEASURES)
 
 
 def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,8 +93,9 @@ def sink_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_files.scan_csv(spark, path, movies.schema)
 
 
-def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.parse_movie_fields(read_table(spark, data_dir, "crawl_rows"))
+def _imputed(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    filled = cleaning.impute(read_table(spark, data_dir, "crawl_rows"), columns)
+    return filled.select(*CRAWL_KEY, "id", *columns)
 
 
 def _beside_raw(spark: SparkSession, data_dir: str, *columns: Column | str) -> DataFrame:

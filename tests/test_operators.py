@@ -9,15 +9,16 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cinelake.operators import cooccurrence, cosine, graphs, joins
 from cinelake.operators.calendar import join_daily
 from cinelake.operators.cooccurrence import top_companions
 from cinelake.operators.cosine import similar_texts
 from cinelake.operators.edit_distance import join_within_edits
 from cinelake.operators.graphs import connected_components, page_rank
 from cinelake.operators.joins import join_on_signature, lookup
-from cinelake.operators.missing import impute_mean, impute_mode
+from cinelake.operators.missing import daily_defaults, fill_from
 from cinelake.operators.quantiles import exact_quantiles
-from cinelake.operators.sequences import number_rows, with_previous
+from cinelake.operators.sequences import carry_forward, number_rows, with_previous
 from tests import brute_force
 from tests.support import assert_same_rows, day, frame, plan_of, tuples
 
@@ -59,7 +60,7 @@ def test_quantiles_are_interpolated_exactly(spark):
 def test_gaps_are_filled_from_their_own_day_only(spark):
     rows = [(day(0), 2021, 10.0), (day(0), 2020, 20.0), (day(0), None, None), (day(1), None, None)]
     movies = frame(spark, "day date, year int, score double", rows)
-    filled = impute_mean(impute_mode(movies, "year", "day"), ["score"], "day")
+    filled = fill_from(movies, daily_defaults(movies, "day", ["year"], ["score"]), "day")
     assert_same_rows(filled, [*rows[:2], (day(0), 2020, 15.0), rows[3]])
 
 
@@ -99,7 +100,8 @@ def test_components_follow_long_chains_stars_and_cycles(spark):
     assert_same_rows(found, [(node, root) for node, root in roots.items() if node != root])
 
 
-def test_page_rank_handles_weights_dead_ends_and_isolated_nodes(spark):
+def test_page_rank_handles_weights_dead_ends_isolated_nodes_and_split_hubs(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "EDGES_PER_PART", 1)
     weights = {(1, 2): 3, (1, 3): 1, (2, 3): 1, (3, 1): 2, (3, 4): 1}
     nodes = frame(spark, "node bigint", [(node,) for node in range(1, 6)])
     edges = [(*edge, weight) for edge, weight in weights.items()]
@@ -167,3 +169,60 @@ def test_best_companions_do_not_depend_on_which_baskets_are_giants(spark, giant_
     entries = frame(spark, "basket bigint, item bigint", entries + entries[:20])
     best = top_companions(entries, 5, min_shared, giant_size)
     assert_same_rows(tuples(best, "item", "place", "other", "shared"), expected)
+
+
+def test_no_number_of_giant_baskets_is_expanded_into_pairs(spark, monkeypatch):
+    paired = []
+
+    def counting(rows, *names):
+        paired.append(rows.count())
+        return join_on_signature(rows, *names)
+
+    monkeypatch.setattr(cooccurrence, "join_on_signature", counting)
+    entries = spark.range(50 * 2000).selectExpr("id % 50 AS basket", "id DIV 50 AS item")
+    best = tuples(top_companions(entries, 1, 2), "item", "other", "shared")
+    assert_same_rows(best, [(item, int(item == 0), 50) for item in range(2000)])
+    assert sorted(paired) == [0, 50]
+
+
+def test_salting_splits_a_hot_key_without_adaptive_execution(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.shuffle.partitions", 32)
+    rows = session.range(32_000, numPartitions=32)
+    rows = rows.withColumn("key", F.when(F.col("id") % 20 == 0, F.col("id")))
+    joined = joins.counted_lookup(rows, rows.groupBy("key").count(), ["key"], max_rows=0)
+    counts, tasks = zip(*tuples(joined, "count", F.spark_partition_id()))
+    assert Counter(counts) == {1: 1600, 30_400: 30_400}
+    assert max(Counter(tasks).values()) < 32_000 / 5
+
+
+def test_a_key_filter_keeps_every_wanted_row_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 256)
+    wanted = spark.range(-5000, 5000, 10).selectExpr("int(id) AS id")
+    passed = {key for (key,) in tuples(joins.may_match(spark.range(-5000, 5000), wanted, "id"))}
+    assert set(range(-5000, 5000, 10)) <= passed and len(passed) < 1200
+
+
+def test_a_value_is_carried_across_ranges_but_not_across_keys(spark):
+    rows = [("a", 0, 1), ("z", 0, None)] + [("hot", n, {5: 7, 290: 8}.get(n)) for n in range(300)]
+    values = frame(spark, "key string, at int, value int", rows)
+    carried = carry_forward(values, "key", ["at"], "value")
+    expected = [("hot", at, None if at < 5 else 7 + (at >= 290)) for at in range(300)]
+    assert_same_rows(carried, rows[:2] + expected)
+
+
+def test_texts_that_share_only_one_word_are_not_paired_under_it(spark, monkeypatch):
+    paired = []
+
+    def counting(*arguments):
+        pairs = join_on_signature(*arguments)
+        paired.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(cosine, "join_on_signature", counting)
+    # Each word is a line through a grid of texts, and two lines cross at most once.
+    words = "transform(sequence(0, 3), k -> concat(k, ':', (id + k * (id DIV 31)) % 31)) AS words"
+    assert similar_texts(spark.range(31 * 31).selectExpr("id", words), 0.6).isEmpty()
+    assert paired == [0]
