@@ -36,16 +36,22 @@ def budgeted_traits(crawl_rows: DataFrame) -> Traits:
     return Traits(movies.drop(*LABEL_KINDS), labels)
 
 
-def predict_revenue(traits: Traits) -> DataFrame:
-    """Every movie's ``predicted_revenue``. Takings vary by factors, so their log is fitted."""
-    log_revenue = fields.clamp(F.log("revenue_usd"), *LOG_REVENUE_RANGE)
+def predict_revenue(
+    traits: Traits, log_range: tuple[float, float] = LOG_REVENUE_RANGE
+) -> DataFrame:
+    """Every movie's ``predicted_revenue``. Takings vary by factors, so their log is fitted.
+
+    A reported or estimated log outside ``log_range`` counts as the nearer bound, which keeps a
+    misread amount from dominating the fit and every prediction finite.
+    """
+    log_revenue = fields.clamp(F.log("revenue_usd"), *log_range)
     model = TraitModel.fit(traits, for_training(log_revenue), ridge())
     return model.predict(traits).select(
         F.col("movie_id").alias("id"),
         "split",
         "budget_usd",
         "revenue_usd",
-        F.exp(fields.clamp("estimate", *LOG_REVENUE_RANGE)).alias("predicted_revenue"),
+        F.exp(fields.clamp("estimate", *log_range)).alias("predicted_revenue"),
     )
 
 

@@ -1,40 +1,64 @@
 """Guess a movie's genre from its overview, so that genre searches can find unlabelled movies."""
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.functions.fields import NOT_AVAILABLE, distinct_words
 from cinelake.models.traits import split_by_id
+from cinelake.operators.joins import counted_lookup, lookup
 from cinelake.plans.search import Catalog
+from cinelake.scratch import materialize
 
-# Together these bound the size of the model, which every task holds.
-WORD_BUCKETS = 2**15
-MAX_GENRES = 100
 
-
-def infer_genres(catalog: Catalog) -> DataFrame:
+def infer_genres(catalog: Catalog, genre_share: float = 0.7) -> DataFrame:
     """Every movie's ``predicted_genre``, by naive Bayes over the words of its overview.
 
-    A ``train`` movie is an example of each of its genres.
+    A ``train`` movie is an example of each of its genres. A genre draws ``genre_share`` of its
+    words from its own examples and the rest from all. The model is a table of the words that each
+    genre has used, and movies are scored by joining it, so there may be any number of either. Among
+    the genres that share no word with a movie only the commonest can win.
     """
     genres = catalog.known_genres()
-    labelled = genres.groupBy("movie_id").count()
-    movies = catalog.movies.join(labelled, "movie_id", "left").select(
-        "movie_id",
-        split_by_id(F.col("count").isNotNull(), "unlabelled").alias("split"),
-        distinct_words("overview").alias("words"),
+    movies = materialize(
+        catalog.movies.join(genres.groupBy("movie_id").count(), "movie_id", "left").select(
+            "movie_id",
+            split_by_id(F.col("count").isNotNull(), "unlabelled").alias("split"),
+            distinct_words("overview").alias("words"),
+        )
     )
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=WORD_BUCKETS)
-    movies = hashing.transform(movies)
     examples = movies.where(F.col("split") == "train").join(genres, "movie_id")
-    commonest = examples.groupBy("genre").count().orderBy(F.desc("count"), "genre").take(MAX_GENRES)
-    if not commonest:
-        return movies.select("movie_id", "split", F.lit(NOT_AVAILABLE).alias("predicted_genre"))
-
-    classes = F.lit([row["genre"] for row in commonest])
-    examples = examples.withColumn("label", F.array_position(classes, F.col("genre")) - 1)
-    model = NaiveBayes(smoothing=0.1).fit(examples.where(F.col("label") >= 0))
-    predicted = classes[F.col("prediction").cast("int")].alias("predicted_genre")
-    return model.transform(movies).select("movie_id", "split", predicted)
+    sizes = F.count("*").alias("movies"), F.sum(F.size("words")).alias("genre_words")
+    totals = materialize(examples.groupBy("genre").agg(*sizes))
+    commonest, most_movies, all_words = totals.agg(
+        F.coalesce(_best_genre("movies"), F.lit(NOT_AVAILABLE)),
+        F.max("movies"),
+        F.sum("genre_words"),
+    ).first()
+
+    word = F.explode("words").alias("word")
+    uses = examples.select("genre", word).groupBy("word", "genre").count()
+    uses = uses.join(uses.groupBy("word").agg(F.sum("count").alias("all_uses")), "word")
+    lift = F.col("count") / F.col("genre_words") / (F.col("all_uses") / F.lit(all_words))
+    evidence = lookup(uses, totals, ["genre"]).select(
+        "word",
+        "genre",
+        _exact(F.log("movies")).alias("prior"),
+        _exact(F.log1p(lift * genre_share / (1 - genre_share))).alias("evidence"),
+    )
+    scores = (
+        counted_lookup(movies.select("movie_id", "split", word), evidence, ["word"])
+        .groupBy("movie_id", "split", "genre")
+        .agg((F.max("prior") + F.sum("evidence")).alias("score"))
+    )
+    fallback = F.lit(commonest), _exact(F.log(F.lit(most_movies or 1)))
+    scores = scores.union(movies.select("movie_id", "split", *fallback))
+    return scores.groupBy("movie_id", "split").agg(_best_genre("score").alias("predicted_genre"))
+
+
+def _best_genre(measure: str) -> Column:
+    return F.min_by("genre", F.struct(-F.col(measure), "genre"))
+
+
+def _exact(logarithm: Column) -> Column:
+    """In whole millionths, so that equal overviews score alike in any order of addition."""
+    return F.floor(logarithm * 1e6)

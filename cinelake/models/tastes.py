@@ -1,27 +1,28 @@
 """Personal recommendations, learned from the movies that visitors opened.
 
-Scoring every movie for every visitor would grow with their product. So visitors are first grouped
-by their learned taste, each gets a shortlist of what their group opens most, and only that
-shortlist is ordered by their own taste.
+Scoring every movie for every visitor would grow with their product. So visitors are grouped by
+their learned taste, and a movie's affinity is the chance that a member of the group opens it. One
+ranking then serves a whole group, and a visitor's best movies are its first unseen ones.
 """
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.recommendation import ALS
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.operators.joins import lookup
-from cinelake.operators.ranking import top_per_group
-from cinelake.operators.sequences import number_rows
+from cinelake.operators.joins import counted_lookup, lookup
+from cinelake.operators.sequences import number_rows, running_total
 from cinelake.operators.unseen import first_unseen
 from cinelake.plans.suggestions import REQUEST_ORDER, openings
 from cinelake.scratch import materialize, materialize_counted
 from cinelake.sources.partitions import no_rows
 
 TASTE_GROUPS = 20
-SHORTLIST_FACTOR = 2
+TASTE_DIMENSIONS = 16
+# A group's chances are smoothed as if so many average visitors belonged to it too.
+PRIOR_VISITORS = 100
 PAIRS_PER_BLOCK = 250_000
 PAIRS_PER_VECTOR = 50_000
 
@@ -49,50 +50,32 @@ def recommend_by_taste(pairs: DataFrame, count: int = 10, seed: int = 1) -> Data
     if not size:
         schema = "visitor_id bigint, place int, movie_id bigint, affinity double"
         return no_rows(pairs.sparkSession, schema)
-    model = _factorize(pairs, size, seed)
-    visitors = pairs.select("visitor_id").distinct()
-    visitors = visitors.join(_taste_groups(model, seed), _vector_id("visitor_id") == F.col("id"))
-    visitors = materialize(visitors.drop("id"))
-    members = visitors.drop("taste")
-    shortlist = first_unseen(
-        members,
-        _group_rankings(lookup(pairs, members, ["visitor_id"])),
-        pairs,
-        SHORTLIST_FACTOR * count,
-        user="visitor_id",
-        group="taste_group",
-        item="movie_id",
+    members, visitors = materialize_counted(_taste_groups(learn_tastes(pairs, size, seed), seed))
+    rankings = _group_rankings(pairs, members, visitors, count)
+    best = first_unseen(
+        members, rankings, pairs, count, user="visitor_id", group="taste_group", item="movie_id"
     )
-    products = F.zip_with("taste", "features", lambda taste, trait: taste * trait)
-    scored = (
-        lookup(shortlist.withColumn("id", _vector_id("movie_id")), model.itemFactors, ["id"])
-        .join(visitors.drop("taste_group"), "visitor_id")
-        .withColumn("affinity", F.aggregate(products, F.lit(0.0), lambda total, x: total + x))
-    )
-    best = top_per_group(scored, ["visitor_id"], [F.desc("affinity"), "rank"], count)
     return best.select("visitor_id", "place", "movie_id", "affinity")
 
 
-def _vector_id(entity: str, part: Column | int = 0) -> Column:
-    """ALS takes 32-bit ids. Two visitors or movies that hash alike merely share a vector."""
-    return F.hash(entity, F.lit(part).cast("bigint"))
-
+def learn_tastes(pairs: DataFrame, size: int, seed: int = 1) -> DataFrame:
+    """Each visitor's ``taste``, a vector learned from all ``size`` pairs by implicit-feedback ALS.
 
-def _factorize(pairs: DataFrame, size: int, seed: int) -> ALSModel:
-    """Learn vectors by implicit-feedback ALS.
-
-    One task solves for a vector. So a robot's or a promoted movie's pairs are dealt at random into
-    parts that each get a vector, and the first part's stands for the whole.
+    One task solves for a vector, so a robot's or a promoted movie's pairs are dealt at random into
+    parts that each get one. A taste is the mean of its parts, weighted by their pairs. The parts
+    are numbered densely, so no two share an id; ALS refuses more than 2**31 of them.
     """
     ratings = pairs.withColumn("rating", F.lit(1.0))
     sides = {"user": ("visitor_id", "movie_id"), "item": ("movie_id", "visitor_id")}
     for side, (own, other) in sides.items():
         parts = pairs.groupBy(own).agg(F.ceil(F.count("*") / PAIRS_PER_VECTOR).alias("parts"))
-        vector_id = _vector_id(own, F.pmod(F.xxhash64(other), F.col("parts")))
-        ratings = lookup(ratings, parts, [own]).withColumn(side, vector_id).drop("parts")
+        numbered = running_total(parts, [], [own], "parts").drop("total")
+        vector_id = F.col("running") - F.pmod(F.xxhash64(other), F.col("parts"))
+        ratings = counted_lookup(ratings, numbered, [own]).withColumn(side, vector_id)
+        ratings = ratings.drop("parts", "running")
     blocks = 2 + size // PAIRS_PER_BLOCK
     als = ALS(
-        rank=16,
+        rank=TASTE_DIMENSIONS,
         maxIter=8,
         regParam=0.3,
         implicitPrefs=True,
@@ -101,24 +84,41 @@ def _factorize(pairs: DataFrame, size: int, seed: int) -> ALSModel:
         numItemBlocks=blocks,
         seed=seed,
     )
-    return als.fit(ratings)
+    vectors, weight = als.fit(ratings).userFactors.toDF("user", "vector"), F.col("count")
+    means = [F.sum(F.col("vector")[at] * weight) / F.sum(weight) for at in range(TASTE_DIMENSIONS)]
+    by_visitor = ratings.groupBy("visitor_id", "user").count().join(vectors, "user")
+    return by_visitor.groupBy("visitor_id").agg(F.array(*means).alias("taste"))
 
 
-def _taste_groups(model: ALSModel, seed: int) -> DataFrame:
+def _taste_groups(tastes: DataFrame, seed: int) -> DataFrame:
     """Cluster visitors by the direction of their ``taste``; its length only shows activity."""
-    tastes = model.userFactors.toDF("id", "taste").withColumn("vector", array_to_vector("taste"))
+    tastes = materialize(tastes).withColumn("vector", array_to_vector("taste"))
     tastes = Normalizer(inputCol="vector", outputCol="features").transform(tastes)
     clustering = KMeans(k=TASTE_GROUPS, seed=seed, maxIter=10, solver="row")
     grouped = clustering.fit(tastes).transform(tastes)
-    return grouped.select("id", "taste", F.col("prediction").alias("taste_group"))
+    return grouped.select("visitor_id", F.col("prediction").alias("taste_group"))
+
 
+def _group_rankings(pairs: DataFrame, members: DataFrame, visitors: int, count: int) -> DataFrame:
+    """Rank, by ``affinity``, every movie that can be among a member's first ``count`` unseen ones.
 
-def _group_rankings(opened: DataFrame) -> DataFrame:
-    """Rank all movies for each group: by the group's own visitors, then by all visitors."""
+    Those are the group's own movies and the most popular others: no member has seen any of the
+    others, and their affinity follows their popularity.
+    """
     keys = ["taste_group", "movie_id"]
-    in_group = opened.groupBy(*keys).agg(F.count("*").alias("group_visitors"))
-    movies = in_group.groupBy("movie_id").agg(F.sum("group_visitors").alias("visitors"))
-    every_group = F.explode(F.sequence(F.lit(0), F.lit(TASTE_GROUPS - 1)))
-    offered = movies.withColumn("taste_group", every_group).join(in_group, keys, "left")
-    order = [F.desc_nulls_last("group_visitors"), F.desc("visitors"), "movie_id"]
-    return number_rows(offered, ["taste_group"], order, "rank").select(*keys, "rank")
+    own = materialize(lookup(pairs, members, ["visitor_id"]).groupBy(*keys).count())
+    sizes = members.groupBy("taste_group").agg(F.count("*").alias("members"))
+    movies = own.groupBy("movie_id").agg((F.sum("count") / visitors).alias("share"))
+    popular = number_rows(movies, [], [F.desc("share"), "movie_id"], "rank")
+    popular = popular.withColumn("all", F.lit(0))
+    groups = sizes.select("taste_group", F.lit(0).alias("all"))
+    others = first_unseen(
+        groups, popular, own.select(*keys), count, user="taste_group", group="all", item="movie_id"
+    )
+    offered = own.join(movies, "movie_id").unionByName(
+        others.select(*keys, "share", F.lit(0).alias("count"))
+    )
+    openers = F.col("count") + PRIOR_VISITORS * F.col("share")
+    affinity = (openers / (F.col("members") + PRIOR_VISITORS)).alias("affinity")
+    scored = materialize(offered.join(F.broadcast(sizes), "taste_group").select(*keys, affinity))
+    return number_rows(scored, ["taste_group"], [F.desc("affinity"), "movie_id"], "rank")

@@ -5,6 +5,8 @@ encoded by how far the training movies that carry it lie from the mean. That is
 so there can be any number of labels while the feature vector stays short.
 """
 
+import json
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -28,8 +30,9 @@ NUMBER_RANGES = {
 FEATURES = (*LABEL_KINDS, *NUMBER_RANGES, *(f"no_{name}" for name in NUMBER_RANGES))
 # A label counts as if this many movies of mean value also carried it.
 PRIOR_MOVIES = 3
-# Up to this many movies, one of them noticeably moves its label's effect.
-_RARE_LABEL = 100
+ENCODING_FOLDS = 10
+
+NumberRanges = Mapping[str, Sequence[float]]
 
 
 class Traits(NamedTuple):
@@ -56,22 +59,36 @@ def for_training(outcome: Column) -> Column:
 
 @dataclass(frozen=True)
 class TraitEncoder:
-    """The ``mean`` target, and per label its training ``movies`` and their ``surplus`` over it."""
+    """The ``mean`` target, and per label its training ``movies`` and their ``surplus`` over it.
+
+    ``fold_effects`` holds the label's effect as learned without each fold of the training movies.
+    """
 
     mean: float
     labels: DataFrame
+    ranges: NumberRanges
 
     @classmethod
-    def fit(cls, traits: Traits, target: Column) -> "TraitEncoder":
-        """Learn from the movies whose ``target`` is not null."""
+    def fit(
+        cls, traits: Traits, target: Column, ranges: NumberRanges = NUMBER_RANGES
+    ) -> "TraitEncoder":
+        """Learn from the movies whose ``target`` is not null.
+
+        A number outside its ``ranges`` (lowest, typical, highest) is encoded as the nearer bound.
+        Infinite bounds switch that off.
+        """
         training = traits.movies.select("movie_id", target.alias("target")).dropna()
         mean = training.agg(F.avg("target")).first()[0] or 0.0
-        labels = (
-            traits.labels.join(training, "movie_id")
-            .groupBy("kind", "label")
-            .agg(F.count("*").alias("movies"), F.sum(F.col("target") - mean).alias("surplus"))
+        surplus = F.col("target") - mean
+        outside = [F.when(_fold() != fold, surplus) for fold in range(ENCODING_FOLDS)]
+        fold_effects = F.array(*(_effect(F.sum(others), F.count(others)) for others in outside))
+        by_label = traits.labels.join(training, "movie_id").groupBy("kind", "label")
+        labels = by_label.agg(
+            F.count("*").alias("movies"),
+            F.sum(surplus).alias("surplus"),
+            fold_effects.alias("fold_effects"),
         )
-        return cls(mean, materialize(labels))
+        return cls(mean, materialize(labels), ranges)
 
     def effects(self) -> DataFrame:
         """Each label with the ``effect`` that it adds to the feature of its kind."""
@@ -80,13 +97,13 @@ class TraitEncoder:
     def encode(self, traits: Traits, target: Column | None = None) -> DataFrame:
         """The movies with their ``features``, in the order of ``FEATURES``, and their ``target``.
 
-        A training movie's own target is taken out of its rare labels. Otherwise a model would learn
-        to trust the label of a director of one film, which merely repeats the answer.
+        A training movie gets the effects that were learned without its fold. Otherwise a model
+        would learn to trust the label of a director of one film, which merely repeats the answer.
         """
         target = F.lit(None) if target is None else target
         movies = traits.movies.withColumn("target", target.cast("double"))
-        left_out = _effect(F.col("surplus") - F.col("target") + self.mean, F.col("movies") - 1)
-        effect = F.coalesce(F.when(F.col("movies") <= _RARE_LABEL, left_out), "effect")
+        out_of_fold = F.col("fold_effects")[_fold()]
+        effect = F.when(F.col("target").isNull(), F.col("effect")).otherwise(out_of_fold)
         sums = [F.sum(F.when(F.col("kind") == kind, effect)).alias(kind) for kind in LABEL_KINDS]
         effects = (
             lookup(traits.labels, self.effects(), ["kind", "label"])
@@ -97,7 +114,7 @@ class TraitEncoder:
         numbers = _numbers()
         features = [
             *(F.coalesce(f"effects.{kind}", F.lit(0.0)) for kind in LABEL_KINDS),
-            *(_centred(numbers[name], *span) for name, span in NUMBER_RANGES.items()),
+            *(_centred(numbers[name], *self.ranges[name]) for name in NUMBER_RANGES),
             *(numbers[name].isNull().cast("double") for name in NUMBER_RANGES),
         ]
         return movies.join(effects, "movie_id", "left").select(
@@ -113,24 +130,31 @@ class TraitModel:
     fitted: PipelineModel
 
     @classmethod
-    def fit(cls, traits: Traits, target: Column, estimator: Estimator) -> "TraitModel":
+    def fit(
+        cls,
+        traits: Traits,
+        target: Column,
+        estimator: Estimator,
+        ranges: NumberRanges = NUMBER_RANGES,
+    ) -> "TraitModel":
         """Learn ``target`` from the movies for which it is not null."""
-        encoder = TraitEncoder.fit(traits, target)
+        encoder = TraitEncoder.fit(traits, target, ranges)
         return cls(encoder, fit_encoded(materialize(encoder.encode(traits, target)), estimator))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "TraitModel":
         """Read a model that :meth:`save` wrote."""
-        mean = float(spark.read.text(f"{path}/mean").first()[0])
-        encoder = TraitEncoder(mean, spark.read.parquet(f"{path}/labels"))
+        settings = json.loads(spark.read.text(f"{path}/settings").first()[0])
+        encoder = TraitEncoder(labels=spark.read.parquet(f"{path}/labels"), **settings)
         return cls(encoder, PipelineModel.load(f"{path}/fitted"))
 
     def save(self, path: str) -> None:
         """Write the model, so that later movies can be scored without training."""
         labels = self.encoder.labels
         labels.write.parquet(f"{path}/labels", "overwrite")
-        mean = labels.sparkSession.range(1, numPartitions=1).select(F.lit(repr(self.encoder.mean)))
-        mean.write.mode("overwrite").text(f"{path}/mean")
+        settings = json.dumps({"mean": self.encoder.mean, "ranges": dict(self.encoder.ranges)})
+        line = labels.sparkSession.range(1, numPartitions=1).select(F.lit(settings))
+        line.write.mode("overwrite").text(f"{path}/settings")
         self.fitted.write().overwrite().save(f"{path}/fitted")
 
     def predict(self, traits: Traits) -> DataFrame:
@@ -155,6 +179,10 @@ def with_estimate(encoded: DataFrame, fitted: PipelineModel, name: str) -> DataF
     return scored.select(*encoded.columns, estimate.alias(name))
 
 
+def _fold() -> Column:
+    return F.pmod(F.hash("movie_id"), F.lit(ENCODING_FOLDS))
+
+
 def _effect(surplus: Column, movies: Column) -> Column:
     return surplus / (movies + PRIOR_MOVIES)
 

@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinelake.models import scores, tastes
-from cinelake.models.traits import TraitModel
+from cinelake.models.genres import infer_genres
+from cinelake.models.traits import TraitEncoder, TraitModel, Traits
+from cinelake.plans.search import Catalog
 from cinelake.queries import predictions, suggestions
 from cinelake.queries.definitions import expand
 from cinelake.queries.tables import read_catalog
@@ -175,3 +177,46 @@ def test_a_robot_and_a_promoted_movie_are_learned_in_parts(spark, monkeypatch):
     offered = tuples(tastes.recommend_by_taste(opened, count=2), "visitor_id", "movie_id")
     assert [pair for pair in offered if 0 in pair] == [(0, 0)]
     assert len(set(offered)) == 1 + 2 * 99
+
+
+def test_visitors_whose_ids_hash_alike_keep_their_own_tastes(spark):
+    ids = spark.range(400_000).select(F.xxhash64("id").alias("id"))
+    short_hash = F.hash("id", F.lit(0).cast("bigint"))
+    alike = ids.groupBy(short_hash).agg(F.collect_list("id").alias("ids"))
+    first, second = alike.where(F.size("ids") == 2).first()["ids"]
+    pairs = [(visitor, 10 * (visitor % 2) + movie) for visitor in range(20) for movie in range(4)]
+    opened = frame(spark, "visitor_id bigint, movie_id bigint", [*pairs, (first, 0), (second, 10)])
+    vectors = tuples(tastes.learn_tastes(opened, len(pairs) + 2))
+    learned = {visitor: np.array(taste) for visitor, taste in vectors}
+    for own, kin, stranger in ((first, 0, 1), (second, 1, 0)):
+        assert learned[own] @ learned[kin] > 5 * abs(learned[own] @ learned[stranger])
+
+
+def test_any_number_of_genres_can_be_predicted(spark):
+    def word(movie):
+        return "".join(chr(97 + int(digit)) for digit in f"{movie // 10:03}")
+
+    ids = range(1200)
+    described = [{"movie_id": at, "overview": f"a {word(at)}"} for at in ids]
+    movies = frame(spark, "movie_info", described)
+    genres = [(at, f"Genre {at // 10}") for at in ids]
+    inferred = infer_genres(Catalog(movies, None, frame(spark, "movie_genres", genres)))
+    assert_same_rows(inferred.drop("split"), genres)
+
+
+@pytest.mark.parametrize("movies", [3, 300])
+def test_no_movie_is_encoded_with_its_own_target(spark, movies):
+    rows = spark.range(movies).selectExpr(
+        "id AS movie_id", "2000 AS release_year", "1.0D AS runtime_h", "1.0D AS budget_usd"
+    )
+    rows = rows.union(rows.limit(1).withColumn("movie_id", F.lit(-1)))
+    labels = rows.where("movie_id >= 0").selectExpr("movie_id", "'genre' AS kind", "'A' AS label")
+
+    def own_feature(own_target):
+        # The unlabelled movie offsets the change, so that the mean target stays the same.
+        target = F.expr(f"decode(movie_id, 0, {own_target}, -1, -{own_target}, movie_id % 7)")
+        traits = Traits(rows, labels)
+        encoded = TraitEncoder.fit(traits, target).encode(traits, target)
+        return encoded.where("movie_id = 0").first()["features"][0]
+
+    assert own_feature(0) == pytest.approx(own_feature(1000))
