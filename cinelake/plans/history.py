@@ -9,9 +9,11 @@ from cinelake.functions.fields import is_missing, nullify, parse_money, parse_nu
 from cinelake.operators.calendar import day_sequence, join_daily
 from cinelake.operators.ranking import latest_per_key
 from cinelake.schemas import CRAWL_KEY, CRAWL_ORDER, TEXT_FIELDS
+from cinelake.scratch import materialize
 from cinelake.sources.stores import TableStore
 
 HISTORY_TABLE = "movie_history"
+OBSERVATIONS_TABLE = "movie_observations"
 TRACKED = ("score", "status", "revenue_usd")
 
 
@@ -44,42 +46,33 @@ def best_known_values(crawl_rows: DataFrame) -> DataFrame:
     return values.join(sightings, "id")
 
 
-def change_history(crawl_rows: DataFrame, history: DataFrame | None = None) -> DataFrame:
-    """The versions of each movie's score, status and revenue, with the dates they were valid.
-
-    Given the ``history`` of earlier crawls, ``crawl_rows`` need only hold the later ones: the open
-    versions are continued and the closed ones pass through. ``last_observed`` is the last crawl
-    that saw a version.
-    """
-    spans = daily_snapshots(crawl_rows, ["score", "status", "revenue"]).select(
-        "id",
-        F.lit(1).alias("version_no"),
-        F.col("crawl_date").alias("valid_from"),
-        parse_number("score").alias("score"),
-        nullify("status").alias("status"),
-        parse_money("revenue").alias("revenue_usd"),
-        F.lit(1).cast("bigint").alias("observations"),
-        F.col("crawl_date").alias("last_observed"),
-    )
-    if history is None:
-        return _merge_equal_spans(spans)
-    is_open = F.col("valid_to").isNull()
-    continued = _merge_equal_spans(spans.unionByName(history.where(is_open).drop("valid_to")))
-    return continued.unionByName(history.where(~is_open))
-
-
 def update_change_history(store: TableStore, crawl_rows: DataFrame, rebuild: bool = False) -> None:
-    """Add to the stored history the crawls that are newer than all it has seen.
+    """Add crawls to the stored versions of each movie's score, status and revenue.
 
-    Use ``rebuild`` after rows were added to a crawl that the history already covers.
+    The crawls may be of any date, partial or already known; the outcome equals a build from all
+    rows at once. For that, the daily observations are stored too, and a movie's versions are made
+    anew from the one that the added rows can first change. ``rebuild`` forgets all earlier crawls.
     """
-    history = None
-    if not rebuild and HISTORY_TABLE in store.tables():
-        history = store.read(HISTORY_TABLE)
-        (covered,) = history.agg(F.max("last_observed")).first()
-        if covered is not None:
-            crawl_rows = crawl_rows.where(F.col("crawl_date") > covered)
-    store.replace(HISTORY_TABLE, change_history(crawl_rows, history))
+    observed = materialize(_observations(crawl_rows))
+    if rebuild or HISTORY_TABLE not in store.tables():
+        store.replace(OBSERVATIONS_TABLE, observed)
+        store.replace(HISTORY_TABLE, _versions(observed.withColumn("settled", F.lit(0))))
+        return
+    store.append(OBSERVATIONS_TABLE, observed.subtract(store.read(OBSERVATIONS_TABLE)))
+
+    changed = observed.groupBy("id").agg(F.min("crawl_date").alias("since"))
+    history = store.read(HISTORY_TABLE).join(changed, "id", "left")
+    settled = history.where(F.col("since").isNull() | (F.col("valid_to") < F.col("since")))
+    restarts = settled.groupBy("id").agg(
+        F.count("*").alias("settled"), F.max("valid_to").alias("restart")
+    )
+    reopened = (
+        store.read(OBSERVATIONS_TABLE)
+        .join(changed.join(restarts, "id", "left").fillna(0, ["settled"]), "id")
+        .where(F.col("restart").isNull() | (F.col("crawl_date") >= F.col("restart")))
+    )
+    renewed = _versions(latest_per_key(reopened, ["id", "crawl_date"], CRAWL_ORDER))
+    store.replace(HISTORY_TABLE, renewed.unionByName(settled.drop("since")))
 
 
 def snapshot_diff(crawl_rows: DataFrame) -> DataFrame:
@@ -116,22 +109,29 @@ def snapshot_diff(crawl_rows: DataFrame) -> DataFrame:
     return changes.dropna(subset=["previous_date", "change"])
 
 
-def _merge_equal_spans(spans: DataFrame) -> DataFrame:
-    movie = Window.partitionBy("id").orderBy("valid_from")
+def _observations(crawl_rows: DataFrame) -> DataFrame:
+    """The tracked values of each movie's latest row of each crawl."""
+    parsed = crawl_rows.select(
+        "id",
+        *CRAWL_ORDER,
+        parse_number("score").alias("score"),
+        nullify("status").alias("status"),
+        parse_money("revenue").alias("revenue_usd"),
+    )
+    return latest_per_key(parsed, ["id", "crawl_date"], CRAWL_ORDER)
+
+
+def _versions(observations: DataFrame) -> DataFrame:
+    """Runs of equal observations, numbered after the movie's ``settled`` earlier versions."""
+    movie = Window.partitionBy("id")
+    by_date, by_version = movie.orderBy("crawl_date"), movie.orderBy("version_no")
     values = F.struct(*TRACKED)
-    changed = ~F.coalesce(F.lag(values).over(movie), values).eqNullSafe(values)
-    version_no = F.first("version_no").over(movie) + F.count_if("changed").over(movie)
+    version_no = F.col("settled") + F.count_if("starts").over(by_date)
     return (
-        spans.withColumn("changed", changed)
+        observations.withColumn("starts", ~F.lag(values).over(by_date).eqNullSafe(values))
         .withColumn("version_no", version_no.cast("int"))
         .groupBy("id", "version_no", *TRACKED)
-        .agg(
-            F.min("valid_from").alias("valid_from"),
-            F.sum("observations").alias("observations"),
-            F.max("last_observed").alias("last_observed"),
-        )
-        .withColumn("valid_to", F.lead("valid_from").over(movie))
-        .select(
-            "id", "version_no", "valid_from", "valid_to", *TRACKED, "observations", "last_observed"
-        )
+        .agg(F.min("crawl_date").alias("valid_from"), F.count("*").alias("observations"))
+        .withColumn("valid_to", F.lead("valid_from").over(by_version))
+        .select("id", "version_no", "valid_from", "valid_to", *TRACKED, "observations")
     )

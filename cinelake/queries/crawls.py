@@ -17,7 +17,7 @@ def movie_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the versions of each movie's score, status and revenue, with their validity dates."""
     store = ParquetStore(spark, new_folder(spark, "history"))
     history.update_change_history(store, read_table(spark, data_dir, "crawl_rows"))
-    return store.read(history.HISTORY_TABLE).drop("last_observed")
+    return store.read(history.HISTORY_TABLE)
 
 
 def crawl_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
