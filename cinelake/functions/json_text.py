@@ -1,6 +1,7 @@
 """Read JSON objects strictly, with every field as the text that was written."""
 
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -15,7 +16,7 @@ def parse_object(text: Column | str, fields: Sequence[str]) -> Column:
 
     Two habits of ``from_json`` are worked around. It rewrites numbers (``12345678.0`` becomes
     ``1.2345678E7``), so they are quoted first. And it ignores whatever follows the first value, so
-    the text is parsed inside an array whose closing element must be reached.
+    the text is parsed inside an array whose second element must be a mark that no text can guess.
 
     The result is a generator of exactly one row: select it on its own and use its fields in a
     later step. Filters on them then stay above the parser instead of each running it again.
@@ -24,12 +25,14 @@ def parse_object(text: Column | str, fields: Sequence[str]) -> Column:
     # The names are tried last, at the few closing quotes that a number follows.
     number_field = rf'"(?=\s*+:\s*+[-0-9NI])(?<="(?:{names})")\s*+:\s*+({_BARE_NUMBER})'
     quoted = F.regexp_replace(text, number_field, '":"$1"')
-    enclosed = F.concat(F.lit('{"items":['), quoted, F.lit(',{"_end":""}]}'))
+    mark = uuid.uuid4().hex
+    enclosed = F.concat(F.lit('{"items":['), quoted, F.lit(f',{{"_end":"{mark}"}}]}}'))
     members = ", ".join(f"`{field}` string" for field in (*fields, "_end"))
     parsed = F.from_json(enclosed, f"items array<struct<{members}>>, fault string", _OPTIONS)
 
     def only_object(result: Column) -> Column:
-        complete = result["fault"].isNull() & F.get(result["items"], 1)["_end"].isNotNull()
-        return F.when(complete, F.get(result["items"], 0).dropFields("_end"))
+        items = result["items"]
+        complete = (F.size(items) == 2) & (F.get(items, 1)["_end"] == mark)
+        return F.when(result["fault"].isNull() & complete, F.get(items, 0).dropFields("_end"))
 
     return F.explode(F.transform(F.array(parsed), only_object))

@@ -89,19 +89,21 @@ class _Page:
         self.starts: dict[str, list[int]] = defaultdict(list)
         # Where each element ends: at its end tag, with its parent, or with the page.
         self.ends: dict[int, int] = {}
-        open_tags, open_starts = [], []
+        open_elements, open_counts = [], defaultdict(int)
         for at, written in enumerate(parts[2::4]):
             tag = written.lower().lstrip("/") if written else None
             if tag and written[0] != "/":
                 self.starts[tag].append(at)
                 if tag not in _VOID_TAGS and self.attributes[at][-2:] not in _SELF_CLOSING:
-                    open_tags.append(tag)
-                    open_starts.append(at)
-            elif tag in open_tags:
-                self.ends[open_starts.pop()] = at
-                while open_tags.pop() != tag:
-                    self.ends[open_starts.pop()] = at
-        self.ends.update(dict.fromkeys(open_starts, len(self.pieces)))
+                    open_elements.append((tag, at))
+                    open_counts[tag] += 1
+            elif open_counts[tag]:
+                closed = None
+                while closed != tag:
+                    closed, start = open_elements.pop()
+                    open_counts[closed] -= 1
+                    self.ends[start] = at
+        self.ends.update({start: len(self.pieces) for _, start in open_elements})
 
     def select(self, selector: Selector) -> list[str] | None:
         starts = self.starts[selector.tag]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cinelake.functions.clock import start_of_second
 from cinelake.functions.fields import NOT_AVAILABLE, list_literal, parse_id
 from cinelake.functions.markup import Selector, link_targets, select_values
-from cinelake.operators.joins import lookup
+from cinelake.operators.joins import lookup, may_match
 from cinelake.operators.ranking import latest_per_key
 from cinelake.schemas import TEXT_FIELDS
 
@@ -118,7 +118,7 @@ def crawl_records(
 ) -> DataFrame:
     """The crawl rows of the stored pages: one per movie and page that lists it."""
     details = (
-        _select(detail_pages, {**selectors, "facts": section})
+        _select(_without_superseded(detail_pages), {**selectors, "facts": section})
         .withColumns(_detail_fields(selectors) | _facts(F.contains))
         .drop("facts")
         .fillna(NOT_AVAILABLE)
@@ -136,11 +136,19 @@ def collected_movies(listing_pages: DataFrame, detail_pages: DataFrame) -> DataF
         "runtime": _strip(F.get("runtime", 0)),
         **_facts(F.startswith),
     }
-    found = _select(detail_pages, {**COLLECTION_SELECTORS, "facts": FACTS_SELECTOR})
+    selectors = {**COLLECTION_SELECTORS, "facts": FACTS_SELECTOR}
+    found = _select(_without_superseded(detail_pages), selectors)
     details = found.withColumns(fields).drop("facts").fillna(COLLECTION_ABSENT)
     return stamp_provenance(extract_listing_ids(listing_pages), details).select(*fields)
 
 
+def _without_superseded(detail_pages: DataFrame) -> DataFrame:
+    """Spare the parser the fetches that a later one replaces, without shuffling any HTML."""
+    keys = ["crawl_date", "movie_id"]
+    fetches = detail_pages.where(succeeded()).select(*keys, *FETCH_ORDER)
+    return may_match(detail_pages, latest_per_key(fetches, keys, FETCH_ORDER), "fetch_id")
+
+
 def _select(detail_pages: DataFrame, selectors: Mapping[str, Selector]) -> DataFrame:
     fetch = ["crawl_date", "movie_id", *FETCH_ORDER]
     found = select_values("html", selectors).alias("found")

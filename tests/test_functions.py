@@ -101,5 +101,5 @@ def test_anything_but_one_complete_json_object_is_null(spark):
     # Broken on purpose for this test.
     texts = [None, "", "null", "5", '"id"', '[{"id": 1}]', '{"id": 1', '{"id": 1} x', "{'id': 1}"]
     texts += ['{"id": 1}{"id": 2}', '{"id": 1},{"id": 2}', '{"id": 1}]}']
-    texts += ['{"id": 01}', '{"id": 1,}']
+    texts += ['{"id": 01}', '{"id": 1,}', '{"id":1},{"_end":"x"}', '{"id":1},{"_end":""}]}']
     assert evaluate(spark, lambda text: parse_object(text, ["id"]), texts) == [None] * len(texts)

@@ -1,13 +1,16 @@
 """The queries over stored pages, against versions built on the standard library's HTML parser."""
 
+import time
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from cinelake.functions.markup import Selector, link_targets, select_values
+from cinelake.functions.markup import Selector, _Page, link_targets, select_values
+from cinelake.plans import pages
 from cinelake.queries import ingest, operations
 from tests import brute_force
-from tests.support import assert_same_rows, evaluate, read_rows
+from tests.support import assert_same_rows, day, evaluate, frame, moment, read_rows, tuples
 
 
 @pytest.fixture(params=["odd_dir", "sample_dir"])
@@ -97,3 +100,24 @@ def test_selectors_are_parameters(spark):
 def test_very_long_pages_are_read_to_their_end(spark):
     filler = f"<script>{'x<y;' * 100_000}</script><a {'a=b ' * 20_000}><!--{'-' * 100_000}-->"
     assert evaluate(spark, link_targets, [f'{filler}<a href="/last">']) == [["/last"]]
+
+
+def test_stray_end_tags_among_unclosed_elements_take_linear_time():
+    started = time.process_time()
+    page = _Page("<h2>" + "<b>" * 60_000 + "</i>" * 60_000 + "Title")
+    assert page.select(Selector("h2")) == ["Title"]
+    assert time.process_time() - started < 5
+
+
+def test_a_superseded_fetch_never_reaches_the_parser(spark, monkeypatch):
+    def guarded(html, selectors):
+        checked = F.when(F.col(html) == "old", F.raise_error("parsed")).otherwise(F.col(html))
+        return select_values(checked, selectors)
+
+    monkeypatch.setattr(pages, "select_values", guarded)
+    link = "<a href=/movie/5>"
+    listing = frame(spark, "listing_pages", [(1, day(0), 1, "", 200, moment(), link)])
+    versions = enumerate(["old", "<h2>New"])
+    fetches = [(at, day(0), 5, "", 200, moment(), html) for at, html in versions]
+    records = pages.crawl_records(listing, frame(spark, "detail_pages", fetches))
+    assert tuples(records, "name") == [("New",)]
