@@ -25,12 +25,13 @@ HEADERS = {
     "revenue": "Revenue",
     "revenue_usd": "Revenue ($)",
 }
+_COLUMNS = {header: name for name, header in HEADERS.items()}
 
 
 def save_collection(movies: DataFrame, path: str) -> DataFrame:
     """Overwrite ``path`` with collected or processed ``movies``, and return them as read back."""
     sink_csv(movies.toDF(*(HEADERS[name] for name in movies.columns)), path)
-    return scan_csv(movies.sparkSession, path, movies.schema)
+    return scan_csv(movies.sparkSession, path, movies.schema, _COLUMNS)
 
 
 def type_collection(movies: DataFrame) -> DataFrame:
@@ -43,5 +44,5 @@ def type_collection(movies: DataFrame) -> DataFrame:
 
 def preprocess_for_analysis(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Read the collected CSV at ``source``, type it, and save it at ``target``."""
-    collected = scan_csv(spark, source, TABLES["notebook_movies"])
+    collected = scan_csv(spark, source, TABLES["notebook_movies"], _COLUMNS)
     return save_collection(type_collection(collected), target)

@@ -26,9 +26,11 @@ def write_crawl_csv(crawl_rows: DataFrame, path: str, days: Collection[date] = (
 
 def read_crawl_csv(spark: SparkSession, path: str, crawl_date: date | None = None) -> DataFrame:
     """Read the CSV of the crawl of ``crawl_date``, or else a folder of ``crawl_date=`` folders."""
+    aliases = {"index": "page_index"}
     if crawl_date is None:
-        return scan_csv(spark, path, f"{CRAWL_CSV_SCHEMA}, crawl_date date")
-    return scan_csv(spark, path, CRAWL_CSV_SCHEMA).withColumn("crawl_date", F.lit(crawl_date))
+        return scan_csv(spark, path, f"{CRAWL_CSV_SCHEMA}, crawl_date date", aliases)
+    rows = scan_csv(spark, path, CRAWL_CSV_SCHEMA, aliases)
+    return rows.withColumn("crawl_date", F.lit(crawl_date))
 
 
 def convert_csv_to_json_batches(

@@ -1,10 +1,18 @@
 """Headed UTF-8 CSV in which quotes, backslashes, line breaks and outer spaces survive."""
 
+import csv
+import re
+from collections import defaultdict
+from collections.abc import Mapping
+from functools import reduce
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from cinelake.sources.files import require_output_folder
-from cinelake.sources.partitions import PartitionedFolder
+from cinelake.sources.partitions import PartitionedFolder, as_schema, no_rows
 
 CSV_OPTIONS = {
     "header": True,
@@ -20,12 +28,49 @@ CSV_OPTIONS = {
 }
 
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+def scan_csv(
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str | None = None,
+    aliases: Mapping[str, str] | None = None,
+    mixed: bool = False,
+) -> DataFrame:
     """Read a CSV file or folder; empty cells become null.
 
-    Columns are taken by position. Without a ``schema`` the types are inferred in an extra pass.
+    The columns of ``schema`` are found by each file's own header, in any case and order, or in
+    folders named ``<column>=<value>``. ``aliases`` maps other headers to columns, and unknown ones
+    are ignored. A file that lacks a column, or has one twice, is refused by name.
+
+    With ``mixed``, files may lie in any subfolders and need only one of the columns; the others are
+    null. Without a ``schema``, all files need the same header, and an extra pass infers the types.
     """
-    return spark.read.options(**CSV_OPTIONS).csv(path, schema, inferSchema=schema is None)
+    if schema is None:
+        return spark.read.options(**CSV_OPTIONS).csv(path, inferSchema=True, enforceSchema=False)
+    schema, aliases = as_schema(schema), aliases or {}
+    meanings = {header.lower(): name for header, name in aliases.items() if name in schema.names}
+    meanings |= {name.lower(): name for name in schema.names}
+    lines = spark.read.text(path, recursiveFileLookup=mixed)
+    in_folders = lines.columns[1:]
+    options = CSV_OPTIONS | ({"basePath": path} if in_folders else {})
+
+    def read_layout(header: str, paths: list[str]) -> DataFrame:
+        names = [meanings.get(cell.lower()) for cell in next(csv.reader([header.lstrip("\ufeff")]))]
+        known = [name for name in names if name]
+        lacking = [name for name in schema.names if name not in (*known, *in_folders)]
+        if len(set(known)) < len(known) or header.count('"') % 2:
+            raise ValueError(f"{paths[0]} has a column twice, or a broken header: {header}")
+        if not known or (lacking and not mixed):
+            raise ValueError(f"{paths[0]} lacks the columns {', '.join(lacking)}")
+        fields = [
+            schema[name] if name else StructField(f"_unknown_{at}", StringType())
+            for at, name in enumerate(None if name in in_folders else name for name in names)
+        ]
+        literal = [re.sub(r"[*?\[\]{}\\]", r"\\\g<0>", path) for path in paths]
+        rows = spark.read.options(**options).csv(literal, StructType(fields))
+        return rows.withColumns(dict.fromkeys(lacking, F.lit(None))).select(*schema.names)
+
+    layouts = [read_layout(*layout) for layout in _files_by_header(lines).items()]
+    return reduce(DataFrame.union, layouts, no_rows(spark, schema))
 
 
 def sink_csv(rows: DataFrame, path: str) -> None:
@@ -39,3 +84,14 @@ def daily_csv(
 ) -> PartitionedFolder:
     """A CSV dataset with one folder for each value of the date column ``day``."""
     return PartitionedFolder(spark, path, schema, [day], "csv", CSV_OPTIONS, rebalance)
+
+
+def _files_by_header(lines: DataFrame) -> dict[str, list[str]]:
+    """The files that have any line, by their first. Tasks read only the first split of each."""
+    opening = lines.where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
+    numbered = opening.select("_metadata.file_path", "value", F.monotonically_increasing_id())
+    firsts = numbered.toDF("file", "line", "at").groupBy("file").agg(F.min_by("line", "at"))
+    files = defaultdict(list)
+    for address, header in sorted(firsts.collect()):
+        files[header].append(unquote(address))
+    return files

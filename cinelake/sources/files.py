@@ -66,8 +66,13 @@ def write_marker(spark: SparkSession, folder: str, name: str, text: str = "") ->
     write_file(spark, folder, name, text.encode())
 
 
-def read_marker(spark: SparkSession, path: str) -> str:
-    """Return the text of a small file."""
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """Return the content of a small file."""
     file_system, located = locate(spark, path)
     with closing(file_system.open(located)) as stream:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
+
+
+def read_marker(spark: SparkSession, path: str) -> str:
+    """Return the text of a small file."""
+    return read_file(spark, path).decode()

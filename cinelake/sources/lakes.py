@@ -17,8 +17,11 @@ from cinelake.operators.ranking import latest_per_key
 from cinelake.schemas import FILE_KEY, TABLES, TEXT_COLUMNS
 from cinelake.sources import files
 from cinelake.sources.partitions import PartitionedFolder, no_rows
+from cinelake.sources.whole_files import read_whole_files
 
 BATCHES_PER_FOLDER = 10_000
+# The batch of a file that lies in no batch folder. Its name is then its whole relative path.
+UNBATCHED = -1
 DOCUMENT_SCHEMA = (
     f"load_date date, record_no bigint, batch bigint, id bigint, {TEXT_COLUMNS}, "
     "metadata struct<page: int, index: int, time_craw: string>"
@@ -30,8 +33,8 @@ Days = Collection[date] | None
 class Lake(Protocol):
     """What a warehouse load needs of a lake."""
 
-    def days(self) -> list[date]:
-        """The load dates that have been landed, oldest first."""
+    def days(self, among: Days = None) -> list[date]:
+        """The load dates, all or ``among`` some, that have been landed, oldest first."""
 
     def files(self, days: Days = None) -> DataFrame:
         """The current JSON files of ``days``, or of all days."""
@@ -48,8 +51,8 @@ def current_files(uploads: DataFrame) -> DataFrame:
 
 
 def read_staged_folder(spark: SparkSession, folder: str, load_date: date) -> DataFrame:
-    """Read the files ``<folder>/batch_<n>/<name>`` as uploads for ``load_date``."""
-    return _read_whole_files(spark, [folder], F.lit(load_date))
+    """Read every file under ``folder``, usually ``batch_<n>/<name>``, as uploads for a day."""
+    return _as_uploads(spark, [folder]).withColumn("load_date", F.lit(load_date))
 
 
 class UploadTable:
@@ -58,34 +61,34 @@ class UploadTable:
     def __init__(self, uploads: DataFrame):
         self.uploads = uploads
 
-    def days(self) -> list[date]:
-        return distinct_days(self.uploads, "load_date")
+    def days(self, among: Days = None) -> list[date]:
+        return distinct_days(self._of_days(among), "load_date")
 
     def files(self, days: Days = None) -> DataFrame:
-        uploads = self.uploads.where(is_json_file())
-        if days is not None:
-            uploads = uploads.where(F.col("load_date").isin(list(days)))
-        return current_files(uploads)
+        return current_files(self._of_days(days).where(is_json_file()))
+
+    def _of_days(self, days: Days) -> DataFrame:
+        if days is None:
+            return self.uploads
+        return self.uploads.where(F.col("load_date").isin(list(days)))
 
 
 class FolderLake:
     """One indented document per file, as ``<root>/<yyyy-MM-dd>/batch_<n>/<name>.json``.
 
-    This layout is only read. It needs a file per movie, which no large lake can afford. Spark
-    passes over files of zero bytes.
+    This layout is only read. It needs a file per movie, which no large lake can afford.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root
 
-    def days(self) -> list[date]:
+    def days(self, among: Days = None) -> list[date]:
         folders = files.find(self.spark, self.root, "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]")
-        return [date.fromisoformat(folder) for folder in folders]
+        return _as_days(folders, among)
 
     def files(self, days: Days = None) -> DataFrame:
-        folders = [f"{self.root}/{day}" for day in self.days() if days is None or day in days]
-        load_date = _path_part(-3).try_cast("date")
-        return _read_whole_files(self.spark, folders, load_date).where(is_json_file())
+        folders = [f"{self.root}/{day}" for day in self.days(days)]
+        return _as_uploads(self.spark, folders).where(is_json_file())
 
 
 class PackedLake:
@@ -94,8 +97,8 @@ class PackedLake:
     def __init__(self, spark: SparkSession, root: str):
         self.folder = PartitionedFolder(spark, root, TABLES["lake_files"], ["load_date"])
 
-    def days(self) -> list[date]:
-        return [date.fromisoformat(day) for day in self.folder.partitions()]
+    def days(self, among: Days = None) -> list[date]:
+        return _as_days(self.folder.partitions(), among)
 
     def files(self, days: Days = None) -> DataFrame:
         return self.folder.read(days)
@@ -123,8 +126,8 @@ class DocumentLake:
             rebalance=False,
         )
 
-    def days(self) -> list[date]:
-        return [date.fromisoformat(day) for day in self.folder.partitions()]
+    def days(self, among: Days = None) -> list[date]:
+        return _as_days(self.folder.partitions(), among)
 
     def files(self, days: Days = None) -> DataFrame:
         schema = "body string, load_date date, first_batch bigint"
@@ -154,24 +157,23 @@ class DocumentLake:
         return documents.drop("first_batch")
 
 
-def _path_part(position: int) -> Column:
-    return F.split_part("_metadata.file_path", F.lit("/"), F.lit(position))
+def _as_days(names: list[str], among: Days) -> list[date]:
+    return [day for day in map(date.fromisoformat, names) if among is None or day in among]
 
 
-def _read_whole_files(spark: SparkSession, folders: list[str], load_date: Column) -> DataFrame:
+def _as_uploads(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """The files of some sibling folders, each with its folder's name as ``load_date``."""
     if not folders:
         return no_rows(spark, TABLES["lake_files"])
-    modified = F.col("_metadata.file_modification_time")
-    batch = F.regexp_extract(_path_part(-2), "^batch_([0-9]+)$", 1).try_cast("int")
-    return (
-        spark.read.text(folders, wholetext=True, recursiveFileLookup=True)
-        .select(
-            F.xxhash64("_metadata.file_path", modified).alias("upload_id"),
-            load_date.alias("load_date"),
-            batch.alias("batch"),
-            F.col("_metadata.file_name").alias("file_name"),
-            modified.cast("timestamp_ntz").alias("uploaded_at"),
-            F.col("value").alias("body"),
-        )
-        .dropna(subset=["load_date", "batch"])
+    file_system, folder = files.locate(spark, folders[0])
+    depth = file_system.makeQualified(folder).depth()
+    parts, in_batch = F.split("path", "/", depth + 2), "^batch_([0-9]{1,9})/"
+    batch = F.regexp_extract(parts[depth + 1], in_batch, 1).try_cast("int")
+    return read_whole_files(spark, folders).select(
+        F.xxhash64("path", "modified").alias("upload_id"),
+        parts[depth].try_cast("date").alias("load_date"),
+        F.coalesce(batch, F.lit(UNBATCHED)).alias("batch"),
+        F.regexp_replace(parts[depth + 1], in_batch, "").alias("file_name"),
+        F.timestamp_millis("modified").cast("timestamp_ntz").alias("uploaded_at"),
+        "body",
     )

@@ -9,8 +9,10 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cinelake.operators.joins import counted_lookup
 from cinelake.schemas import TABLES
 from cinelake.sources import files
 from cinelake.sources.partitions import as_schema, no_rows
@@ -48,8 +50,11 @@ class TableStore(ABC):
 
     def delete(self, table: str, keys: DataFrame) -> None:
         """Remove, in one step, the rows that match a row of the one-column ``keys``."""
-        rows = self.read(table)
-        self.replace(table, rows.join(keys, keys.columns, "left_anti").select(*rows.columns))
+        self.replace(table, counted_lookup(self.read(table), keys, keys.columns, "left_anti"))
+
+    def take_back(self, table: str, keys: DataFrame) -> None:
+        """Like :meth:`delete`, for rows that were appended. It may take one step per append."""
+        self.delete(table, keys)
 
     def _missing(self, table: str) -> DataFrame:
         if table not in TABLES:
@@ -66,7 +71,8 @@ class ParquetStore(TableStore):
     before a replacement stays valid until the next one.
 
     Each append is a subfolder that appears whole. Spark's own append mode would also commit the
-    finished tasks of an earlier job that was killed, and so double their rows.
+    finished tasks of an earlier job that was killed, and so double their rows. Taking rows back
+    writes a new edition of just the subfolders that hold them.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -81,8 +87,11 @@ class ParquetStore(TableStore):
         generation = self._generation(table)
         if generation is None:
             return self._missing(table)
-        reader = self.spark.read.schema(self._schema(table, generation))
-        return reader.parquet(self._folder(table, generation), recursiveFileLookup=True)
+        folder, schema = self._folder(table, generation), self._schema(table, generation)
+        names = ["part-*"] * bool(files.find(self.spark, folder, "part-*")) + self._appends(folder)
+        if not names:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*(f"{folder}/{name}" for name in names))
 
     def create(self, table: str, schema: StructType | str) -> None:
         if self._generation(table) is None:
@@ -101,6 +110,26 @@ class ParquetStore(TableStore):
         rows.write.parquet(self._folder(table, generation), "overwrite")
         self._publish(table, generation, rows.schema)
 
+    def take_back(self, table: str, keys: DataFrame) -> None:
+        own = ParquetStore.read(self, table)
+        placed = own.select(*keys.columns, F.split_part(F.input_file_name(), F.lit("/"), F.lit(-2)))
+        holders = placed.join(keys, keys.columns, "left_semi").drop(*keys.columns).distinct()
+        names = {name for (name,) in holders.collect()}
+        folder = self._folder(table, self._generation(table) or 0)
+        if not names <= set(self._appends(folder)):
+            self.delete(table, keys)
+            return
+        for name in names:
+            rows = self.spark.read.schema(own.schema).parquet(f"{folder}/{name}")
+            append, _, edition = name.partition(".")
+            with files.drafted(self.spark, folder, f"{append}.{int(edition or 0) + 1:06}") as draft:
+                counted_lookup(rows, keys, keys.columns, "left_anti").write.parquet(draft)
+
+    def _appends(self, folder: str) -> list[str]:
+        """The last edition of each appended subfolder."""
+        names = files.find(self.spark, folder, "appended-*")
+        return list({name.partition(".")[0]: name for name in names}.values())
+
     def _generation(self, table: str) -> int | None:
         markers = files.find(self.spark, f"{self.root}/{table}", "*/_generation_*")
         return max((int(marker.rpartition("_")[2]) for marker in markers), default=None)

@@ -4,11 +4,12 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from cinelake.plans import collection, landing
+from cinelake.plans import collection, imports, landing
 from cinelake.plans.documents import flatten_metadata, parse_documents, to_documents
 from cinelake.plans.events import NEW_DATA, to_messages
 from cinelake.sources import lakes
 from cinelake.sources.csv_files import daily_csv, scan_csv, sink_csv
+from cinelake.sources.stores import ParquetStore
 from cinelake.sources.topics import FolderTopics, from_kafka_records, to_kafka_records
 from tests.support import assert_same_rows, day, frame, moment, tuples
 
@@ -168,3 +169,43 @@ def test_a_failed_send_fails_the_job_and_delivers_nothing(spark, tmp_path):
     with pytest.raises(Exception, match="lost"):
         topics.send(to_messages(spark.range(6), NEW_DATA, time))
     assert topics.read().isEmpty()
+
+
+def test_each_file_is_read_by_its_own_header(spark, tmp_path):
+    (tmp_path / "a [1].csv").write_text("\ufeffBudget,Revenue\n1,2\n", encoding="utf-8")
+    (tmp_path / "b 100%.csv").write_text('note,REVENUE,"Cost"\r\nx,4,3\r\n')
+    rows = scan_csv(spark, str(tmp_path), "budget int, revenue int", {"cost": "budget"})
+    assert_same_rows(rows, [(1, 2), (3, 4)])
+    with pytest.raises(ValueError, match="b 100%.csv lacks the columns budget"):
+        scan_csv(spark, str(tmp_path), "budget int, revenue int")
+
+
+@pytest.mark.parametrize("header", ["colour,size", "name,NAME", "Released year,release_year"])
+def test_an_import_names_the_file_whose_header_is_unusable(spark, tmp_path, header):
+    (tmp_path / "in/deep").mkdir(parents=True)
+    (tmp_path / "in/good.csv").write_text("Name,score\nAlpha,N/A\n,\n")
+    store = ParquetStore(spark, f"{tmp_path}/store")
+    imports.import_csv_sources(store, f"{tmp_path}/in")
+    (tmp_path / "in/deep/bad.csv").write_text(f"{header}\n1,2\n")
+    with pytest.raises(ValueError, match="deep/bad.csv"):
+        imports.import_csv_sources(store, f"{tmp_path}/in")
+    imported = store.read(imports.IMPORTED_TABLE).select("id", "name", "score")
+    assert_same_rows(imported, [(None, "Alpha", None), (None, None, None)])
+
+
+def test_empty_hidden_and_stray_files_are_staged_like_any_other(spark, tmp_path):
+    contents = {
+        (1, "a b+c%.json"): "{}",
+        (1, "empty.json"): "",
+        (1, "_hidden.json"): '{"id": 1}',
+        (2, ".dot.json"): "{}",
+        (lakes.UNBATCHED, "stray.json"): "{}",
+        (lakes.UNBATCHED, "_old/stray.json"): "[]",
+    }
+    for (batch, name), body in contents.items():
+        path = tmp_path / "my files" / (name if batch < 0 else f"batch_{batch}/{name}")
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(body)
+    staged = lakes.read_staged_folder(spark, f"{tmp_path}/my files", day(0))
+    expected = [(day(0), *key, body) for key, body in contents.items()]
+    assert_same_rows(staged.select("load_date", "batch", "file_name", "body"), expected)

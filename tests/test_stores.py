@@ -90,3 +90,24 @@ def test_repeated_insert_tasks_do_not_double_rows(spark, genres, tmp_path, monke
     monkeypatch.setattr(database, "_write", write_twice_at_first)
     database.append("movie_genres", genres)
     assert_same_rows(database.read("movie_genres"), GENRES)
+
+
+def test_taking_rows_back_leaves_the_files_of_other_appends_alone(spark, tmp_path):
+    def rows(*ids):
+        return frame(spark, "movie_genres", [(movie, "A") for movie in ids]).coalesce(1)
+
+    store = ParquetStore(spark, str(tmp_path))
+    store.replace("movie_genres", rows(1))
+    store.append("movie_genres", rows(2))
+    untouched = set(store.read("movie_genres").inputFiles())
+    store.append("movie_genres", rows(3, 4, 5))
+    for movie in (3, 4, 4):
+        store.take_back("movie_genres", rows(movie).select("movie_id"))
+    assert untouched < set(store.read("movie_genres").inputFiles())
+    store.take_back("movie_genres", rows(1).select("movie_id"))
+    assert_same_rows(store.read("movie_genres"), [(2, "A"), (5, "A")])
+
+
+def test_an_embedded_database_is_never_kept_in_memory_instead(spark):
+    with pytest.raises(ValueError, match="local folder"):
+        embedded_database(spark, "hdfs:///scratch/database")
