@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cinelake.operators.joins import lookup
 from cinelake.operators.ranking import top_per_group
 from cinelake.plans.search import FACETS, Catalog
+from cinelake.scratch import materialize
 
 # Each criterion of a request, with the value that stands for "any" besides null.
 UNSET = {"genre": "", "release_year": 0, "language": "", "score": 0, "runtime_minutes": 0}
@@ -22,14 +23,15 @@ _CELL = [*FACETS, "score_floor", "runtime_ceiling"]
 def answer_requests(requests: DataFrame, catalog: Catalog, shown: int = 5) -> DataFrame:
     """Per request the number of ``matches`` and the ``top_ids`` of the first ``shown`` of them."""
     asked = requests.select("request_id", _criteria()).distinct()
-    questions = requests.select(_criteria()).distinct()
+    questions = materialize(requests.select(_criteria()).distinct())
+    entries = materialize(_entries(catalog))
 
     def newest(rows: DataFrame, keys: list[str]) -> DataFrame:
         return top_per_group(rows, keys, [F.desc_nulls_first("year"), "movie_id"], shown)
 
-    counts = _join_cells(questions, _cell_sizes(catalog))
+    counts = _join_cells(questions, _cell_sizes(entries))
     counts = counts.groupBy("criteria").agg(F.sum("movies").alias("matches"))
-    leaders = newest(_widened(newest(_entries(catalog), _CELL)), _CELL)
+    leaders = newest(_widened(newest(entries, _CELL)), _CELL)
     leaders = newest(_join_cells(questions, leaders), ["criteria"])
     in_order = F.sort_array(F.collect_list(F.struct("place", "movie_id")))["movie_id"]
     tops = leaders.groupBy("criteria").agg(in_order.alias("top"))
@@ -48,7 +50,7 @@ def unmet_demand(requests: DataFrame, catalog: Catalog) -> DataFrame:
         F.count_distinct("visitor_id").alias("visitors"),
         F.max("requested_at").alias("last_requested"),
     )
-    unmet = _join_cells(demand, _cell_sizes(catalog), "left_anti")
+    unmet = _join_cells(demand, _cell_sizes(_entries(catalog)), "left_anti")
     return unmet.select("criteria.*", "requests", "visitors", "last_requested")
 
 
@@ -81,8 +83,8 @@ def _widened(rows: DataFrame) -> DataFrame:
     return any_year.withColumn("language", _open_or_own("language"))
 
 
-def _cell_sizes(catalog: Catalog) -> DataFrame:
-    narrow = _entries(catalog).groupBy(*_CELL).count()
+def _cell_sizes(entries: DataFrame) -> DataFrame:
+    narrow = entries.groupBy(*_CELL).count()
     return _widened(narrow).groupBy(*_CELL).agg(F.sum("count").alias("movies"))
 
 

@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinelake.functions.fields import NOT_AVAILABLE
-from cinelake.operators.joins import lookup
+from cinelake.operators.joins import counted_lookup
 from cinelake.operators.sequences import number_rows
 from cinelake.schemas import TABLES, WAREHOUSE_TABLES
+from cinelake.scratch import materialize
 from cinelake.sources.files import require_output_folder
+from cinelake.sources.partitions import PartitionedFolder
 from cinelake.sources.stores import TableStore
 
 RESULT_COLUMNS = (
@@ -35,6 +37,7 @@ FACETS = ("genre", "language", "release_year")
 # Up to this position a row is picked from the result's head; beyond it all rows are numbered.
 HEAD_ROWS = 10_000
 
+_COPIES_PER_RUN = 10_000
 _COMPARISONS = {"score": operator.ge, "runtime_minutes": operator.le}
 
 
@@ -96,18 +99,15 @@ class Criteria:
 
 
 def join_catalog(catalog: Catalog) -> DataFrame:
-    """One row per movie, genre row and director row.
-
-    The narrow child tables are joined first, so the movies' texts are shuffled once and a movie
-    with a mass of repeated child rows can be split in either join.
-    """
-    children = catalog.genres.join(catalog.directors, "movie_id")
-    return lookup(children, catalog.movies, ["movie_id"]).select(*RESULT_COLUMNS)
+    """One row per movie, genre row and director row."""
+    return _expand(_runs_of_copies(catalog))
 
 
-def filter_optional_criteria(results: DataFrame, criteria: Criteria) -> DataFrame:
+def filter_optional_criteria(catalog: Catalog, criteria: Criteria) -> Catalog:
     """Keep the rows that meet all criteria that are set. Each is pushed into its table's scan."""
-    return results.where(_all_of(criteria.conditions().values()))
+    conditions = criteria.conditions()
+    genres = catalog.genres.where(conditions.pop("genre", F.lit(True)))
+    return Catalog(catalog.movies.where(_all_of(conditions.values())), catalog.directors, genres)
 
 
 def sort_newest_first(results: DataFrame) -> DataFrame:
@@ -128,8 +128,8 @@ def format_results(results: DataFrame) -> DataFrame:
 
 def recommend_movies(catalog: Catalog, criteria: Criteria) -> DataFrame:
     """The movies that meet ``criteria``, once per matching genre and director, newest first."""
-    matches = filter_optional_criteria(join_catalog(catalog), criteria)
-    return sort_newest_first(format_results(matches))
+    runs = format_results(_runs_of_copies(filter_optional_criteria(catalog, criteria)))
+    return _expand(runs.orderBy(*_newest_first(), "first_copy"))
 
 
 def pick_rows(results: DataFrame, positions: Collection[int]) -> DataFrame:
@@ -165,21 +165,81 @@ def facet_counts(catalog: Catalog, criteria: Criteria) -> DataFrame:
 
 def publish_by_genre(catalog: Catalog, path: str) -> None:
     """Overwrite ``path`` with the joined catalogue, in one folder per genre."""
-    rows = join_catalog(catalog).withColumn("genre_key", _genre_key(F.col("genre")))
+    rows = _for_publishing(catalog, refresh=0, msg_key=None)
     require_output_folder(rows.sparkSession, path)
     writer = rows.hint("rebalance", "genre_key").write.option("partitionOverwriteMode", "static")
-    writer.parquet(path, "overwrite", "genre_key")
+    writer.parquet(path, "overwrite", ["genre_key", "refresh"])
+
+
+def publish_additions(catalog: Catalog, path: str, refresh: int, msg_key: str | None) -> None:
+    """Add the movies that a published catalogue lacks, as its ``refresh``, a number from 1.
+
+    A refresh has its own subfolder in each genre, so repeating one serves no row twice.
+    """
+    published = _published(catalog.movies.sparkSession, path)
+    served = published.read().where(F.col("refresh") != refresh).select("movie_id").distinct()
+    unserved = materialize(catalog.movies.select("movie_id").join(served, "movie_id", "left_anti"))
+    gained = Catalog._make(
+        counted_lookup(rows, unserved, ["movie_id"], "left_semi") for rows in catalog
+    )
+    published.overwrite(_for_publishing(gained, refresh, msg_key))
 
 
 def read_by_genre(spark: SparkSession, path: str, genre: str | None = None) -> DataFrame:
     """Read a published catalogue, or only the folder of one ``genre``."""
-    schema = f"{TABLES['movie_info']}, director_name string, genre string, genre_key string"
-    rows = spark.read.schema(schema).parquet(path)
+    rows = _published(spark, path).read()
     if genre is not None:
         rows = rows.where(F.col("genre_key") == _genre_key(F.lit(genre)))
     return rows.select(*RESULT_COLUMNS)
 
 
+def read_additions(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that refreshes added to a published catalogue, with their ``msg_key``."""
+    return _published(spark, path).read().where("refresh > 0").select(*RESULT_COLUMNS, "msg_key")
+
+
+def _runs_of_copies(catalog: Catalog) -> DataFrame:
+    """The joined catalogue with equal rows as runs of ``copies``, each short enough for one task.
+
+    Repeated child rows become counts before they are shuffled, and a movie's different labels meet
+    it in one row. So its texts are shuffled once, and only movies that are wanted are multiplied.
+    """
+    genres = catalog.genres.select("movie_id", "genre")
+    children = genres.unionByName(catalog.directors, allowMissingColumns=True)
+    lists = [
+        F.collect_list(F.when(F.col(name).isNotNull(), F.struct(name, "count"))).alias(name)
+        for name in ("genre", "director_name")
+    ]
+    labels = children.groupBy(*children.columns).count().groupBy("movie_id").agg(*lists)
+    total, step = F.col("genre.count") * F.col("director_name.count"), F.lit(_COPIES_PER_RUN)
+    return (
+        catalog.movies.join(labels, "movie_id")
+        .withColumn("genre", F.explode("genre"))
+        .withColumn("director_name", F.explode("director_name"))
+        .withColumn("first_copy", F.explode(F.sequence(F.lit(0), total - 1, step)))
+        .withColumn("copies", F.least(total - F.col("first_copy"), step).cast("int"))
+        .withColumns({name: F.col(name)[name] for name in ("genre", "director_name")})
+    )
+
+
+def _expand(runs: DataFrame) -> DataFrame:
+    copy = F.explode(F.array_repeat(F.lit(0), "copies"))
+    return runs.withColumn("copy", copy).select(*RESULT_COLUMNS)
+
+
+def _published(spark: SparkSession, path: str) -> PartitionedFolder:
+    schema = (
+        f"{TABLES['movie_info']}, director_name string, genre string, msg_key string, "
+        "genre_key string, refresh bigint"
+    )
+    return PartitionedFolder(spark, path, schema, ["genre_key", "refresh"])
+
+
+def _for_publishing(catalog: Catalog, refresh: int, msg_key: str | None) -> DataFrame:
+    origin = {"msg_key": F.lit(msg_key).cast("string"), "refresh": F.lit(refresh)}
+    return join_catalog(catalog).withColumns({"genre_key": _genre_key(F.col("genre")), **origin})
+
+
 def _genre_key(genre: Column) -> Column:
     """A folder name that is safe on any file system, also for empty, long or non-ASCII labels."""
     readable = F.substring(F.regexp_replace(genre, "[^A-Za-z0-9]+", "_"), 1, 40)

@@ -1,9 +1,12 @@
+import re
+from collections import Counter
+
 import pytest
 
-from cinelake.plans import search
+from cinelake.plans import demand, search
 from cinelake.plans.search import Criteria
 from cinelake.queries.definitions import definition
-from cinelake.queries.tables import read_catalog
+from cinelake.queries.tables import read_catalog, read_table
 from tests.support import assert_same_rows, plan_of, run_sql, tuples
 
 
@@ -48,3 +51,22 @@ def test_a_published_genre_is_read_alone_and_vanishes_with_its_rows(spark, catal
     heists = catalog._replace(genres=catalog.genres.where("genre = 'Heist'"))
     search.publish_by_genre(heists, str(tmp_path))
     assert set(tuples(search.read_by_genre(spark, str(tmp_path)), "genre")) == {("Heist",)}
+
+
+def test_a_mass_of_repeated_child_rows_costs_no_extra_shuffle_and_no_long_task(spark, odd_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    catalog = read_catalog(session, odd_dir)
+    movie = catalog.directed_movies().first()["movie_id"]
+    copies = session.range(200_000).selectExpr(f"{movie}L AS movie_id", "'Drama' AS genre")
+    results = search.recommend_movies(catalog._replace(genres=copies), Criteria(genre="Drama"))
+    shuffles = Counter(re.findall(r"(hash|range)partitioning", plan_of(results)))
+    assert shuffles == {"hash": 3, "range": 1}
+    tasks = Counter(tuples(results.selectExpr("spark_partition_id()")))
+    assert tasks.total() % 200_000 == 0 and max(tasks.values()) <= 0.4 * tasks.total()
+
+
+def test_answering_requests_scans_the_catalogue_only_for_its_entries(spark, catalog, odd_dir):
+    plan = plan_of(demand.answer_requests(read_table(spark, odd_dir, "search_requests"), catalog))
+    assert not re.search("movie_info|movie_genres|director_info", plan)
