@@ -1,5 +1,7 @@
 """The JSON documents of the lake: made from crawl rows, read back, and checked before a load."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from cinelake.operators.missing import nullify_sentinels
 from cinelake.operators.ranking import latest_per_key
 from cinelake.operators.sequences import number_rows
 from cinelake.schemas import FILE_KEY, TEXT_FIELDS
-from cinelake.scratch import materialize
+from cinelake.scratch import broadcast_if_small, new_folder
 
 BATCH_SIZE = 20
 # The widths of the warehouse's text columns, in characters. That of genre applies to each label.
@@ -24,6 +26,8 @@ MAX_LENGTHS = {"name": 255, "status": 50, "language": 50, "director": 100, "genr
 # A document that breaks one of these rules is not a member of its day's batch.
 KEY_RULES = ("corrupt", "bad_id", "repeated_id")
 
+_VERSION = ("load_date", "movie_id", "time_craw", "upload_id")
+
 
 def assign_batches(crawl_rows: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Number each day's rows in crawl order (``record_no``) and group them in a ``batch``."""
@@ -86,22 +90,21 @@ def broken_rules(rules: dict[str, Column]) -> Column:
     return F.array_compact(F.array(*(F.when(broken, name) for name, broken in rules.items())))
 
 
-def check_documents(lake_files: DataFrame) -> DataFrame:
+def check_documents(
+    lake_files: DataFrame, staging: str, keep: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Parsed documents with their ``movie_id`` and the warehouse ``rules`` that they break.
 
+    The files are parsed once, and what ``keep`` makes of the documents is stored as Parquet in the
+    new folder ``staging``. It must leave them their ``load_date``, ids, time and ``rules``.
+
     Of a day's documents with one id, all but the last crawled break ``repeated_id``. The last one
     is found by aggregation and matched back by upload, so a much-repeated id burdens no one task.
     """
-    documents = materialize(parse_documents(lake_files).withColumn("movie_id", parse_id("id")))
     identified = F.col("movie_id").isNotNull()
-    versions = documents.where(identified).select("load_date", "movie_id", "time_craw", "upload_id")
-    last = latest_per_key(versions, ["load_date", "movie_id"], ["time_craw", "upload_id"]).select(
-        "load_date", "upload_id", F.lit(True).alias("is_last")
-    )
-    rules = {
+    own_rules = {
         "corrupt": F.col("corrupt"),
         "bad_id": ~F.col("corrupt") & ~identified,
-        "repeated_id": identified & F.col("is_last").isNull(),
         **length_rules(
             name=strip_title_year("name"),
             status=F.col("status"),
@@ -113,12 +116,22 @@ def check_documents(lake_files: DataFrame) -> DataFrame:
             lambda label: F.length(label) > MAX_LENGTHS["genre"],
         ),
     }
-    checked = documents.join(last, ["load_date", "upload_id"], "left")
-    return checked.withColumn("rules", broken_rules(rules)).drop("is_last")
+    parsed = parse_documents(lake_files).withColumn("movie_id", parse_id("id"))
+    kept = keep(parsed.withColumn("rules", broken_rules(own_rules)))
+    kept.write.parquet(staging)
+    documents = lake_files.sparkSession.read.schema(kept.schema).parquet(staging)
+
+    versions = documents.where(identified).select(*_VERSION)
+    last = latest_per_key(versions, ["load_date", "movie_id"], ["time_craw", "upload_id"]).select(
+        "load_date", "upload_id", F.lit(True).alias("is_last")
+    )
+    repeated = broken_rules({"repeated_id": identified & F.col("is_last").isNull()})
+    checked = documents.join(broadcast_if_small(last), ["load_date", "upload_id"], "left")
+    return checked.withColumn("rules", F.concat(repeated, "rules")).drop("is_last")
 
 
 def check_constraints(lake_files: DataFrame) -> DataFrame:
     """One row per file and key or length rule of the warehouse that it breaks."""
-    return check_documents(lake_files).select(
-        "upload_id", F.explode("rules").alias("rule"), "load_date", "movie_id"
-    )
+    staging = new_folder(lake_files.sparkSession, "checks")
+    checked = check_documents(lake_files, staging, lambda rows: rows.select(*_VERSION, "rules"))
+    return checked.select("upload_id", F.explode("rules").alias("rule"), "load_date", "movie_id")

@@ -1,11 +1,14 @@
 """The control messages that announce landed data and finished loads. They carry no movie data."""
 
-from pyspark.sql import Column, DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.functions.clock import day_of, format_time, parse_time, stamped
 from cinelake.functions.json_text import parse_object
 from cinelake.plans.runs import LANDING_TASK
+from cinelake.sources.topics import Topics
 
 NEW_DATA = "new_data"
 UPDATE_WAREHOUSE = "update_warehouse"
@@ -29,6 +32,12 @@ def to_messages(
     )
 
 
+def send_message(spark: SparkSession, topics: Topics, topic: str, time: datetime) -> None:
+    """Send one message for ``topic``, dated the local ``time``, or raise."""
+    dated = F.lit(time.isoformat()).cast("timestamp_ntz")
+    topics.send(to_messages(spark.range(1, numPartitions=1), topic, dated))
+
+
 def due_messages(task_events: DataFrame, etl_log: DataFrame) -> DataFrame:
     """``new_data`` for each run that landed its data, ``update_warehouse`` for each good load."""
     landings = (

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.fields import comma_pieces
 from cinelake.operators.calendar import distinct_days
+from cinelake.operators.joins import may_match
 from cinelake.operators.ranking import earliest_per_key
 from cinelake.plans.cleaning import CLEAN_COLUMNS, MEASURES, fill_gaps, parse_movie_fields
 from cinelake.plans.documents import KEY_RULES, check_documents
-from cinelake.schemas import FILE_KEY, TABLES, TEXT_FIELDS, WAREHOUSE_TABLES
-from cinelake.scratch import materialize, temporary_folder
+from cinelake.schemas import FILE_KEY, TABLES, WAREHOUSE_TABLES
+from cinelake.scratch import temporary_folder
 from cinelake.sources.csv_files import daily_csv
-from cinelake.sources.lakes import Lake
+from cinelake.sources.lakes import Days, Lake
 from cinelake.sources.partitions import PartitionedFolder
 from cinelake.sources.stores import TableStore
 
@@ -84,14 +85,15 @@ def skip_existing_ids(movies: DataFrame, warehouse: TableStore) -> DataFrame:
     """Keep the movies that some table lacks, and name those tables in ``lacking``.
 
     Each table is asked on its own. That is what lets a load finish the work of one that stopped
-    between two tables.
+    between two tables. Stored ids are thinned to about those of ``movies`` before they are
+    shuffled.
     """
     ids = [
         warehouse.keys(table, "movie_id").toDF("id").withColumn("table", F.lit(table))
         for table in WAREHOUSE_TABLES
     ]
     holds = [F.bool_or(F.col("table") == table).alias(table) for table in WAREHOUSE_TABLES]
-    held = reduce(DataFrame.union, ids).groupBy("id").agg(*holds)
+    held = may_match(reduce(DataFrame.union, ids), movies, "id").groupBy("id").agg(*holds)
     lacking = [F.when(~F.col(table).eqNullSafe(True), table) for table in WAREHOUSE_TABLES]
     return (
         movies.join(held, "id", "left")
@@ -131,17 +133,21 @@ class WarehouseLoader:
             self.spark, f"{folder}/quarantine", QUARANTINE_SCHEMA, ["load_date"]
         )
 
-    def due_days(self) -> list[date]:
-        """The days of the lake that have no successful load in the audit log."""
+    def due_days(self, among: Days = None) -> list[date]:
+        """The days of the lake, all or ``among`` some, that have no successful load logged."""
         successes = self.warehouse.read("etl_log").where(F.col("status") == "SUCCESS")
-        return sorted(set(self.lake.days()) - set(distinct_days(successes, "execution_date")))
+        return sorted(set(self.lake.days(among)) - set(distinct_days(successes, "execution_date")))
 
     def backfill(self) -> list[LoadResult]:
         """Load every day that is due."""
         return self.load(self.due_days())
 
     def load(self, days: Collection[date]) -> list[LoadResult]:
-        """Load ``days`` oldest first, so that a movie comes from the first that accepts it.
+        """Load ``days`` oldest first, so that a movie comes from the first that accepts it."""
+        return list(self.load_each(days))
+
+    def load_each(self, days: Collection[date]) -> Iterator[LoadResult]:
+        """Do as :meth:`load`, and yield each day's result once its success is logged.
 
         All days are checked, cleaned and compared with the warehouse in one pass. Only the appends
         go day by day, so that a stop loses at most the day in progress. A failure is logged for
@@ -150,29 +156,22 @@ class WarehouseLoader:
         days = sorted(set(days))
         ensure_tables(self.warehouse)
         if not days:
-            return []
-        with temporary_folder(self.spark, "additions") as staging:
+            return
+        with temporary_folder(self.spark, "load") as staging:
             with self._logging_failure(days[0]):
-                additions = self._stage_additions(self._accept(days), days, staging)
-                results = self._tally(additions.read(), days)
+                movies = self._accept(days, f"{staging}/documents")
+                additions, results = self._plan(movies, days, f"{staging}/additions")
             for result in results:
                 with self._logging_failure(result.load_date):
                     self._append(additions.read([result.load_date]), result)
-        return results
+                yield result
 
-    def _accept(self, days: list[date]) -> DataFrame:
+    def _accept(self, days: list[date], staging: str) -> DataFrame:
         """Write the quarantine and the cleaned batches; return each movie's oldest sound row."""
         rejected = F.size("rules") > 0
-        checked = check_documents(self.lake.files(days)).select(
-            "upload_id",
-            *FILE_KEY,
-            "rules",
-            F.when(rejected, F.col("body")).alias("body"),
-            F.col("movie_id").alias("id"),
-            *TEXT_FIELDS,
-        )
-        checked = materialize(parse_movie_fields(checked))
-        self.quarantine.replace(checked.where(rejected).drop(*CLEAN_COLUMNS), days)
+        checked = check_documents(self.lake.files(days), staging, _typed)
+        set_aside = checked.where(rejected).select("upload_id", *FILE_KEY, "rules", "body")
+        self.quarantine.replace(set_aside, days)
 
         # Documents with over-long texts are not stored, but count for their day's mode and means.
         batch = checked.where(~F.arrays_overlap("rules", F.lit(list(KEY_RULES))))
@@ -180,16 +179,19 @@ class WarehouseLoader:
         cleaned, path = filled.drop("rules"), f"{self.folder}/cleaned"
         export = daily_csv(self.spark, path, cleaned.schema, "load_date", rebalance=len(days) > 1)
         export.replace(cleaned, days)
-        return earliest_per_key(filled.where(~rejected).drop("rules"), ["id"], ["load_date"])
+        sound = filled.where(~rejected).drop("rules")
+        return earliest_per_key(sound, ["id"], ["load_date"]) if len(days) > 1 else sound
 
-    def _stage_additions(self, movies: DataFrame, days: list[date], path: str) -> PartitionedFolder:
+    def _plan(
+        self, movies: DataFrame, days: list[date], path: str
+    ) -> tuple[PartitionedFolder, list[LoadResult]]:
         """Fix what each day will add before any table changes, since that depends on the tables."""
         additions = skip_existing_ids(movies, self.warehouse)
         staged = PartitionedFolder(
             self.spark, path, additions.schema, ["load_date"], rebalance=len(days) > 1
         )
         staged.overwrite(additions)
-        return staged
+        return staged, self._tally(staged.read(), days)
 
     def _tally(self, additions: DataFrame, days: list[date]) -> list[LoadResult]:
         genre_rows = F.size(comma_pieces("genre"))
@@ -218,3 +220,7 @@ class WarehouseLoader:
         except Exception:
             append_audit_log(self.warehouse, day, 0, "FAILED", self.user)
             raise
+
+
+def _typed(documents: DataFrame) -> DataFrame:
+    return parse_movie_fields(documents.withColumn("id", F.col("movie_id")))

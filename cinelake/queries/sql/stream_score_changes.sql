@@ -3,4 +3,4 @@ FROM (SELECT DISTINCT crawl_date, page, page_index, id, time_craw, {{number scor
       FROM crawl_rows)
 WHERE score IS NOT NULL
 WINDOW movie AS (PARTITION BY id ORDER BY time_craw, crawl_date, page, page_index)
-QUALIFY abs(score - previous_score) >= 5
+QUALIFY round(abs(score - previous_score), 12) >= 5

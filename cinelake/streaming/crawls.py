@@ -1,6 +1,6 @@
 """Follow the stream of crawl rows: latest values, new movies, throughput and score changes."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.functions.clock import day_of, start_of_hour
@@ -10,13 +10,11 @@ from cinelake.operators.ranking import earliest_per_key, latest_per_key
 from cinelake.operators.sequences import with_previous
 from cinelake.schemas import CRAWL_KEY, CRAWL_ORDER, TABLES
 from cinelake.streaming.job import TableJob
-from cinelake.streaming.tables import drop_seen, id_bucket
+from cinelake.streaming.tables import DailyTable, KeyedTable
 
 _COUNTED = ("row_count", "movies", "page_count", "incomplete")
 _SIGHTING = (*CRAWL_KEY, "id", "time_craw", "score")
-_SIGHTING_COLUMNS = (
-    "crawl_date date, page int, page_index int, id bigint, time_craw timestamp_ntz, score double"
-)
+_PLACE_COLUMNS = "crawl_date date, page int, page_index int, id bigint, time_craw timestamp_ntz"
 
 
 class LatestMovies(TableJob):
@@ -24,16 +22,16 @@ class LatestMovies(TableJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.movies = self.table("movies", f"{TABLES['crawl_rows']}, bucket int", "bucket")
+        self.movies = KeyedTable(self.store, "movies", TABLES["crawl_rows"], ["id"], CRAWL_ORDER)
 
     def prepare(self, crawl_rows: DataFrame) -> DataFrame:
-        return crawl_rows.withColumn("bucket", id_bucket("id"))
+        return crawl_rows
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.movies.merge(batch_id, batch, _latest_per_movie)
+        self.movies.put(batch_id, _latest_per_movie(batch))
 
     def result(self) -> DataFrame:
-        return self.movies.read().drop("bucket")
+        return self.movies.read()
 
 
 class NewMovies(TableJob):
@@ -42,27 +40,28 @@ class NewMovies(TableJob):
     def __init__(self, spark: SparkSession, folder: str, movie_info: DataFrame):
         super().__init__(spark, folder)
         self.known = movie_info.select(F.col("movie_id").alias("id"))
-        self.movies = self.table(
+        self.movies = KeyedTable(
+            self.store,
             "movies",
             "id bigint, first struct<first_seen: timestamp_ntz, crawl_date: date, page: int, "
-            "page_index: int, name: string>, sightings bigint, bucket int",
-            "bucket",
+            "page_index: int, name: string>, sightings bigint",
+            ["id"],
         )
+        seen = f"{_PLACE_COLUMNS}, name string"
+        self.seen = DailyTable(spark, f"{folder}/seen", seen, "crawl_date", CRAWL_KEY)
 
     def prepare(self, crawl_rows: DataFrame) -> DataFrame:
         return crawl_rows.select("id", "name", *CRAWL_ORDER)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         unknown = lookup(batch, self.known, ["id"], "left_anti")
-        sightings = drop_seen(unknown, batch_id, CRAWL_KEY, "crawl_date", f"{self.folder}/seen")
-        counted = sightings.select(
+        counted = self.seen.put_unseen(batch_id, unknown).select(
             "id",
             F.struct(F.col("time_craw").alias("first_seen"), *CRAWL_KEY, "name").alias("first"),
             F.lit(1).alias("sightings"),
-            id_bucket("id").alias("bucket"),
         )
         totals = {"first": F.min("first"), "sightings": F.sum("sightings")}
-        self.movies.accumulate(batch_id, counted, ["id"], **totals)
+        self.movies.accumulate(batch_id, counted, **totals)
 
     def result(self) -> DataFrame:
         return self.movies.read().select("id", "first.*", "sightings").drop("page_index")
@@ -78,7 +77,10 @@ class CrawlThroughput(TableJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         counts = ", ".join(f"{name} bigint" for name in _COUNTED)
-        self.hours = self.table("hours", f"hour_start timestamp_ntz, {counts}, month date", "month")
+        hour, keys = "hour_start timestamp_ntz", ["hour_start", "kind", "thing"]
+        self.hours = KeyedTable(self.store, "hours", f"{hour}, {counts}", ["hour_start"])
+        seen = f"day date, {hour}, kind string, thing string"
+        self.seen = DailyTable(spark, f"{folder}/seen", seen, "day", keys)
 
     def prepare(self, crawl_rows: DataFrame) -> DataFrame:
         row = F.concat_ws("/", *CRAWL_KEY)
@@ -93,54 +95,53 @@ class CrawlThroughput(TableJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         things = batch.unpivot(["day", "hour_start"], list(_COUNTED), "kind", "thing").dropna()
-        counted = drop_seen(things, batch_id, things.columns, "day", f"{self.folder}/seen").select(
+        counted = self.seen.put_unseen(batch_id, things).select(
             "hour_start",
             *((F.col("kind") == name).cast("bigint").alias(name) for name in _COUNTED),
-            F.trunc("day", "month").alias("month"),
         )
         totals = {name: F.sum(name) for name in _COUNTED}
-        self.hours.accumulate(batch_id, counted, ["hour_start"], **totals)
+        self.hours.accumulate(batch_id, counted, **totals)
 
     def result(self) -> DataFrame:
-        return self.hours.read().drop("month")
+        return self.hours.read()
 
 
 class ScoreChanges(TableJob):
     """Alerts for scores that moved by at least ``min_change`` since the movie's sighting before.
 
-    Every sighting is stored by day with the one before it. A batch relinks the days from its
-    earliest row on, so a late row can raise an alert or withdraw one. Older days are not read: what
-    precedes the relinked days is in a movie's first stored link there, or else in ``latest``.
+    Every sighting is stored by day with the one before it. A batch relinks its own movies from its
+    earliest day on and stores the links that changed, so a late row can raise an alert or withdraw
+    one. Older days are not read: what precedes the relinked days is in a movie's first stored link
+    there, or else in ``latest``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, min_change: float = 5):
         super().__init__(spark, folder)
         self.min_change = min_change
-        self.sightings = self.table(
-            "sightings",
-            f"{_SIGHTING_COLUMNS}, previous struct<score: double, time_craw: timestamp_ntz>, "
-            "day date",
-            "day",
-        )
-        self.latest = self.table("latest", f"{_SIGHTING_COLUMNS}, bucket int", "bucket")
+        scored = f"{_PLACE_COLUMNS}, score double"
+        linked = f"{scored}, day date, previous struct<score: double, time_craw: timestamp_ntz>"
+        self.sightings = DailyTable(spark, f"{folder}/sightings", linked, "day", CRAWL_KEY)
+        self.latest = KeyedTable(self.store, "latest", scored, ["id"], CRAWL_ORDER)
 
     def prepare(self, crawl_rows: DataFrame) -> DataFrame:
         scored = crawl_rows.withColumn("score", parse_number("score")).dropna(subset="score")
-        partitions = day_of("time_craw").alias("day"), id_bucket("id").alias("bucket")
-        return scored.select(*_SIGHTING, *partitions)
+        return scored.select(*_SIGHTING, day_of("time_craw").alias("day"))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         (first_day,) = batch.agg(F.min("day")).first()
         if first_day is None:
             return
-        latest = self.latest.read(self.latest.touched_by(batch) if batch_id else [])
-        days = self.sightings.days_from(first_day)
-        self.sightings.rewrite(batch_id, days, lambda stored: _relink(batch, stored, latest))
-        self.latest.merge(batch_id, batch.drop("day"), _latest_per_movie)
+        stored = self.sightings.before(batch_id, self.sightings.days_from(first_day), batch, "id")
+        linked = _relink(batch, stored, self.latest.before(batch_id, batch, "id"))
+        self.sightings.put(batch_id, lookup(linked, stored, stored.columns, "left_anti"))
+        self.latest.put(batch_id, _latest_per_movie(batch.drop("day")))
 
     def result(self) -> DataFrame:
-        change = F.abs(F.col("score") - F.col("previous.score"))
-        alerts = self.sightings.read().where(change >= self.min_change)
+        score, previous = F.col("score"), F.col("previous.score")
+        # As doubles, 64.1 and 59.1 differ by just under 5. Only absurd scores overflow a decimal.
+        exactly = F.abs(_decimal(score) - _decimal(previous)) >= _decimal(F.lit(self.min_change))
+        roughly = F.abs(score - previous) >= self.min_change
+        alerts = self.sightings.read().where(F.coalesce(exactly, roughly))
         return alerts.select(
             *_SIGHTING,
             F.col("previous.score").alias("previous_score"),
@@ -148,6 +149,10 @@ class ScoreChanges(TableJob):
         )
 
 
+def _decimal(number: Column) -> Column:
+    return number.try_cast("decimal(36, 20)")
+
+
 def _latest_per_movie(rows: DataFrame) -> DataFrame:
     return latest_per_key(rows, ["id"], CRAWL_ORDER)
 
@@ -157,7 +162,7 @@ def _relink(batch: DataFrame, stored: DataFrame, latest: DataFrame) -> DataFrame
     first_links = earliest_per_key(stored, ["id"], CRAWL_ORDER).select("id", "previous")
     absent = latest.join(first_links, "id", "left_anti")
     before = first_links.union(absent.select("id", F.struct("score", "time_craw")))
-    sightings = batch.drop("bucket").unionByName(stored.drop("previous")).distinct()
+    sightings = batch.unionByName(stored.drop("previous")).distinct()
     linked = with_previous(sightings, "id", CRAWL_ORDER, ["score", "time_craw"])
     return lookup(linked, before.toDF("id", "before"), ["id"], "left").select(
         *sightings.columns, F.coalesce("previous", "before").alias("previous")

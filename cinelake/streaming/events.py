@@ -1,12 +1,14 @@
 """Consume control messages and sort them by what is to be done with them."""
 
-from pyspark.sql import DataFrame
+from abc import abstractmethod
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cinelake.plans.events import decode_events, is_readable
 from cinelake.schemas import TABLES
-from cinelake.streaming.job import StreamJob
+from cinelake.streaming.job import StreamJob, TableJob
 
 DECODED_SCHEMA = (
     f"{TABLES['control_events']}, status string, source string, event_time timestamp_ntz, "
@@ -32,3 +34,24 @@ class EventRouter(StreamJob):
     def result(self) -> DataFrame:
         reader = self.spark.read.schema(f"{DECODED_SCHEMA}, outcome string")
         return reader.parquet(f"{self.folder}/events")
+
+
+class TopicListener(TableJob):
+    """Answers one ``topic``. Unreadable messages go to ``<folder>/unreadable_events``."""
+
+    topic: str
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.unreadable = self.by_batch("unreadable_events", DECODED_SCHEMA)
+
+    @abstractmethod
+    def answer(self, messages: DataFrame, batch_id: int) -> None:
+        """Act on a batch's readable messages. After a stop, the same ones may come again."""
+
+    def prepare(self, events: DataFrame) -> DataFrame:
+        return decode_events(events.where(F.col("topic") == self.topic))
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.unreadable.replace(batch.where(~is_readable()).withColumn("batch_id", F.lit(batch_id)))
+        self.answer(batch.where(is_readable()), batch_id)

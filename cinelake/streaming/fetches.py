@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.functions.clock import add_seconds, day_of, seconds_between
+from cinelake.operators.calendar import distinct_days
+from cinelake.operators.joins import lookup
 from cinelake.operators.sequences import with_next_within
 from cinelake.plans.pages import linked_movies, succeeded
 from cinelake.streaming.job import TableJob
+from cinelake.streaming.tables import DailyTable
 
 _FETCH_COLUMNS = "fetch_id bigint, movie_id bigint, fetched_at timestamp_ntz, day date"
 
@@ -16,19 +19,17 @@ class FetchMatches(TableJob):
 
     A stream-stream join would pair every link to a promoted movie with every fetch of it nearby,
     and would need to drop late rows before it could report a link as unmatched. Instead both sides
-    are stored by day, and the days that a batch touches are matched again. A fetch just after
+    are stored by day, and a batch matches its own movies and days again. A fetch just after
     midnight is stored under the day before as well, which makes each day self-contained.
     """
 
     def __init__(self, spark: SparkSession, folder: str, within_s: int = 600):
         super().__init__(spark, folder)
         self.within_s = within_s
-        self.fetches = self.table("fetches", _FETCH_COLUMNS, "day")
-        self.links = self.table(
-            "links",
-            f"{_FETCH_COLUMNS}, partner struct<fetched_at: timestamp_ntz, fetch_id: bigint>",
-            "day",
-        )
+        keys = ["fetch_id", "movie_id"]
+        matched = f"{_FETCH_COLUMNS}, partner struct<fetched_at: timestamp_ntz, fetch_id: bigint>"
+        self.fetches = DailyTable(spark, f"{folder}/fetches", _FETCH_COLUMNS, "day", keys)
+        self.links = DailyTable(spark, f"{folder}/links", matched, "day", keys)
 
     def prepare(self, listing_pages: DataFrame, detail_pages: DataFrame) -> DataFrame:
         day = day_of("fetched_at")
@@ -46,17 +47,16 @@ class FetchMatches(TableJob):
         return links.union(fetches)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        days = self.links.touched_by(batch)
+        days = distinct_days(batch, "day")
         new_links = batch.where("is_link").drop("is_link")
         new_fetches = batch.where(~F.col("is_link")).drop("is_link")
-        self.fetches.rewrite(batch_id, days, new_fetches.unionByName)
-
-        def match(stored: DataFrame) -> DataFrame:
-            links = new_links.unionByName(stored.drop("partner"))
-            fetches = self.fetches.read(days).drop("day")
-            return with_next_within(links, fetches, "movie_id", "fetched_at", self.within_s)
-
-        self.links.rewrite(batch_id, days, match)
+        stored = self.links.before(batch_id, days, batch, "movie_id")
+        links = new_links.unionByName(stored.drop("partner"))
+        fetches = new_fetches.unionByName(self.fetches.before(batch_id, days, batch, "movie_id"))
+        partners = fetches.drop("day")
+        links = with_next_within(links, partners, "movie_id", "fetched_at", self.within_s)
+        self.links.put(batch_id, lookup(links, stored, stored.columns, "left_anti"))
+        self.fetches.put(batch_id, new_fetches)
 
     def result(self) -> DataFrame:
         return self.links.read().select(

@@ -1,28 +1,31 @@
 """Load each lake day into the warehouse when a ``new_data`` message announces it."""
 
+from collections import Counter
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.operators.calendar import distinct_days
-from cinelake.plans.events import NEW_DATA, announcements, decode_events, is_readable
-from cinelake.plans.loading import WarehouseLoader, is_lacking
+from cinelake.plans.events import NEW_DATA, announcements
+from cinelake.plans.loading import LoadResult, WarehouseLoader, append_audit_log, is_lacking
 from cinelake.schemas import WAREHOUSE_TABLES
-from cinelake.scratch import materialize
+from cinelake.scratch import materialize, materialize_counted
 from cinelake.sources.lakes import Lake
 from cinelake.sources.partitions import PartitionedFolder
 from cinelake.sources.stores import TableStore
-from cinelake.streaming.events import DECODED_SCHEMA
-from cinelake.streaming.job import TableJob
+from cinelake.streaming.events import TopicListener
+
+CORRECTED = "CORRECTED"
 
 
 class OldestFirstLoader(WarehouseLoader):
     """A loader whose outcome does not depend on the order in which it is given the days.
 
     It notes in ``<folder>/claims`` which day adds each movie to each table. When an older day comes
-    late, the rows that newer days added for its movies are taken back, and it adds its own. Rows
-    that this loader did not add are never touched.
+    late, the rows that newer days added for its movies are taken back, and it adds its own. Each of
+    those days gets a ``CORRECTED`` audit row with a negative count, so a day's counts add up to
+    the movies that came from it. Rows that this loader did not add are never touched.
     """
 
     def __init__(self, lake: Lake, warehouse: TableStore, folder: str, user: str):
@@ -35,43 +38,56 @@ class OldestFirstLoader(WarehouseLoader):
         claims = self.claims.read().where(is_lacking(table)).withColumnRenamed("id", "movie_id")
         return claims.groupBy("movie_id").agg(F.min("load_date").alias("load_date"))
 
-    def _stage_additions(self, movies: DataFrame, days: list[date], path: str) -> PartitionedFolder:
-        if any(date.fromisoformat(day) > days[0] for day in self.claims.partitions()):
-            movies = materialize(movies)
-            self._take_back_newer(movies.select("id", "load_date").toDF("movie_id", "offered_on"))
-        staged = super()._stage_additions(movies, days, path)
+    def _plan(
+        self, movies: DataFrame, days: list[date], path: str
+    ) -> tuple[PartitionedFolder, list[LoadResult]]:
+        late_or_resumed = any(day >= str(days[0]) for day in self.claims.partitions())
+        if late_or_resumed:
+            offers = movies.select("id", "load_date").toDF("movie_id", "offered_on")
+            self._take_back_newer(materialize(offers))
+        staged, results = super()._plan(movies, days, path)
         # Appended, because the claims of an attempt that stopped halfway still hold.
         claims = staged.read().select("id", "lacking", "load_date")
         claims.write.parquet(self.claims.path, "append", "load_date")
-        return staged
+        if late_or_resumed:
+            self._log_corrections(results)
+        return staged, results
 
     def _take_back_newer(self, offers: DataFrame) -> None:
         for table in reversed(WAREHOUSE_TABLES):
             contested = self.origins(table).join(offers, "movie_id")
             overtaken = contested.where(F.col("offered_on") < F.col("load_date")).select("movie_id")
-            if not overtaken.isEmpty():
-                self.warehouse.delete(table, overtaken)
-
-
-class LoadListener(TableJob):
-    """Loads every announced day that has files and no successful load yet, one day at a time.
-
-    Messages that cannot be read go to ``<folder>/unreadable_events``.
-    """
+            overtaken, movies = materialize_counted(overtaken)
+            if movies:
+                self.warehouse.take_back(table, overtaken)
+
+    def _log_corrections(self, coming: list[LoadResult]) -> None:
+        """Log what each day's count is off by, once the ``coming`` loads have logged theirs."""
+        owed = Counter(dict(self.origins("movie_info").groupBy("load_date").count().collect()))
+        owed.subtract({result.load_date: result.movies for result in coming})
+        status, movies = F.col("status"), F.col("num_records_processed")
+        # A later success of the same day is someone's own reload, and has its own movies.
+        first_load = F.min_by(movies, F.when(status == "SUCCESS", F.col("log_id")))
+        logged = F.zeroifnull(first_load) + F.sum(F.when(status == CORRECTED, movies).otherwise(0))
+        audit = self.warehouse.read("etl_log").groupBy("execution_date")
+        owed.subtract(dict(audit.agg(logged).collect()))
+        for day in map(date.fromisoformat, self.claims.partitions()):
+            if owed[day]:
+                append_audit_log(self.warehouse, day, owed[day], CORRECTED, self.user)
+
+
+class LoadListener(TopicListener):
+    """Loads every announced day that has files and no successful load yet, one day at a time."""
+
+    topic = NEW_DATA
 
     def __init__(self, lake: Lake, warehouse: TableStore, folder: str, user: str):
         super().__init__(warehouse.spark, folder)
         self.loader = OldestFirstLoader(lake, warehouse, folder, user)
-        schema = f"{DECODED_SCHEMA}, batch_id bigint"
-        self.unreadable = self.table("unreadable_events", schema, "batch_id")
-
-    def prepare(self, events: DataFrame) -> DataFrame:
-        return decode_events(events.where(F.col("topic") == NEW_DATA))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.unreadable.replace(batch.where(~is_readable()).withColumn("batch_id", F.lit(batch_id)))
-        announced = distinct_days(announcements(batch), "load_date")
-        self.loader.load(set(announced) & set(self.loader.due_days()))
+    def answer(self, messages: DataFrame, batch_id: int) -> None:
+        if announced := distinct_days(announcements(messages), "load_date"):
+            self.loader.load(self.loader.due_days(announced))
 
     def result(self) -> DataFrame:
         """The movies that the listener added, each with the ``load_date`` that it came from."""

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from cinelake.functions.clock import add_seconds, day_of
 from cinelake.functions.fields import NOT_AVAILABLE
 from cinelake.operators.joins import lookup
-from cinelake.operators.ranking import top_per_group
+from cinelake.operators.ranking import latest_per_key, top_per_group
 from cinelake.operators.sequences import with_session_start
 from cinelake.streaming.job import TableJob
-from cinelake.streaming.tables import drop_seen
+from cinelake.streaming.tables import DailyTable, KeyedTable
 
 
 class TrendingGenres(TableJob):
@@ -23,8 +23,10 @@ class TrendingGenres(TableJob):
         super().__init__(spark, folder)
         self.genres = movie_genres.where(F.col("genre") != NOT_AVAILABLE).distinct()
         self.count = count
-        schema = "window_start timestamp_ntz, genre string, openings bigint, month date"
-        self.openings = self.table("openings", schema, "month")
+        schema = "window_start timestamp_ntz, genre string, openings bigint"
+        self.openings = KeyedTable(self.store, "openings", schema, ["window_start", "genre"])
+        seen = "request_id bigint, requested_at timestamp_ntz, movie_id bigint, day date"
+        self.seen = DailyTable(spark, f"{folder}/seen", seen, "day", ["request_id"])
 
     def prepare(self, requests: DataFrame) -> DataFrame:
         return requests.where(F.col("opened_movie_id").isNotNull()).select(
@@ -36,15 +38,13 @@ class TrendingGenres(TableJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         counted = (
-            drop_seen(batch, batch_id, ["request_id"], "day", f"{self.folder}/seen")
+            self.seen.put_unseen(batch_id, batch)
             .groupBy(F.window("requested_at", "24 hours", "6 hours"), "movie_id")
             .agg(F.count("*").alias("openings"))
             .join(self.genres, "movie_id")
             .select(F.col("window.start").alias("window_start"), "genre", "openings")
-            .withColumn("month", F.trunc(day_of("window_start"), "month"))
         )
-        keys = ["window_start", "genre"]
-        self.openings.accumulate(batch_id, counted, keys, openings=F.sum("openings"))
+        self.openings.accumulate(batch_id, counted, openings=F.sum("openings"))
 
     def result(self) -> DataFrame:
         order = [F.desc("openings"), "genre"]
@@ -57,23 +57,28 @@ class SearchSessions(TableJob):
 
     Spark's session windows need a watermark, which would drop late requests. Here requests are
     stored by day and sessions by the day they end. A batch reopens only those sessions of its
-    visitors that its requests can reach, and rebuilds them from the stored requests.
+    visitors that its requests can reach, and rebuilds them from the stored requests. A session
+    that has become part of another is withdrawn by a row with no requests.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap_s: int = 1800):
         super().__init__(spark, folder)
         self.gap_s = gap_s
-        self.requests = self.table(
-            "requests",
+        self.requests = DailyTable(
+            spark,
+            f"{folder}/requests",
             "request_id bigint, visitor_id bigint, requested_at timestamp_ntz, "
             "opened_movie_id bigint, day date",
             "day",
+            ["request_id"],
         )
-        self.sessions = self.table(
-            "sessions",
+        self.sessions = DailyTable(
+            spark,
+            f"{folder}/sessions",
             "visitor_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, "
             "requests bigint, movies_opened bigint, day date",
             "day",
+            ["visitor_id", "session_start"],
         )
 
     def prepare(self, requests: DataFrame) -> DataFrame:
@@ -88,26 +93,27 @@ class SearchSessions(TableJob):
         (first_day,) = reach.agg(F.min(day_of("since"))).first()
         if first_day is None:
             return
-        self.requests.merge(batch_id, batch, lambda rows: rows.distinct())
         days = self.sessions.days_from(first_day)
-        self.sessions.rewrite(batch_id, days, lambda stored: self._rebuild(stored, reach))
+        stored = self.sessions.before(batch_id, days, batch, "visitor_id").where("requests > 0")
+        reopened = stored.join(reach, "visitor_id").where("session_end >= since").drop("since")
+        restart = reach.union(reopened.select("visitor_id", "session_start"))
+        restart = restart.groupBy("visitor_id").agg(F.min("since").alias("since"))
+        withdrawn = reopened.withColumn("requests", F.lit(0))
+        changes = self._rebuild(batch, batch_id, restart).unionByName(withdrawn)
+        changes = latest_per_key(changes, self.sessions.keys, ["requests"])
+        self.sessions.put(batch_id, changes.join(reopened, reopened.columns, "left_anti"))
+        self.requests.put(batch_id, batch.distinct())
 
     def result(self) -> DataFrame:
-        return self.sessions.read().drop("day")
-
-    def _rebuild(self, stored: DataFrame, reach: DataFrame) -> DataFrame:
-        """Replace the ``stored`` sessions that end at or after their visitor's ``since``."""
-        marked = stored.join(reach, "visitor_id", "left")
-        reopened = F.coalesce(F.col("session_end") >= F.col("since"), F.lit(False))
-        restart = (
-            reach.union(marked.where(reopened).select("visitor_id", "session_start"))
-            .groupBy("visitor_id")
-            .agg(F.min("since").alias("since"))
-        )
+        return self.sessions.read().where("requests > 0").drop("day")
+
+    def _rebuild(self, batch: DataFrame, batch_id: int, restart: DataFrame) -> DataFrame:
+        """The sessions of the batch's visitors, each from their ``since`` in ``restart`` on."""
         (first_day,) = restart.agg(F.min(day_of("since"))).first()
-        recent = self.requests.read(self.requests.days_from(first_day))
-        requests = lookup(recent, restart, ["visitor_id"]).where("requested_at >= since")
-        rebuilt = (
+        days = self.requests.days_from(first_day)
+        recent = batch.unionByName(self.requests.before(batch_id, days, batch, "visitor_id"))
+        requests = lookup(recent.distinct(), restart, ["visitor_id"]).where("requested_at >= since")
+        return (
             with_session_start(requests, "visitor_id", "requested_at", self.gap_s)
             .groupBy("visitor_id", "session_start")
             .agg(
@@ -117,4 +123,3 @@ class SearchSessions(TableJob):
                 F.max("day").alias("day"),
             )
         )
-        return rebuilt.unionByName(marked.where(~reopened).drop("since"))

@@ -8,7 +8,7 @@ from cinelake.operators.ranking import latest_per_key
 from cinelake.plans.runs import run_status
 from cinelake.schemas import TASK_ORDER
 from cinelake.streaming.job import TableJob
-from cinelake.streaming.tables import id_bucket
+from cinelake.streaming.tables import KeyedTable
 
 
 class RunBoard(TableJob):
@@ -21,37 +21,36 @@ class RunBoard(TableJob):
     def __init__(self, spark: SparkSession, folder: str, silence_s: int = HOUR):
         super().__init__(spark, folder)
         self.silence_s = silence_s
-        self.tasks = self.table(
+        self.tasks = KeyedTable(
+            self.store,
             "tasks",
-            "run_id bigint, task_id string, state string, ts timestamp_ntz, event_id bigint, "
-            "bucket int",
-            "bucket",
+            "run_id bigint, task_id string, state string, ts timestamp_ntz, event_id bigint",
+            ["run_id", "task_id"],
+            TASK_ORDER,
         )
-        self.runs = self.table(
+        self.runs = KeyedTable(
+            self.store,
             "runs",
-            "run_id bigint, status string, tasks bigint, last_task string, "
-            "last_ts timestamp_ntz, bucket int",
-            "bucket",
+            "run_id bigint, status string, tasks bigint, last_task string, last_ts timestamp_ntz",
+            ["run_id"],
         )
 
     def prepare(self, task_events: DataFrame) -> DataFrame:
-        state, bucket = F.col("status").alias("state"), id_bucket("run_id").alias("bucket")
-        return task_events.select("run_id", "task_id", state, *TASK_ORDER, bucket)
+        return task_events.select("run_id", "task_id", F.col("status").alias("state"), *TASK_ORDER)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        buckets = self.tasks.merge(
-            batch_id, batch, lambda rows: latest_per_key(rows, ["run_id", "task_id"], TASK_ORDER)
-        )
-        by_run = self.tasks.read(buckets).groupBy("run_id", "bucket")
+        reports = batch.unionByName(self.tasks.before(batch_id, batch, "run_id"))
+        by_run = latest_per_key(reports, self.tasks.keys, TASK_ORDER).groupBy("run_id")
         runs = by_run.agg(
             run_status().alias("status"),
             F.count("*").alias("tasks"),
             F.max_by("task_id", F.struct(*TASK_ORDER)).alias("last_task"),
             F.max("ts").alias("last_ts"),
         )
-        self.runs.replace(runs)
+        self.runs.put(batch_id, runs)
+        self.tasks.put(batch_id, latest_per_key(batch, self.tasks.keys, TASK_ORDER))
 
     def result(self) -> DataFrame:
-        runs = self.runs.read().drop("bucket")
+        runs = self.runs.read()
         silent = seconds_between("last_ts", runs.agg(F.max("last_ts")).scalar()) > self.silence_s
         return runs.withColumn("stalled", (F.col("status") == "running") & silent)

@@ -1,15 +1,16 @@
 """Loads and other changes of the warehouse can be stopped and repeated."""
 
 import json
+from collections import Counter
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from cinelake.plans import history, maintenance
+from cinelake.plans import cleaning, history, maintenance, migration
 from cinelake.plans.events import NEW_DATA, to_messages
 from cinelake.plans.loading import LoadResult, WarehouseLoader
-from cinelake.plans.search import Catalog
+from cinelake.plans.search import Catalog, join_catalog, read_by_genre
 from cinelake.queries.definitions import definition
 from cinelake.queries.tables import branch, read_lake, read_table
 from cinelake.sources.csv_files import scan_csv
@@ -17,6 +18,7 @@ from cinelake.sources.database import embedded_database
 from cinelake.sources.lakes import UploadTable
 from cinelake.sources.stores import ParquetStore
 from cinelake.sources.topics import FolderTopics
+from cinelake.streaming.catalog import CatalogListener, backfill_and_announce
 from cinelake.streaming.listener import LoadListener
 from tests.support import assert_same_rows, day, failing, frame, moment, run_sql, tuples
 
@@ -107,6 +109,7 @@ def test_the_listener_ends_as_if_days_were_announced_oldest_first(spark, lake, w
     assert_same_rows(listener.catch_up(topics.stream()), [(1, day(0)), (2, day(0)), (3, day(1))])
     assert contents(warehouse) == LOADED
     assert [entry[0] for entry in audit(warehouse) if "SUCCESS" in entry] == [day(1), day(0)]
+    assert [entry[:2] for entry in audit(warehouse) if "CORRECTED" in entry] == [(day(1), -1)]
     assert tuples(listener.unreadable.read(), "msg_value") == [('{"timestamp": "yesterday"}',)]
 
 
@@ -123,15 +126,19 @@ def test_days_announced_newest_first_leave_stored_rows_alone(spark, odd_dir, tmp
     assert_same_rows(added.select(*columns), expected)
     for table, stored in warehouse.base.items():
         assert stored.exceptAll(warehouse.read(table)).isEmpty()
+    logged = warehouse.read("etl_log").groupBy("execution_date").sum("num_records_processed")
+    assert Counter(dict(tuples(logged))) == Counter(row[-1] for row in expected)
 
 
 def test_merging_the_same_crawl_again_changes_nothing(spark, odd_dir, tmp_path):
     warehouse, crawl_rows = branch(spark, odd_dir), read_table(spark, odd_dir, "crawl_rows")
     assert not maintenance.upsert_movies(warehouse, crawl_rows, f"{tmp_path}/long").isEmpty()
     merged = tuples(warehouse.read("movie_info"))
+    quarantined = tuples(spark.read.parquet(f"{tmp_path}/long"))
     assert maintenance.upsert_movies(warehouse, crawl_rows, f"{tmp_path}/long").isEmpty()
     assert_same_rows(warehouse.read("movie_info"), merged)
-    assert not spark.read.parquet(f"{tmp_path}/long").isEmpty()
+    assert quarantined
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/long"), quarantined)
 
 
 @pytest.mark.parametrize("tables_done", [1, 2])
@@ -149,9 +156,72 @@ def test_a_stopped_delete_leaves_no_new_orphans(spark, odd_dir, tables_done):
     assert_same_rows(orphans(), before)
 
 
-def test_a_history_built_crawl_by_crawl_equals_a_full_rebuild(spark, odd_dir, warehouse):
+def test_a_history_built_in_any_order_equals_a_full_rebuild(spark, odd_dir, warehouse):
     crawl_rows = read_table(spark, odd_dir, "crawl_rows")
-    for last in (1, 4, 4, 12):
-        history.update_change_history(warehouse, crawl_rows.where(F.col("crawl_date") <= day(last)))
+    number, even = F.datediff("crawl_date", F.lit(day(0))), F.col("page_index") % 2 == 0
+    pieces = [number.isin(1, 4), number > 5, number.isin(0, 3, 4) & even, number <= 5]
+    for piece in pieces[:-1]:
+        history.update_change_history(warehouse, crawl_rows.where(piece))
+    with failing(warehouse, "replace"):
+        history.update_change_history(warehouse, crawl_rows.where(pieces[-1]))
+    for piece in (pieces[-1], number == 4):
+        history.update_change_history(warehouse, crawl_rows.where(piece))
     _, expected = run_sql(odd_dir, definition("movie_change_history"))
-    assert_same_rows(warehouse.read(history.HISTORY_TABLE).drop("last_observed"), expected)
+    assert_same_rows(warehouse.read(history.HISTORY_TABLE), expected)
+
+
+def test_a_much_repeated_movie_counts_once_for_the_values_filled_in(spark):
+    movies = [(1, "2025", "90")] * 9 + [(2, "2001", "10"), (3, "2001", "20"), (4, None, None)]
+    rows = [
+        {"id": movie, "release_year": year, "score": score, "page": at, "crawl_date": day(0)}
+        for at, (movie, year, score) in enumerate(movies)
+    ]
+    crawl_rows, columns = frame(spark, "crawl_rows", rows), ["release_year", "score"]
+    for filled in (cleaning.impute(crawl_rows, columns), cleaning.clean_movies(crawl_rows)):
+        assert tuples(filled.where("id = 4"), *columns) == [(2001, 40.0)]
+
+
+def test_failed_sends_and_stops_lose_and_double_no_served_row(spark, lake, warehouse, tmp_path):
+    topics = FolderTopics(spark, f"{tmp_path}/topics")
+    loader = WarehouseLoader(lake, warehouse, f"{tmp_path}/loads", "kim")
+    listener = CatalogListener(warehouse, f"{tmp_path}/catalog", f"{tmp_path}/listener")
+    with failing(topics, "send"):
+        list(backfill_and_announce(loader, topics))
+    assert loader.due_days() == [day(1)] and topics.read().isEmpty()
+    for _ in backfill_and_announce(loader, topics):
+        with failing(listener, "answer", completing=True, raised=StreamingQueryException):
+            listener.catch_up(topics.stream())
+        listener.catch_up(topics.stream())
+    assert list(backfill_and_announce(loader, topics)) == []
+
+    topics.send(topics.read().select("topic", "msg_key", "msg_value"))
+    first, second = (f"update_warehouse_{day(number):%Y%m%d}000000" for number in (0, 1))
+    assert_same_rows(
+        listener.catch_up(topics.stream()).select("movie_id", "genre", "msg_key"),
+        [(1, "A", first), (1, "B", first), (2, "N/A", first), (3, "A", second)],
+    )
+    served = read_by_genre(spark, listener.path)
+    assert_same_rows(served, tuples(join_catalog(Catalog.read(warehouse))))
+
+
+def test_a_stopped_migration_is_completed_and_its_keys_are_enforced(spark, warehouse, tmp_path):
+    movies = [{"movie_id": 2**40, "name": "é" * 255}, {"movie_id": 2, "name": "x" * 256}]
+    catalog = Catalog(
+        frame(spark, "movie_info", movies),
+        frame(spark, "director_info", [(2**40, "Ana "), (2**40, "Ana "), (2, "Bo")]),
+        frame(spark, "movie_genres", [(2**40, "g" * 101), (2**40, "A"), (9, "g" * 101)]),
+    )
+    database = embedded_database(spark, f"{tmp_path}/database")
+    with failing(database, "append", after=2):
+        migration.migrate(catalog, database, quarantine=warehouse)
+    migration.migrate(catalog, database, quarantine=warehouse)
+    assert contents(database) == [(2**40, "é" * 255, None, "Ana |Ana ", "A")]
+    assert [sorted(tuples(rows, "movie_id", "rules")) for rows in Catalog.read(warehouse)] == [
+        [(2, ["long_name"])],
+        [(2, ["no_movie"])],
+        [(9, ["long_genre", "no_movie"]), (2**40, ["long_genre"])],
+    ]
+    with pytest.raises(Exception, match="foreign key"):
+        database.append("director_info", catalog.directors)
+    database.delete("movie_info", catalog.movies.select("movie_id"))
+    assert database.read("movie_genres").isEmpty()

@@ -2,12 +2,16 @@
 
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from cinelake.queries import streams
 from cinelake.queries.definitions import definition
 from cinelake.queries.tables import read_table, stream_table
+from cinelake.sources.stores import ParquetStore
+from cinelake.streaming import tables
 from cinelake.streaming.crawls import CrawlThroughput, LatestMovies, NewMovies, ScoreChanges
 from cinelake.streaming.events import EventRouter
 from cinelake.streaming.fetches import FetchMatches
@@ -15,7 +19,6 @@ from cinelake.streaming.job import TableJob
 from cinelake.streaming.lake import LakeIngest
 from cinelake.streaming.requests import SearchSessions, TrendingGenres
 from cinelake.streaming.runs import RunBoard
-from cinelake.streaming.tables import StreamTable
 from tests import brute_force
 from tests.support import (
     assert_same_rows,
@@ -98,21 +101,69 @@ def test_a_late_request_joins_two_sessions_across_midnight(spark, tmp_path):
     assert tuples(sessions) == [(1, times[0], times[1], 3, 0)]
 
 
-def test_a_late_sighting_withdraws_the_alert_that_it_disproves(spark, tmp_path):
-    def sighting(days, score):
-        place = {"crawl_date": moment(days).date(), "page": 1, "page_index": 1}
-        return [{"id": 1, "score": score, "time_craw": moment(days), **place}]
+def sighting(days, score):
+    place = {"crawl_date": moment(days).date(), "page": 1, "page_index": 1}
+    return [{"id": 1, "score": score, "time_craw": moment(days), **place}]
+
 
+def test_a_late_sighting_withdraws_the_alert_that_it_disproves(spark, tmp_path):
     pieces = [sighting(0, "70"), sighting(4, "76") + sighting(5, "71"), sighting(2, "73")]
     alerts = feed(ScoreChanges(spark, f"{tmp_path}/job"), tmp_path, {"crawl_rows": pieces})
     assert tuples(alerts, "score", "previous_score") == [(71.0, 76.0)]
 
 
-def test_a_partition_lost_while_it_was_replaced_comes_back(spark, tmp_path):
-    table = StreamTable(spark, f"{tmp_path}/table", "id int, bucket int", ["bucket"])
-    batches = [frame(spark, table.schema, [(number, 0)]) for number in range(2)]
-    for batch_id, batch in enumerate(batches):
-        table.rewrite(batch_id, [0], batch.unionByName)
-    table.replace(batches[0].limit(0), [0])
-    table.rewrite(1, [0], batches[1].unionByName)
-    assert_same_rows(table.read(), [(0, 0), (1, 0)])
+def test_a_change_of_exactly_five_decimal_points_raises_an_alert(spark, tmp_path):
+    job = ScoreChanges(spark, str(tmp_path))
+    rows = sighting(0, "59.1") + sighting(1, "64.1") + sighting(2, "69.09999")
+    job.apply(job.prepare(frame(spark, "crawl_rows", rows)), 0)
+    assert tuples(job.result(), "score", "previous_score") == [(64.1, 59.1)]
+
+
+def event(key, days, serial):
+    """A row for any of the streamed tables, about the movie, run or visitor ``key``."""
+    return {
+        **dict.fromkeys(["id", "movie_id", "run_id", "visitor_id", "batch", "page_index"], key),
+        **dict.fromkeys(["page", "upload_id", "event_id", "request_id", "fetch_id"], serial),
+        **dict.fromkeys(["time_craw", "ts", "requested_at", "fetched_at"], moment(days)),
+        **dict.fromkeys(["crawl_date", "load_date"], moment(days).date()),
+        **{"score": None, "task_id": "task", "status": "success", "status_code": 200},
+        **{"file_name": "movie.json", "body": "{}", "html": f'<a href="/movie/{key}">'},
+    }
+
+
+@pytest.mark.parametrize(
+    ("make_job", "streamed", "rows_written"),
+    [
+        (LakeIngest, ["lake_files"], 1),
+        (LatestMovies, ["crawl_rows"], 1),
+        (NewMovies, ["crawl_rows"], 2),
+        (ScoreChanges, ["crawl_rows"], 3),
+        (RunBoard, ["task_events"], 2),
+        (SearchSessions, ["search_requests"], 2),
+        (FetchMatches, ["listing_pages", "detail_pages"], 2),
+    ],
+)
+def test_a_late_row_writes_only_what_it_changes(spark, tmp_path, make_job, streamed, rows_written):
+    fixed = [frame(spark, "movie_info", [])] if make_job is NewMovies else []
+    job = make_job(spark, str(tmp_path), *fixed)
+
+    def files_after(batch_id, rows):
+        inputs = [frame(spark, table, rows).withColumn("score", F.lit("70")) for table in streamed]
+        job.apply(job.prepare(*inputs), batch_id)
+        return set(tmp_path.rglob("*.parquet"))
+
+    before = files_after(0, [event(at % 40, at // 40, at) for at in range(200)])
+    after = files_after(1, [event(7, 0.5, 200)])
+    assert before <= after
+    assert sum(pq.read_metadata(path).num_rows for path in after - before) == rows_written
+
+
+def test_totals_survive_compaction_and_repeated_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "BATCHES_PER_COMPACTION", 2)
+    store = ParquetStore(spark, str(tmp_path))
+    table = tables.KeyedTable(store, "totals", "id int, total bigint", ["id"])
+    for batch_id in (0, 1, 1, 2, 2):
+        batch = frame(spark, "id int, total bigint", [(-1, 1), (batch_id, 5)])
+        table.accumulate(batch_id, batch, total=F.sum("total"))
+    assert_same_rows(table.read(), [(-1, 3), (0, 5), (1, 5), (2, 5)])
+    assert store.read("totals").count() == 3 + 2
