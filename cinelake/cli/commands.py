@@ -8,7 +8,17 @@ from pyspark.sql import functions as F
 
 from cinelake.models import scores
 from cinelake.models.traits import TraitModel
-from cinelake.plans import collection, end_to_end, events, landing, maintenance, pages, search
+from cinelake.plans import (
+    collection,
+    end_to_end,
+    events,
+    imports,
+    landing,
+    maintenance,
+    migration,
+    pages,
+    search,
+)
 from cinelake.plans.history import update_change_history
 from cinelake.plans.ingest import RunLog, ingest_pages
 from cinelake.plans.loading import LoadResult, WarehouseLoader
@@ -19,6 +29,7 @@ from cinelake.sources import lakes
 from cinelake.sources.database import JdbcStore
 from cinelake.sources.stores import ParquetStore, TableStore
 from cinelake.sources.topics import FolderTopics, KafkaTopics, Topics
+from cinelake.streaming.catalog import CatalogListener, backfill_and_announce
 from cinelake.streaming.crawls import CrawlThroughput, LatestMovies, NewMovies, ScoreChanges
 from cinelake.streaming.events import EventRouter
 from cinelake.streaming.fetches import FetchMatches
@@ -83,7 +94,39 @@ def load(spark: SparkSession, args: Namespace) -> None:
 
 def backfill(spark: SparkSession, args: Namespace) -> None:
     """Load every lake day that has no successful audit row, oldest first."""
-    _print_results(WarehouseLoader(*_load_setup(spark, args)).backfill())
+    loader = WarehouseLoader(*_load_setup(spark, args))
+    if args.topics:
+        for day in backfill_and_announce(loader, _topics(spark, args.topics)):
+            print(f"{day}: loaded and announced")
+    else:
+        _print_results(loader.backfill())
+
+
+def announce(spark: SparkSession, args: Namespace) -> None:
+    """Send an update_warehouse or new_data message for a given time."""
+    events.send_message(spark, _topics(spark, args.topics), args.topic, args.time)
+
+
+def refresh(spark: SparkSession, args: Namespace) -> None:
+    """Add the warehouse's new movies to a published catalogue on each update_warehouse message."""
+    listener = CatalogListener(_store(spark, args.warehouse), args.target, args.work)
+    listener.start(_topics(spark, args.topics).stream(), every=args.every).awaitTermination()
+
+
+def import_csv(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Import CSV files of any layout, by their headers, as the table imported_movies."""
+    aliases = imports.KNOWN_HEADERS | dict(args.alias)
+    store = _store(spark, args.warehouse)
+    return imports.import_csv_sources(store, args.csv, aliases, args.missing)
+
+
+def migrate(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Move a warehouse into a database that enforces its keys and widths."""
+    database, quarantine = _store(spark, args.database), _store(spark, args.quarantine)
+    if not isinstance(database, JdbcStore):
+        raise ValueError("--database must be a jdbc: URL or a .properties file")
+    migration.migrate(_catalog(spark, args), database, quarantine)
+    return migration.migration_report(database, quarantine)
 
 
 def listen(spark: SparkSession, args: Namespace) -> None:
@@ -105,7 +148,7 @@ def delete(spark: SparkSession, args: Namespace) -> None:
 
 
 def history(spark: SparkSession, args: Namespace) -> None:
-    """Add new crawls to the history of scores, statuses and revenues."""
+    """Add crawls, in any order, to the history of scores, statuses and revenues."""
     crawl_rows = landing.read_crawl_csv(spark, args.csv, args.date)
     update_change_history(_store(spark, args.warehouse), crawl_rows, args.rebuild)
 

@@ -3,9 +3,11 @@
 import inspect
 from argparse import ArgumentParser, RawDescriptionHelpFormatter
 from collections.abc import Callable
-from datetime import date
+from datetime import date, datetime
 
 from cinelake.cli import commands
+from cinelake.functions.fields import BLANK_MARKERS
+from cinelake.plans.events import SOURCES, UPDATE_WAREHOUSE
 from cinelake.plans.maintenance import NOT_REPLICATED
 from cinelake.queries import all_queries
 
@@ -14,12 +16,13 @@ _STORE = "a folder, a jdbc: URL, or a .properties file with url, user and passwo
 _LOCATIONS = {
     "archive": "folder of the snapshots",
     "csv": "CSV file or folder",
+    "database": "a jdbc: URL, or a .properties file with url, user and password",
     "detail-pages": "Parquet table of stored detail pages",
     "lake": "root folder of the lake",
     "listing-pages": "Parquet table of stored listing pages",
     "log": f"store of the task_events table: {_STORE}",
     "model": "folder of the saved model",
-    "quarantine": "folder for rows that are too long",
+    "quarantine": "folder for rows that do not fit",
     "root": "folder for the lake, the topics, the warehouse and the replica",
     "source": _STORE,
     "staged": "folder of the staged batches",
@@ -40,7 +43,8 @@ def build_parser() -> ArgumentParser:
 
     def add(command: Callable, locations: str, *groups: Callable) -> ArgumentParser:
         summary = inspect.getdoc(command)
-        sub = subparsers.add_parser(command.__name__, help=summary, description=summary)
+        name = command.__name__.replace("_", "-")
+        sub = subparsers.add_parser(name, help=summary, description=summary)
         sub.set_defaults(command=command)
         _require(sub, locations)
         for add_group in groups:
@@ -54,7 +58,14 @@ def build_parser() -> ArgumentParser:
     add(commands.compact, "target", _lake, _result).add_argument("--date", nargs="+", **_DAY)
     load = add(commands.load, "warehouse work", _lake, _user)
     load.add_argument("--date", nargs="+", required=True, **_DAY)
-    add(commands.backfill, "warehouse work", _lake, _user)
+    backfill = add(commands.backfill, "warehouse work", _lake, _user)
+    backfill.add_argument("--topics", help=f"announce each load to {_LOCATIONS['topics']}")
+    announce = add(commands.announce, "topics")
+    announce.add_argument("--topic", choices=SOURCES, default=UPDATE_WAREHOUSE)
+    announce.add_argument("--time", required=True, type=datetime.fromisoformat)
+    add(commands.refresh, "topics warehouse target work", _interval)
+    add(commands.import_csv, "csv warehouse", _layouts, _result)
+    add(commands.migrate, "warehouse database quarantine", _result)
     add(commands.listen, "topics warehouse work", _lake, _user, _interval)
     add(commands.upsert, "warehouse quarantine", _crawl_csv, _result)
     delete = add(commands.delete, "warehouse")
@@ -94,6 +105,12 @@ def _crawl_csv(parser: ArgumentParser) -> None:
     parser.add_argument("--date", help="its crawl date; omit for crawl_date=<date> folders", **_DAY)
 
 
+def _layouts(parser: ArgumentParser) -> None:
+    pairs = {"type": commands.setting, "action": "append", "default": []}
+    parser.add_argument("--alias", metavar="HEADER=COLUMN", **pairs)
+    parser.add_argument("--missing", nargs="+", default=BLANK_MARKERS, help="cells read as null")
+
+
 def _lake(parser: ArgumentParser) -> None:
     _require(parser, "lake")
     parser.add_argument("--layout", choices=commands.LAKE_LAYOUTS, default="documents")

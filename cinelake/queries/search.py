@@ -4,7 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinelake.plans import demand, end_to_end, search
+from cinelake.plans import demand, end_to_end, evaluation, search
 from cinelake.queries.tables import read_catalog, read_pages, read_table
 from cinelake.scratch import new_folder
 
@@ -37,7 +37,8 @@ def filter_optional_criteria(
     spark: SparkSession, data_dir: str, criteria: search.Criteria = GOOD_SHORT_DRAMAS
 ) -> DataFrame:
     """The joined catalogue's rows that meet the criteria, as stored."""
-    return search.filter_optional_criteria(join_catalog(spark, data_dir), criteria)
+    matching = search.filter_optional_criteria(read_catalog(spark, data_dir), criteria)
+    return search.join_catalog(matching)
 
 
 def sort_newest_first(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,3 +84,9 @@ def unmet_search_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combinations of criteria that visitors ask for and no movie meets."""
     requests = read_table(spark, data_dir, "search_requests")
     return demand.unmet_demand(requests, read_catalog(spark, data_dir))
+
+
+def audit_stale_openings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each opened movie, whether its stored score or status was by then out of date."""
+    tables = ("search_requests", "movie_info", "crawl_rows")
+    return evaluation.audit_stale_openings(*(read_table(spark, data_dir, name) for name in tables))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.models import tastes
-from cinelake.plans import suggestions
+from cinelake.plans import evaluation, suggestions
 from cinelake.queries.tables import read_catalog, read_table
 
 
@@ -33,3 +33,9 @@ def learn_visitor_recommendations(spark: SparkSession, data_dir: str) -> DataFra
     """Ten personal recommendations per visitor, learned without their latest discovery."""
     pairs = tastes.hold_out_last(read_table(spark, data_dir, "search_requests"))
     return tastes.recommend_by_taste(pairs.where(~F.col("held_out")))
+
+
+def evaluate_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the last week to compare suggestions by popularity, genre and shared visitors."""
+    requests = read_table(spark, data_dir, "search_requests")
+    return evaluation.evaluate_suggestions(requests, read_catalog(spark, data_dir))

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.plans import cleaning, loading, maintenance
+from cinelake.plans import cleaning, loading, maintenance, migration
 from cinelake.plans.search import Catalog
 from cinelake.queries.tables import branch, read_catalog, read_lake, read_table
 from cinelake.scratch import new_folder
@@ -122,6 +122,16 @@ def load_and_scan_database(
     return maintenance.movies_with_child_counts(_in_database(spark, data_dir, database))
 
 
+def migrate_to_keyed_database(
+    spark: SparkSession, data_dir: str, database: JdbcStore | None = None
+) -> DataFrame:
+    """Move the warehouse into a database with keys and widths, and report on each column."""
+    database = database or embedded_database(spark, new_folder(spark, "database"))
+    quarantine = ParquetStore(spark, new_folder(spark, "refused"))
+    migration.migrate(read_catalog(spark, data_dir), database, quarantine)
+    return migration.migration_report(database, quarantine)
+
+
 def _loader(spark: SparkSession, data_dir: str, warehouse: TableStore) -> loading.WarehouseLoader:
     lake, folder = read_lake(spark, data_dir), new_folder(spark, "loads")
     return loading.WarehouseLoader(lake, warehouse, folder, spark.sparkContext.sparkUser())
