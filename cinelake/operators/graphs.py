@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.operators.joins import lookup, shuffle_partitions
+from cinelake.operators.joins import lookup, salted_lookup, shuffle_partitions
 from cinelake.scratch import materialize
 
 EDGES_PER_PART = 100_000
@@ -65,7 +65,8 @@ def _lowest_roots(links: DataFrame) -> DataFrame:
 
 def _skip_to_grandparents(links: DataFrame) -> DataFrame:
     above = _lowest_roots(links).withColumnRenamed("node", "root")
-    return lookup(links, above, ["root"], "left").select(
+    # In the end, all nodes of a component hang under one root.
+    return salted_lookup(links, above, ["root"], "left").select(
         "node",
         F.coalesce("lowest", "root").alias("root"),
         F.col("lowest").isNotNull().alias("moved"),

@@ -11,6 +11,8 @@ TILE_ROWS = 1000
 HOT_KEYS = 10_000
 ROWS_PER_SALT = 100
 FILTER_WORDS = 2**21
+# With more keys than this, the filter lets over half of all strangers pass.
+FILTER_KEYS = 32 * FILTER_WORDS
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -53,7 +55,7 @@ def salted_lookup(
     every part. Any other key holds at most one in ``HOT_KEYS`` rows.
     """
     salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(shuffle_partitions(rows)))
-    key_hash = F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))
+    key_hash = _key_hash(rows, keys)
     hot = materialize(
         rows.groupBy(key_hash.alias("_hot"))
         .count()
@@ -80,20 +82,29 @@ def counted_lookup(
     how: str = "inner",
     max_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
-    """Count a narrow ``table``; broadcast it up to ``max_rows``, and else join it with salts."""
+    """Count a narrow ``table``; broadcast it up to ``max_rows``, and else join it with salts.
+
+    A semi or anti join then shuffles only the rows that :func:`may_match`, as long as that pays.
+    """
     table, size = materialize_counted(table)
     if size <= max_rows:
         return lookup(rows, F.broadcast(table), keys, how)
-    return salted_lookup(rows, table, keys, how)
+    if size > FILTER_KEYS or how not in ("left_semi", "left_anti"):
+        return salted_lookup(rows, table, keys, how)
+    joined = salted_lookup(may_match(rows, table, keys), table, keys, how)
+    return joined if how == "left_semi" else joined.union(may_match(rows, table, keys, how))
 
 
-def may_match(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Drop, without a shuffle, most ``rows`` whose ``key`` is not in ``wanted``, and no others.
+def may_match(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str = "left_semi"
+) -> DataFrame:
+    """Drop, without a shuffle, most ``rows`` whose ``keys`` are not in ``wanted``, and no others.
 
     This is a Bloom filter of at most ``FILTER_WORDS`` 64-bit words, so it can be broadcast however
     many keys are wanted. Up to twenty million of them, it lets about one stranger in twenty pass.
+    ``left_anti`` gives the dropped rows instead.
     """
-    hashed = F.xxhash64(F.col(key).cast(rows.schema[key].dataType))
+    hashed = _key_hash(rows, keys)
     word = F.pmod(hashed, F.lit(FILTER_WORDS))
     first, second, third = (
         F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(hashed, at) % 64)
@@ -102,7 +113,7 @@ def may_match(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     mask = first.bitwiseOR(second).bitwiseOR(third)
     words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
-    return rows.join(F.broadcast(words), passes, "left_semi")
+    return rows.join(F.broadcast(words), passes, how)
 
 
 def join_on_signature(
@@ -141,3 +152,8 @@ def join_on_signature(
         .where(F.col("a")[item] < F.col("b")[item])
         .select("a", "b")
     )
+
+
+def _key_hash(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A hash of ``keys`` that is the same on both sides of a join, whatever their integer types."""
+    return F.xxhash64(*(F.col(key).cast(rows.schema[key].dataType) for key in keys))

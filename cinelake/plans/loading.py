@@ -93,7 +93,7 @@ def skip_existing_ids(movies: DataFrame, warehouse: TableStore) -> DataFrame:
         for table in WAREHOUSE_TABLES
     ]
     holds = [F.bool_or(F.col("table") == table).alias(table) for table in WAREHOUSE_TABLES]
-    held = may_match(reduce(DataFrame.union, ids), movies, "id").groupBy("id").agg(*holds)
+    held = may_match(reduce(DataFrame.union, ids), movies, ["id"]).groupBy("id").agg(*holds)
     lacking = [F.when(~F.col(table).eqNullSafe(True), table) for table in WAREHOUSE_TABLES]
     return (
         movies.join(held, "id", "left")

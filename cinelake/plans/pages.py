@@ -146,7 +146,7 @@ def _without_superseded(detail_pages: DataFrame) -> DataFrame:
     """Spare the parser the fetches that a later one replaces, without shuffling any HTML."""
     keys = ["crawl_date", "movie_id"]
     fetches = detail_pages.where(succeeded()).select(*keys, *FETCH_ORDER)
-    return may_match(detail_pages, latest_per_key(fetches, keys, FETCH_ORDER), "fetch_id")
+    return may_match(detail_pages, latest_per_key(fetches, keys, FETCH_ORDER), ["fetch_id"])
 
 
 def _select(detail_pages: DataFrame, selectors: Mapping[str, Selector]) -> DataFrame:

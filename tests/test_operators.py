@@ -200,9 +200,12 @@ def test_salting_splits_a_hot_key_without_adaptive_execution(spark):
 
 def test_a_key_filter_keeps_every_wanted_row_and_few_others(spark, monkeypatch):
     monkeypatch.setattr(joins, "FILTER_WORDS", 256)
-    wanted = spark.range(-5000, 5000, 10).selectExpr("int(id) AS id")
-    passed = {key for (key,) in tuples(joins.may_match(spark.range(-5000, 5000), wanted, "id"))}
-    assert set(range(-5000, 5000, 10)) <= passed and len(passed) < 1200
+    rows, keys = spark.range(-5000, 5000), {(key,) for key in range(-5000, 5000, 10)}
+    wanted = frame(spark, "id int", keys)
+    passed = set(tuples(joins.may_match(rows, wanted, ["id"])))
+    assert keys < passed and len(passed) < 1200
+    for how, expected in (("left_semi", keys), ("left_anti", set(tuples(rows)) - keys)):
+        assert_same_rows(joins.counted_lookup(rows, wanted, ["id"], how, max_rows=0), expected)
 
 
 def test_a_value_is_carried_across_ranges_but_not_across_keys(spark):
