@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 from cinelake.llm.kernels.fuse_filter import FuseFilter
 from cinelake.llm.rows import IDENTITY, elect_keepers, text_hash
 from cinelake.llm.text import collapse_space
-from cinelake.operators.joins import counted_lookup, salted_lookup, shuffle_partitions
+from cinelake.operators.joins import counted_lookup, may_match, salted_lookup, shuffle_partitions
 from cinelake.scratch import materialize, materialize_counted, new_folder, stage
 
 KEYS_PER_TASK = 2**20
 
-_ENTRIES = "digest binary, text_hash bigint, doc_id bigint"
+_ENTRIES = "bucket bigint, digest binary, text_hash bigint, doc_id bigint"
 _FILTERS = "bucket bigint, seed bigint, segment bigint, cells binary"
 
 
@@ -94,7 +94,7 @@ def screen(digests: DataFrame, size: int, snapshot: Snapshot) -> DataFrame:
     every_slice = F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))
     filters = snapshot.filters.withColumn("slice", every_slice)
     together = probes.groupBy("bucket", "slice").cogroup(filters.groupBy("bucket", "slice"))
-    return together.applyInArrow(_positives, "digest binary")
+    return together.applyInArrow(_positives, "bucket bigint, digest binary")
 
 
 def _digest(normalised: Column) -> Column:
@@ -126,9 +126,10 @@ def _seal(docs: DataFrame, digests: DataFrame, folder: str) -> Snapshot:
     entries, size = materialize_counted(
         digests.groupBy("digest", "text_hash").agg(F.min("doc_id").alias("doc_id"))
     )
-    entries.write.parquet(f"{folder}/entries")
     buckets = max(math.ceil(size / KEYS_PER_TASK), shuffle_partitions(docs))
-    keys = _bucketed(entries, buckets).select("bucket", "key")
+    entries = _bucketed(entries, buckets)
+    entries.drop("key").hint("rebalance", "bucket").write.parquet(f"{folder}/entries")
+    keys = entries.select("bucket", "key")
     filters = keys.groupBy("bucket").applyInArrow(_build_filter, _FILTERS)
     filters.withColumn("buckets", F.lit(buckets)).write.parquet(f"{folder}/filters")
     return open_snapshot(docs, folder)
@@ -145,7 +146,13 @@ def _positives(probes: pa.Table, filters: pa.Table) -> pa.Table:
     for row in filters.to_pylist():
         stored = FuseFilter(row["seed"], row["segment"], np.frombuffer(row["cells"], np.uint8))
         passing |= stored.may_contain(probes["key"].to_numpy())
-    return probes.select(["digest"]).filter(passing)
+    return probes.select(["bucket", "digest"]).filter(passing)
+
+
+def _stored_entries(digests: DataFrame, size: int, snapshot: Snapshot) -> DataFrame:
+    """The snapshot's entries for these digests. Few others take part in the shuffle."""
+    positives, key = materialize(screen(digests, size, snapshot)), ["bucket", "digest"]
+    return materialize(may_match(snapshot.entries, positives, key).join(positives, key))
 
 
 def _fetch_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -159,7 +166,7 @@ def _fetch_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 def _match_batch(batch: DataFrame, digests: DataFrame, snapshots: Sequence[Snapshot]) -> DataFrame:
     """Add ``keep_id`` to the batch's ``digests``, and whether that document is a ``stored`` one."""
     counts, size = materialize_counted(digests.groupBy("digest").count())
-    hits = [materialize(old.entries.join(screen(counts, size, old), "digest")) for old in snapshots]
+    hits = [_stored_entries(counts, size, old) for old in snapshots]
     repeated = counts.where(F.col("count") > 1).select("digest")
     suspect = reduce(DataFrame.union, (found.select("digest") for found in hits), repeated)
     variants = digests.select("digest", "text_hash").distinct()

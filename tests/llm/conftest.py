@@ -1,5 +1,9 @@
+import os
+from pathlib import Path
+
 import pytest
 
+from cinelake.llm.queries import TOKENIZER_FILE
 from tests.llm.corpus import awkward_documents, documents
 from tests.support import read_rows
 
@@ -27,3 +31,10 @@ def sample_rows(sample_dir):
 @pytest.fixture(scope="session")
 def sample_quality(sample_dir):
     return {row["doc_id"]: row["quality"] for row in read_rows(sample_dir, "labels")}
+
+
+@pytest.fixture(scope="session")
+def tokenizer_file():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip(f"set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}")
+    return Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)

@@ -1,6 +1,4 @@
-import os
 from hashlib import sha256
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +13,6 @@ from tests.llm.corpus import words_of
 from tests.support import assert_same_rows, frame, tuples
 
 
-@pytest.fixture(scope="module")
-def tokenizer_file():
-    return Path(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE)
-
-
 @pytest.fixture(scope="module")
 def library(tokenizer_file):
     return Tokenizer.from_file(str(tokenizer_file))
@@ -92,5 +85,5 @@ def test_a_tokenizer_that_keeps_white_space_is_refused(tokenizer_file):
         bpe.load_model(tokenizer_file.with_name("byte_bpe_50k.json"))
 
 
-def test_no_documents_give_no_rows(no_documents):
-    assert queries.standard_tokens(no_documents).isEmpty()
+def test_no_documents_give_no_rows(no_documents, tokenizer_file):
+    assert queries.standard_tokens(no_documents, str(tokenizer_file.parent)).isEmpty()

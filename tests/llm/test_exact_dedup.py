@@ -59,7 +59,7 @@ def test_a_new_batch_is_screened_by_a_stored_snapshot(spark, tmp_path, monkeypat
     strangers = spark.range(5000).selectExpr("unhex(sha2(string(id), 256)) AS digest")
     probes = strangers.union(snapshot.entries.select("digest"))
     positives = screen(probes, 5002, snapshot).collect()
-    assert set(snapshot.entries.select("digest").collect()) <= set(positives)
+    assert set(snapshot.entries.select("bucket", "digest").collect()) <= set(positives)
     assert len(positives) < 50
 
 

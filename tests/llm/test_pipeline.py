@@ -8,6 +8,8 @@ from cinelake.scratch import stage
 from tests.llm.corpus import DOCUMENTS, LABELS, as_documents, junk, prose
 from tests.support import tuples, write_table
 
+pytestmark = pytest.mark.usefixtures("tokenizer_file")
+
 CLEAN, JUNK, COPY, NEAR_COPY = range(121), range(121, 181), 181, 182
 
 
