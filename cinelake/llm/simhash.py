@@ -35,7 +35,7 @@ MAX_TREE_SAMPLE = 2**21
 _HALVES = (2**32 - 1, ALL_BITS - (2**32 - 1))
 _SAMPLE_PER_SHARD = 32
 _SMALLEST_SHARD = 512
-_BATCHES_PER_SEARCH = 64
+_BATCHES_PER_DESCENT = 16
 _HASHES_AT_ONCE = 2**15
 
 
@@ -123,12 +123,17 @@ def _majority_bits(hashes: pa.Array) -> pa.Array:
     return pa.array(np.packbits(2 * votes > np.diff(offsets)[:, None]).view("<i8"))
 
 
+def _gathered(parts: Iterator[np.ndarray]) -> Iterator[np.ndarray]:
+    """Several batches at a time, since a descent pays for each node however few points reach it."""
+    while gathered := list(islice(parts, _BATCHES_PER_DESCENT)):
+        yield np.concatenate(gathered)
+
+
 def _place(
     tops: Sequence[VantageTree], batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Send fingerprints home, and to the lower shards in reach: a pair needs only one visit."""
-    for batch in batches:
-        points = batch["fingerprint"].to_numpy().view(np.uint64)
+    for points in _gathered(batch["fingerprint"].to_numpy().view(np.uint64) for batch in batches):
         for half, top in enumerate(tops):
             homes = np.empty(len(points), np.int32)
             for shard, members in top.descend(points, nearby=False):
@@ -169,5 +174,5 @@ def _search_shards(
             residents = np.concatenate(list(parts))
             shard = Neighbourhood(residents, _metrics(half, max_distance), max_distance)
             yield links(shard, residents)
-        while visitors := list(islice(parts, _BATCHES_PER_SEARCH)):
-            yield links(shard, np.concatenate(visitors))
+        for visitors in _gathered(parts):
+            yield links(shard, visitors)
