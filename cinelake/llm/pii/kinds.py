@@ -74,6 +74,8 @@ _DIGIT = "[0-9]"
 _MAILBOX = "[A-Za-z0-9._%+-]"
 _ALONE = r"(?<![\w+.()-])(?<![0-9)] )"
 _AT, _DOT = r" ?[\[(]at[\])] ?", r"(?: ?[\[(]dot[\])] ?|\.)"
+_MIXED = "(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])"
+_ASSIGNED = r"(?<=[:=] ?[\"']?)[\w!#$%&*+-]{6,}+"
 _TITLES = "Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sr|Sra"
 _NAME_PART = r"\p{Lu}\p{Ll}++"
 _STREETS = "Street|St|Avenue|Ave|Road|Rd|Lane|Ln|Drive|Boulevard|Blvd|Court|Way"
@@ -169,7 +171,10 @@ KINDS = (
     Kind(
         "secret",
         finders=(
-            Finder(r"(?<![\w-])(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[\w-]{20,}+", _DIGIT),
+            Finder(
+                rf"(?<![\w-])(?:{_MIXED}(?:[\w-]{{20,}}+|{_ASSIGNED})|AKIA[A-Z]{{16}}\b)",
+                trigger=f"{_DIGIT}|AKIA",
+            ),
         ),
         typical=r"\A(?:[0-9a-f]{32,}+|[A-Z0-9]{20}|(?:[a-z]{2,6}[_-]){1,2}[A-Za-z0-9]{20,}+)\z",
         atypical=r"(?:[_-][a-z]{3,}+){3}",

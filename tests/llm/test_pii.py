@@ -76,12 +76,15 @@ def test_the_classifier_adds_spans_and_leaves_lookalikes(spark, model):
         "They live at 12 Elm Street": "They live at [ADDRESS]",
         "SSN: 078-05-1120": "SSN: [ACCOUNT]",
         f'token = "{"0123abcd" * 5}"': 'token = "[SECRET]"',
+        "log in with password=hunter22! now": "log in with password=[SECRET] now",
+        f"use AKIA{'MADEUPXX' * 2}.": "use [SECRET].",
         "visa card 4111 1111 1111 1112": "visa card [CARD]",
         "😀 host 2001:db8::8a2e:7334 and 10.0.0.1@x.org!": "😀 host [IP] and [EMAIL]!",
     }
     harmless = [
         "Licensed under the GNU General Public License, version 3.",
         "The The The Of Of Of, at 12:30:45 in 1999 2000 2001 2002",
+        "colour=ff00aa and size: 1080px",
         "order 0000 1234 5678 9011 of version 10.300.1.2",
         "",
         None,
