@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2**22
+BLOCK_BYTES = 2**21
 BLOCK_ROWS = 2**14
 
 
@@ -21,6 +21,8 @@ def blocks(
         stop = min(max(fitting, start + 1), start + max_rows)
         yield slice(start, stop)
         start = stop
+    # A worker outlives its task, and Arrow's allocator would keep the largest block's memory.
+    pa.default_memory_pool().release_unused()
 
 
 def plain_texts(texts: pa.Array) -> pa.StringArray:

@@ -1,6 +1,7 @@
 """Exact word counts over a whole corpus, and its commonest words."""
 
 from collections.abc import Iterator
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,20 +12,13 @@ from cinelake.llm.kernels.blocks import blocks, split_words
 from cinelake.scratch import stage
 
 # Larger blocks repeat fewer words, and so send less to the shuffle.
-COUNTING_BYTES = 2**24
+COUNTING_BYTES = 2**23
 
 
 def count_words(docs: DataFrame, lower: bool) -> DataFrame:
     """A stored table of every ``word`` and its ``count``, with A to Z lower-cased if ``lower``."""
-
-    def block_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in blocks(batch["text"], COUNTING_BYTES):
-                texts = batch["text"][block]
-                found, _ = split_words(pc.ascii_lower(texts) if lower else texts)
-                yield pa.record_batch(found.value_counts().flatten(), ["word", "count"])
-
-    partial_counts = docs.select("text").mapInArrow(block_counts, "word string, count bigint")
+    counter = partial(_batch_counts, lower=lower)
+    partial_counts = docs.select("text").mapInArrow(counter, "word string, count bigint")
     return stage(partial_counts.groupBy("word").agg(F.sum("count").alias("count")), "words")
 
 
@@ -39,3 +33,16 @@ def commonest_words(counts: DataFrame, limit: int) -> pa.Table:
             least, found = 2**octave, found + size
     leading = repeated.where(F.col("count") >= least)
     return leading.orderBy(F.desc("count"), "word").limit(limit).toArrow()
+
+
+def _batch_counts(batches: Iterator[pa.RecordBatch], lower: bool) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block in blocks(batch["text"], COUNTING_BYTES):
+            yield _block_counts(batch["text"][block], lower)
+
+
+def _block_counts(texts: pa.Array, lower: bool) -> pa.RecordBatch:
+    """Splitting needs many times a text's size, so it goes in smaller parts than counting."""
+    parts = (pc.ascii_lower(texts[part]) if lower else texts[part] for part in blocks(texts))
+    found = pa.chunked_array([split_words(part)[0] for part in parts])
+    return pa.record_batch(found.value_counts().flatten(), ["word", "count"])
