@@ -124,9 +124,11 @@ def _points(docs: DataFrame, dimensions: Sequence[Column | str], payload: Column
 
 def _at_root(points: DataFrame, heavy_texts: DataFrame, shards: int) -> DataFrame:
     tie = F.when(F.col("heavy"), F.xxhash64("text_hash", "doc_id")).otherwise(F.col("text_hash"))
+    # Always 0. With a literal, Spark would see no key in the join to the root's cut.
+    root = (F.col("text_hash") % 1).cast("int")
     return (
         points.join(heavy_texts, "text_hash", "left")
-        .withColumns({"tie": tie, "shard": F.lit(0), "leaves": F.lit(shards)})
+        .withColumns({"tie": tie, "shard": root, "leaves": F.lit(shards)})
         .drop("doc_id", "text_hash", "heavy")
     )
 
