@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinelake.functions.fields import NOT_AVAILABLE
-from cinelake.operators.joins import counted_lookup
+from cinelake.operators.joins import may_match
 from cinelake.operators.sequences import number_rows
 from cinelake.schemas import TABLES, WAREHOUSE_TABLES
 from cinelake.scratch import materialize
@@ -179,9 +179,8 @@ def publish_additions(catalog: Catalog, path: str, refresh: int, msg_key: str |
     published = _published(catalog.movies.sparkSession, path)
     served = published.read().where(F.col("refresh") != refresh).select("movie_id").distinct()
     unserved = materialize(catalog.movies.select("movie_id").join(served, "movie_id", "left_anti"))
-    gained = Catalog._make(
-        counted_lookup(rows, unserved, ["movie_id"], "left_semi") for rows in catalog
-    )
+    likely = Catalog._make(may_match(rows, unserved, ["movie_id"]) for rows in catalog)
+    gained = likely._replace(movies=likely.movies.join(unserved, "movie_id"))
     published.overwrite(_for_publishing(gained, refresh, msg_key))
 
 
