@@ -40,7 +40,7 @@ COMMON_WORDS = 2**18
 # Added to the count of every word, and of the unknown word.
 PSEUDO_COUNT = 0.5
 
-_TILES = "shard int, gaps array<int>, counts array<bigint>"
+_TILES = "shard int, cells bigint, gaps binary, counts binary"
 _TILES_PER_SUM = 256
 _STEPS_PER_SWEEP = 3
 _PARTIAL_SCORES = (

@@ -1,13 +1,14 @@
 """Exchange clustering of words (Kneser and Ney, 1993) on one shard of their bigram counts."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cinelake.llm.kernels.blocks import as_lists, bytes_of, offsets_of
+from cinelake.llm.kernels.blocks import bytes_of
 
 # The unit, and the class, that stands before and after each text.
 BOUNDARY = 0
@@ -51,16 +52,17 @@ def bigrams(items: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def count_tiles(units: Units, first: np.ndarray, second: np.ndarray) -> pa.RecordBatch:
-    """One tile per shard, which counts the followers and the predecessors of each of its units."""
+    """One tile per shard: a list of followers for each of its units, then one of predecessors."""
     size = len(units)
     pairs, counts = np.unique(first * size + second, return_counts=True)
     first, second = np.divmod(pairs, size)
     slots, shards = np.divmod(np.concatenate([first, second]), units.shards)
-    lists = 2 * slots + np.repeat([0, 1], len(pairs))
+    lists = slots + np.repeat([0, UNITS_PER_SHARD], len(pairs))
     cells = lists * size + np.concatenate([second, first])
     order = np.argsort(shards * (2 * UNITS_PER_SHARD * size) + cells)
-    offsets = offsets_of(np.bincount(shards, minlength=units.shards))
-    return _pack(np.arange(units.shards), offsets, cells[order], np.tile(counts, 2)[order])
+    borders = np.cumsum(np.bincount(shards, minlength=units.shards))[:-1]
+    cells, counts = (np.split(values[order], borders) for values in (cells, np.tile(counts, 2)))
+    return _pack(range(units.shards), cells, counts)
 
 
 def add_tiles(units: Units, batches: Iterator[pa.RecordBatch]) -> pa.RecordBatch:
@@ -69,7 +71,7 @@ def add_tiles(units: Units, batches: Iterator[pa.RecordBatch]) -> pa.RecordBatch
     for shard, cells, counts in _unpack(batches):
         total[cells] += counts
     cells = np.flatnonzero(total)
-    return _pack(np.array([shard]), np.array([0, len(cells)]), cells, total[cells])
+    return _pack([shard], [cells], [total[cells]])
 
 
 def class_bigrams(
@@ -78,10 +80,9 @@ def class_bigrams(
     """How often, in these tiles, a unit of each of ``size`` classes precedes one of each."""
     total = np.zeros(size * size)
     for shard, cells, counts in _unpack(batches):
-        lists, neighbours = np.divmod(cells, len(units))
-        following = lists % 2 == 0
-        own = classes[shard :: units.shards][lists[following] // 2]
-        pairs = own * size + classes[neighbours[following]]
+        following = slice(np.searchsorted(cells, UNITS_PER_SHARD * len(units)))
+        slots, neighbours = np.divmod(cells[following], len(units))
+        pairs = (classes[shard :: units.shards] * size)[slots] + classes[neighbours]
         total += np.bincount(pairs, counts[following], len(total))
     return total.reshape(size, size)
 
@@ -99,7 +100,7 @@ def exchange(
         lists, neighbours = np.divmod(cells, len(units))
         starts = np.searchsorted(lists, np.arange(2 * UNITS_PER_SHARD + 1))
         for slot, unit in enumerate(range(shard, len(units), units.shards)):
-            after, before = (slice(*starts[at : at + 2]) for at in (2 * slot, 2 * slot + 1))
+            after, before = (slice(*starts[at : at + 2]) for at in (slot, UNITS_PER_SHARD + slot))
             if unit == BOUNDARY or after.start == after.stop:
                 continue
             followers, predecessors = (
@@ -147,17 +148,27 @@ def _n_log_n(counts: np.ndarray) -> np.ndarray:
 
 
 def _pack(
-    shards: np.ndarray, offsets: np.ndarray, cells: np.ndarray, counts: np.ndarray
+    shards: Sequence[int], cells: Sequence[np.ndarray], counts: Sequence[np.ndarray]
 ) -> pa.RecordBatch:
-    """Tiles hold the gaps between their sorted cells, which compress far better than the cells."""
-    gaps = np.diff(cells, prepend=0)
-    firsts = offsets[:-1][np.diff(offsets) > 0]
-    gaps[firsts] = cells[firsts]
-    columns = [np.int32(shards), as_lists(offsets, pa.array(gaps, pa.int32()))]
-    return pa.record_batch([*columns, as_lists(offsets, counts)], ["shard", "gaps", "counts"])
+    """Tiles hold the gaps between their sorted cells, which compress far better than the cells.
+
+    As bytes they pass through Spark whole, where arrays would be converted number by number.
+    """
+    compress = partial(pa.compress, codec="zstd", asbytes=True)
+    return pa.record_batch(
+        {
+            "shard": pa.array(shards, pa.int32()),
+            "cells": [len(own) for own in cells],
+            "gaps": [compress(np.diff(own, prepend=0).astype("<i4")) for own in cells],
+            "counts": [compress(own.astype("<i8")) for own in counts],
+        }
+    )
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     for batch in batches:
-        for shard, gaps, counts in zip(batch["shard"].to_pylist(), batch["gaps"], batch["counts"]):
-            yield shard, np.cumsum(gaps.values.to_numpy(), dtype=np.int32), counts.values.to_numpy()
+        for row in zip(*batch.select(["shard", "cells", "gaps", "counts"]).columns):
+            shard, size, gaps, counts = (value.as_py() for value in row)
+            gaps = np.frombuffer(pa.decompress(gaps, 4 * size, "zstd"), "<i4")
+            counts = np.frombuffer(pa.decompress(counts, 8 * size, "zstd"), "<i8")
+            yield shard, np.cumsum(gaps, dtype=np.int32), counts
