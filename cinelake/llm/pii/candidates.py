@@ -72,7 +72,7 @@ def _propose(text: Column, number: int, finder: Finder) -> Column:
                 (end - F.length(value)).alias("start"),
                 F.lit(number).alias("kind"),
                 end.alias("end"),
-                piece["checked"].eqNullSafe(True).alias("certain"),
+                (piece["checked"].eqNullSafe(True) & finder.decisive).alias("certain"),
                 _votes(KINDS[number], piece).alias("votes"),
                 F.array(*traits).alias("traits"),
             ),

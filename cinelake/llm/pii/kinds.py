@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 class Finder:
     """Proposes the leftmost matches of ``pattern``, in texts where ``trigger`` occurs.
 
-    A match that passes ``check`` is personal data for certain. Any other is left to the classifier,
-    if it has ``min_length`` characters.
+    A match that passes a ``decisive`` ``check`` is personal data for certain. Any other is left to
+    the classifier, if it has ``min_length`` characters.
     """
 
     pattern: str
     trigger: str
     check: Callable[[Column], Column] | None = None
     min_length: int = 1
+    decisive: bool = True
 
 
 @dataclass(frozen=True)
@@ -73,6 +74,7 @@ def _is_phone(value: Column) -> Column:
 _DIGIT = "[0-9]"
 _MAILBOX = "[A-Za-z0-9._%+-]"
 _ALONE = r"(?<![\w+.()-])(?<![0-9)] )"
+_PHONE_BEFORE_A_NUMBER = r"\+[0-9]{1,3} \([0-9]{2,5}\) ?[0-9]{3,4}[ .-][0-9]{4}(?= [0-9])"
 _AT, _DOT = r" ?[\[(]at[\])] ?", r"(?: ?[\[(]dot[\])] ?|\.)"
 _MIXED = "(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])"
 _ASSIGNED = r"(?<=[:=] ?[\"']?)[\w!#$%&*+-]{6,}+"
@@ -124,8 +126,17 @@ KINDS = (
     ),
     Kind(
         "card",
-        finders=(Finder(r"[0-9](?:[\x20-]?[0-9])++", _DIGIT, _is_card, min_length=13),),
-        typical=r"\A(?:[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{4} [0-9]{6} [0-9]{5})\z",
+        finders=(
+            Finder(r"[0-9](?:[\x20-]?[0-9])++", _DIGIT, _is_card, min_length=13),
+            # A card beside another number, with which the first pattern runs it together.
+            Finder(
+                r"(?<![0-9])[0-9]{15,16}+(?= [0-9])|(?<=[0-9] )[0-9]{15,16}+(?![0-9])",
+                _DIGIT,
+                _is_card,
+                decisive=False,
+            ),
+        ),
+        typical=r"\A(?:[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{4} [0-9]{6} [0-9]{5})\z",
         atypical=r"\A(?:[0-9]{1,3}[ -]|(?:(?:19|20)[0-9]{2}[ -]){3}|.{24})|0{8}",
         keys=r"\A(?:[0-14]|[0-9]{2})",
         # Leading digits of the large card issuers; and digits that no bank card starts with.
@@ -139,7 +150,7 @@ KINDS = (
             Finder(r"\+[0-9][\x20().0-9-]+[0-9]", r"\+", _is_phone, min_length=8),
             Finder(
                 rf"{_ALONE}(?:\([0-9]{{2,5}}\) ?|[0-9]{{3,5}}[ ./-])[0-9]{{3,4}}[ .-][0-9]{{4}}"
-                r"(?![ .-]?[0-9])",
+                rf"(?![ .-]?[0-9])|{_PHONE_BEFORE_A_NUMBER}",
                 _DIGIT,
             ),
         ),

@@ -58,17 +58,20 @@ def fit_on_candidates(candidates: DataFrame) -> SpanModel:
     accuracies, weights = {}, {}
     for number, kind in enumerate(KINDS):
         own = [pattern for pattern in patterns if pattern["kind"] == number]
-        estimated = estimate_accuracies(own)
+        estimated = estimate_accuracies(own, most_trusted=LABELERS.index("checksum"))
         accuracies[kind.name] = dict(zip(LABELERS, estimated))
         weights[kind.name] = _fit_classifier(own, estimated)
     return SpanModel(accuracies, weights)
 
 
-def estimate_accuracies(patterns: Sequence[Row]) -> list[float]:
+def estimate_accuracies(patterns: Sequence[Row], most_trusted: int | None = None) -> list[float]:
     """How often each labeler is right when it votes, by expectation-maximisation.
 
     This is the model of Dawid and Skene (1979) with one accuracy per labeler. Only agreement can
     show who is right, so candidates with a single vote take no part.
+
+    A labeler that nearly always says yes looks flawless beside one that tells lookalikes apart. To
+    rule that reading out, the labeler ``most_trusted`` is held to be as accurate as any other.
     """
     patterns = [p for p in patterns if sum(vote != 0 for vote in p["votes"]) > 1]
     accuracies, rate = [_PRIOR_ACCURACY] * len(LABELERS), 0.5
@@ -78,6 +81,8 @@ def estimate_accuracies(patterns: Sequence[Row]) -> list[float]:
         rate = (personal + 1) / (sum(p["count"] for p in patterns) + 2)
         before = accuracies
         accuracies = [_accuracy(at, patterns, beliefs) for at in range(len(LABELERS))]
+        if most_trusted is not None:
+            accuracies[most_trusted] = max(accuracies)
         if math.dist(before, accuracies) < _TOLERANCE:
             break
     return accuracies

@@ -95,6 +95,28 @@ def test_the_classifier_adds_spans_and_leaves_lookalikes(spark, model):
     assert texts == [*masked.values(), *harmless]
 
 
+def test_serial_numbers_that_fail_the_checksum_are_not_taken_for_cards(spark):
+    chance = random.Random(0)
+    serials = [f"{chance.randrange(10**16):016}" for _ in range(300)]
+    cards = filter(is_card, (f"4{chance.randrange(10**15):015}" for _ in range(3000)))
+    numbers = [*serials, *cards]
+    found = detect_pii(documents(spark, as_documents(f"see {number} there" for number in numbers)))
+    flagged = [bool(spans) for _, spans in sorted(tuples(found))]
+    assert flagged == [is_card(number) for number in numbers]
+
+
+def test_numbers_that_stand_side_by_side_are_told_apart(spark, model):
+    masked = {
+        "a 2353820953013740 4111111111111111 b": "a 2353820953013740 [CARD] b",
+        "a 4111111111111111 5555555555554444 b": "a [CARD] [CARD] b",
+        "a +1 (202) 555-0143 10.20.30.40 b": "a [PHONE] [IP] b",
+    }
+    docs = documents(spark, as_documents(masked))
+    redacted = sorted(tuples(redact_documents(docs, model), "doc_id", "text"))
+    assert redacted == list(enumerate(masked.values()))
+    assert_same_rows(certain_of(detect_pii(docs, model)), enumerate(map(certain_spans, masked)))
+
+
 def test_agreement_alone_reveals_how_reliable_the_labelers_are():
     chance, truth = random.Random(0), [0.95, 0.6, 0.8, 0.7]
 
