@@ -5,8 +5,9 @@ sample for the remaining 0.3. Each document draws a uniform number ``u`` and has
 probability ``p``. The sample is the documents of lowest rank ``odds(u) / odds(p)``, and its size is
 fixed beforehand, so the mix does not scatter around the targets as coin flips would.
 
-Only sizes and ranks are shuffled, by range, so a source of any size is spread over all tasks. What
-comes out is one rank cutoff per source, which the documents then meet where they lie.
+Sizes and ranks are shuffled by range, so a source of any size is spread over all tasks. What comes
+out is one rank cutoff per source, which the documents then meet where they lie. The only texts that
+move are those of rows equal in id and text, which must be numbered to be drawn apart.
 """
 
 from typing import Literal
@@ -14,6 +15,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinelake.llm.rows import number_repeats
 from cinelake.llm.text import word_count
 from cinelake.operators.joins import counted_lookup, lookup
 from cinelake.operators.sequences import running_total
@@ -45,8 +47,8 @@ def mix_sources(
     ``documents`` has as many as the chances add up to, and meets the target only on average.
 
     Null is a source like any other. A source without a positive weight and a document without words
-    give no copy. The draw depends only on ``seed``, id and text, so reruns agree, and rows that tie
-    in rank, as repeated rows do, are drawn together. Other columns are carried along.
+    give no copy. The draw depends only on ``seed``, id and text, so reruns agree. Each occurrence
+    of a repeated row has a draw of its own. Other columns are carried along.
     """
     if share < 0 or max_repeats < 1 or not 0 <= length_tilt <= 1:
         raise ValueError("need share >= 0, max_repeats >= 1 and length_tilt from 0 to 1")
@@ -55,9 +57,9 @@ def mix_sources(
         F.struct("*").alias("row"),
         "source",
         word_count("text").alias("size"),
-        _uniform(seed).alias("draw"),
+        _uniform(F.lit(seed), "doc_id", "text").alias("draw"),
     )
-    sized = materialize(lots.drop("row"))
+    lots, sized = _without_ties(lots, materialize(lots.drop("row")))
     sources = _with_targets(_source_totals(sized, weights, amount), share, max_repeats)
     inclusion = _inclusion(_preference(), length_tilt)
     rank = F.try_divide(_odds(F.col("draw")) * (1 - inclusion), inclusion)
@@ -90,10 +92,23 @@ def repeat_copies(mixed: DataFrame) -> DataFrame:
     return mixed.withColumn("copy", F.explode(numbers))
 
 
-def _uniform(seed: int) -> Column:
-    """A number strictly between 0 and 1 that a document always draws."""
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12)
-    return (bits + 0.5) / 2.0**52
+def _uniform(*values: Column | str) -> Column:
+    """A number strictly between 0 and 1 that the same values always draw."""
+    return (F.shiftrightunsigned(F.xxhash64(*values), 12) + 0.5) / 2.0**52
+
+
+def _without_ties(lots: DataFrame, sized: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``lots`` and their narrow copy, with a new draw for each row that shares its own."""
+    tied = materialize(sized.groupBy("draw").count().where(F.col("count") > 1).select("draw"))
+    if tied.isEmpty():
+        return lots, sized
+    numbered = number_repeats(counted_lookup(lots, tied, ["draw"], "left_semi"), "draw")
+    redrawn = numbered.withColumn("draw", _uniform("draw", "occurrence"))
+    lots, sized = (
+        counted_lookup(rows, tied, ["draw"], "left_anti").union(redrawn.select(rows.columns))
+        for rows in (lots, sized)
+    )
+    return lots, materialize(sized)
 
 
 def _odds(probability: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.operators.joins import counted_lookup, salted_lookup
+from cinelake.operators.sequences import number_rows
 from cinelake.scratch import materialize
 
 # Ids may be null or repeat, so a document is known by its id and a hash of its exact text.
@@ -22,6 +23,16 @@ def in_fold(remainder: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(remainder)
 
 
+def number_repeats(rows: DataFrame, key: str) -> DataFrame:
+    """Add ``occurrence``, which counts the rows of each ``key`` from 1, however many they are.
+
+    Rows are ordered by a hash of all their columns, so reruns agree in any partitioning.
+    """
+    content = F.xxhash64(F.to_json(F.struct("*")))
+    numbered = number_rows(rows.withColumn("_content", content), [key], ["_content"], "occurrence")
+    return numbered.drop("_content")
+
+
 def elect_keepers(rows: DataFrame, group: Sequence[str]) -> DataFrame:
     """Add ``group_size``, the group's lowest id as ``first_id``, and ``kept`` on one row with it.
 

@@ -1,4 +1,4 @@
-from collections import Counter, defaultdict
+from collections import Counter
 
 import pytest
 
@@ -24,19 +24,19 @@ def expected_targets(sizes):
 
 
 def assert_meets_targets(mixed):
-    sizes, taken, units = Counter(), Counter(), defaultdict(Counter)
+    sizes, taken, largest = Counter(), Counter(), Counter()
     for row in mixed:
         assert row.size == len(words_of(row.text)) and row.taken == row.copies * row.size
         assert 0 <= row.copies <= (3 if row.size else 0)
         sizes[row.source] += row.size
         taken[row.source] += row.taken
-        units[row.source][row.doc_id, row.text] += row.size
+        largest[row.source] = max(largest[row.source], row.size)
     targets = expected_targets(sizes)
     for row in mixed:
         assert row.source_size == sizes[row.source]
         assert row.target == pytest.approx(targets[row.source])
     for source, target in targets.items():
-        assert abs(taken[source] - target) <= max(units[source].values()) / 2 + 1e-6
+        assert abs(taken[source] - target) <= largest[source] / 2 + 1e-6
 
 
 def test_each_source_ends_within_half_a_document_of_its_target(spark, sample_rows):
@@ -56,6 +56,12 @@ def test_awkward_rows_are_mixed_alike_in_any_partitioning(awkward, awkward_rows)
     assert_same_rows(again.select("doc_id", "taken"), [(row.doc_id, row.taken) for row in rows])
 
 
+def test_a_much_repeated_row_is_drawn_occurrence_by_occurrence(spark):
+    repeated = {"doc_id": None, "text": "one and the same", "source": "a"}
+    rows = [*[repeated] * 300, *as_documents((f"the text {at}" for at in range(600)), source="b")]
+    assert_meets_targets(queries.standard_mix(documents(spark, rows)).collect())
+
+
 def test_a_sample_of_fixed_size_follows_the_unequal_chances(spark):
     rows = as_documents(["a b"] * 1500 + ["w " * 1000] * 1500, source="web")
     docs = documents(spark, [*rows, {"doc_id": -1, "text": "a", "source": "unweighted"}])
