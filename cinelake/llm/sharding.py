@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from cinelake.llm.rows import number_repeats
 from cinelake.llm.text import or_empty
 from cinelake.operators.sequences import number_rows, running_total
 from cinelake.scratch import broadcast_if_small, materialize
@@ -31,12 +32,13 @@ class ShardTree:
     dimensions: Sequence[Column | str]
     shards: int
     heavy_texts: DataFrame
+    heavy_rows: DataFrame
     levels: Sequence[DataFrame]
 
     def route(self, docs: DataFrame, *columns: Column | str) -> DataFrame:
         """The ``columns`` of every document and its ``shard``; new documents can be routed too."""
         points = _points(docs, self.dimensions, F.struct(*columns).alias("row"))
-        points = _at_root(points, self.heavy_texts, self.shards)
+        points = _divided(_at_root(points, self.heavy_texts, self.shards), self.heavy_rows)
         for cuts in self.levels:
             points = _descend(points, cuts)
         return points.select("row.*", "shard")
@@ -60,9 +62,9 @@ def fit_shard_tree(
     count as 0, and a dimension that is no number is placed by its hash.
 
     Rows that tie in a dimension are ordered by a hash of their text, so one value may fill many
-    shards. Equal texts with equal metadata stay together unless they outweigh a tenth of a shard;
-    rows that also share their id always do. A shard misses the mean size by less than the largest
-    such unit, and may be empty if there are few.
+    shards. Equal texts with equal metadata stay together unless they outweigh a tenth of a shard.
+    They are then divided by id, and one id that weighs as much is divided row by row. A shard
+    misses the mean size by less than the largest undivided unit, and may be empty if there are few.
     """
     if (target_bytes is None) == (shards is None) or (target_bytes or shards or 0) < 1:
         raise ValueError("give either target_bytes or shards, as a positive number")
@@ -73,17 +75,16 @@ def fit_shard_tree(
     widths = F.array(*(own / (whole or 1.0) for own, whole in zip(ranges, corpus_ranges)))
     shards = shards or max(1, math.ceil(total / target_bytes))
 
-    heavy_texts = broadcast_if_small(
-        points.groupBy("text_hash")
-        .agg((F.sum("size") > _LARGEST_GROUP_SHARE * total / shards).alias("heavy"))
-        .where("heavy")
-    )
-    points, levels = _at_root(points, heavy_texts, shards), []
+    heavy = (F.count("*") > 1) & (F.sum("size") > _LARGEST_GROUP_SHARE * total / shards)
+    heavy_texts = _groups_where(points, "text_hash", heavy)
+    of_heavy_texts = points.join(heavy_texts, "text_hash", "left_semi")
+    heavy_rows = _groups_where(of_heavy_texts.withColumn("tie", _row_hash()), "tie", heavy)
+    points, levels = _divided(_at_root(points, heavy_texts, shards), heavy_rows), []
     for _ in range((shards - 1).bit_length()):
         points = materialize(points)
         levels.append(broadcast_if_small(_median_cuts(points, widths)))
         points = _descend(points, levels[-1])
-    return ShardTree(dimensions, shards, heavy_texts, levels)
+    return ShardTree(dimensions, shards, heavy_texts, heavy_rows, levels)
 
 
 def assign_slots(docs: DataFrame, tree: ShardTree) -> DataFrame:
@@ -100,7 +101,7 @@ def assign_slots(docs: DataFrame, tree: ShardTree) -> DataFrame:
 def write_shards(docs: DataFrame, tree: ShardTree, folder: str) -> None:
     """Write the documents to a new ``folder``, as one Parquet file per shard, in slot order."""
     routed = tree.route(docs, *(docs[f"`{name}`"] for name in docs.drop("shard").columns))
-    in_order = routed.repartition(tree.shards, "shard").sortWithinPartitions(
+    in_order = routed.repartitionById(tree.shards, "shard").sortWithinPartitions(
         "shard", F.asc_nulls_last("doc_id"), _checksum()
     )
     in_order.write.partitionBy("shard").parquet(folder)
@@ -122,8 +123,16 @@ def _points(docs: DataFrame, dimensions: Sequence[Column | str], payload: Column
     return docs.select("doc_id", F.xxhash64(or_empty("text")).alias("text_hash"), place, payload)
 
 
+def _groups_where(points: DataFrame, key: str, heavy: Column) -> DataFrame:
+    return broadcast_if_small(points.groupBy(key).agg(heavy.alias("heavy")).where("heavy"))
+
+
+def _row_hash() -> Column:
+    return F.xxhash64("text_hash", "doc_id")
+
+
 def _at_root(points: DataFrame, heavy_texts: DataFrame, shards: int) -> DataFrame:
-    tie = F.when(F.col("heavy"), F.xxhash64("text_hash", "doc_id")).otherwise(F.col("text_hash"))
+    tie = F.when(F.col("heavy"), _row_hash()).otherwise(F.col("text_hash"))
     # Always 0. With a literal, Spark would see no key in the join to the root's cut.
     root = (F.col("text_hash") % 1).cast("int")
     return (
@@ -133,6 +142,15 @@ def _at_root(points: DataFrame, heavy_texts: DataFrame, shards: int) -> DataFram
     )
 
 
+def _divided(points: DataFrame, heavy_rows: DataFrame) -> DataFrame:
+    """Give each occurrence of a heavy row its own ``tie``, so that a cut can pass between them."""
+    if heavy_rows.isEmpty():
+        return points
+    numbered = number_repeats(points.join(heavy_rows, "tie", "left_semi"), "tie")
+    apart = numbered.withColumn("tie", F.xxhash64("tie", "occurrence")).drop("occurrence")
+    return points.join(heavy_rows, "tie", "left_anti").unionByName(apart)
+
+
 def _left_leaves() -> Column:
     return F.shiftright("leaves", 1)
 

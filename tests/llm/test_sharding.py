@@ -50,6 +50,14 @@ def test_a_mass_of_copies_is_divided_among_an_odd_number_of_shards(spark):
     assert bytes_by_shard(placed, rows) == {0: 1500, 1: 1500, 2: 1500}
 
 
+def test_a_much_repeated_row_does_not_overfill_its_shard(spark):
+    repeated = {"doc_id": None, "text": "copy", "source": "web"}
+    rows = [*[repeated] * 700, *as_documents((f"{at:04}" for at in range(200)), source="web")]
+    docs = documents(spark, rows)
+    placed = assign_slots(docs, fit_shard_tree(docs, ["source"], shards=3)).collect()
+    assert bytes_by_shard(placed, rows) == {0: 1500, 1: 1500, 2: 1500}
+
+
 def test_every_awkward_row_gets_a_slot(awkward, awkward_rows):
     extremes = F.when(F.col("doc_id") < 5, float("nan")).otherwise(float("-inf"))
     tree = fit_shard_tree(awkward, ["n_chars", "lang", "doc_id", extremes], shards=4)
