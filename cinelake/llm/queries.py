@@ -27,10 +27,13 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents, spread over all cores even if they are one small file."""
+    """The documents, spread over all cores even if their files have fewer row groups than that."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
     cores = spark.sparkContext.defaultParallelism
-    return docs.repartition(cores) if docs.rdd.getNumPartitions() < cores else docs
+    if len(docs.inputFiles()) >= cores:
+        return docs
+    busy_tasks = docs.select(F.spark_partition_id()).distinct().count()
+    return docs.repartition(cores) if busy_tasks < cores else docs
 
 
 def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
