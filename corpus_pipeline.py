@@ -6,6 +6,9 @@ return the columns of ``documents`` and no others. ``sf_dir`` holds ``documents.
 ``labels.parquet``.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cinelake.llm import queries
@@ -15,6 +18,8 @@ from cinelake.llm.quality_classifier import classify_quality
 from cinelake.llm.rows import keep_rows
 from cinelake.llm.simhash import find_near_copies
 from cinelake.scratch import stage
+from cinelake.session import build_session
+from cinelake.sources import files
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,5 +65,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run all stages as one Spark application, and write the tokens as Parquet."""
+    parser = ArgumentParser(description="Turn a folder of raw documents into token ids.")
+    parser.add_argument("corpus", help="folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the tokens")
+    args, spark = parser.parse_args(argv), build_session()
+    if files.exists(spark, args.output):
+        parser.error(f"{args.output} already exists")
+    run(spark, args.corpus).write.parquet(args.output)
+
+
 def _as_documents(rows: DataFrame) -> DataFrame:
     return rows.select(*(name for name in queries.DOCUMENT_COLUMNS if name in rows.columns))
+
+
+if __name__ == "__main__":
+    main()
