@@ -25,7 +25,7 @@ def corpus_dir(tmp_path_factory):
     return str(folder)
 
 
-def test_each_stage_takes_effect(spark, corpus_dir, monkeypatch):
+def test_each_stage_takes_effect(spark, corpus_dir, tmp_path, monkeypatch):
     ids = []
 
     def recorded(rows, name):
@@ -34,7 +34,8 @@ def test_each_stage_takes_effect(spark, corpus_dir, monkeypatch):
         return stored
 
     monkeypatch.setattr(corpus_pipeline, "stage", recorded)
-    result = corpus_pipeline.run(spark, corpus_dir)
+    corpus_pipeline.main([corpus_dir, f"{tmp_path}/tokens"])
+    result = spark.read.parquet(f"{tmp_path}/tokens")
     good, distinct, far_apart, mixed, encoded = ids
     assert good == Counter([*CLEAN, COPY, NEAR_COPY])
     assert distinct == Counter([*CLEAN, NEAR_COPY])
@@ -45,6 +46,12 @@ def test_each_stage_takes_effect(spark, corpus_dir, monkeypatch):
     assert all(0 < 4 * row.n_tokens == len(row.token_ids) for row in result.collect())
 
 
+def test_an_existing_output_is_refused_before_any_work(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        corpus_pipeline.main([f"{tmp_path}/no corpus", str(tmp_path)])
+    assert "already exists" in capsys.readouterr().err
+
+
 @pytest.mark.parametrize("table", ["awkward", "no_documents"])
 @pytest.mark.parametrize("name, apply", corpus_pipeline.STAGES)
 def test_a_stage_takes_any_table_of_documents(spark, request, corpus_dir, table, name, apply):
