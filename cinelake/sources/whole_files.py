@@ -41,6 +41,8 @@ def _skipped_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, int,
     while listing.hasNext():
         status = listing.next()
         path = status.getPath().toUri().getPath()
-        if not status.getLen() or _HIDDEN.search(path, len(prefix)):
+        if not status.getLen():
+            yield path, status.getModificationTime(), ""
+        elif _HIDDEN.search(path, len(prefix)):
             body = files.read_file(spark, status.getPath().toString()).decode(errors="replace")
             yield path, status.getModificationTime(), body
