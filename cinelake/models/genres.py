@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.fields import NOT_AVAILABLE, distinct_words
 from cinelake.models.traits import split_by_id
-from cinelake.operators.joins import counted_lookup, lookup
+from cinelake.operators.joins import counted_lookup
 from cinelake.plans.search import Catalog
 from cinelake.scratch import materialize
 
@@ -39,7 +39,7 @@ def infer_genres(catalog: Catalog, genre_share: float = 0.7) -> DataFrame:
     uses = examples.select("genre", word).groupBy("word", "genre").count()
     uses = uses.join(uses.groupBy("word").agg(F.sum("count").alias("all_uses")), "word")
     lift = F.col("count") / F.col("genre_words") / (F.col("all_uses") / F.lit(all_words))
-    evidence = lookup(uses, totals, ["genre"]).select(
+    evidence = counted_lookup(uses, totals, ["genre"]).select(
         "word",
         "genre",
         _exact(F.log("movies")).alias("prior"),

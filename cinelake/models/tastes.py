@@ -12,7 +12,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.operators.joins import counted_lookup, lookup
+from cinelake.operators.joins import counted_lookup
 from cinelake.operators.sequences import number_rows, running_total
 from cinelake.operators.unseen import first_unseen
 from cinelake.plans.suggestions import REQUEST_ORDER, openings
@@ -106,7 +106,7 @@ def _group_rankings(pairs: DataFrame, members: DataFrame, visitors: int, count:
     others, and their affinity follows their popularity.
     """
     keys = ["taste_group", "movie_id"]
-    own = materialize(lookup(pairs, members, ["visitor_id"]).groupBy(*keys).count())
+    own = materialize(counted_lookup(pairs, members, ["visitor_id"]).groupBy(*keys).count())
     sizes = members.groupBy("taste_group").agg(F.count("*").alias("members"))
     movies = own.groupBy("movie_id").agg((F.sum("count") / visitors).alias("share"))
     popular = number_rows(movies, [], [F.desc("share"), "movie_id"], "rank")

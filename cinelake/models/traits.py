@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinelake.functions.fields import clamp, positive
-from cinelake.operators.joins import lookup
+from cinelake.operators.joins import counted_lookup
 from cinelake.scratch import materialize
 
 LABEL_KINDS = ("genre", "language", "director")
@@ -106,7 +106,7 @@ class TraitEncoder:
         effect = F.when(F.col("target").isNull(), F.col("effect")).otherwise(out_of_fold)
         sums = [F.sum(F.when(F.col("kind") == kind, effect)).alias(kind) for kind in LABEL_KINDS]
         effects = (
-            lookup(traits.labels, self.effects(), ["kind", "label"])
+            counted_lookup(traits.labels, self.effects(), ["kind", "label"])
             .join(movies.select("movie_id", "target"), "movie_id")
             .groupBy("movie_id")
             .agg(F.struct(*sums).alias("effects"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinelake.operators.joins import join_on_signature, lookup
+from cinelake.operators.joins import counted_lookup, join_on_signature, lookup
 from cinelake.scratch import materialize, materialize_counted
 
 CROWDED_WORD = 16
@@ -54,7 +54,7 @@ def _weighted_terms(texts: DataFrame) -> DataFrame:
     )
     text = Window.partitionBy("id")
     common_first = text.orderBy(F.desc("count"), "word")
-    return lookup(terms, weights, ["word"]).select(
+    return counted_lookup(terms, weights, ["word"]).select(
         "id",
         "word",
         "mass",
@@ -89,7 +89,7 @@ def _signatures(terms: DataFrame, threshold: float, crowd: int) -> DataFrame:
 
     leading = terms.where(F.col("rest") >= needed)
     crowded = leading.groupBy("word").agg((F.count("*") > crowd).alias("crowded")).where("crowded")
-    leading = lookup(leading, crowded, ["word"], "left")
+    leading = counted_lookup(leading, crowded, ["word"], "left")
     # Under a crowded word alone remain the texts for which sharing just that word could be enough.
     alone = F.when(F.col("crowded"), F.col("mass")).otherwise(F.col("rest"))
     seconds = terms.select("id", "word", "place", "rest").toDF("id", "word2", "place2", "rest2")

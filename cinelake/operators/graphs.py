@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.operators.joins import lookup, salted_lookup, shuffle_partitions
+from cinelake.operators.joins import counted_lookup, lookup, salted_lookup, shuffle_partitions
 from cinelake.scratch import materialize
 
 EDGES_PER_PART = 100_000
@@ -93,7 +93,7 @@ def _walk_links(nodes: DataFrame, edges: DataFrame, damping: float) -> DataFrame
     leaving = edges.groupBy("source").agg(
         F.sum("weight").alias("leaving"), F.ceil(F.count("*") / EDGES_PER_PART).alias("parts")
     )
-    moves = lookup(edges, leaving, ["source"]).select(
+    moves = counted_lookup(edges, leaving, ["source"]).select(
         "source",
         F.pmod(F.xxhash64("target"), F.col("parts")).alias("part"),
         "target",

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.operators.joins import lookup
+from cinelake.operators.joins import counted_lookup
 from cinelake.operators.ranking import top_per_group
 
 
@@ -26,7 +26,7 @@ def first_unseen(
     the start or behind a seen rank, so the work is proportional to what users have seen.
     """
     sizes = seen.groupBy(user).agg(F.count("*").alias("_seen")).join(members, user)
-    seen_ranks = lookup(lookup(seen, sizes, [user]), ranking, [group, item])
+    seen_ranks = counted_lookup(counted_lookup(seen, sizes, [user]), ranking, [group, item])
     # Had a user seen only the very best, their last row would still have this rank.
     near_top = seen_ranks.where(F.col("rank") <= F.col("_seen") + count)
     anchors = near_top.select(user, group, "rank").union(members.select(user, group, F.lit(0)))
@@ -37,4 +37,6 @@ def first_unseen(
         .where(F.col("_behind") > 0)
         .drop("_behind")
     )
-    return lookup(top_per_group(free_ranks, [user], ["rank"], count), ranking, [group, "rank"])
+    # Most users of a group want the same few ranks.
+    wanted = top_per_group(free_ranks, [user], ["rank"], count)
+    return counted_lookup(wanted, ranking, [group, "rank"])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinelake.functions.fields import NOT_AVAILABLE, decade, genre_labels, parse_money, positive
-from cinelake.operators.joins import join_on_signature, lookup
+from cinelake.operators.joins import counted_lookup, join_on_signature
 from cinelake.operators.quantiles import cumulative_counts, exact_quantiles
 from cinelake.operators.ranking import commonest_per_key, top_per_group
 from cinelake.plans.history import latest_rows
@@ -26,7 +26,7 @@ def classify_by_score(
     for name in sorted(limits, key=limits.get):
         score_class = score_class.when(F.col("score") < limits[name], name)
     standings = cumulative_counts(movies.where(F.col("score") > 0), ["release_year"], "score")
-    return lookup(movies, standings, ["release_year", "score"], "left").select(
+    return counted_lookup(movies, standings, ["release_year", "score"], "left").select(
         *movies.columns,
         score_class.otherwise("top").alias("score_class"),
         (F.col("running") / F.col("total")).alias("year_percentile"),

@@ -9,7 +9,7 @@ hundred cells of its genre, year and language, and keeps those within its two li
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinelake.operators.joins import lookup
+from cinelake.operators.joins import counted_lookup
 from cinelake.operators.ranking import top_per_group
 from cinelake.plans.search import FACETS, Catalog
 from cinelake.scratch import materialize
@@ -35,7 +35,7 @@ def answer_requests(requests: DataFrame, catalog: Catalog, shown: int = 5) -> Da
     leaders = newest(_join_cells(questions, leaders), ["criteria"])
     in_order = F.sort_array(F.collect_list(F.struct("place", "movie_id")))["movie_id"]
     tops = leaders.groupBy("criteria").agg(in_order.alias("top"))
-    return lookup(asked, counts.join(tops, "criteria"), ["criteria"], "left").select(
+    return counted_lookup(asked, counts.join(tops, "criteria"), ["criteria"], "left").select(
         "request_id",
         F.coalesce("matches", F.lit(0)).alias("matches"),
         F.concat_ws(",", F.col("top").cast("array<string>")).alias("top_ids"),

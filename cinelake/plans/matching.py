@@ -14,7 +14,7 @@ from cinelake.functions.fields import (
 )
 from cinelake.operators.edit_distance import join_within_edits
 from cinelake.operators.graphs import connected_components
-from cinelake.operators.joins import lookup
+from cinelake.operators.joins import counted_lookup, salted_lookup
 from cinelake.plans.search import Catalog
 from cinelake.scratch import materialize
 
@@ -89,11 +89,11 @@ def duplicate_movie_groups(movie_info: DataFrame) -> DataFrame:
     marked = movie_info.select("movie_id", F.explode(marks)).toDF("source", "mark").dropna()
     # Linking each movie to the lowest one with its mark connects as much as linking all pairs.
     lowest = marked.groupBy("mark").agg(F.min("source").alias("target"), F.count("*").alias("n"))
-    edges = lookup(marked, lowest.where(F.col("n") > 1), ["mark"])
+    edges = salted_lookup(marked, lowest.where(F.col("n") > 1), ["mark"])
 
     members = connected_components(edges).toDF("movie_id", "group_id")
     sizes = members.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     grouped = movie_info.join(members, "movie_id", "left").select(
         "movie_id", F.coalesce("group_id", "movie_id").alias("group_id")
     )
-    return lookup(grouped, sizes, ["group_id"], "left").fillna(1, ["group_size"])
+    return counted_lookup(grouped, sizes, ["group_id"], "left").fillna(1, ["group_size"])

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from cinelake.functions.clock import start_of_second
 from cinelake.functions.fields import NOT_AVAILABLE, list_literal, parse_id
 from cinelake.functions.markup import Selector, link_targets, select_values
-from cinelake.operators.joins import lookup, may_match
+from cinelake.operators.joins import may_match, salted_lookup
 from cinelake.operators.ranking import latest_per_key
 from cinelake.schemas import TEXT_FIELDS
+from cinelake.scratch import materialize
 
 MOVIE_URL = "/movie/([0-9]+)"
 FETCH_ORDER = ("fetched_at", "fetch_id")
@@ -98,12 +99,13 @@ def extract_labelled_facts(
 def stamp_provenance(listed: DataFrame, details: DataFrame) -> DataFrame:
     """Give each listed movie its day's last fetch in ``details``, with page, place and time.
 
-    A movie without a fetch gives no row and leaves a gap in ``page_index``.
+    A movie without a fetch gives no row and leaves a gap in ``page_index``. The places of one that
+    many pages list are dealt over many tasks.
     """
     keys = ["crawl_date", "movie_id"]
-    places = listed.select(*keys, "page", "page_index")
+    places = materialize(listed.select(*keys, "page", "page_index"))
     return (
-        lookup(places, latest_per_key(details, keys, FETCH_ORDER), keys)
+        salted_lookup(places, latest_per_key(details, keys, FETCH_ORDER), keys)
         .withColumn("time_craw", start_of_second("fetched_at"))
         .withColumnRenamed("movie_id", "id")
         .drop(*FETCH_ORDER)

@@ -7,7 +7,7 @@ from cinelake.functions.fields import NOT_AVAILABLE, distinct_words
 from cinelake.operators.cooccurrence import top_companions
 from cinelake.operators.cosine import similar_texts
 from cinelake.operators.graphs import page_rank
-from cinelake.operators.joins import lookup
+from cinelake.operators.joins import counted_lookup
 from cinelake.operators.ranking import commonest_per_key
 from cinelake.operators.sequences import number_rows, with_previous
 from cinelake.operators.unseen import first_unseen
@@ -64,7 +64,7 @@ def similar_stories(
     described = movie_info.where(F.col("overview") != NOT_AVAILABLE)
     described = described.withColumn("digest", F.sha2("overview", 256))
     stock_texts = described.groupBy("digest").count().where(F.col("count") > max_copies)
-    stories = lookup(described, stock_texts, ["digest"], "left_anti").select(
+    stories = counted_lookup(described, stock_texts, ["digest"], "left_anti").select(
         F.col("movie_id").alias("id"), distinct_words("overview").alias("words")
     )
     return similar_texts(stories, threshold).withColumnRenamed("id", "movie_id")
