@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from cinelake.operators.joins import counted_lookup
 from cinelake.operators.unseen import first_unseen
 from cinelake.plans.analytics import classify_by_score
 from cinelake.plans.demand import answer_requests
@@ -27,6 +28,11 @@ def session(spark):
     return session
 
 
+@pytest.fixture(autouse=True)
+def too_large_to_broadcast(monkeypatch):
+    monkeypatch.setattr(counted_lookup, "__defaults__", ("inner", 0))
+
+
 def alike(session, key, **values):
     """Rows that differ only in ``key``, stored so that Spark cannot fold their constants."""
     rows = session.range(ROWS, numPartitions=TASKS).toDF(key)
