@@ -7,7 +7,8 @@ counts lie in shards, and in each step a third of the shards move their words wh
 
 Every word of the training texts is counted exactly, so the vocabulary is a table that grows with
 the corpus. Its commonest words travel with the job, and the others are joined, which also keeps all
-hot words out of the shuffle.
+hot words out of the shuffle. The exchange knows words only by rank, and its tasks share the current
+classes as one byte for each (two beyond 255 classes).
 
 Tokens are the words between ASCII white space, with A to Z lower-cased, and then one end token.
 """
@@ -19,13 +20,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinelake.llm.kernels import exchange
 from cinelake.llm.kernels.blocks import (
     as_lists,
     blocks,
+    bytes_of,
     offsets_of,
     owners_of,
     plain_texts,
@@ -34,6 +36,7 @@ from cinelake.llm.kernels.blocks import (
 from cinelake.llm.kernels.exchange import BOUNDARY, Units
 from cinelake.llm.vocabulary import COUNTING_BYTES, commonest_words, count_words
 from cinelake.operators.joins import salted_lookup, shuffle_partitions
+from cinelake.operators.sequences import number_rows
 from cinelake.scratch import stage
 
 COMMON_WORDS = 2**18
@@ -43,9 +46,11 @@ PSEUDO_COUNT = 0.5
 _TILES = "shard int, cells bigint, gaps binary, counts binary"
 _TILES_PER_SUM = 256
 _STEPS_PER_SWEEP = 3
+_OPEN_WORDS = "rare array<string>, contexts binary"
 _PARTIAL_SCORES = (
-    "doc_id bigint, n_tokens bigint, class_score double, count_score double, rare array<string>"
+    f"doc_id bigint, n_tokens bigint, class_score double, count_score double, {_OPEN_WORDS}"
 )
+_CONTEXT = np.dtype(("<i4", 3))
 
 
 @dataclass(frozen=True)
@@ -71,22 +76,33 @@ class ClassTables:
                 classes = self.classes[self.units.of(distinct)][tokens]
                 ranks = pc.index_in(distinct, self.common_words).fill_null(-1).to_numpy()[tokens]
                 n_tokens = np.diff(offsets) + 1
-                steps = self.steps[exchange.bigrams(classes, offsets)]
                 rare = ranks < 0
+                first, second, settled = exchange.settled_bigrams(classes, offsets, rare)
+                steps = np.where(settled, self.steps[first, second], 0.0)
+                contexts = exchange.open_contexts(classes[rare], first, second)
                 yield pa.record_batch(
                     {
                         "doc_id": batch["doc_id"][block],
                         "n_tokens": n_tokens,
                         "class_score": _sums(steps, offsets_of(n_tokens)),
                         "count_score": _sums(log_counts[ranks], offsets),
-                        "rare": as_lists(offsets_of(rare)[offsets], distinct.take(tokens[rare])),
+                        **_open_words(distinct.take(tokens[rare]), contexts, rare, offsets),
                     }
                 )
 
+    def score_contexts(self, contexts: pa.Array, found: pa.Array) -> pa.Array:
+        """Per text, the steps to and from its rare words, given the classes ``found`` for them."""
+        filled, offsets = _fill(contexts, found)
+        first, second, rows = exchange.context_bigrams(filled)
+        return pa.array(_sums(np.bincount(rows, self.steps[first, second]), offsets))
+
 
 @dataclass(frozen=True)
 class ClassModel:
-    """A trained model: its ``tables``, the ``vocabulary`` (``word``, ``count``), and totals."""
+    """A trained model: its ``tables``, the ``vocabulary``, and totals.
+
+    The vocabulary has each ``word``, its ``count``, and its ``class`` unless that is its pool's.
+    """
 
     tables: ClassTables
     vocabulary: DataFrame
@@ -98,26 +114,32 @@ class ClassModel:
 def fit_class_model(
     docs: DataFrame,
     classes: int = 64,
-    clustered_words: int = 2**14,
     min_count: int = 20,
     sweeps: int = 4,
     common_words: int = COMMON_WORDS,
 ) -> ClassModel:
     """Train on every ``text`` of ``docs``; a repeated row counts each time.
 
-    The ``clustered_words`` commonest words that occur ``min_count`` times choose their class alone.
-    All others choose it together with the words of the same ending. Each gets ``sweeps`` chances to
-    move, ties going to the lowest class. ``common_words`` changes the plan, and no score. Without
-    any text, all classes are equally likely and all words unknown.
+    Every word that occurs ``min_count`` times chooses its class alone. Rarer ones choose it
+    together with the words of the same ending. Each gets ``sweeps`` chances to move, ties going to
+    the lowest class. ``common_words`` changes the plan, and no score. Without any text, all classes
+    are equally likely and all words unknown.
     """
     vocabulary = count_words(docs, lower=True)
-    common = commonest_words(vocabulary, max(common_words, clustered_words))
+    common = commonest_words(vocabulary, common_words)
     words, counts = plain_texts(common["word"].combine_chunks()), common["count"].to_numpy()
-    units = Units(plain_texts(words[: min(clustered_words, np.sum(counts >= min_count))]))
-    assigned, pairs = _cluster(_count_bigrams(docs, units), units, classes + 1, sweeps)
-    members = _class_sizes(vocabulary, units, assigned, classes + 1)
-    steps = _log_steps(pairs, members)
-    tables = ClassTables(units, assigned, steps, words[:common_words], counts[:common_words])
+    is_frequent = F.col("count") >= min_count
+    ranked = number_rows(vocabulary.where(is_frequent), [], [F.desc("count"), "word"], "unit")
+    frequent, pooled = stage(ranked, "units"), vocabulary.where(~is_frequent)
+    listed = Units(plain_texts(words[: np.sum(counts >= min_count)]))
+    units = Units(listed.words, frequent.count() - len(listed.words))
+
+    tiles = _count_bigrams(docs, units, frequent)
+    assigned, pairs = _cluster(tiles, units.unlisted(), classes + 1, sweeps)
+    members = _class_sizes(pooled, units.unlisted(), assigned, classes + 1)
+    carried = np.delete(assigned, slice(listed.first_pool, units.first_pool))
+    tables = ClassTables(listed, carried, _log_steps(pairs, members), words, counts)
+    vocabulary = _with_classes(frequent, assigned).unionByName(pooled, allowMissingColumns=True)
     texts = int(pairs[BOUNDARY].sum())
     return ClassModel(tables, vocabulary, texts, int(pairs.sum()), int(members.sum()) + (texts > 0))
 
@@ -130,21 +152,21 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     partial_scores = texts.mapInArrow(model.tables.score, _PARTIAL_SCORES)
-    rows = stage(partial_scores.withColumn("row", F.monotonically_increasing_id()), "scores")
-    rare = rows.select("row", F.explode("rare").alias("word"))
-    found = salted_lookup(rare, model.vocabulary, ["word"]).groupBy("row")
-    found = found.agg(
+    joined = _join_rare(
+        partial_scores,
+        model.vocabulary,
+        "class",
         F.count("*").alias("n_found"),
         F.sum(F.log10(F.col("count") + PSEUDO_COUNT)).alias("found_score"),
     )
-    narrow = rows.withColumn("rare", F.size("rare"))
-    joined = narrow.join(found, "row", "left").fillna(0, ["n_found", "found_score"])
+    rare_steps = F.arrow_udf(model.tables.score_contexts, "double")("contexts", "found")
+    joined = joined.fillna(0, ["n_found", "found_score"]).withColumn("rare_steps", rare_steps)
 
     n_tokens, n_unknown = F.col("n_tokens"), F.col("rare") - F.col("n_found")
     word_score = F.col("count_score") + F.col("found_score") + n_unknown * _log10(PSEUDO_COUNT)
     unigram_mass = model.tokens + PSEUDO_COUNT * (model.distinct_tokens + 1)
     base_score = word_score + _log10(model.texts + PSEUDO_COUNT) - n_tokens * _log10(unigram_mass)
-    score = word_score + F.col("class_score")
+    score = word_score + F.col("class_score") + F.col("rare_steps")
     return joined.select(
         "doc_id",
         "n_tokens",
@@ -171,21 +193,81 @@ def _tokenise(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray, np.ndarray]:
     return coded.dictionary, coded.indices.to_numpy(), offsets
 
 
-def _count_bigrams(docs: DataFrame, units: Units) -> DataFrame:
-    """One tile per shard. Tiles are added up in a tree, so that no task reads all of a shard's."""
+def _open_words(
+    words: pa.StringArray, contexts: np.ndarray, is_open: np.ndarray, offsets: np.ndarray
+) -> dict[str, pa.Array]:
+    """Per text, the ``words`` of its open tokens as a list, and their ``contexts`` as bytes."""
+    starts = offsets_of(is_open)[offsets]
+    packed = [own.tobytes() for own in np.split(contexts.astype(_CONTEXT.base), starts[1:-1])]
+    return {"rare": as_lists(starts, words), "contexts": pa.array(packed, pa.binary())}
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _join_rare(texts: DataFrame, table: DataFrame, item: str, *totals: Column) -> DataFrame:
+    """Look up each text's ``rare`` words in ``table``, and leave their number in that column.
+
+    ``found`` lists the place among them and the ``item`` of those that have one.
+    """
+    rows = stage(texts.withColumn("row", F.monotonically_increasing_id()), "texts")
+    rare = rows.select("row", F.posexplode("rare").alias("place", "word"))
+    entry = F.when(F.col(item).isNotNull(), F.struct("place", F.col(item).alias("item")))
+    found = salted_lookup(rare, table, ["word"]).groupBy("row")
+    found = found.agg(F.collect_list(entry).alias("found"), *totals)
+    return rows.withColumn("rare", F.size("rare")).join(found, "row", "left")
+
+
+def _fill(contexts: pa.Array, found: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The contexts with the items ``found`` in place of their pools, and the texts' offsets."""
+    octets, offsets = bytes_of(pa.concat_arrays([contexts]).cast(pa.binary()))
+    filled, offsets = np.frombuffer(octets, _CONTEXT).astype(np.int64), offsets // _CONTEXT.itemsize
+    places, items = (field.to_numpy() for field in found.flatten().flatten())
+    lengths = pc.list_value_length(found).fill_null(0).to_numpy()
+    filled[np.repeat(offsets[:-1], lengths) + places, 1] = items
+    return filled, offsets
+
+
+def _count_bigrams(docs: DataFrame, units: Units, frequent: DataFrame) -> DataFrame:
+    """One tile per shard. Tiles are added up in a tree, so that no task reads all of a shard's.
+
+    Unless ``units`` lists all ``frequent`` words, bigrams with an unlisted word wait for a join.
+    """
+
+    def coded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for block in blocks(batch["text"], COUNTING_BYTES):
                 distinct, tokens, offsets = _tokenise(batch["text"][block])
-                first, second = exchange.bigrams(units.of(distinct)[tokens], offsets)
+                items = units.of(distinct)[tokens]
+                is_open = (items >= units.first_pool) & (units.joined > 0)
+                yield distinct.take(tokens[is_open]), items, offsets, is_open
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, items, offsets, is_open in coded(batches):
+            first, second, settled = exchange.settled_bigrams(items, offsets, is_open)
+            first, second = first[settled], second[settled]
+            yield exchange.count_tiles(units, first, second)
+
+    def set_aside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, items, offsets, is_open in coded(batches):
+            first, second, _ = exchange.settled_bigrams(items, offsets, is_open)
+            contexts = exchange.open_contexts(items[is_open], first, second)
+            yield pa.record_batch(_open_words(words, contexts, is_open, offsets))
+
+    def count_joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(batch["contexts"], COUNTING_BYTES):
+                filled, _ = _fill(batch["contexts"][block], batch["found"][block])
+                first, second, _ = exchange.context_bigrams(filled)
                 yield exchange.count_tiles(units, first, second)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield exchange.add_tiles(units, batches)
+        yield exchange.add_tiles(batches)
 
     texts = docs.select("text")
     tiles, parts = texts.mapInArrow(count, _TILES), texts.rdd.getNumPartitions()
+    if units.joined:
+        unlisted = frequent.where(F.col("unit") > len(units.words)).select("word", "unit")
+        joined = _join_rare(texts.mapInArrow(set_aside, _OPEN_WORDS), unlisted, "unit")
+        tiles = tiles.union(joined.select("contexts", "found").mapInArrow(count_joined, _TILES))
+        parts += max(parts, shuffle_partitions(docs))
     while True:
         parts = -(-parts // _TILES_PER_SUM) or 1
         dealt = tiles.withColumn("part", F.spark_partition_id() % parts)
@@ -207,7 +289,7 @@ def _cluster(
 
     def move(classes: np.ndarray, pairs: np.ndarray, batches: Iterator) -> Iterator[pa.RecordBatch]:
         for shard, moved in exchange.exchange(units, classes, pairs, batches):
-            yield pa.record_batch({"shard": [shard], "classes": [moved]})
+            yield pa.record_batch({"shard": [shard], "classes": [moved.tobytes()]})
 
     def with_pairs(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         parts = tiles.mapInArrow(partial(count_pairs, classes), "pairs binary").collect()
@@ -215,27 +297,37 @@ def _cluster(
         return classes, total.reshape(size, size)
 
     start = np.append(BOUNDARY, 1 + np.arange(len(units) - 1) % (size - 1))
-    history = [with_pairs(start)]
+    history = [with_pairs(start.astype(np.min_scalar_type(size - 1)))]
     for step in range(sweeps * _STEPS_PER_SWEEP):
         classes = history[-1][0].copy()
         moving = tiles.where(F.col("shard") % _STEPS_PER_SWEEP == step % _STEPS_PER_SWEEP)
-        moves = moving.mapInArrow(partial(move, *history[-1]), "shard long, classes array<long>")
+        moves = moving.mapInArrow(partial(move, *history[-1]), "shard long, classes binary")
         for shard, moved in moves.collect():
-            classes[shard :: units.shards] = moved
+            classes[shard :: units.shards] = np.frombuffer(moved, classes.dtype)
         history.append(with_pairs(classes))
     return max(history, key=lambda state: exchange.log_likelihood(state[1]))
 
 
-def _class_sizes(vocabulary: DataFrame, units: Units, classes: np.ndarray, size: int) -> np.ndarray:
-    """How many different words each class has."""
+def _with_classes(frequent: DataFrame, classes: np.ndarray) -> DataFrame:
+    """A stored table of the ``frequent`` words with the ``class`` of each in place of its unit."""
+
+    def class_of(units: pa.Array) -> pa.Array:
+        return pa.array(classes[units.to_numpy()], pa.int64())
+
+    own_class = F.arrow_udf(class_of, "bigint")("unit").alias("class")
+    return stage(frequent.select("word", "count", own_class), "classes")
+
+
+def _class_sizes(pooled: DataFrame, units: Units, classes: np.ndarray, size: int) -> np.ndarray:
+    """How many different words each class has, frequent and ``pooled`` ones together."""
 
     def class_of(words: pa.Array) -> pa.Array:
-        return pa.array(classes[units.of(plain_texts(words))])
+        return pa.array(classes[units.of(plain_texts(words))], pa.int64())
 
-    members = np.zeros(size)
-    labelled = vocabulary.select(F.arrow_udf(class_of, "bigint")("word").alias("class"))
+    members = np.bincount(classes[1 : units.first_pool], minlength=size)
+    labelled = pooled.select(F.arrow_udf(class_of, "bigint")("word").alias("class"))
     for label, count in labelled.groupBy("class").count().collect():
-        members[label] = count
+        members[label] += count
     return members
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +13,8 @@ from cinelake.llm.kernels.blocks import bytes_of
 
 # The unit, and the class, that stands before and after each text.
 BOUNDARY = 0
+# Stands for a unit or class that a join has yet to supply.
+OPEN = -1
 UNITS_PER_SHARD = 256
 ENDING_POOLS = 1021
 
@@ -20,30 +23,51 @@ _ENDING_BYTES = 3
 
 @dataclass(frozen=True)
 class Units:
-    """What the exchange moves: each of the common ``words``, and pools of all others by ending.
+    """What the exchange moves: each frequent word, and pools of all others by ending.
 
     A rare word has too few neighbours to choose a class by them, and an unseen one has none. So
     every word, seen or not, has a unit, and every bigram of a corpus is one of units.
+
+    A frequent word's unit is its rank. The commonest ``words`` are listed here, and ``joined`` more
+    follow them in a table.
     """
 
     words: pa.StringArray
+    joined: int = 0
 
     def __len__(self) -> int:
-        return 1 + len(self.words) + ENDING_POOLS
+        return self.first_pool + ENDING_POOLS
+
+    @property
+    def first_pool(self) -> int:
+        """The unit after those of the boundary and the frequent words."""
+        return 1 + len(self.words) + self.joined
 
     @property
     def shards(self) -> int:
-        """The number of shards. Units are dealt to them in turn, so each has some common words."""
-        return -(-len(self) // UNITS_PER_SHARD)
+        """The number of shards. Units are dealt to them in turn, so each has some common words.
+
+        Every block of text makes a tile for each, so a large vocabulary gets larger shards too.
+        """
+        return min(-(-len(self) // UNITS_PER_SHARD), isqrt(len(self)))
+
+    @property
+    def slots(self) -> int:
+        """The number of units in the largest shard."""
+        return -(-len(self) // self.shards)
+
+    def unlisted(self) -> "Units":
+        """The same numbering without the list, for tasks that meet no frequent word as text."""
+        return Units(pa.array([], pa.string()), self.first_pool - 1)
 
     def of(self, words: pa.StringArray) -> np.ndarray:
-        """The unit of each word."""
+        """The unit of each listed word, and the pool of any other."""
         octets, offsets = bytes_of(words)
         endings = np.zeros(len(words), np.int64)
         for back in range(1, _ENDING_BYTES + 1):
             endings = endings << 8 | octets[np.maximum(offsets[1:] - back, offsets[:-1])]
         ranks = pc.index_in(words, self.words).fill_null(-1).to_numpy()
-        return 1 + np.where(ranks >= 0, ranks, len(self.words) + endings % ENDING_POOLS)
+        return np.where(ranks >= 0, 1 + ranks, self.first_pool + endings % ENDING_POOLS)
 
 
 def bigrams(items: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -51,27 +75,51 @@ def bigrams(items: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndar
     return np.insert(items, offsets[:-1], BOUNDARY), np.insert(items, offsets[1:], BOUNDARY)
 
 
+def settled_bigrams(
+    items: np.ndarray, offsets: np.ndarray, is_open: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The :func:`bigrams` with ``OPEN`` for the items marked so, and which bigrams have none."""
+    first, second = bigrams(np.where(is_open, np.int64(OPEN), items), offsets)
+    return first, second, (first != OPEN) & (second != OPEN)
+
+
+def open_contexts(items: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """A row for each of the open ``items`` of these bigrams: the item before, itself, the next."""
+    return np.column_stack([first[second == OPEN], items, second[first == OPEN]])
+
+
+def context_bigrams(contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each bigram of the :func:`open_contexts` of whole texts once, and the row it comes from."""
+    before, own, after = contexts.T
+    before, ends = np.where(before == OPEN, np.roll(own, 1), before), np.flatnonzero(after != OPEN)
+    rows = np.append(np.arange(len(own)), ends)
+    return np.append(before, own[ends]), np.append(own, after[ends]), rows
+
+
 def count_tiles(units: Units, first: np.ndarray, second: np.ndarray) -> pa.RecordBatch:
     """One tile per shard: a list of followers for each of its units, then one of predecessors."""
     size = len(units)
     pairs, counts = np.unique(first * size + second, return_counts=True)
     first, second = np.divmod(pairs, size)
     slots, shards = np.divmod(np.concatenate([first, second]), units.shards)
-    lists = slots + np.repeat([0, UNITS_PER_SHARD], len(pairs))
+    lists = slots + np.repeat([0, units.slots], len(pairs))
     cells = lists * size + np.concatenate([second, first])
-    order = np.argsort(shards * (2 * UNITS_PER_SHARD * size) + cells)
+    order = np.argsort(shards * (2 * units.slots * size) + cells)
     borders = np.cumsum(np.bincount(shards, minlength=units.shards))[:-1]
     cells, counts = (np.split(values[order], borders) for values in (cells, np.tile(counts, 2)))
     return _pack(range(units.shards), cells, counts)
 
 
-def add_tiles(units: Units, batches: Iterator[pa.RecordBatch]) -> pa.RecordBatch:
-    """The sum of any number of tiles of one shard, in the memory of a single full tile."""
-    total = np.zeros(2 * UNITS_PER_SHARD * len(units), np.int64)
+def add_tiles(batches: Iterator[pa.RecordBatch]) -> pa.RecordBatch:
+    """The sum of any number of tiles of one shard, in a few times the memory of that sum."""
+    held, waiting = [], 0
     for shard, cells, counts in _unpack(batches):
-        total[cells] += counts
-    cells = np.flatnonzero(total)
-    return _pack([shard], [cells], [total[cells]])
+        held.append((cells, counts))
+        waiting += len(cells)
+        if waiting > 2 * len(held[0][0]):
+            held, waiting = [_merge(held)], 0
+    cells, counts = _merge(held)
+    return _pack([shard], [cells], [counts])
 
 
 def class_bigrams(
@@ -80,9 +128,10 @@ def class_bigrams(
     """How often, in these tiles, a unit of each of ``size`` classes precedes one of each."""
     total = np.zeros(size * size)
     for shard, cells, counts in _unpack(batches):
-        following = slice(np.searchsorted(cells, UNITS_PER_SHARD * len(units)))
+        following = slice(np.searchsorted(cells, units.slots * len(units)))
         slots, neighbours = np.divmod(cells[following], len(units))
-        pairs = (classes[shard :: units.shards] * size)[slots] + classes[neighbours]
+        own_classes = classes[shard :: units.shards].astype(np.int64)
+        pairs = (own_classes * size)[slots] + classes[neighbours]
         total += np.bincount(pairs, counts[following], len(total))
     return total.reshape(size, size)
 
@@ -96,19 +145,21 @@ def exchange(
     does not depend on which shards share a task.
     """
     for shard, cells, counts in _unpack(batches):
-        own_classes, own_pairs = classes.copy(), pairs.copy()
+        own_classes, own_pairs, totals = classes.copy(), pairs.copy(), pairs.sum(axis=1)
         lists, neighbours = np.divmod(cells, len(units))
-        starts = np.searchsorted(lists, np.arange(2 * UNITS_PER_SHARD + 1))
+        starts = np.searchsorted(lists, np.arange(2 * units.slots + 1)).tolist()
+        repeats = neighbours == shard + lists * units.shards
+        loops = np.bincount(lists[repeats], counts[repeats], units.slots)
         for slot, unit in enumerate(range(shard, len(units), units.shards)):
-            after, before = (slice(*starts[at : at + 2]) for at in (slot, UNITS_PER_SHARD + slot))
+            after, before = (slice(*starts[at : at + 2]) for at in (slot, units.slots + slot))
             if unit == BOUNDARY or after.start == after.stop:
                 continue
             followers, predecessors = (
                 np.bincount(own_classes[neighbours[side]], counts[side], len(pairs))
                 for side in (after, before)
             )
-            loops = counts[after][neighbours[after] == unit].sum()
-            own_classes[unit] = _move(own_pairs, own_classes[unit], followers, predecessors, loops)
+            old = int(own_classes[unit])
+            own_classes[unit] = _move(own_pairs, totals, old, followers, predecessors, loops[slot])
         yield shard, own_classes[shard :: units.shards]
 
 
@@ -118,7 +169,12 @@ def log_likelihood(pairs: np.ndarray) -> float:
 
 
 def _move(
-    pairs: np.ndarray, old: int, followers: np.ndarray, predecessors: np.ndarray, loops: int
+    pairs: np.ndarray,
+    totals: np.ndarray,
+    old: int,
+    followers: np.ndarray,
+    predecessors: np.ndarray,
+    loops: int,
 ) -> int:
     """Take a unit out of class ``old`` and put it where the likelihood gains most."""
 
@@ -126,17 +182,23 @@ def _move(
         pairs[target] += sign * followers
         pairs[:, target] += sign * predecessors
         pairs[target, target] += sign * loops
+        totals[target] += sign * frequency
 
     frequency = followers.sum()
     followers[old] -= loops
     predecessors[old] -= loops
     add(old, -1)
-    without, inside, totals = _n_log_n(pairs), pairs.diagonal(), pairs.sum(axis=1)
-    in_rows = _n_log_n(pairs + followers) - without
-    in_columns = _n_log_n(pairs + predecessors[:, None]) - without
-    gains = in_rows.sum(axis=1) + in_columns.sum(axis=0) - (in_rows + in_columns).diagonal()
-    gains += _n_log_n(inside + followers + predecessors + loops) - without.diagonal()
-    gains -= 2 * (_n_log_n(totals + frequency) - _n_log_n(totals))
+    # Most words meet few classes, and only the counts with those can change.
+    added = np.concatenate([followers, predecessors])
+    met = added.nonzero()[0]
+    touched = np.concatenate([pairs.T, pairs])[met]
+    gains = (_n_log_n(touched + added[met, None]) - _n_log_n(touched)).sum(axis=0)
+    # A class's count with itself takes followers, predecessors and loops at once.
+    inside = pairs.diagonal()
+    in_row, in_column = inside + followers, inside + predecessors
+    terms = [in_row + predecessors + loops, in_row, in_column, inside, totals + frequency, totals]
+    both, in_row, in_column, inside, larger, smaller = _n_log_n(np.array(terms))
+    gains += (both - in_row) - (in_column - inside) - 2 * (larger - smaller)
     gains[BOUNDARY] = -np.inf
     best = int(np.argmax(gains))
     add(best, 1)
@@ -147,6 +209,14 @@ def _n_log_n(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
+def _merge(tiles: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    cells, counts = map(np.concatenate, zip(*tiles))
+    order = np.argsort(cells, kind="stable")
+    cells = cells[order]
+    starts = np.flatnonzero(np.diff(cells, prepend=-1))
+    return cells[starts], np.add.reduceat(counts[order], starts)
+
+
 def _pack(
     shards: Sequence[int], cells: Sequence[np.ndarray], counts: Sequence[np.ndarray]
 ) -> pa.RecordBatch:
@@ -159,7 +229,7 @@ def _pack(
         {
             "shard": pa.array(shards, pa.int32()),
             "cells": [len(own) for own in cells],
-            "gaps": [compress(np.diff(own, prepend=0).astype("<i4")) for own in cells],
+            "gaps": [compress(np.diff(own, prepend=0).astype("<i8")) for own in cells],
             "counts": [compress(own.astype("<i8")) for own in counts],
         }
     )
@@ -169,6 +239,6 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray
     for batch in batches:
         for row in zip(*batch.select(["shard", "cells", "gaps", "counts"]).columns):
             shard, size, gaps, counts = (value.as_py() for value in row)
-            gaps = np.frombuffer(pa.decompress(gaps, 4 * size, "zstd"), "<i4")
+            gaps = np.frombuffer(pa.decompress(gaps, 8 * size, "zstd"), "<i8")
             counts = np.frombuffer(pa.decompress(counts, 8 * size, "zstd"), "<i8")
-            yield shard, np.cumsum(gaps, dtype=np.int32), counts
+            yield shard, np.cumsum(gaps), counts

@@ -93,6 +93,57 @@ def test_awkward_rows_score_alike_whichever_words_are_joined(awkward, awkward_ro
     assert_same_rows(scores(common_words=2), expected)
 
 
+def test_every_frequent_word_of_a_large_vocabulary_chooses_its_own_class(spark):
+    # Made-up words with one ending, which only their neighbours tell apart.
+    kinds = random.Random(0).choices([0, 1], k=18_000)
+    texts = [f"before{kind} {at:05}ing after{kind}" for at, kind in enumerate(kinds)]
+    docs = documents(spark, as_documents(texts))
+    model = class_lm.fit_class_model(docs.crossJoin(spark.range(20)))
+    scores = [row.score for row in class_lm.score_documents(docs, model).collect()]
+    # All texts are equally common. A word in a class of both kinds would halve its text's chance.
+    assert min(scores) == pytest.approx(-math.log10(len(texts)), abs=0.1)
+
+
+def test_joined_words_get_the_classes_and_scores_of_listed_ones(spark):
+    chance = np.random.default_rng(0)
+    texts = [" ".join(f"w{word}" for word in chance.zipf(1.4, at % 40)) for at in range(400)]
+    docs, training = (documents(spark, as_documents(own)) for own in (texts, texts[:300]))
+    listed, joined = (
+        class_lm.fit_class_model(training, classes=5, sweeps=1, common_words=common)
+        for common in (10_000, 3)
+    )
+    assert len(joined.tables.units.words) == 3 < len(listed.tables.units.words)
+    assert_same_rows(joined.vocabulary, tuples(listed.vocabulary))
+    expected = tuples(class_lm.score_documents(docs, listed))
+    assert_same_rows(class_lm.score_documents(docs, joined), expected)
+
+
+def test_each_unit_moves_to_the_class_of_highest_likelihood():
+    chance, units = np.random.default_rng(0), exchange.Units(pa.array(list("abc")))
+    first, second = exchange.bigrams(chance.zipf(1.3, 3000) % 40 + 1, np.arange(0, 3001, 50))
+    classes = np.append(0, chance.integers(1, 6, len(units) - 1))
+    tiles = exchange.count_tiles(units, first, second)
+    pairs = exchange.class_bigrams(units, classes, 6, [tiles])
+    [(_, moved)] = exchange.exchange(units, classes, pairs, [tiles[1:2]])
+
+    def likelihood(unit, target):
+        classes[unit] = target
+        return exchange.log_likelihood(exchange.class_bigrams(units, classes, 6, [tiles]))
+
+    for unit in range(1, 41, units.shards):
+        classes[unit] = 1 + np.argmax([likelihood(unit, target) for target in range(1, 6)])
+    assert np.array_equal(moved, classes[1 :: units.shards])
+
+
+def test_tiles_of_millions_of_units_add_up():
+    chance, units = np.random.default_rng(0), exchange.Units(pa.array(["a"]), joined=5_000_000)
+    first = chance.integers(0, units.slots - 1, 1000) * units.shards
+    second, classes = chance.integers(0, len(units), 1000), chance.integers(0, 3, len(units))
+    total = exchange.add_tiles([exchange.count_tiles(units, first, second)[:1]] * 7)
+    direct = np.bincount(classes[first] * 3 + classes[second])
+    assert np.array_equal(exchange.class_bigrams(units, classes, 3, [total]).ravel(), 7 * direct)
+
+
 def test_without_training_texts_every_token_is_unknown(awkward, awkward_rows, no_documents):
     model = class_lm.fit_class_model(no_documents, sweeps=1)
     result = tuples(class_lm.score_documents(awkward, model))
