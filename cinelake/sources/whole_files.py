@@ -2,47 +2,87 @@
 
 import re
 from collections.abc import Iterator
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinelake.scratch import materialize_counted
+from cinelake.scratch import materialize, materialize_counted, temporary_folder
 from cinelake.sources import files
 
 _SCHEME_AND_HOST = "^[^/]*(?://[^/]*)?"
 _HIDDEN = re.compile(r"/[_.]|\._COPYING_(?:/|$)")
+_GLOB_SIGN = re.compile(r"[\\*?\[\]{}]")
+_LISTED = "address string, path string, modified bigint"
 
 
 def read_whole_files(spark: SparkSession, folders: list[str]) -> DataFrame:
     """The absolute ``path``, time ``modified`` in milliseconds and ``body`` of each file.
 
     Spark skips empty files and names that start with ``_`` or ``.``. So rows are counted against
-    the files, and if some are missing, those are read from a listing.
+    the files, and if some are missing, those are listed and then read in tasks.
     """
-    address = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
-    rows, size = materialize_counted(
-        spark.read.text(folders, wholetext=True, recursiveFileLookup=True).select(
-            F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B"))).alias("path"),
-            F.unix_millis("_metadata.file_modification_time").alias("modified"),
-            F.col("value").alias("body"),
-        )
-    )
+    rows, size = materialize_counted(_read_visible(spark, folders))
     located = [files.locate(spark, folder) for folder in folders]
     if size == sum(system.getContentSummary(folder).getFileCount() for system, folder in located):
         return rows
-    skipped = [row for folder in folders for row in _skipped_files(spark, folder)]
-    return rows.union(spark.createDataFrame(skipped, rows.schema).join(rows, "path", "left_anti"))
+    return rows.union(materialize(_read_skipped(spark, folders).join(rows, "path", "left_anti")))
+
+
+def _read_visible(spark: SparkSession, paths: list[str]) -> DataFrame:
+    address = F.regexp_replace("_metadata.file_path", _SCHEME_AND_HOST, "")
+    return spark.read.text(paths, wholetext=True, recursiveFileLookup=True).select(
+        F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B"))).alias("path"),
+        F.unix_millis("_metadata.file_modification_time").alias("modified"),
+        F.col("value").alias("body"),
+    )
+
+
+def _read_skipped(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """Spark reads a file in a hidden folder when given its path, but never a hidden file."""
+    empty, visible, mounted, remote = [], [], [], []
+    for folder in folders:
+        for address, path, modified, length in _skipped_files(spark, folder):
+            if not length:
+                empty.append((path, modified, ""))
+            elif not _HIDDEN.search(path, path.rindex("/")):
+                visible.append(_GLOB_SIGN.sub(r"\\\g<0>", address))
+            else:
+                hidden = mounted if address.startswith("file:") else remote
+                hidden.append((address, path, modified))
+    rows = spark.createDataFrame(empty, "path string, modified bigint, body string")
+    for read, own in ((_read_visible, visible), (_read_mounted, mounted), (_read_copies, remote)):
+        if own:
+            rows = rows.union(read(spark, own))
+    return rows
+
+
+def _read_mounted(spark: SparkSession, listed: list[tuple[str, str, int]]) -> DataFrame:
+    body = F.udf(lambda path: Path(path).read_bytes().decode(errors="replace"))
+    return spark.createDataFrame(listed, _LISTED).select("path", "modified", body("path"))
+
+
+def _read_copies(spark: SparkSession, listed: list[tuple[str, str, int]]) -> DataFrame:
+    """Python tasks cannot open Hadoop's stores, so Hadoop streams these files to visible names."""
+    copy = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
+    settings = spark._jsc.hadoopConfiguration()
+    named = [(str(number), *file) for number, file in enumerate(listed)]
+    with temporary_folder(spark, "hidden") as folder:
+        for name, address, _, _ in named:
+            target = files.locate(spark, f"{folder}/{name}")
+            copy(*files.locate(spark, address), *target, False, settings)
+        copies = _read_visible(spark, [folder])
+        copies = copies.select(F.substring_index("path", "/", -1).alias("name"), "body")
+        originals = spark.createDataFrame(named, f"name string, {_LISTED}")
+        return materialize(originals.join(copies.hint("merge"), "name").drop("name", "address"))
 
 
-def _skipped_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, int, str]]:
+def _skipped_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, str, int, int]]:
     file_system, root = files.locate(spark, folder)
     prefix = file_system.makeQualified(root).toUri().getPath()
     listing = file_system.listFiles(root, True)
     while listing.hasNext():
         status = listing.next()
-        path = status.getPath().toUri().getPath()
-        if not status.getLen():
-            yield path, status.getModificationTime(), ""
-        elif _HIDDEN.search(path, len(prefix)):
-            body = files.read_file(spark, status.getPath().toString()).decode(errors="replace")
-            yield path, status.getModificationTime(), body
+        path, length = status.getPath().toUri().getPath(), status.getLen()
+        if not length or _HIDDEN.search(path, len(prefix)):
+            yield status.getPath().toString(), path, status.getModificationTime(), length

@@ -11,6 +11,7 @@ from cinelake.sources import lakes
 from cinelake.sources.csv_files import daily_csv, scan_csv, sink_csv
 from cinelake.sources.stores import ParquetStore
 from cinelake.sources.topics import FolderTopics, from_kafka_records, to_kafka_records
+from cinelake.sources.whole_files import read_whole_files
 from tests.support import assert_same_rows, day, frame, moment, tuples
 
 AWKWARD_TEXTS = ["a\r\nb", "a\rb", "a\nb", " -", "x ", '"', '""', "\\", 'a\\"', "#x", "a,b", "é😀"]
@@ -209,3 +210,16 @@ def test_empty_hidden_and_stray_files_are_staged_like_any_other(spark, tmp_path)
     staged = lakes.read_staged_folder(spark, f"{tmp_path}/my files", day(0))
     expected = [(day(0), *key, body) for key, body in contents.items()]
     assert_same_rows(staged.select("load_date", "batch", "file_name", "body"), expected)
+
+
+@pytest.mark.parametrize("mounted", [True, False])
+def test_hidden_files_are_read_in_tasks(spark, tmp_path, monkeypatch, mounted):
+    names = ["plain", "_temporary/0/a [1]{b}+%.json", "_temporary/.deep", "_hidden"]
+    for name in names:
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(f"é\r\n{name}".encode())
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.staged.link./in", tmp_path.as_uri())
+    store, root = ("", tmp_path) if mounted else ("viewfs://staged", "/in")
+    monkeypatch.delattr("cinelake.sources.files.read_file")
+    found = read_whole_files(spark, [f"{store}{root}"]).select("path", "body")
+    assert_same_rows(found, [(f"{root}/{name}", f"é\r\n{name}") for name in names])
