@@ -110,9 +110,11 @@ def replicate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def sink_jdbc_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the warehouse to an embedded database, and describe the tables found there."""
-    return _per_table(_in_database(spark, data_dir), F.count("*").alias("row_count"))
+def sink_jdbc_append(
+    spark: SparkSession, data_dir: str, database: JdbcStore | None = None
+) -> DataFrame:
+    """Append the warehouse to a database, by default an embedded one, and describe its tables."""
+    return _per_table(_in_database(spark, data_dir, database), F.count("*").alias("row_count"))
 
 
 def load_and_scan_database(
