@@ -5,6 +5,8 @@ their learned taste, and a movie's affinity is the chance that a member of the g
 ranking then serves a whole group, and a visitor's best movies are its first unseen ones.
 """
 
+from math import isqrt
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector
@@ -19,7 +21,7 @@ from cinelake.plans.suggestions import REQUEST_ORDER, openings
 from cinelake.scratch import materialize, materialize_counted
 from cinelake.sources.partitions import no_rows
 
-TASTE_GROUPS = 20
+MIN_TASTE_GROUPS = 20
 TASTE_DIMENSIONS = 16
 # A group's chances are smoothed as if so many average visitors belonged to it too.
 PRIOR_VISITORS = 100
@@ -91,10 +93,15 @@ def learn_tastes(pairs: DataFrame, size: int, seed: int = 1) -> DataFrame:
 
 
 def _taste_groups(tastes: DataFrame, seed: int) -> DataFrame:
-    """Cluster visitors by the direction of their ``taste``; its length only shows activity."""
-    tastes = materialize(tastes).withColumn("vector", array_to_vector("taste"))
+    """Cluster visitors by the direction of their ``taste``; its length only shows activity.
+
+    Groups grow in number with the root of the visitors, so they get both finer and better known.
+    """
+    tastes, visitors = materialize_counted(tastes)
+    groups = max(MIN_TASTE_GROUPS, isqrt(visitors // 2))
+    tastes = tastes.withColumn("vector", array_to_vector("taste"))
     tastes = Normalizer(inputCol="vector", outputCol="features").transform(tastes)
-    clustering = KMeans(k=TASTE_GROUPS, seed=seed, maxIter=10, solver="row")
+    clustering = KMeans(k=groups, seed=seed, maxIter=10, solver="row")
     grouped = clustering.fit(tastes).transform(tastes)
     return grouped.select("visitor_id", F.col("prediction").alias("taste_group"))
 

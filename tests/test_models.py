@@ -170,6 +170,12 @@ def test_visitors_get_unopened_movies_that_suit_them(spark, request, tables, gai
         assert hits > gain * sum(held_out[v] in obvious[v] for v in held_out)
 
 
+def test_more_visitors_get_more_taste_groups(spark):
+    taste = F.array(*(F.randn(100 * at) for at in range(tastes.TASTE_DIMENSIONS))).alias("taste")
+    visitors = spark.range(3200, numPartitions=2).select(F.col("id").alias("visitor_id"), taste)
+    assert tastes._taste_groups(visitors, seed=1).select("taste_group").distinct().count() == 40
+
+
 def test_a_robot_and_a_promoted_movie_are_learned_in_parts(spark, monkeypatch):
     monkeypatch.setattr(tastes, "PAIRS_PER_VECTOR", 30)
     pairs = [(0, movie) for movie in range(1, 100)] + [(visitor, 0) for visitor in range(1, 100)]
