@@ -5,10 +5,15 @@ from pyspark.sql import functions as F
 
 from cinelake.functions.fields import NOT_AVAILABLE, distinct_words
 from cinelake.models.traits import split_by_id
-from cinelake.operators.joins import counted_lookup
+from cinelake.operators.joins import counted_lookup, salted_lookup, spread
 from cinelake.plans.search import Catalog
 from cinelake.scratch import materialize
 
+# The most pairs of word and genre that are broadcast, and the fewest uses that repay it.
+COMMON_PAIRS = 2**20
+COMMON_USES = 16
+GENRES_PER_ROW = 256
+
 
 def infer_genres(catalog: Catalog, genre_share: float = 0.7) -> DataFrame:
     """Every movie's ``predicted_genre``, by naive Bayes over the words of its overview.
@@ -28,31 +33,75 @@ def infer_genres(catalog: Catalog, genre_share: float = 0.7) -> DataFrame:
     )
     examples = movies.where(F.col("split") == "train").join(genres, "movie_id")
     sizes = F.count("*").alias("movies"), F.sum(F.size("words")).alias("genre_words")
-    totals = materialize(examples.groupBy("genre").agg(*sizes))
-    commonest, most_movies, all_words = totals.agg(
+    totals = examples.groupBy("genre").agg(*sizes)
+    totals = materialize(totals.withColumn("genre_id", F.monotonically_increasing_id()))
+    commonest, most_movies, all_words, all_genres = totals.agg(
         F.coalesce(_best_genre("movies"), F.lit(NOT_AVAILABLE)),
         F.max("movies"),
         F.sum("genre_words"),
+        F.count("*"),
     ).first()
 
     word = F.explode("words").alias("word")
     uses = examples.select("genre", word).groupBy("word", "genre").count()
     uses = uses.join(uses.groupBy("word").agg(F.sum("count").alias("all_uses")), "word")
     lift = F.col("count") / F.col("genre_words") / (F.col("all_uses") / F.lit(all_words))
-    evidence = counted_lookup(uses, totals, ["genre"]).select(
-        "word",
-        "genre",
-        _exact(F.log("movies")).alias("prior"),
-        _exact(F.log1p(lift * genre_share / (1 - genre_share))).alias("evidence"),
+    evidence = _exact(F.log1p(lift * genre_share / (1 - genre_share))).alias("evidence")
+    part = F.pmod(F.xxhash64("genre"), F.lit(1 + all_genres // GENRES_PER_ROW))
+    lists = F.struct(*(F.col("pairs")[name].alias(name) for name in ("genre_id", "evidence")))
+    model = materialize(
+        counted_lookup(uses, totals, ["genre"])
+        .groupBy("word", "all_uses", part)
+        .agg(F.sort_array(F.collect_list(F.struct("genre_id", evidence))).alias("pairs"))
+        .select("word", "all_uses", lists.alias("lists"))
     )
-    scores = (
-        counted_lookup(movies.select("movie_id", "split", word), evidence, ["word"])
-        .groupBy("movie_id", "split", "genre")
-        .agg((F.max("prior") + F.sum("evidence")).alias("score"))
+
+    priors = totals.select("genre_id", "genre", _exact(F.log("movies")).alias("prior"))
+    scores = counted_lookup(_sum_evidence(movies, model), priors, ["genre_id"], "left")
+    score = F.col("prior") + F.col("evidence")
+    best = F.min(F.when(score.isNotNull(), _ranked(F.col("genre"), score)))
+    fallback = _ranked(F.lit(commonest), _exact(F.log(F.lit(most_movies or 1))))
+    predicted = F.least(best, fallback)["genre"].alias("predicted_genre")
+    return scores.groupBy("movie_id", "split").agg(predicted)
+
+
+def _sum_evidence(movies: DataFrame, model: DataFrame) -> DataFrame:
+    """Each movie's ``evidence`` per ``genre_id``; one without any has a row of nulls.
+
+    Words are multiplied by their genres only after the last shuffle, when a movie is in one task.
+    The common words, which most genres use, get their lists there, and the others bring them along.
+    """
+    is_common = _is_common(model)
+    common = F.broadcast(model.where(is_common).select("word", F.col("lists").alias("common")))
+    words = movies.select("movie_id", "split", F.explode("words").alias("word"))
+    rare = model.where(~is_common).select("word", "lists")
+    found = salted_lookup(words.join(common, "word", "left_anti"), rare, ["word"]).drop("word")
+    lists = F.coalesce("lists", "common")
+    pairs = F.inline_outer(F.arrays_zip(lists["genre_id"], lists["evidence"]))
+    return (
+        spread(movies.unionByName(found, allowMissingColumns=True), "movie_id")
+        .select("movie_id", "split", "lists", F.explode_outer("words").alias("word"))
+        .join(common, "word", "left")
+        .select("movie_id", "split", pairs.alias("genre_id", "evidence"))
+        .groupBy("movie_id", "split", "genre_id")
+        .agg(F.sum("evidence").alias("evidence"))
     )
-    fallback = F.lit(commonest), _exact(F.log(F.lit(most_movies or 1)))
-    scores = scores.union(movies.select("movie_id", "split", *fallback))
-    return scores.groupBy("movie_id", "split").agg(_best_genre("score").alias("predicted_genre"))
+
+
+def _is_common(model: DataFrame) -> Column:
+    """Whether a word is among the most used, which together have at most ``COMMON_PAIRS``."""
+    octave = F.floor(F.log2("all_uses"))
+    sizes = model.groupBy(octave).agg(F.sum(F.size("lists.genre_id")))
+    chosen, room = [], COMMON_PAIRS
+    for own, size in sorted(sizes.collect(), reverse=True):
+        if size <= room and 2**own >= COMMON_USES:
+            chosen, room = [*chosen, own], room - size
+    return octave.isin(chosen)
+
+
+def _ranked(genre: Column, score: Column) -> Column:
+    """Sorts the highest score first, and equal ones by genre."""
+    return F.struct((-score).alias("cost"), genre.alias("genre"))
 
 
 def _best_genre(measure: str) -> Column:

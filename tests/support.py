@@ -7,6 +7,7 @@ from io import StringIO
 from itertools import count
 from pathlib import Path
 from unittest.mock import patch
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -85,6 +86,23 @@ def plan_of(result):
     return printed.getvalue()
 
 
+def shuffled_rows(spark, action):
+    """What ``action`` returns, and the number of rows that its jobs wrote to shuffles."""
+    context, tag = spark.sparkContext, uuid4().hex
+    context.addJobTag(tag)
+    try:
+        result = action()
+    finally:
+        context.removeJobTag(tag)
+    tracker, core = context.statusTracker(), context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = core.statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    # A long session forgets skipped stages first.
+    attempts = map(core.statusStore().lastStageAttempt, filter(tracker.getStageInfo, stages))
+    return result, sum(attempt.shuffleWriteRecords() for attempt in attempts)
+
+
 @contextmanager
 def failing(target, method, after=0, completing=False, raised=InterruptedError):
     """Let one call of a method fail, ``after`` some good ones, and expect the block to fail too.

@@ -1,6 +1,7 @@
 """Models beat their baselines on held-out movies, and give every odd row an answer."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from statistics import fmean
 
@@ -11,11 +12,12 @@ from pyspark.sql import functions as F
 from cinelake.models import scores, tastes
 from cinelake.models.genres import infer_genres
 from cinelake.models.traits import TraitEncoder, TraitModel, Traits
+from cinelake.operators.joins import counted_lookup
 from cinelake.plans.search import Catalog
 from cinelake.queries import predictions, suggestions
 from cinelake.queries.definitions import expand
 from cinelake.queries.tables import read_catalog
-from tests.support import assert_same_rows, frame, read_rows, run_sql, tuples
+from tests.support import assert_same_rows, frame, read_rows, run_sql, shuffled_rows, tuples
 
 BUDGETED_MOVIES = """
 SELECT id, CASE WHEN takings IS NULL THEN 'unknown' WHEN id % 5 = 0 THEN 'test' ELSE 'train' END,
@@ -210,6 +212,40 @@ def test_any_number_of_genres_can_be_predicted(spark):
     assert_same_rows(inferred.drop("split"), genres)
 
 
+def test_movies_are_not_shuffled_once_per_genre(spark):
+    ids, kinds = range(2000), 41
+    movies = frame(spark, "movie_info", [{"movie_id": at, "overview": "a long day"} for at in ids])
+    genres = frame(spark, "movie_genres", [(at, f"Genre {at % kinds}") for at in ids])
+    rows, moved = shuffled_rows(spark, lambda: tuples(infer_genres(Catalog(movies, None, genres))))
+    assert len(rows) == len(ids) <= moved < 15 * len(ids)
+
+
+@pytest.mark.parametrize("broadcast", [0, 40])
+def test_genres_follow_naive_bayes_whichever_words_are_joined(spark, monkeypatch, broadcast):
+    monkeypatch.setattr("cinelake.models.genres.COMMON_PAIRS", broadcast)
+    monkeypatch.setattr("cinelake.models.genres.GENRES_PER_ROW", 2)
+    monkeypatch.setattr(counted_lookup, "__defaults__", ("inner", broadcast))
+    chance, ids = random.Random(0), range(200)
+    words = [{"x" * int(chance.paretovariate(0.7)) for _ in range(at % 7)} for at in ids]
+    genres = [(at, genre) for at in ids for genre in chance.sample("ABCDE", at % 3)]
+    train = [(at, genre) for at, genre in genres if at % 5]
+    sizes = Counter(genre for _, genre in train)
+    uses = Counter((word, genre) for at, genre in train for word in words[at])
+    by_word, by_genre = (Counter(pair[side] for pair in uses.elements()) for side in (0, 1))
+
+    def score(at, genre):
+        shared = [word for word in words[at] if uses[word, genre]]
+        lifts = [uses[w, genre] / by_genre[genre] / (by_word[w] / uses.total()) for w in shared]
+        terms = [math.log(sizes[genre]), *(math.log1p(lift * 0.7 / (1 - 0.7)) for lift in lifts)]
+        return sum(math.floor(term * 1e6) for term in terms)
+
+    described = [{"movie_id": at, "overview": " ".join(words[at])} for at in ids]
+    movies = frame(spark, "movie_info", described)
+    inferred = infer_genres(Catalog(movies, None, frame(spark, "movie_genres", genres)))
+    expected = [(at, min((-score(at, genre), genre) for genre in sizes)[1]) for at in ids]
+    assert_same_rows(inferred.drop("split"), expected)
+
+
 @pytest.mark.parametrize("movies", [3, 300])
 def test_no_movie_is_encoded_with_its_own_target(spark, movies):
     rows = spark.range(movies).selectExpr(
