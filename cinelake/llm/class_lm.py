@@ -35,9 +35,9 @@ from cinelake.llm.kernels.blocks import (
 )
 from cinelake.llm.kernels.exchange import BOUNDARY, Units
 from cinelake.llm.vocabulary import COUNTING_BYTES, commonest_words, count_words
-from cinelake.operators.joins import salted_lookup, shuffle_partitions
+from cinelake.operators.joins import may_match, salted_lookup, shuffle_partitions
 from cinelake.operators.sequences import number_rows
-from cinelake.scratch import stage
+from cinelake.scratch import stage, stage_in, temporary_folder
 
 COMMON_WORDS = 2**18
 # Added to the count of every word, and of the unknown word.
@@ -153,7 +153,7 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     partial_scores = texts.mapInArrow(model.tables.score, _PARTIAL_SCORES)
     joined = _join_rare(
-        partial_scores,
+        stage(_numbered(partial_scores), "texts"),
         model.vocabulary,
         "class",
         F.count("*").alias("n_found"),
@@ -202,13 +202,21 @@ def _open_words(
     return {"rare": as_lists(starts, words), "contexts": pa.array(packed, pa.binary())}
 
 
-def _join_rare(texts: DataFrame, table: DataFrame, item: str, *totals: Column) -> DataFrame:
-    """Look up each text's ``rare`` words in ``table``, and leave their number in that column.
+def _numbered(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("row", F.monotonically_increasing_id())
 
-    ``found`` lists the place among them and the ``item`` of those that have one.
+
+def _join_rare(
+    rows: DataFrame, table: DataFrame, item: str, *totals: Column, screen: bool = False
+) -> DataFrame:
+    """Look up each stored ``row``'s ``rare`` words in ``table``, and leave their number there.
+
+    ``found`` lists the place among them and the ``item`` of those that have one. ``screen`` keeps
+    most words that the table lacks out of the shuffle, which pays if there are many.
     """
-    rows = stage(texts.withColumn("row", F.monotonically_increasing_id()), "texts")
     rare = rows.select("row", F.posexplode("rare").alias("place", "word"))
+    if screen:
+        rare = may_match(rare, table, ["word"])
     entry = F.when(F.col(item).isNotNull(), F.struct("place", F.col(item).alias("item")))
     found = salted_lookup(rare, table, ["word"]).groupBy("row")
     found = found.agg(F.collect_list(entry).alias("found"), *totals)
@@ -226,7 +234,7 @@ def _fill(contexts: pa.Array, found: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_bigrams(docs: DataFrame, units: Units, frequent: DataFrame) -> DataFrame:
-    """One tile per shard. Tiles are added up in a tree, so that no task reads all of a shard's.
+    """A stored table of one tile per shard.
 
     Unless ``units`` lists all ``frequent`` words, bigrams with an unlisted word wait for a join.
     """
@@ -258,20 +266,28 @@ def _count_bigrams(docs: DataFrame, units: Units, frequent: DataFrame) -> DataFr
                 first, second, _ = exchange.context_bigrams(filled)
                 yield exchange.count_tiles(units, first, second)
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield exchange.add_tiles(batches)
-
     texts = docs.select("text")
     tiles, parts = texts.mapInArrow(count, _TILES), texts.rdd.getNumPartitions()
-    if units.joined:
-        unlisted = frequent.where(F.col("unit") > len(units.words)).select("word", "unit")
-        joined = _join_rare(texts.mapInArrow(set_aside, _OPEN_WORDS), unlisted, "unit")
+    if not units.joined:
+        return _sum_tiles(tiles, parts, units.shards)
+    unlisted = frequent.where(F.col("unit") > len(units.words)).select("word", "unit")
+    with temporary_folder(docs.sparkSession, "texts") as folder:
+        waiting = stage_in(_numbered(texts.mapInArrow(set_aside, _OPEN_WORDS)), folder)
+        joined = _join_rare(waiting, unlisted, "unit", screen=True)
         tiles = tiles.union(joined.select("contexts", "found").mapInArrow(count_joined, _TILES))
-        parts += max(parts, shuffle_partitions(docs))
+        return _sum_tiles(tiles, parts + max(parts, shuffle_partitions(docs)), units.shards)
+
+
+def _sum_tiles(tiles: DataFrame, parts: int, shards: int) -> DataFrame:
+    """Add up the tiles of ``parts`` tasks in a tree, so that no task reads all of a shard's."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield exchange.add_tiles(batches)
+
     while True:
         parts = -(-parts // _TILES_PER_SUM) or 1
         dealt = tiles.withColumn("part", F.spark_partition_id() % parts)
-        tasks = min(shuffle_partitions(docs), parts * units.shards)
+        tasks = min(shuffle_partitions(tiles), parts * shards)
         grouped = dealt.repartition(tasks, "shard", "part").groupBy("shard", "part")
         tiles = grouped.applyInArrow(add, _TILES)
         if parts == 1:

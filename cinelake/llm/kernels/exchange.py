@@ -2,7 +2,6 @@
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 from math import isqrt
 
 import numpy as np
@@ -224,13 +223,12 @@ def _pack(
 
     As bytes they pass through Spark whole, where arrays would be converted number by number.
     """
-    compress = partial(pa.compress, codec="zstd", asbytes=True)
     return pa.record_batch(
         {
             "shard": pa.array(shards, pa.int32()),
             "cells": [len(own) for own in cells],
-            "gaps": [compress(np.diff(own, prepend=0).astype("<i8")) for own in cells],
-            "counts": [compress(own.astype("<i8")) for own in counts],
+            "gaps": [_compress(np.diff(own, prepend=0)) for own in cells],
+            "counts": [_compress(own) for own in counts],
         }
     )
 
@@ -239,6 +237,22 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray
     for batch in batches:
         for row in zip(*batch.select(["shard", "cells", "gaps", "counts"]).columns):
             shard, size, gaps, counts = (value.as_py() for value in row)
-            gaps = np.frombuffer(pa.decompress(gaps, 8 * size, "zstd"), "<i8")
-            counts = np.frombuffer(pa.decompress(counts, 8 * size, "zstd"), "<i8")
-            yield shard, np.cumsum(gaps), counts
+            yield shard, np.cumsum(_decompress(gaps, size)), _decompress(counts, size)
+
+
+def _compress(values: np.ndarray) -> bytes:
+    """The width of the largest value, and then all first bytes, all second ones and so on.
+
+    Bytes of one place resemble each other, so they compress better together.
+    """
+    width = max(1, -(-int(values.max(initial=0)).bit_length() // 8))
+    places = values.astype("<i8").view(np.uint8).reshape(-1, 8).T[:width]
+    return bytes([width]) + pa.compress(places.tobytes(), "zstd", asbytes=True)
+
+
+def _decompress(packed: bytes, size: int) -> np.ndarray:
+    width, octets = packed[0], np.zeros((size, 8), np.uint8)
+    places = np.frombuffer(pa.decompress(packed[1:], width * size, "zstd"), np.uint8)
+    for at, place in enumerate(places.reshape(width, size)):
+        octets[:, at] = place
+    return octets.view("<i8").ravel()

@@ -7,10 +7,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from cinelake import scratch
 from cinelake.llm import class_lm, queries
 from cinelake.llm.kernels import exchange
 from tests.llm.corpus import as_documents, documents, words_of
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, shuffled_rows, tuples
 
 BASE = ("doc_id", "n_tokens", "n_known", "train_tokens", "base_score")
 GRAMMAR = (("the", "a", "one"), ("cat", "dog", "fox", "owl"), ("runs", "sleeps", "eats"))
@@ -118,6 +119,28 @@ def test_joined_words_get_the_classes_and_scores_of_listed_ones(spark):
     assert_same_rows(class_lm.score_documents(docs, joined), expected)
 
 
+def test_training_neither_shuffles_nor_keeps_the_uses_of_pooled_words(spark, monkeypatch, tmp_path):
+    # Made-up words: 2,000 that occur ten times each, and three frequent ones.
+    pooled = [" ".join(f"w{at % 20}x{word}" for word in range(100)) for at in range(200)]
+    docs = documents(spark, as_documents([f"a b c {text}" for text in pooled])).coalesce(2)
+    scratch.shared_folder(spark)
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path))
+    model, moved = shuffled_rows(
+        spark, lambda: class_lm.fit_class_model(docs, sweeps=0, common_words=1)
+    )
+    assert model.tokens == 200 * 104
+    assert 2000 < moved < model.tokens / 3
+    assert list(tmp_path.glob("words-*")) and not list(tmp_path.glob("texts-*"))
+
+
+def test_tiles_keep_counts_of_any_size():
+    counts = np.array([1, 255, 256, 2**16, 2**32 + 5, 2**62])
+    tiles = [(np.cumsum(counts[:size]), counts[:size]) for size in range(len(counts) + 1)]
+    packed = exchange._pack(range(len(tiles)), *zip(*tiles))
+    for (_, *found), tile in zip(exchange._unpack([packed]), tiles, strict=True):
+        assert np.array_equal(found, tile)
+
+
 def test_each_unit_moves_to_the_class_of_highest_likelihood():
     chance, units = np.random.default_rng(0), exchange.Units(pa.array(list("abc")))
     first, second = exchange.bigrams(chance.zipf(1.3, 3000) % 40 + 1, np.arange(0, 3001, 50))
