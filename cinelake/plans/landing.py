convert_csv_to_json_batches: parse the crawl CSV once

Symptom: Converting a crawl parsed every CSV row twice, and the file of an oversized day three times.
Evidence: The range sort that numbers the rows samples its input first; two stages each parsed all 753,936 rows (223 MB).
Fix: Keep the parsed rows in a checkpoint for the sample and the sort, and remove it as soon as the sorted copy exists.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 649 -> 683 s, shuffle 3.20 -> 3.20 GB, spill 0.00 -> 0.00 GB, read 11.25 -> 6.73 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 252 -> 210 MB; at 6 GB of input CPU 2781 -> 2630 s, shuffle 19.13 -> 19.13 GB, spill 0.00 -> 0.00 GB, read 67.83 -> 40.54 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 252 -> 185 MB; with hot keys, at 1 GB of input CPU 620 -> 662 s, shuffle 3.18 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 11.24 -> 6.72 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 252 -> 210 MB.

@@ -10,7 +10,7 @@ from cinelake.functions.clock import snapshot_name
 from cinelake.operators.calendar import distinct_days, join_daily
 from cinelake.plans.documents import parse_documents, to_documents
 from cinelake.schemas import FILE_KEY, TEXT_COLUMNS
-from cinelake.scratch import materialize
+from cinelake.scratch import materialize, temporary_checkpoint
 from cinelake.sources.csv_files import daily_csv, scan_csv
 from cinelake.sources.lakes import DocumentLake, PackedLake, current_files, is_json_file
 from cinelake.sources.partitions import PartitionedFolder
@@ -37,7 +37,9 @@ def convert_csv_to_json_batches(
     spark: SparkSession, csv_path: str, target: DocumentLake, crawl_date: date | None = None
 ) -> None:
     """Replace the documents of each crawl under ``csv_path`` with its rows, in batches of 20."""
-    documents = to_documents(read_crawl_csv(spark, csv_path, crawl_date))
+    # Numbering reads the rows twice, to sample and to sort them, and then keeps its own copy.
+    with temporary_checkpoint(read_crawl_csv(spark, csv_path, crawl_date)) as parsed:
+        documents = to_documents(parsed)
     target.write(documents, [crawl_date] if crawl_date else [])
 
 

@@ -57,6 +57,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def temporary_checkpoint(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, and remove that checkpoint when the block ends."""
+    stored = materialize(rows)
+    folder = stored._jdf.logicalPlan().rdd().getCheckpointFile().get()
+    try:
+        yield stored
+    finally:
+        file_system, path = files.locate(rows.sparkSession, folder)
+        file_system.delete(path, True)
+
+
 def stage(rows: DataFrame, label: str) -> DataFrame:
     """Write ``rows`` once as Parquet in the shared folder, and read them back.
 

@@ -88,6 +88,17 @@ def plan_of(result):
 
 def shuffled_rows(spark, action):
     """What ``action`` returns, and the number of rows that its jobs wrote to shuffles."""
+    result, stages = _with_stages(spark, action)
+    return result, sum(stage.shuffleWriteRecords() for stage in stages)
+
+
+def scanned_rows(spark, action):
+    """What ``action`` returns, and the number of rows that its jobs read from data files."""
+    result, stages = _with_stages(spark, action)
+    return result, sum(stage.inputRecords() for stage in stages)
+
+
+def _with_stages(spark, action):
     context, tag = spark.sparkContext, uuid4().hex
     context.addJobTag(tag)
     try:
@@ -100,7 +111,7 @@ def shuffled_rows(spark, action):
     stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
     # A long session forgets skipped stages first.
     attempts = map(core.statusStore().lastStageAttempt, filter(tracker.getStageInfo, stages))
-    return result, sum(attempt.shuffleWriteRecords() for attempt in attempts)
+    return result, list(attempts)
 
 
 @contextmanager

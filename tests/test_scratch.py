@@ -33,6 +33,17 @@ def test_a_temporary_folder_lies_in_the_shared_folder_and_is_removed(spark):
     assert not files.exists(spark, folder)
 
 
+def test_a_temporary_checkpoint_is_removed_and_the_one_it_was_made_from_stays(spark):
+    source = scratch.materialize(spark.range(3))
+    folder = spark.sparkContext.getCheckpointDir()
+    earlier = set(files.find(spark, folder, "*"))
+    with scratch.temporary_checkpoint(source) as rows:
+        (own,) = set(files.find(spark, folder, "*")) - earlier
+        assert rows.count() == 3
+    assert not files.exists(spark, f"{folder}/{own}")
+    assert source.count() == 3
+
+
 def test_a_table_over_the_limit_is_not_marked_for_broadcast(spark):
     def hints(size):
         table = scratch.broadcast_if_small(spark.range(size), max_rows=5)

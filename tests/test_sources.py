@@ -12,7 +12,7 @@ from cinelake.sources.csv_files import daily_csv, scan_csv, sink_csv
 from cinelake.sources.stores import ParquetStore
 from cinelake.sources.topics import FolderTopics, from_kafka_records, to_kafka_records
 from cinelake.sources.whole_files import read_whole_files
-from tests.support import assert_same_rows, day, frame, moment, tuples
+from tests.support import assert_same_rows, day, frame, moment, scanned_rows, tuples
 
 AWKWARD_TEXTS = ["a\r\nb", "a\rb", "a\nb", " -", "x ", '"', '""', "\\", 'a\\"', "#x", "a,b", "é😀"]
 
@@ -86,6 +86,24 @@ def test_crawl_csv_becomes_nested_documents_in_batches_of_twenty(spark, tmp_path
     assert metadata == {"page": 1, "index": 1, "time_craw": "2025-03-09 00:00:01"}
 
 
+def test_a_conversion_parses_each_row_once(spark, tmp_path):
+    folder, lake = f"{tmp_path}/csv", lakes.DocumentLake(spark, f"{tmp_path}/lake")
+    landing.write_crawl_csv(crawl(spark, 0, 300).union(crawl(spark, 1, 200)), folder)
+    _, for_headers = scanned_rows(spark, lambda: landing.read_crawl_csv(spark, folder))
+    _, read = scanned_rows(spark, lambda: landing.convert_csv_to_json_batches(spark, folder, lake))
+    assert read - for_headers == lake.documents().count() == 500
+
+
+def test_a_conversion_keeps_copies_and_blank_rows_and_may_empty_its_day(spark, tmp_path):
+    folder, lake = f"{tmp_path}/csv", lakes.DocumentLake(spark, f"{tmp_path}/lake")
+    copy = {"id": 7, "name": "N/A", "page": 1, "page_index": 1}
+    numbered = [(1, None, None), (2, 7, None), (3, 7, None)]
+    for rows, expected in [([copy, {}, copy], numbered), ([], [])]:
+        sink_csv(frame(spark, "crawl_rows", rows).drop("crawl_date"), folder)
+        landing.convert_csv_to_json_batches(spark, folder, lake, day(0))
+        assert_same_rows(lake.documents().select("record_no", "id", "name"), expected)
+
+
 def test_a_shorter_crawl_leaves_no_stale_batches(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(lakes, "BATCHES_PER_FOLDER", 1)
     lake = lakes.DocumentLake(spark, str(tmp_path))
