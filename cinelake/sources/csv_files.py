import_csv_sources: read only the first line of a file to find its header

Symptom: Every CSV read went through all files in full once more, only to learn their headers.
Evidence: The filter on a file's first split prunes nothing; two text scans read 954,561 lines and sorted and shuffled them down to one per file.
Fix: Open each listed file, 16 at a time, and stop after its first non-empty line; compression, byte order marks and empty files are handled as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 480 -> 475 s, shuffle 1.64 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 7.20 -> 4.55 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 268 -> 185 MB; at 6 GB of input CPU 1878 -> 1764 s, shuffle 9.78 -> 9.78 GB, spill 0.00 -> 0.00 GB, read 43.32 -> 27.34 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 369 -> 185 MB; with hot keys, at 1 GB of input CPU 454 -> 430 s, shuffle 1.62 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 7.17 -> 4.52 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 268 -> 185 MB.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from cinelake.sources.files import require_output_folder
+from cinelake.sources.files import first_lines, require_output_folder
 from cinelake.sources.partitions import PartitionedFolder, as_schema, no_rows
 
 CSV_OPTIONS = {
@@ -87,11 +87,10 @@ def daily_csv(
 
 
 def _files_by_header(lines: DataFrame) -> dict[str, list[str]]:
-    """The files that have any line, by their first. Tasks read only the first split of each."""
-    opening = lines.where((F.col("_metadata.file_block_start") == 0) & (F.col("value") != ""))
-    numbered = opening.select("_metadata.file_path", "value", F.monotonically_increasing_id())
-    firsts = numbered.toDF("file", "line", "at").groupBy("file").agg(F.min_by("line", "at"))
+    """The files of ``lines`` that have any line, by their first. A scan would read them whole."""
+    paths = [unquote(address) for address in sorted(set(lines.inputFiles()))]
     files = defaultdict(list)
-    for address, header in sorted(firsts.collect()):
-        files[header].append(unquote(address))
+    for path, header in zip(paths, first_lines(lines.sparkSession, paths)):
+        if header:
+            files[header].append(path)
     return files

@@ -2,13 +2,17 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from codecs import BOM_UTF8
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _OUTPUT_NAME = r"\.?(part-\d|_SUCCESS|_temporary|spark-staging-)|\w+="
+_CHUNK_BYTES = 512
+_OPEN_FILES = 16
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -76,3 +80,32 @@ def read_file(spark: SparkSession, path: str) -> bytes:
 def read_marker(spark: SparkSession, path: str) -> str:
     """Return the text of a small file."""
     return read_file(spark, path).decode()
+
+
+def first_lines(spark: SparkSession, paths: Sequence[str]) -> list[str]:
+    """The first non-empty line of each UTF-8 file, or ``""``. The rest of a file is not read.
+
+    Compression, line ends and a byte order mark are treated as by Spark's text reader.
+    """
+    to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+    streams = getattr(spark._jvm, "org.apache.spark.sql.execution.datasources.CodecStreams")
+    open_stream = streams.createInputStream
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+
+    def read(path: str) -> str:
+        located = to_path(path)
+        # A file of no bytes is not a valid compressed stream.
+        if not located.getFileSystem(settings).getFileStatus(located).getLen():
+            return ""
+        with closing(open_stream(settings, located)) as stream:
+            return _first_line(stream)
+
+    with ThreadPoolExecutor(_OPEN_FILES) as pool:
+        return list(pool.map(read, paths))
+
+
+def _first_line(stream: JavaObject) -> str:
+    head = stream.readNBytes(_CHUNK_BYTES).removeprefix(BOM_UTF8).lstrip(b"\r\n")
+    while not (b"\n" in head or b"\r" in head) and (chunk := stream.readNBytes(_CHUNK_BYTES)):
+        head = (head + chunk).lstrip(b"\r\n")
+    return head.splitlines()[0].decode(errors="replace") if head else ""

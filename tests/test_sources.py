@@ -1,4 +1,6 @@
+import bz2
 import csv
+import gzip
 import json
 
 import pytest
@@ -212,6 +214,37 @@ def test_an_import_names_the_file_whose_header_is_unusable(spark, tmp_path, head
     assert_same_rows(imported, [(None, "Alpha", None), (None, None, None)])
 
 
+def test_an_import_reads_each_row_once(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/a.csv").write_text("id,name\n" + "1,Alpha\n" * 300)
+    (tmp_path / "in/b.csv").write_text("Name,Score\n" + ",\n" * 200)
+    store = ParquetStore(spark, f"{tmp_path}/store")
+    rows, read = scanned_rows(spark, lambda: imports.import_csv_sources(store, f"{tmp_path}/in"))
+    assert_same_rows(rows.select("id", "name"), [(1, "Alpha")] * 300 + [(None, None)] * 200)
+    assert read == 500
+
+
+def test_headers_are_found_in_compressed_padded_and_empty_files(spark, tmp_path):
+    # Made up for the test: the header of latin.csv is deliberately not valid UTF-8.
+    contents = {
+        "packed.csv.gz": gzip.compress(b"id,name\n1,a\n"),
+        "packed.csv.bz2": bz2.compress(b"name,id\nb,2\n"),
+        "padded.csv": b"\n" * 5000 + b"name,id\nc,3\n",
+        "marked.csv": b"\xef\xbb\xbf\nid,name\n4,d\n",
+        "returns.csv": b"name,id\re,5\r",
+        "wide+é.csv": ("x" + "é" * 5000 + ",id,name\n,6,f\n").encode(),
+        "latin.csv": b"ann\xe9e,id,name\n,7,g\n",
+        "header only.csv": b"id,name",
+        "blank.csv": b"\r\n\n",
+        "empty.csv": b"",
+        "empty.csv.gz": b"",
+        "_hidden.csv": b"colour\nred\n",
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+    assert_same_rows(scan_csv(spark, str(tmp_path), "id int, name string"), enumerate("abcdefg", 1))
+
+
 def test_empty_hidden_and_stray_files_are_staged_like_any_other(spark, tmp_path):
     contents = {
         (1, "a b+c%.json"): "{}",
