evaluate_suggestions: join visitors only to the ranks they can reach

Symptom: Replaying the suggestions wrote 98 MB of shuffle for 17 MB of input.
Evidence: first_unseen shuffled the whole genre ranking for each lookup, and computed the favourite genres three times and the wanted ranks twice.
Fix: Store once how far down each user can reach and which ranks they want, and join only that top part of each group's ranking. It is still counted before any broadcast, and salted when large.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 868 -> 606 s, shuffle 1.54 -> 0.98 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 4 -> 2 s, peak JVM execution memory of a task 171 -> 171 MB; at 6 GB of input CPU 2261 -> 1508 s, shuffle 9.77 -> 6.15 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 587 -> 587 MB; with hot keys, at 1 GB of input CPU 756 -> 702 s, shuffle 1.34 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 159 -> 159 MB.

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cinelake.operators.joins import counted_lookup
 from cinelake.operators.ranking import top_per_group
+from cinelake.scratch import materialize
 
 
 def first_unseen(
@@ -25,10 +26,14 @@ def first_unseen(
     Users are never joined to a whole ranking. A wanted rank lies at most ``count`` places behind
     the start or behind a seen rank, so the work is proportional to what users have seen.
     """
-    sizes = seen.groupBy(user).agg(F.count("*").alias("_seen")).join(members, user)
-    seen_ranks = counted_lookup(counted_lookup(seen, sizes, [user]), ranking, [group, item])
+    sizes = seen.groupBy(user).agg(F.count("*").alias("_seen"))
     # Had a user seen only the very best, their last row would still have this rank.
-    near_top = seen_ranks.where(F.col("rank") <= F.col("_seen") + count)
+    reach = (F.zeroifnull("_seen") + count).alias("_reach")
+    members = materialize(members.join(sizes, user, "left").select(user, group, reach))
+    in_reach = _top_of(ranking.select(group, item, "rank"), members, group, "_reach")
+    grouped = counted_lookup(seen, members.where(F.col("_reach") > count), [user])
+    seen_ranks = counted_lookup(grouped, in_reach, [group, item])
+    near_top = seen_ranks.where(F.col("rank") <= F.col("_reach"))
     anchors = near_top.select(user, group, "rank").union(members.select(user, group, F.lit(0)))
     free_ranks = (
         anchors.withColumn("_behind", F.explode(F.sequence(F.lit(0), F.lit(count))))
@@ -38,5 +43,11 @@ def first_unseen(
         .drop("_behind")
     )
     # Most users of a group want the same few ranks.
-    wanted = top_per_group(free_ranks, [user], ["rank"], count)
-    return counted_lookup(wanted, ranking, [group, "rank"])
+    wanted = materialize(top_per_group(free_ranks, [user], ["rank"], count))
+    return counted_lookup(wanted, _top_of(ranking, wanted, group, "rank"), [group, "rank"])
+
+
+def _top_of(ranking: DataFrame, needs: DataFrame, group: str, rank: str) -> DataFrame:
+    """Each group's ranking down to the last ``rank`` that any of its rows in ``needs`` names."""
+    depths = needs.groupBy(group).agg(F.max(rank).alias("_depth"))
+    return counted_lookup(ranking, depths, [group]).where("rank <= _depth").drop("_depth")
